@@ -1,0 +1,265 @@
+"""The command line: publish traces, run the standing stream jobs, load data and run queries."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from kerbflow.catalog import QUERIES
+from kerbflow.functions.grid import CITY_GRID, Grid
+from kerbflow.functions.times import Encoding
+from kerbflow.operators.summaries import ZONE_MEANS, Summary, lane_counts
+from kerbflow.operators.windows import SLIDING, TUMBLING, Windows
+from kerbflow.plans.ingest.trace_loads import backfill, load_strictly
+from kerbflow.session import build_session
+from kerbflow.sources.feeds import EMS, FCD, FEEDS
+from kerbflow.sources.topics import Topic, open_topic
+from kerbflow.sources.traces import TraceFolder
+from kerbflow.streaming.arrival_time import start_arrival_windows
+from kerbflow.streaming.event_time import DISORDER_ALLOWANCE_S, start_closed_windows
+from kerbflow.streaming.landing import start_landing
+from kerbflow.streaming.publishing import start_publishing
+from kerbflow.streaming.runner import Job, Run
+from kerbflow.streaming.sinks import Output
+from kerbflow.streaming.snapshots import start_snapshots
+from kerbflow.streaming.trace_watch import TRACE_WINDOWS, start_trace_counts
+
+Options = argparse.Namespace
+Parser = argparse.ArgumentParser
+
+_TOPIC = "kafka://host:port[/topic], or a folder that stands in for a topic"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A streaming job is awaited until it ends or is interrupted."""
+    options = _build_parser().parse_args(arguments)
+    job = options.command(build_session(options.cores), options)
+    if job is not None:
+        try:
+            job.query.awaitTermination()
+        finally:
+            job.query.stop()
+
+
+def _publish(spark: SparkSession, options: Options) -> Job:
+    """Publish trace files to a feed's topic."""
+    trace, feed = TraceFolder(options.traces), FEEDS[options.feed]
+    topic = _topic(options, options.destination, feed.topic)
+    return start_publishing(spark, trace, _run(options), feed, options.time, topic, options.start)
+
+
+def _snapshots(spark: SparkSession, options: Options) -> Job:
+    """Republish all event-time windows after every batch."""
+    return start_snapshots(
+        *(spark, _source(options), _run(options), _summary(options)),
+        **_windowing(options),
+        output=_output(options),
+        strict=options.strict,
+    )
+
+
+def _arrivals(spark: SparkSession, options: Options) -> Job:
+    """Publish each arrival-time window once, as it closes."""
+    return start_arrival_windows(
+        *(spark, _source(options), _run(options), _summary(options)),
+        **_windowing(options),
+        output=_output(options),
+        strict=options.strict,
+        live_clock=options.live_clock,
+        allowance_s=options.allowance,
+    )
+
+
+def _closed_windows(spark: SparkSession, options: Options) -> Job:
+    """Append each event-time window to a table once, with bounded state."""
+    return start_closed_windows(
+        *(spark, _source(options), _run(options), _summary(options)),
+        **_windowing(options),
+        encoding=options.time,
+        allowance_s=options.allowance,
+    )
+
+
+def _land(spark: SparkSession, options: Options) -> Job:
+    """Land a topic as a typed, zoned table with a quarantine."""
+    feed = FEEDS[options.feed]
+    return start_landing(spark, _source(options), _run(options), feed, grid=_grid(options))
+
+
+def _watch(spark: SparkSession, options: Options) -> Job:
+    """Keep the lane counts of a folder of position traces up to date."""
+    folder = TraceFolder(options.traces, options.recording)
+    return start_trace_counts(spark, folder, _run(options), **_windowing(options))
+
+
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Turn trace files into a stored table of window results."""
+    trace = TraceFolder(options.traces, options.recording)
+    backfill(spark, trace, options.start, options.folder, _summary(options), **_windowing(options))
+
+
+def _load(spark: SparkSession, options: Options) -> None:
+    """Load only flawless trace files, and show which were refused."""
+    lines = TraceFolder(options.traces, options.recording).read(spark)
+    verdicts = load_strictly(lines, FEEDS[options.feed], options.table, fail=options.fail)
+    verdicts.where("NOT accepted").show(truncate=False)
+
+
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query over a data folder."""
+    result = QUERIES[options.name](spark, options.data_dir)
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _run(options: Options) -> Run:
+    return Run(options.folder, options.every, options.batch_limit, options.final)
+
+
+def _topic(options: Options, address: str, default_name: str) -> Topic:
+    return open_topic(address, default_name, dict(options.kafka_option))
+
+
+def _source(options: Options) -> Topic:
+    return _topic(options, options.source, FEEDS[options.feed].topic)
+
+
+def _output(options: Options) -> Output:
+    topic = _topic(options, options.out, f"{options.feed}_out_topic") if options.out else None
+    return Output(topic, options.console_rows)
+
+
+def _summary(options: Options) -> Summary:
+    return ZONE_MEANS if options.feed == EMS.name else lane_counts(options.lane_field)
+
+
+def _grid(options: Options) -> Grid:
+    return Grid(*options.zones, *options.box)
+
+
+def _windowing(options: Options) -> dict[str, Windows | Grid]:
+    return {"windows": Windows(options.window, options.slide), "grid": _grid(options)}
+
+
+def _build_parser() -> Parser:
+    root = Parser(prog="kerbflow", description=__doc__)
+    root.add_argument("--cores", type=int, help="run locally on this many cores")
+    commands = root.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable, *groups: Callable[[Parser], None]) -> Parser:
+        parser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        parser.set_defaults(command=command)
+        for add_group in groups:
+            add_group(parser)
+        return parser
+
+    consuming = (_add_feed, _add_source, _add_run)
+    summarising = (*consuming, _add_windows, _add_lane_field)
+
+    parser = add("publish", _publish, _add_feed, _add_traces, _add_run, _add_kafka)
+    parser.add_argument("destination", help=_TOPIC)
+    parser.add_argument("--time", type=Encoding, choices=list(Encoding), default=Encoding.CLOCK)
+    _add_start(parser, required=False)
+
+    parser = add("snapshots", _snapshots, *summarising, _add_output)
+    parser.set_defaults(slide=SLIDING.slide)
+
+    parser = add("arrivals", _arrivals, *summarising, _add_output)
+    parser.add_argument("--live-clock", action="store_true", help="use the cluster's own clock")
+    _add_allowance(parser, 0)
+
+    parser = add("closed-windows", _closed_windows, *summarising)
+    parser.add_argument("--time", type=Encoding, choices=list(Encoding), default=Encoding.MILLIS)
+    _add_allowance(parser, DISORDER_ALLOWANCE_S)
+
+    add("land", _land, *consuming, _add_grid)
+
+    parser = add("watch", _watch, _add_traces, _add_run, _add_windows)
+    parser.set_defaults(slide=TRACE_WINDOWS.slide)
+
+    parser = add("backfill", _backfill, _add_feed, _add_traces, _add_windows, _add_lane_field)
+    parser.add_argument("--folder", required=True, help="where the tables are kept")
+    _add_start(parser, required=True)
+
+    parser = add("load", _load, _add_feed, _add_traces)
+    parser.add_argument("table", help="a new folder for the typed rows")
+    parser.add_argument("--fail", action="store_true", help="fail if any file is refused")
+
+    _add_queries(add("query", _query))
+    return root
+
+
+def _add_feed(parser: Parser) -> None:
+    parser.add_argument("feed", choices=FEEDS, help="emissions (ems) or positions (fcd)")
+
+
+def _add_source(parser: Parser) -> None:
+    parser.add_argument("source", help=_TOPIC)
+    _add_kafka(parser)
+
+
+def _add_kafka(parser: Parser) -> None:
+    parser.add_argument(
+        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
+
+
+def _add_traces(parser: Parser) -> None:
+    parser.add_argument("traces", help="a trace text file, or a folder of them")
+    parser.add_argument(
+        "--recording", type=int, default=0, help="for files outside recording_id=<n> folders"
+    )
+
+
+def _add_start(parser: Parser, required: bool) -> None:
+    meaning = "the time of elapsed second 0, in UTC unless it names a zone"
+    parser.add_argument("--start", type=datetime.fromisoformat, required=required, help=meaning)
+
+
+def _add_allowance(parser: Parser, default: int) -> None:
+    meaning = "seconds that a window stays open past its end"
+    parser.add_argument("--allowance", type=int, default=default, help=meaning)
+
+
+def _add_run(parser: Parser) -> None:
+    parser.add_argument("--folder", required=True, help="for the job's checkpoint and tables")
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 second'")
+    parser.add_argument("--batch-limit", type=int, help="files or Kafka messages per batch")
+    parser.add_argument("--final", action="store_true", help="no more input will follow")
+
+
+def _add_grid(parser: Parser) -> None:
+    size = (CITY_GRID.x_zones, CITY_GRID.y_zones)
+    parser.add_argument("--zones", type=int, nargs=2, default=size, metavar=("COLUMNS", "ROWS"))
+    bounds = ("MIN_X", "MAX_X", "MIN_Y", "MAX_Y")
+    parser.add_argument("--box", type=float, nargs=4, default=(), metavar=bounds)
+
+
+def _add_windows(parser: Parser) -> None:
+    parser.add_argument("--window", type=int, default=TUMBLING.size, help="length in seconds")
+    parser.add_argument("--slide", type=int, help="seconds from one window's start to the next")
+    _add_grid(parser)
+
+
+def _add_lane_field(parser: Parser) -> None:
+    meaning = "the field of a position line that is taken as its lane"
+    parser.add_argument("--lane-field", type=int, default=FCD.road.index, help=meaning)
+
+
+def _add_output(parser: Parser) -> None:
+    parser.add_argument("--out", help=_TOPIC)
+    parser.add_argument("--console-rows", type=int, default=20, help="lines shown per batch")
+    parser.add_argument("--strict", action="store_true", help="stop at a malformed message")
+
+
+def _add_queries(parser: Parser) -> None:
+    names = parser.add_subparsers(dest="name", required=True, metavar="QUERY")
+    for name, query in sorted(QUERIES.items()):
+        one = names.add_parser(name, help=inspect.getdoc(query).splitlines()[0].replace("%", "%%"))
+        one.add_argument("data_dir", help="the folder with the input tables")
+        one.add_argument("--out", help="write the whole result to this new Parquet folder")
+        one.add_argument("--rows", type=int, default=20, help="rows to show otherwise")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 OVERFLOW = 1e9
 
 # An ASCII decimal with optional padding. A bare cast would also take "1d", "0x1p3" and "NaN".
-# The quantifiers are possessive so that a long damaged field fails in linear time.
-_DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# The first branch is a shortcut for the usual form. The quantifiers of the second are possessive,
+# so that a long damaged field fails in linear time.
+_DECIMAL = r"\A(?:\d+\.\d+|\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+)\z"
 _INTEGER = r"\A\s*+[+-]?+\d{1,18}+\s*+\z"
 
 

@@ -1,6 +1,6 @@
 """The current state of the history tables, which keep every copy and correction they were sent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import CITY_GRID, Grid
@@ -17,11 +17,17 @@ STANDING_SPEED = 0.1
 def latest_versions(history: DataFrame, *columns: str) -> DataFrame:
     """Per vehicle and time, the unchanged ``columns`` of the row with the highest ``report_id``.
 
-    Rows without a vehicle or a time are left out. This is an aggregation and not a ranking, so
-    copies collapse before the shuffle, however many there are.
+    Rows without a vehicle or a time are left out. Copies collapse before the shuffle, however
+    many there are.
     """
-    latest = [F.expr(f"max_by({name}, report_id) AS {name}") for name in dict.fromkeys(columns)]
-    return history.where(IDENTIFIED).groupBy(*RECORD_KEY).agg(*latest)
+    columns = tuple(dict.fromkeys(columns))
+    rows, kinds = history.where(IDENTIFIED), dict(history.dtypes)
+    if all(kinds[name] != "string" for name in columns):
+        latest = [F.expr(f"max_by({name}, report_id) AS {name}") for name in columns]
+        return rows.groupBy(*RECORD_KEY).agg(*latest)
+    # Texts cannot be aggregated by hashing, and once rows are sorted a top-1 is the faster way.
+    age = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy(F.desc("report_id")))
+    return rows.select(*RECORD_KEY, *columns, age.alias("_age")).where("_age = 1").drop("_age")
 
 
 def usable_only(rows: DataFrame) -> DataFrame:

@@ -62,14 +62,15 @@ def read_reports(
     ``reported_at`` is a report's own time; milliseconds count from the epoch. Malformed messages
     are dropped, and damaged measurements are null. With ``strict``, either stops the job.
     """
+    in_encoding = "true" if encoding is None else f"{_TIME_FIELDS[encoding].name} IS NOT NULL"
+    wanted = F.expr(f"is_report AND {in_encoding}")
     if strict:
-        parsed = parse_messages(messages, feed, [*fields, *feed.pollutants], grid)
-        parsed = parsed.where(_well_formed_or_raise(feed))
+        fields, wanted = [*fields, *feed.pollutants], _raise_if_malformed(feed, otherwise=wanted)
     else:
-        parsed = parse_messages(_likely_in(messages, encoding), feed, fields, grid)
-    wanted = "true" if encoding is None else f"{_TIME_FIELDS[encoding].name} IS NOT NULL"
+        messages = _likely_in(messages, encoding)
+    reports = parse_messages(messages, feed, fields, grid).where(wanted)
     own_time = F.expr("coalesce(clock_time, timestamp_millis(elapsed_ms))")
-    return parsed.where(f"is_report AND {wanted}").withColumn("reported_at", own_time)
+    return reports.withColumn("reported_at", own_time)
 
 
 def _likely_in(messages: DataFrame, encoding: Encoding | None) -> DataFrame:
@@ -81,7 +82,8 @@ def _likely_in(messages: DataFrame, encoding: Encoding | None) -> DataFrame:
     return messages.where(f"{field_length} {comparison} {_CLOCK_LENGTH}")
 
 
-def _well_formed_or_raise(feed: Feed) -> Column:
+def _raise_if_malformed(feed: Feed, otherwise: Column) -> Column:
+    """One condition and not two, since Spark may reorder filters and drop a message unchecked."""
     fault = message_fault(feed)
     error = F.format_string(f"{feed.name} message %d is malformed: %s", "message_id", fault)
-    return F.when(fault.isNull(), True).otherwise(F.raise_error(error))
+    return F.when(fault.isNotNull(), F.raise_error(error)).otherwise(otherwise)

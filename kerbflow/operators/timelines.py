@@ -109,7 +109,7 @@ def _slice(rows: DataFrame, within: int, later: bool = False, earlier: bool = Fa
     """Put each row into its ``_home`` slice, and lend it to a later or earlier one in reach."""
 
     def slice_at(offset: int) -> str:
-        return f"floor((unix_seconds(reported_at) + {offset}) / {max(SLICE_SECONDS, 5 * within)})"
+        return f"floor((unix_seconds(reported_at) + {offset}) / {max(SLICE_SECONDS, 10 * within)})"
 
     reached = f"sequence({slice_at(-within if earlier else 0)}, {slice_at(within if later else 0)})"
     return rows.selectExpr("*", f"{slice_at(0)} AS _home", f"explode({reached}) AS _slice")

@@ -5,7 +5,7 @@ a load that was stopped halfway is simply run again.
 """
 
 from collections.abc import Iterator
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,48 +13,59 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import MINUTE, period_start, utc_date
 from kerbflow.operators.history import IDENTIFIED, RECORD_KEY, latest_versions, locate, usable_only
 from kerbflow.operators.measures import REPORTS, aggregates, means
-from kerbflow.sources.scratch import Scratch
+from kerbflow.session import side_by_side
+from kerbflow.sources.batch_log import BatchLog
+from kerbflow.sources.scratch import Scratch, materialize
 from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.tables import read_table
 
 
-def daily_loads(history: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each UTC date of arrival with its rows, in order. Finding the dates reads one column."""
-    for (day,) in sorted(history.select(utc_date("arrived_at")).distinct().collect()):
-        start = datetime.combine(day, time(), UTC)
-        arrived = F.col("arrived_at")
-        yield day, history.where((arrived >= start) & (arrived < start + timedelta(days=1)))
+def daily_loads(history: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The rows of each UTC date of arrival, in order, with that date as a number like 20240305."""
+    arrived = F.col("arrived_at")
+    for (day,) in sorted(history.select(utc_date(arrived)).distinct().collect()):
+        first, last = (datetime.combine(day, limit, UTC) for limit in (time.min, time.max))
+        yield history.where(arrived.between(first, last)), int(f"{day:%Y%m%d}")
 
 
 class CurrentRecords:
     """A feed's latest version of each record, in a folder's ``records`` table by report date.
 
-    Rows without a vehicle or a time are kept in the folder's ``quarantine`` table. ``like`` is any
-    DataFrame with the columns of a load.
+    Rows without a vehicle or a time are kept in the folder's ``quarantine``, load by load. ``like``
+    is any DataFrame with the columns of a load.
     """
 
     def __init__(self, folder: str, like: DataFrame) -> None:
         spark = like.sparkSession
         self._values = [name for name in like.columns if name not in RECORD_KEY]
-        schema, rejects = self._latest(like).schema, _unidentified(like).schema
+        schema = self._latest(like).schema
         self.table = StoredTable.create(spark, f"{folder}/records", schema, "report_date")
-        self.quarantine = StoredTable.create(spark, f"{folder}/quarantine", rejects, "arrival_date")
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", like.schema)
 
-    def merge(self, load: DataFrame) -> set[str]:
+    def merge(self, load: DataFrame, load_id: int) -> set[str]:
         """Apply a load, in any order with the others, and return the report dates it touched."""
-        self.quarantine.merge(_unidentified(load), lambda old, new: old.unionByName(new).distinct())
         dated = load.where(IDENTIFIED).withColumn("report_date", utc_date("reported_at"))
-        return self.table.merge(dated, lambda old, new: self._latest(old.unionByName(new)))
+        touched, _ = side_by_side(
+            load.sparkSession,
+            lambda: self.table.merge(dated, self._corrected),
+            lambda: self.quarantine.append(load.where(f"NOT ({IDENTIFIED})"), load_id),
+        )
+        return touched
+
+    def _corrected(self, stored: DataFrame, load: DataFrame) -> DataFrame:
+        """Only stored rows whose key comes again compete with the load; the rest are copied."""
+        if not self.table.partitions:
+            return self._latest(load)
+        known_date = F.col("report_date").cast("string").isin(self.table.partitions)
+        keys = materialize(load.where(known_date).select(*RECORD_KEY).distinct())
+        kept, contested = (stored.join(keys, keys.columns, how) for how in ("anti", "semi"))
+        return kept.unionByName(self._latest(contested.unionByName(load)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         report_date = utc_date("reported_at").alias("report_date")
         return latest_versions(rows, *self._values).select(*RECORD_KEY, report_date, *self._values)
 
 
-def _unidentified(load: DataFrame) -> DataFrame:
-    return load.where(f"NOT ({IDENTIFIED})").withColumn("arrival_date", utc_date("arrived_at"))
-
-
 class ZoneSummary:
     """Pollutant means per zone and minute, in a folder's ``summary`` table by report date.
 
@@ -67,9 +78,9 @@ class ZoneSummary:
         schema = _minute_means(self.records.table.read()).schema
         self.table = StoredTable.create(like.sparkSession, f"{folder}/summary", schema, "report_date")
 
-    def merge(self, load: DataFrame) -> set[str]:
+    def merge(self, load: DataFrame, load_id: int) -> set[str]:
         """Apply a load of emission records, and return the report dates it touched."""
-        if touched := self.records.merge(load):
+        if touched := self.records.merge(load, load_id):
             self.table.replace(_minute_means(self.records.table.read(touched)), clear=touched)
         return touched
 
@@ -84,8 +95,8 @@ def history_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One position record per vehicle and time, after merging the history day by day."""
     history = read_table(spark, data_dir, "fcd_history")
     records = CurrentRecords(Scratch(spark).path, history)
-    for _, load in daily_loads(history):
-        records.merge(load)
+    for load, load_id in daily_loads(history):
+        records.merge(load, load_id)
     return records.table.read()
 
 
@@ -93,6 +104,6 @@ def zone_summary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFr
     """Pollutant means per zone and minute, after merging the emission history day by day."""
     history = read_table(spark, data_dir, "ems_history").drop("speed", "emission_class")
     summary = ZoneSummary(Scratch(spark).path, history)
-    for _, load in daily_loads(history):
-        summary.merge(load)
+    for load, load_id in daily_loads(history):
+        summary.merge(load, load_id)
     return summary.table.read().drop("report_date")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.functions.grid import CITY_GRID, Grid
 from kerbflow.functions.times import utc_date
 from kerbflow.operators.landing import landed, quarantined, triage
+from kerbflow.session import side_by_side
 from kerbflow.sources.feeds import FCD, Feed
 from kerbflow.sources.scratch import Scratch, cached
 from kerbflow.sources.stored_table import StoredTable
@@ -35,8 +36,11 @@ def reload_messages(
         results = StoredTable.create(spark, f"{folder}/results", good.schema, "arrival_date")
         quarantine = StoredTable.create(spark, f"{folder}/quarantine", bad.schema, "arrival_date")
         reloaded = results.partitions_of(rows)
-        quarantine.replace(bad, clear=reloaded)
-        results.replace(good, clear=reloaded)
+        side_by_side(
+            spark,
+            lambda: results.replace(good, clear=reloaded),
+            lambda: quarantine.replace(bad, clear=reloaded),
+        )
     return results
 
 

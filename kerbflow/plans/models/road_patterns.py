@@ -83,7 +83,8 @@ def group_roads(history: DataFrame, seed: int = 0) -> DataFrame:
     stages = [
         VectorAssembler(inputCols=list(_FEATURES), outputCol="profile"),
         StandardScaler(inputCol="profile", outputCol="features"),
-        KMeans(k=_PATTERNS, seed=seed, tol=0.02),
+        # The default solver fails if there are fewer different profiles than clusters.
+        KMeans(k=_PATTERNS, seed=seed, tol=0.02, solver="row"),
     ]
     described = profiles.withColumn("volume", F.log1p("passes"))
     model = Pipeline(stages=stages).fit(described)

@@ -75,7 +75,8 @@ def recover_roads(history: DataFrame) -> DataFrame:
     rows = located_rows(history, "lane", "angle").withColumns(
         {**stated, **square_cells(_CELL_M), "angle": F.expr("pmod(angle, 360)")}
     )
-    is_training = F.expr("NOT held_out AND stated_road IS NOT NULL")
+    # As one expression this stays above the choice of current rows, which both sides then share.
+    is_training = F.expr("if(held_out, NULL, stated_road) IS NOT NULL")
     turned = "nvl(abs(sin(radians(angle - mark.angle) / 2)), 0.5D)"
     distance = f"sqrt(pow(x - mark.x, 2) + pow(y - mark.y, 2)) + {_REVERSAL_M} * {turned}"
     nearest = f"array_min(transform(landmarks, mark -> struct({distance}, mark.stated_road AS road)))"

@@ -1,5 +1,10 @@
-"""A Spark session for programs that do not bring their own."""
+"""Starting a Spark session, and running independent actions in it at the same time."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -17,3 +22,13 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions at once, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -51,6 +51,11 @@ class StoredTable:
         """What the last writer recorded along with its rows, such as how far it has read."""
         return self._current()["notes"]
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(self._current()["partitions"])
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions. Later writes do not change them."""
         state = self._current()
@@ -89,7 +94,7 @@ class StoredTable:
 
         Returns the touched partitions. The others are neither read nor written.
         """
-        if not self._current()["partitions"]:
+        if not self.partitions:
             return self.replace(combine(self.read().limit(0), changes), **notes)
         if touched := self.partitions_of(changes):
             self.replace(combine(self.read(touched), changes), touched, **notes)

@@ -41,11 +41,12 @@ def closed_windows(
     watched = timed.withColumn(time, add_seconds(time, shift)).withWatermark(
         time, f"{allowance_s} seconds"
     )
-    columns = aggregates({**totals, "_counted": "count(_counted)"})
+    # Not a count: in a batch without ticks that would merge with count(*) and change the state.
+    columns = aggregates({**totals, "_counted": "max(_counted)"})
     closed = aggregate_windows(watched, keys, time, windows, *columns)
     # Ticks have null keys and so form groups of their own, which are dropped here.
     bounds = {name: add_seconds(name, -shift) for name in ("window_start", "window_end")}
-    return closed.where("_counted > 0").drop("_counted").withColumns(bounds)
+    return closed.where("_counted").drop("_counted").withColumns(bounds)
 
 
 def end_of_input(spark: SparkSession, run: Run) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import CITY_GRID, Grid
-from kerbflow.operators.landing import landed, quarantined, triage
+from kerbflow.operators.landing import landed, triage
 from kerbflow.sources.feeds import EMS, Feed
 from kerbflow.sources.topics import Topic, retained_topic
 from kerbflow.streaming.runner import Job, Run, start_query

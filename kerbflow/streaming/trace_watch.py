@@ -13,7 +13,7 @@ from kerbflow.sources.traces import TraceFolder, recorded_trace, write_trace_fil
 from kerbflow.streaming.runner import Job, Run
 from kerbflow.streaming.sinks import start_adding
 
-_TRACE_WINDOWS = Windows(5, 2)
+TRACE_WINDOWS = Windows(5, 2)
 
 
 def start_trace_counts(
@@ -21,7 +21,7 @@ def start_trace_counts(
     folder: TraceFolder,
     run: Run,
     *,
-    windows: Windows = _TRACE_WINDOWS,
+    windows: Windows = TRACE_WINDOWS,
     grid: Grid = CITY_GRID,
 ) -> Job:
     """Add each new file's reports per recording, lane, zone and window of elapsed time to a table.

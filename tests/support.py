@@ -1,13 +1,101 @@
-"""Comparing results with SQL over the same tables."""
+"""Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict, namedtuple
+from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from kerbflow.sources.tables import SCHEMAS, table_path
+from kerbflow.catalog import with_terms
+from kerbflow.sources.feeds import EMS, FCD, Feed
+from kerbflow.sources.tables import MESSAGE_SCHEMA, SCHEMAS, table_path
+
+START = datetime(2024, 1, 1, tzinfo=UTC)
+
+
+def at(seconds: float) -> datetime:
+    """An instant some seconds after the start of 2024."""
+    return START + timedelta(seconds=seconds)
+
+
+def clock(seconds: int) -> str:
+    """That instant as a clock time in a message."""
+    return f"{at(seconds):%Y-%m-%d %H:%M:%S}"
+
+
+def line(feed: Feed, time: object, **fields: object) -> str:
+    """A line of the feed in which every field that is not given is 1."""
+    assert fields.keys() <= set(feed.layout)
+    return ";".join(str({"time": time, **fields}.get(name, 1)) for name in feed.layout)
+
+
+def ems(time: object, **fields: object) -> str:
+    """An emission line."""
+    return line(EMS, time, **fields)
+
+
+def fcd(time: object, **fields: object) -> str:
+    """A position line."""
+    return line(FCD, time, **fields)
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
+    """A table from tuples, or from dicts in which missing columns are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
+
+
+def frame(schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """The same as a DataFrame."""
+    return SparkSession.active().createDataFrame(arrow_table(schema, rows))
+
+
+def messages(*payloads: str | bytes | None) -> DataFrame:
+    """Messages with ids from 0, arriving one per second."""
+    return frame(MESSAGE_SCHEMA, [(n, at(n), payload) for n, payload in enumerate(payloads)])
+
+
+def history(feed: Feed, *records: dict) -> DataFrame:
+    """History rows, with rising report ids and, unless given, one vehicle and one arrival time."""
+    defaults = {"vehicle_id": 1, "arrived_at": START}
+    filled = [{"report_id": n, **defaults, **record} for n, record in enumerate(records)]
+    return frame(SCHEMAS[f"{feed.name}_history"], filled)
+
+
+def write_tables(folder: Path, tables: dict[str, list]) -> str:
+    """A data folder with the given rows; tables that are not named are empty."""
+    for name, schema in SCHEMAS.items():
+        table = arrow_table(schema, tables.get(name, []))
+        pq.write_table(table, table_path(str(folder), name), row_group_size=500)
+    return str(folder)
+
+
+def rows(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as named tuples, with timestamps in UTC."""
+    table = _with_zone(result.toArrow() if isinstance(result, DataFrame) else result)
+    row = namedtuple("Row", table.schema.names, rename=True)
+    return [row(*values) for values in zip(*(column.to_pylist() for column in table.columns))]
+
+
+def grouped(items: Iterable, key: Callable) -> dict[object, list]:
+    """The items in lists by key."""
+    groups = defaultdict(list)
+    for item in items:
+        groups[key(item)].append(item)
+    return dict(groups)
+
+
+def select(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the shared definitions."""
+    return rows(duck_over(data_dir).sql(with_terms(query)).to_arrow_table())
 
 
 def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,11 +110,8 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and up to summation error."""
-    actual, expected = _zoneless(actual), _zoneless(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(
-        zip(expected.schema.names, expected.schema.types)
-    ), f"{actual.schema}\n\n{expected.schema}"
-    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+    assert _with_zone(actual).schema == _with_zone(expected).schema
+    assert_same_rows(rows(actual), rows(expected))
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -37,8 +122,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def _zoneless(table: pa.Table) -> pa.Table:
-    types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
+def _with_zone(table: pa.Table) -> pa.Table:
+    utc = pa.timestamp("us", "UTC")
+    types = [utc if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))
 
 
