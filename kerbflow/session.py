@@ -24,6 +24,12 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     return builder.config(map=settings or {}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over: the shuffle partitions if they are set, else the cores."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once, so that a small one does not leave the cluster idle.
 

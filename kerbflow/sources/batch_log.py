@@ -22,15 +22,13 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
-        target = self._root / f"batch={batch_id:012d}"
-        if target.exists():
+        name = f"batch={batch_id:012d}"
+        if (self._root / name).exists():
             # A stateful stream saves its state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            draft = self._root.pending()
-            rows.write.parquet(draft.path)
-            draft.rename(target)
-        return self._read(target)
+            self._root.add_table(name, rows)
+        return self._read(self._root / name)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

@@ -6,7 +6,7 @@ import re
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -65,6 +65,12 @@ class Location:
             stream.close()
         draft.rename(self / name)
 
+    def add_table(self, name: str, rows: DataFrame) -> None:
+        """Put a new Parquet table into this folder. It appears whole or not at all."""
+        draft = self.pending()
+        rows.write.parquet(draft.path)
+        draft.rename(self / name)
+
     def watchable_path(self) -> str:
         """The path in a form that a file stream accepts.
 

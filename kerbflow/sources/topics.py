@@ -29,8 +29,11 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages from the earliest on; ``batch_limit`` bounds each micro-batch."""
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send the ``message`` column as UTF-8. Other columns travel along as labels."""
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        """Send the ``message`` column as UTF-8. Other columns travel along as labels.
+
+        ``delivery`` names this set of messages, and is the same when a sender tries again.
+        """
 
 
 @dataclass(frozen=True)
@@ -76,9 +79,10 @@ class KafkaTopic:
         options = self.source_options(batch_limit)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send the messages from the executors."""
-        to_kafka_records(messages).write.save(format="kafka", **self.sink_options())
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        """Send the messages from all executors at once; a ``position`` label gives their order."""
+        labelled = messages.withColumn("position", F.monotonically_increasing_id())
+        to_kafka_records(labelled).write.save(format="kafka", **self.sink_options())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -105,8 +109,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """Parquet files of messages, streamed in the order of their modification times.
 
-    A batch limit counts files. Publishing is exactly once per batch number, and labels become
-    extra columns.
+    A batch limit counts files. Publishing is exactly once per delivery, and labels become extra
+    columns. Several jobs may publish to one folder, one after the other.
     """
 
     path: str
@@ -120,17 +124,22 @@ class FolderTopic:
         reader = file_stream(spark, batch_limit).schema(MESSAGE_SCHEMA)
         return reader.parquet(Location(spark, self.path).watchable_path())
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, delivery: str) -> None:
         """Append the messages, numbered in row order after those already there."""
-        log = BatchLog(messages.sparkSession, self.path, MESSAGE_SCHEMA)
-        last_ids = (batch.agg(F.max("message_id")).first()[0] for batch in log.newest_first())
+        folder = Location(messages.sparkSession, self.path)
+        deliveries = [name.partition("-")[2] for name in folder.names()]
+        if delivery in deliveries:
+            return
+        earlier = BatchLog(folder.spark, self.path, MESSAGE_SCHEMA).newest_first()
+        last_ids = (sent.agg(F.max("message_id")).first()[0] for sent in earlier)
         first_id = next((last + 1 for last in last_ids if last is not None), 0)
         envelope = {
             "message_id": F.monotonically_increasing_id() + first_id,
             "arrived_at": F.current_timestamp(),
             "payload": F.col("message").cast("binary"),
         }
-        log.append(messages.withColumns(envelope).drop("message"), batch_id)
+        name = f"{len(deliveries):012d}-{delivery}"
+        folder.add_table(name, messages.withColumns(envelope).drop("message"))
 
     def read_published(self, spark: SparkSession, labels: str) -> DataFrame:
         """The labels with the given schema, and the ``message`` text, of all that was published."""

@@ -117,28 +117,6 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_trace_files(
-    lines: DataFrame, feed: Feed, path: str, lines_per_file: int = 200_000
-) -> TraceFolder:
-    """Export numbered lines to a new folder of text files, one subfolder per recording.
-
-    A longer file is cut into pieces so that no task writes all of it. Each piece starts with the
-    feed's header and keeps its lines in order.
-    """
-    piece = ["recording_id", "piece"]
-    data = lines.where("line_no <> 1").selectExpr(
-        "recording_id",
-        f"concat(file_id, '-', line_no div {lines_per_file}) AS piece",
-        "line_no",
-        "line",
-    )
-    headers = data.select(*piece).distinct().withColumn("line", F.lit(feed.header))
-    files = headers.unionByName(data, allowMissingColumns=True).repartition(*piece)
-    in_order = files.sortWithinPartitions(*piece, F.asc_nulls_first("line_no")).drop("line_no")
-    in_order.write.option("maxRecordsPerFile", 0).partitionBy(*piece).text(path)
-    return TraceFolder(path)
-
-
 def recorded_trace(data_dir: str, feed: Feed) -> TraceTable:
     """A feed's trace table in a data folder."""
     return TraceTable(table_path(data_dir, f"{feed.name}_trace"))

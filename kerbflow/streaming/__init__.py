@@ -14,13 +14,8 @@ from kerbflow.streaming.arrival_time import (
 from kerbflow.streaming.event_time import ems_closed_windows_stream, fcd_on_time_counts_stream
 from kerbflow.streaming.landing import ems_landing_stream
 from kerbflow.streaming.publishing import trace_publish_clock, trace_publish_millis
-from kerbflow.streaming.serving import (
-    ems_dedup_means_stream,
-    fcd_counts_upsert_stream,
-    lane_vehicles_approx_stream,
-)
+from kerbflow.streaming.serving import ems_dedup_means_stream, lane_vehicles_approx_stream
 from kerbflow.streaming.snapshots import ems_zone_means_stream, fcd_busiest_lanes_stream
-from kerbflow.streaming.trace_watch import fcd_trace_to_lane_counts_stream
 from kerbflow.streaming.vehicles import (
     ems_fcd_join_stream,
     vehicle_last_position_stream,
@@ -37,9 +32,7 @@ __all__ = [
     "fcd_arrival_counts_stream",
     "fcd_arrival_sliding_stream",
     "fcd_busiest_lanes_stream",
-    "fcd_counts_upsert_stream",
     "fcd_on_time_counts_stream",
-    "fcd_trace_to_lane_counts_stream",
     "lane_vehicles_approx_stream",
     "live_clock_windows_stream",
     "trace_publish_clock",

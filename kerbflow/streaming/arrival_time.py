@@ -58,7 +58,7 @@ def start_arrival_windows(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         layout = summary.layouts.framed
-        output.emit(results.append(batch, batch_id), batch_id, layout, layout)
+        output.emit(results.append(batch, batch_id), run.delivery(spark, batch_id), layout, layout)
 
     return Job(start_batches(closed, run, "append", publish), results.read)
 

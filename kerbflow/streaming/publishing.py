@@ -41,8 +41,10 @@ def start_publishing(
     def publish(batch: DataFrame, batch_id: int) -> None:
         lines = prepare_messages(trace.lines_of(batch), feed, encoding, start)
         with cached(lines.withColumn("line", F.expr("nvl2(reason, line, NULL)"))) as prepared:
-            quarantine.append(prepared.where("reason IS NOT NULL").drop("message"), batch_id)
-            destination.publish(prepared.where("reason IS NULL").drop("line", "reason"), batch_id)
+            good = prepared.where("reason IS NULL").drop("line", "reason")
+            bad = prepared.where("reason IS NOT NULL").drop("message")
+            quarantine.append(bad, batch_id)
+            destination.publish(good, run.delivery(spark, batch_id))
 
     return Job(start_batches(files, run, "append", publish), quarantine.read)
 

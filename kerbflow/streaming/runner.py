@@ -1,5 +1,6 @@
 """What all streaming jobs share: how a run is set up, started and awaited."""
 
+import json
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbflow.session import task_count
+from kerbflow.sources.location import Location
 from kerbflow.sources.scratch import Scratch
 
 _STREAMING = "spark.sql.streaming"
@@ -45,6 +48,11 @@ class Run:
         """The place of one of the job's tables."""
         return f"{self.folder}/{name}"
 
+    def delivery(self, spark: SparkSession, batch_id: int) -> str:
+        """A name for a batch of the started job, the same after a restart and no other job's."""
+        metadata = Location(spark, self.path("checkpoint/metadata")).read_text()
+        return f"{json.loads(metadata)['id']}-{batch_id}"
+
 
 @dataclass(frozen=True)
 class Job:
@@ -63,7 +71,7 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Stre
     """Start a stream with the run's checkpoint and trigger."""
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     with _STARTING, _defaults(spark, _stream_settings(spark)):
-        return writer.option("checkpointLocation", run.path("checkpoint")).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=run.path("checkpoint"))
 
 
 def start_batches(
@@ -84,7 +92,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # State partitions are never coalesced, and on a local disk the default file manager
         # starts a process for every rename.
         manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
         settings[f"{_STREAMING}.checkpointFileManagerClass"] = manager
     return settings
 

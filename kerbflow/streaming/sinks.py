@@ -25,13 +25,13 @@ class Output:
     topic: Topic | None = None
     console_rows: int = 5
 
-    def emit(self, results: DataFrame, batch_id: int, message: str, console: str) -> None:
+    def emit(self, results: DataFrame, delivery: str, message: str, console: str) -> None:
         """Send a batch's results in their order, printed with the two layouts."""
         first = results.select(render(console)).take(max(self.console_rows, 1))
         for (line,) in first[: self.console_rows]:
             print(line)
         if first and self.topic is not None:
-            self.topic.publish(results.select(render(message).alias("message")), batch_id)
+            self.topic.publish(results.select(render(message).alias("message")), delivery)
 
 
 CONSOLE = Output()

@@ -46,7 +46,8 @@ def start_snapshots(
 
     def publish(state: DataFrame, batch_id: int) -> None:
         snapshot = summary.in_order(snapshots.append(snapshot_of(state), batch_id))
-        output.emit(snapshot, batch_id, summary.layouts.message, summary.layouts.console)
+        delivery = run.delivery(spark, batch_id)
+        output.emit(snapshot, delivery, summary.layouts.message, summary.layouts.console)
 
     return Job(start_batches(panes, run, "complete", publish), snapshots.latest)
 

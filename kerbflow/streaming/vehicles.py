@@ -13,6 +13,9 @@ from kerbflow.sources.topics import Topic, retained_topic
 from kerbflow.streaming.runner import Job, Run, start_batches
 from kerbflow.streaming.sinks import BY_PERIOD, start_serving
 
+# Nearly all reports arrive within this many seconds of their own time.
+_USUAL_DELAY_S = 5
+
 
 def start_last_positions(spark: SparkSession, source: Topic, run: Run, *, buckets: int = 8) -> Job:
     """Serve each vehicle's report with the greatest own time, which no late message can undo."""
@@ -73,26 +76,33 @@ def start_feed_join(
     """Pair the two feeds' reports of one vehicle and time that arrive within ``max_apart_s``.
 
     A report is forgotten once both feeds are that far, plus ``allowance_s``, past its arrival.
-    ``salts`` spreads the emission reports of each vehicle and second over that many tasks, for
-    feeds that resend heavily; each position report is then held that many times.
+
+    A stuck device may resend one report without end. So the join key includes a band of delay,
+    which spreads the copies over the tasks; only a position report that is itself delayed reaches
+    into a second band. For feeds that resend in bursts, ``salts`` splits each band further, at the
+    price of holding every position report that many times.
     """
-    salt = F.pmod(F.xxhash64("message_id"), F.lit(salts)).alias("salt")
-    every_salt = F.expr(f"explode(sequence(0L, {salts - 1})) AS salt")
-    ems = _vehicle_reports(spark, emissions, run, EMS, *EMS.fields("co2", "nox")).select("*", salt)
-    fcd = _vehicle_reports(spark, positions, run, FCD, FCD.road, *FCD.fields("speed"))
-    ems = ems.withWatermark("arrived_at", f"{allowance_s} seconds").alias("ems")
-    fcd = fcd.withWatermark("arrived_at", f"{allowance_s} seconds").select("*", every_salt)
-    apart = f"INTERVAL {max_apart_s} SECONDS"
-    matching = F.expr(
-        "ems.vehicle = fcd.vehicle AND ems.reported_at = fcd.reported_at AND ems.salt = fcd.salt"
-        f" AND ems.arrived_at >= fcd.arrived_at - {apart}"
-        f" AND ems.arrived_at <= fcd.arrived_at + {apart}"
+
+    def band(shift_s: int) -> str:
+        delay = f"unix_seconds(arrived_at) - unix_seconds(reported_at) + {shift_s}"
+        return f"floor(({delay}) / {2 * (max_apart_s + _USUAL_DELAY_S)} + 0.5D)"
+
+    ems = _vehicle_reports(spark, emissions, run, EMS, *EMS.fields("co2", "nox")).selectExpr(
+        "*", f"{band(0)} * {salts} + pmod(xxhash64(message_id), {salts}) AS part"
+    )
+    parts = f"sequence({band(-max_apart_s)} * {salts}, ({band(max_apart_s)} + 1) * {salts} - 1)"
+    fcd = _vehicle_reports(spark, positions, run, FCD, FCD.road, *FCD.fields("speed")).selectExpr(
+        "*", f"explode({parts}) AS part"
     )
-    pairs = ems.join(fcd.alias("fcd"), matching).selectExpr(
-        "ems.message_id AS ems_message_id",
-        "fcd.message_id AS fcd_message_id",
-        *("ems.vehicle", "ems.reported_at", "ems.zone", "road", "speed", "co2", "nox"),
+    ems, fcd = (side.withWatermark("arrived_at", f"{allowance_s} seconds") for side in (ems, fcd))
+    matching = F.expr(
+        "ems.vehicle = fcd.vehicle AND ems.reported_at = fcd.reported_at AND ems.part = fcd.part"
+        f" AND ems.arrived_at >= fcd.arrived_at - INTERVAL {max_apart_s} SECONDS"
+        f" AND ems.arrived_at <= fcd.arrived_at + INTERVAL {max_apart_s} SECONDS"
     )
+    ids = ["ems.message_id AS ems_message_id", "fcd.message_id AS fcd_message_id"]
+    values = ["ems.vehicle", "ems.reported_at", "ems.zone", "road", "speed", "co2", "nox"]
+    pairs = ems.alias("ems").join(fcd.alias("fcd"), matching).selectExpr(*ids, *values)
     results = BatchLog(spark, run.path("results"), pairs.schema)
     return Job(start_batches(pairs, run, "append", results.append), results.read)
 

@@ -23,6 +23,7 @@ def run(tmp_path, capsys):
 
 
 def test_from_an_emission_trace_to_snapshots(spark, tmp_path, run):
+    run("publish ems @/ems.csv @/topic --folder @/other-publisher --time millis")
     run("publish ems @/ems.csv @/topic --folder @/publisher --start 2024-01-01T01:00:00+01:00")
     shown = run("snapshots ems @/topic --folder @/job --window 10 --slide 10 --zones 1 1 --out @/out")
     assert shown.startswith("Zone: 0, Window Start: 2024-01-01 00:00:00, Window End: 2024-01-01 00:00:10")

@@ -12,7 +12,6 @@ from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.feeds import FCD
 from kerbflow.sources.scratch import Scratch, materialize, shared_folder
 from kerbflow.sources.stored_table import StoredTable
-from kerbflow.sources.tables import TRACE_SCHEMA
 from kerbflow.sources.topics import (
     FolderTopic,
     KafkaTopic,
@@ -20,7 +19,7 @@ from kerbflow.sources.topics import (
     open_topic,
     to_kafka_records,
 )
-from kerbflow.sources.traces import TraceFolder, write_trace_files
+from kerbflow.sources.traces import TraceFolder
 from tests.support import at, frame, rows
 
 PAIRS = "day int, value string"
@@ -91,8 +90,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_a_folder_topic_numbers_messages_in_order(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
-    for batch_id, texts in [(0, "ab"), (1, ""), (2, "c\xe9"), (2, "again")]:
-        topic.publish(frame("message string", zip(texts)), batch_id)
+    for delivery, texts in [("z-11", "ab"), ("z-1", ""), ("1", "c\xe9"), ("z-11", "again")]:
+        topic.publish(frame("message string", zip(texts)), delivery)
     read = sorted(rows(topic.read(spark)))
     assert [message.payload.decode() for message in read] == list("abc\xe9")
     assert len({message.message_id for message in read}) == 4
@@ -133,13 +132,3 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         ("short.csv.gz", 1, 8, "header"),
         ("short.csv.gz", 2, 8, "1;2"),
     ]
-
-
-def test_exported_pieces_each_have_a_header_and_keep_their_order(spark, tmp_path):
-    lines = frame(TRACE_SCHEMA, [(5, n, -2, f"line {n}") for n in range(7, 0, -1)])
-    folder = write_trace_files(lines, FCD, str(tmp_path / "out"), lines_per_file=4)
-    assert [row[1:] for row in sorted(rows(folder.read(spark)))] == [
-        (number, -2, line)
-        for piece in ([2, 3], [4, 5, 6, 7])
-        for number, line in enumerate([FCD.header, *(f"line {n}" for n in piece)], 1)
-    ]

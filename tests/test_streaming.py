@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable
-from datetime import UTC
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -122,7 +122,6 @@ RESTARTED = {
     ),
     "ems_landing_stream": (EMS, partial(start_landing, feed=EMS)),
     "fcd_on_time_counts_stream": (FCD, start_on_time_counts),
-    "fcd_counts_upsert_stream": (FCD, start_lane_count_table),
     "ems_dedup_means_stream": (EMS, start_deduplicated_means),
     "vehicle_sessions_stream": (EMS, start_sessions),
     "vehicle_last_position_stream": (FCD, start_last_positions),
@@ -135,6 +134,16 @@ def test_restarts_lose_and_repeat_nothing(spark, harness, odd_dir, name):
     assert_result_of(name, harness.replay(odd_dir, partial(start, spark, harness.topics[feed])), odd_dir)
 
 
+def test_the_lane_count_table_survives_restarts(spark, harness, odd_dir):
+    expected = """
+        SELECT road, zone, time_bucket(INTERVAL 5 SECOND, clock_time) AS start,
+            start + INTERVAL 5 SECOND, count(*), max(message_id)
+        FROM fcd_reports WHERE clock_time IS NOT NULL GROUP BY ALL
+    """
+    table = harness.replay(odd_dir, partial(start_lane_count_table, spark, harness.topics[FCD]))
+    assert_same_rows(rows(table), select(odd_dir, expected))
+
+
 def test_alerts_survive_restarts(spark, harness, odd_dir):
     baselines = nox_baselines(read_table(spark, odd_dir, "ems_history"))
     start = partial(start_nox_alerts, spark, harness.topics[EMS], baselines=baselines)
@@ -152,7 +161,9 @@ def test_the_join_forgets_reports_that_can_no_longer_match(spark, harness):
         harness.send(FCD, fcd(clock(second)), arrival=second + 30)
     job = start_feed_join(spark, harness.topics[EMS], harness.topics[FCD], harness.run())
     assert job.finish().count() == 2
-    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
+    # Only the second pair is left; its delayed position report is held in two bands.
+    state = job.query.lastProgress.stateOperators[0]
+    assert (state.numRowsRemoved, state.numRowsTotal) == (3, 3)
 
 
 def test_snapshots_are_whole_ordered_and_can_be_compacted(spark, harness, capsys):
@@ -210,7 +221,7 @@ def test_the_live_clock_closes_windows_on_an_idle_feed(spark, harness):
     finally:
         job.query.stop()
     assert (closed.reports, closed.avg_co) == (2, 1.5)
-    assert 0 <= (closed.window_end.now(UTC) - closed.window_end).total_seconds() < 600
+    assert 0 <= (datetime.now(UTC) - closed.window_end).total_seconds() < 600
 
 
 def test_the_live_clock_query_counts_every_report_once(spark, odd_dir):
