@@ -27,5 +27,7 @@ def with_terms(select: str) -> str:
 
 def sql_statements() -> dict[str, str]:
     """A whole statement for each query that has one, over views named like the input tables."""
-    sources = {name: files(package) / f"{name}.sql" for package in _PACKAGES for name in package.__all__}
+    sources = {
+        name: files(package) / f"{name}.sql" for package in _PACKAGES for name in package.__all__
+    }
     return {name: with_terms(file.read_text()) for name, file in sources.items() if file.is_file()}

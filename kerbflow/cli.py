@@ -37,10 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _build_parser().parse_args(arguments)
     job = options.command(build_session(options.cores), options)
     if job is not None:
-        try:
-            job.query.awaitTermination()
-        finally:
-            job.query.stop()
+        job.wait()
 
 
 def _publish(spark: SparkSession, options: Options) -> Job:

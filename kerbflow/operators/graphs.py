@@ -23,7 +23,7 @@ _ITERATIONS_PER_TABLE = 5
 
 
 def number_vertices(rows: DataFrame) -> DataFrame:
-    """Give each row a unique ``vertex`` number. It is stored, so a recomputation cannot change it."""
+    """Give each row a unique ``vertex`` number, stored so that no recomputation changes it."""
     return materialize(rows.withColumn("vertex", F.monotonically_increasing_id()))
 
 
@@ -92,7 +92,7 @@ def shortest_paths(
     """Every ``vertex`` within ``max_cost`` of an origin, with its ``cost`` and fewest ``hops``.
 
     Edges are one-way and have a whole, non-negative ``cost``. Vertices with the same
-    ``neighbourhood`` stay in one part; the fewer parts a path crosses, the fewer iterations it takes.
+    ``neighbourhood`` stay in one part, and a path takes one iteration per part that it enters.
     """
     edges = materialize(edges.where(F.col("cost") <= max_cost).select("source", "target", "cost"))
     parts = max(1, math.ceil(edges.count() / edges_per_task))

@@ -19,7 +19,7 @@ _COUNTERS = pa.schema([("value", pa.string()), ("estimate", pa.int64())])
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The texts that fill at least ``share`` of a column, with their ``estimate`` and the ``total``.
+    """The texts that fill at least ``share`` of a column, with ``estimate`` and ``total``.
 
     An estimate is never too high, and at most ``error`` times the total too low, in any order of
     the rows. Texts below ``share - error`` are never listed. Nulls are not counted.

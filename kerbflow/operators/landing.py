@@ -11,7 +11,7 @@ from kerbflow.sources.feeds import Feed
 
 
 def triage(messages: DataFrame, feed: Feed, grid: Grid = CITY_GRID) -> DataFrame:
-    """One typed row per message. Those that are no reports keep ``payload`` and get a ``reason``."""
+    """One typed row per message. Only those that are no reports have ``reason`` and ``payload``."""
     fields = SUMMARIES[feed.name].fields
     rejected = ~F.col("is_report")
     return parse_messages(messages, feed, fields, grid).select(
@@ -30,4 +30,5 @@ def landed(rows: DataFrame) -> DataFrame:
 
 def quarantined(rows: DataFrame) -> DataFrame:
     """The other messages among the rows of :func:`triage`, with their original bytes."""
-    return rows.where("reason IS NOT NULL").select("message_id", "arrival_date", "reason", "payload")
+    rejected = rows.where("reason IS NOT NULL")
+    return rejected.select("message_id", "arrival_date", "reason", "payload")

@@ -10,13 +10,13 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every fifth vehicle is kept out of training, so that a model can be judged on unseen vehicles.
+# Every fifth vehicle is kept out of training, so that a model can be scored on unseen vehicles.
 # All vehicles get predictions.
 HELD_OUT = "vehicle_id % 5 = 0"
 
 
 def product_sums(terms: Sequence[str]) -> Column:
-    """An aggregate: the sum of each product of two SQL terms, as an array for :func:`gram_matrix`."""
+    """The sum of each product of two SQL terms, as an array for :func:`gram_matrix`."""
     sums = (f"sum(double({a}) * ({b}))" for a, b in combinations_with_replacement(terms, 2))
     return F.expr(f"array({', '.join(sums)})")
 

@@ -21,9 +21,14 @@ def mean_totals(names: Iterable[str] = POLLUTANTS) -> Totals:
     return {f"{name}_{total}": f"{total}({name})" for name in names for total in ("sum", "count")}
 
 
-def aggregates(totals: Totals) -> list[Column]:
-    """The totals, computed from rows."""
-    return [F.expr(f"{total} AS {name}") for name, total in totals.items()]
+def aggregates(expressions: Mapping[str, str]) -> list[Column]:
+    """Named columns from SQL expressions by name."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def reports_and_vehicles() -> list[Column]:
+    """A group's ``reports``, and its exact number of different ``vehicles``."""
+    return aggregates({**REPORTS, "vehicles": "count(DISTINCT vehicle_id)"})
 
 
 def added_up(totals: Iterable[str]) -> list[Column]:

@@ -23,6 +23,6 @@ def segment_passes(history: DataFrame) -> DataFrame:
 
 
 def with_came_from(streets: DataFrame, place: str) -> DataFrame:
-    """Add ``came_from``: the other ``road`` or ``segment`` that the vehicle has just left, if any."""
+    """Add ``came_from``: the other ``road`` or ``segment`` that the vehicle just left, if any."""
     linked = with_neighbours(streets, MAX_GAP_S, previous=[place])
     return linked.withColumn("came_from", F.nullif(f"previous_{place}", place))

@@ -45,7 +45,7 @@ def with_neighbours(
 def summarise_runs(
     rows: DataFrame, label: str | None, measures: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """One row per run: a longest chain of neighbouring rows with the same ``label``, if one is given.
+    """One row per run: a longest chain of neighbouring rows with the same ``label``, if any.
 
     ``rows`` come from :func:`with_neighbours`, with the label taken from both sides. Whole runs may
     have been filtered out. Each measure is ``sum``, ``min`` or ``max`` and a SQL expression, in

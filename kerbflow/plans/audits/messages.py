@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.grid import CITY_GRID, Grid
 from kerbflow.functions.times import MINUTE, Encoding, period_start, seconds_between
 from kerbflow.operators.measures import REPORTS, added_up, aggregates, mean_totals
-from kerbflow.operators.ordered import earlier_block_maxima, quantile_blocks, with_max_before
+from kerbflow.operators.ordered import quantile_blocks, with_max_before
 from kerbflow.operators.quantiles import percentiles
 from kerbflow.operators.reports import message_fault, parse_messages, read_reports
 from kerbflow.sources.feeds import EMS, Feed
@@ -56,8 +56,7 @@ def late_reports(topics: FeedTables, allowance_ms: int = 10_000) -> DataFrame:
 
     sequence = ["feed", "encoding"]
     times = materialize(over_feeds(topics, own_times))
-    maxima = earlier_block_maxima(times, sequence, "time_ms")
-    scanned = with_max_before(times, maxima, sequence, "message_id", "time_ms")
+    scanned = with_max_before(times, sequence, "message_id", "time_ms")
     return scanned.selectExpr(
         "feed", "message_id", "encoding", "time_ms", "max_before - time_ms AS behind_ms"
     ).where(F.col("behind_ms") > allowance_ms)
@@ -86,7 +85,8 @@ def compare_time_senses(messages: DataFrame, window_s: int = 5) -> DataFrame:
         "event_avg_co2": mean_co2("event"),
         "arrival_avg_co2": mean_co2("arrival"),
     }
-    either = moves.withColumn("window_start", F.expr("explode(array_distinct(array(event, arrival)))"))
+    windows = F.array_distinct(F.array("event", "arrival"))
+    either = moves.withColumn("window_start", F.explode(windows))
     return either.groupBy("zone", "window_start").agg(*aggregates(columns))
 
 

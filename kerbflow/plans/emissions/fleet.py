@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.grid import CITY_GRID
 from kerbflow.functions.times import HOUR, period_start, seconds_between, utc_date
 from kerbflow.operators.history import STANDING_SPEED, current_rows, locate, street_rows
-from kerbflow.operators.measures import REPORTS, aggregates, means
+from kerbflow.operators.measures import aggregates, means, reports_and_vehicles
 from kerbflow.operators.ordered import range_blocks, running_sums
 from kerbflow.operators.timelines import MAX_GAP_S, summarise_runs, with_latest, with_neighbours
 from kerbflow.sources.feeds import POLLUTANTS
@@ -14,7 +14,7 @@ from kerbflow.sources.tables import read_table
 
 
 def with_duration(history: DataFrame, *columns: str) -> DataFrame:
-    """The current rows with the ``seconds`` that each lasts: until the next, or 0 before a pause."""
+    """The current rows with the ``seconds`` until the next one, or 0 before a pause."""
     rows = with_neighbours(current_rows(history, *columns), MAX_GAP_S, following=[])
     return rows.withColumn("seconds", F.expr("nvl(next_s, 0D)"))
 
@@ -42,8 +42,13 @@ def top_nox_emitters(history: DataFrame, percent: int = 5) -> DataFrame:
         )
     )
     order, listed = [F.desc("nox_mg"), "vehicle_id"], f"({percent} * place_total + 99) div 100"
-    weights = {"place": "1", "nox": "nox_mg"}
-    ranked = running_sums(range_blocks(vehicles, *order), [], order, weights, f"place_before < {listed}")
+    ranked = running_sums(
+        range_blocks(vehicles, *order),
+        keys=[],
+        order=order,
+        weights={"place": "1", "nox": "nox_mg"},
+        only_blocks=f"place_before < {listed}",
+    )
     return ranked.where(f"place_through <= {listed}").selectExpr(
         "vehicle_id",
         "place_through AS place",
@@ -88,7 +93,7 @@ def emissions_by_road(emissions: DataFrame, positions: DataFrame) -> DataFrame:
     return (
         with_latest(rows, streets, "road", MAX_GAP_S)
         .groupBy("road", period_start("reported_at", HOUR).alias("hour_start"))
-        .agg(*aggregates(REPORTS), F.count_distinct("vehicle_id").alias("vehicles"), *means())
+        .agg(*reports_and_vehicles(), *means())
     )
 
 

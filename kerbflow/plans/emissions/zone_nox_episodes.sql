@@ -4,7 +4,8 @@ WITH high AS (
     GROUP BY ALL HAVING mean - 20 > 1e-9
 ),
 numbered AS (
-    SELECT *, epoch(minute_start) / 60 - rank() OVER (PARTITION BY zone ORDER BY minute_start) AS run
+    SELECT *, epoch(minute_start) / 60 - rank() OVER (PARTITION BY zone ORDER BY minute_start)
+        AS run
     FROM high
 )
 SELECT

@@ -75,8 +75,8 @@ class ZoneSummary:
 
     def __init__(self, folder: str, like: DataFrame) -> None:
         self.records = CurrentRecords(folder, like)
-        schema = _minute_means(self.records.table.read()).schema
-        self.table = StoredTable.create(like.sparkSession, f"{folder}/summary", schema, "report_date")
+        spark, schema = like.sparkSession, _minute_means(self.records.table.read()).schema
+        self.table = StoredTable.create(spark, f"{folder}/summary", schema, "report_date")
 
     def merge(self, load: DataFrame, load_id: int) -> set[str]:
         """Apply a load of emission records, and return the report dates it touched."""

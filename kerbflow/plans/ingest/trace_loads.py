@@ -39,10 +39,10 @@ def backfill(
     ``quarantine``. The trace's recordings are replaced in both tables, and all others stay.
     """
     lines = trace.read(spark)
-    parsed = with_start(parse_lines(lines.where(DATA_LINE), summary.feed, summary.fields, grid), start)
+    parsed = parse_lines(lines.where(DATA_LINE), summary.feed, summary.fields, grid)
     fault = line_fault(summary.feed, F.isnotnull("seconds"))
     reason = F.when(~F.col("is_record"), fault).when(F.isnull("started_at"), "unknown_start")
-    judged = parsed.where("NOT is_skipped").select(
+    judged = with_start(parsed.where("NOT is_skipped"), start).select(
         *("recording_id", "file_id", "line_no", "zone", *(field.name for field in summary.fields)),
         add_elapsed("started_at", F.col("seconds")).alias("time"),
         reason.alias("reason"),
@@ -117,7 +117,7 @@ def strict_trace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fuel, noise and speed of every emission trace line, with its time, class, vehicle and road."""
+    """Fuel, noise and speed of every emission trace line, with time, class, vehicle and road."""
     fields = [
         Field("seconds", 0),
         *EMS.fields("emission_class", "fuel", "vehicle"),

@@ -76,7 +76,8 @@ def _fit_co2(training: DataFrame) -> Column:
 
 def _ridge_weights(sums: list[float], prior: np.ndarray, pull: float) -> np.ndarray:
     gram = gram_matrix(sums)
-    return np.linalg.lstsq(gram[:-1, :-1] + pull * np.eye(len(prior)), gram[:-1, -1] + pull * prior)[0]
+    among_terms, with_target = gram[:-1, :-1], gram[:-1, -1]
+    return np.linalg.lstsq(among_terms + pull * np.eye(len(prior)), with_target + pull * prior)[0]
 
 
 def fit_speed_curves(history: DataFrame, min_speeds: int = 30) -> DataFrame:
@@ -94,12 +95,14 @@ def fit_speed_curves(history: DataFrame, min_speeds: int = 30) -> DataFrame:
     centred = points.join(centres.where(F.col("speeds") >= min_speeds), list(_CURVE)).withColumns(
         {"u": F.expr("speed - mean_speed"), "r": F.expr("rate - mean_rate")}
     )
+    # Each moment is named by the letters that it multiplies.
     products = ["uu", "uuu", "uuuu", "ur", "uur"]
     moments = {name: f"sum(n * {' * '.join(name)}) / sum(n)" for name in products}
+    determinant = "uu * (uuuu - uu * uu) - uuu * uuu"
     curves = (
         centred.groupBy(*_CURVE)
         .agg(*aggregates(moments))
-        .withColumn("bend", F.expr("try_divide(uu * uur - uuu * ur, uu * (uuuu - uu * uu) - uuu * uuu)"))
+        .withColumn("bend", F.expr(f"try_divide(uu * uur - uuu * ur, {determinant})"))
         .withColumn("slope", F.expr("try_divide(ur - bend * uuu, uu)"))
     )
 
@@ -118,7 +121,9 @@ def fit_speed_curves(history: DataFrame, min_speeds: int = 30) -> DataFrame:
 def _rates_by_speed(history: DataFrame) -> DataFrame:
     rows = current_rows(history, "speed", "emission_class", *POLLUTANTS)
     rows = rows.where(f"speed BETWEEN 0 AND {_MAX_SPEED} AND emission_class IS NOT NULL")
-    figures = ", ".join(f"('{name}', count({name}), avg({name}), var_pop({name}))" for name in POLLUTANTS)
+    figures = ", ".join(
+        f"('{name}', count({name}), avg({name}), var_pop({name}))" for name in POLLUTANTS
+    )
     per_speed = rows.groupBy("emission_class", "speed").agg(F.expr(f"array({figures}) AS figures"))
     unpivoted = "inline(figures) AS (pollutant, n, rate, scatter)"
     return per_speed.selectExpr("emission_class", "speed", unpivoted).where("n > 0")

@@ -15,7 +15,7 @@ _PROFILE_DAYS = 2
 
 
 def forecast_last_day(history: DataFrame, training_days: int = 7) -> DataFrame:
-    """Per zone and five minutes of the history's last day, the ``actual`` reports and a ``forecast``.
+    """The ``actual`` and ``forecast`` reports per zone and five minutes of the history's last day.
 
     The forecast is the zone's mean for that time of day on the days before, shrunk toward the
     zone's share of the whole city's mean at that time. It covers the zones and times seen then.
@@ -52,5 +52,5 @@ def forecast_last_day(history: DataFrame, training_days: int = 7) -> DataFrame:
 
 
 def zone_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's traffic per zone and five minutes, beside its forecast from the week before."""
+    """The last day's traffic per zone and five minutes, and its forecast from the week before."""
     return forecast_last_day(read_table(spark, data_dir, "fcd_history"))

@@ -1,7 +1,6 @@
 """Commuter, freight and local roads, told apart by the shape of their traffic over the day."""
 
-from itertools import accumulate
-
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -32,6 +31,32 @@ def road_profiles(history: DataFrame) -> DataFrame:
     ``goods_share`` the part made by trucks and delivery vans, and ``peak_speed_ratio`` the speed in
     the peak against the road's mean speed.
     """
+    minutes = materialize(_by_minute_of_day(history))
+    first, last = _peak_minutes(minutes)
+    in_peak = f"FILTER (WHERE minute BETWEEN {first} AND {last})"
+    speed = "try_divide(sum(speed_sum), sum(speed_count))"
+    peak_speed = f"try_divide(sum(speed_sum) {in_peak}, sum(speed_count) {in_peak})"
+    speed_ratio = f"least(2D, greatest(0D, nvl(try_divide({peak_speed}, {speed}), 1D)))"
+    # Each figure times the number of passes.
+    weighted = {
+        "early_share": f"nvl(sum(passes) FILTER (WHERE minute < {first}), 0)",
+        "peak_share": f"nvl(sum(passes) {in_peak}, 0)",
+        "goods_share": "sum(goods)",
+        "peak_speed_ratio": f"sum(passes) * {speed_ratio}",
+    }
+    averages = {name: f"nvl(try_divide({own}, sum(passes)), 0D)" for name, own in weighted.items()}
+    city = minutes.agg(*aggregates(averages)).first()
+    passes = f"(sum(passes) + {_PRIOR_PASSES})"
+    steadied = {
+        name: f"({own} + {sql_double(_PRIOR_PASSES * city[name])}) / {passes}"
+        for name, own in weighted.items()
+    }
+    return minutes.groupBy("road").agg(
+        *added_up(["passes", "reports"]), *aggregates({"avg_speed": speed, **steadied})
+    )
+
+
+def _by_minute_of_day(history: DataFrame) -> DataFrame:
     rows = with_neighbours(street_rows(history, "speed", "vehicle_type"), MAX_GAP_S, ["road"])
     enters = "NOT previous_road <=> road"
     totals = {
@@ -41,34 +66,15 @@ def road_profiles(history: DataFrame) -> DataFrame:
         **mean_totals(["speed"]),
     }
     minute = F.expr(f"pmod(unix_seconds(reported_at), {DAY}) div {MINUTE} AS minute")
-    minutes = materialize(rows.groupBy("road", minute).agg(*aggregates(totals)))
-    city = sorted(minutes.groupBy("minute").agg(*added_up(["passes", "goods"])).take(DAY // MINUTE))
-    passes = max(1, sum(row.passes for row in city))
-    so_far = dict(zip((row.minute for row in city), accumulate(row.passes for row in city)))
-    first, last = (next((m for m, n in so_far.items() if n >= q * passes), 0) for q in (0.25, 0.75))
-    in_peak = f"minute BETWEEN {first} AND {last}"
+    return rows.groupBy("road", minute).agg(*aggregates(totals))
 
-    def steadied(own: str, city_part: float) -> str:
-        prior = sql_double(_PRIOR_PASSES * city_part / passes)
-        return f"({own} + {prior}) / (sum(passes) + {_PRIOR_PASSES})"
 
-    speed = "try_divide(sum(speed_sum), sum(speed_count))"
-    peak_speed = f"try_divide(sum(if({in_peak}, speed_sum, 0)), sum(if({in_peak}, speed_count, 0)))"
-    slowdown = f"least(2D, greatest(0D, nvl(try_divide({peak_speed}, {speed}), 1D)))"
-    columns = {
-        "passes": "sum(passes)",
-        "reports": "sum(reports)",
-        "avg_speed": speed,
-        "early_share": steadied(
-            f"sum(if(minute < {first}, passes, 0))", sum(r.passes for r in city if r.minute < first)
-        ),
-        "peak_share": steadied(
-            f"sum(if({in_peak}, passes, 0))", sum(r.passes for r in city if first <= r.minute <= last)
-        ),
-        "goods_share": steadied("sum(goods)", sum(row.goods for row in city)),
-        "peak_speed_ratio": steadied(f"sum(passes) * {slowdown}", passes),
-    }
-    return minutes.groupBy("road").agg(*aggregates(columns))
+def _peak_minutes(minutes: DataFrame) -> list[int]:
+    """The minutes of the day by which a quarter and three quarters of all passes are made."""
+    passes = np.zeros(DAY // MINUTE)
+    for minute, count in minutes.groupBy("minute").sum("passes").collect():
+        passes[minute] = count
+    return np.searchsorted(passes.cumsum(), [0.25 * passes.sum(), 0.75 * passes.sum()]).tolist()
 
 
 def group_roads(history: DataFrame, seed: int = 0) -> DataFrame:

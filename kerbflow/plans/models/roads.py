@@ -30,10 +30,11 @@ def predict_next_roads(history: DataFrame) -> DataFrame:
             F.expr(f"count_if({HELD_OUT}) AS tested"),
         )
     )
+    commonest = "min(struct(-trained, next_road, trained, tested)) FILTER (WHERE trained > 0)"
     roads = turns.groupBy(F.expr("came_from AS road")).agg(
         F.expr("sum(trained) AS train_turns"),
         F.expr("sum(tested) AS test_turns"),
-        F.expr("min(struct(-trained, next_road, trained, tested)) FILTER (WHERE trained > 0) AS best"),
+        F.expr(f"{commonest} AS best"),
     )
     return roads.selectExpr(
         *("road", "train_turns", "test_turns"),
@@ -79,9 +80,12 @@ def recover_roads(history: DataFrame) -> DataFrame:
     is_training = F.expr("if(held_out, NULL, stated_road) IS NOT NULL")
     turned = "nvl(abs(sin(radians(angle - mark.angle) / 2)), 0.5D)"
     distance = f"sqrt(pow(x - mark.x, 2) + pow(y - mark.y, 2)) + {_REVERSAL_M} * {turned}"
-    nearest = f"array_min(transform(landmarks, mark -> struct({distance}, mark.stated_road AS road)))"
-    matched = rows.where(~is_training).join(learn_landmarks(rows.where(is_training)), list(_CELL), "left")
-    return matched.selectExpr("vehicle_id", "reported_at", *stated, f"{nearest}.road AS predicted_road")
+    nearest = f"array_min(transform(landmarks, mark -> struct({distance}, mark.stated_road road)))"
+    landmarks = learn_landmarks(rows.where(is_training))
+    matched = rows.where(~is_training).join(landmarks, list(_CELL), "left")
+    return matched.selectExpr(
+        "vehicle_id", "reported_at", *stated, f"{nearest}.road AS predicted_road"
+    )
 
 
 def next_road_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

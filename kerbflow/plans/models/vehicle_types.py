@@ -30,7 +30,8 @@ def describe_vehicles(history: DataFrame) -> DataFrame:
     """Per vehicle, the type it states most often and the logarithms of its motion features."""
     rows = current_rows(history, "speed", "vehicle_type")
     steps = with_neighbours(rows, MAX_GAP_S, previous=["speed"])
-    gain = F.expr("greatest(nvl2(speed + previous_speed, 0D, NULL), speed - previous_speed) / previous_s")
+    gain = F.expr("if(speed > previous_speed, (speed - previous_speed) / previous_s, NULL)")
+    # The least pair has the most votes. Without any, it is the null type's.
     votes = ", ".join(f"(-count_if(vehicle_type = '{name}'), '{name}')" for name in VEHICLE_TYPES)
     columns = {
         "held_out": HELD_OUT,

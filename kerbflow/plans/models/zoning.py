@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.grid import CITY_GRID, Grid
 from kerbflow.functions.numbers import sql_double
 from kerbflow.operators.history import located_rows
-from kerbflow.operators.measures import REPORTS, aggregates, means
+from kerbflow.operators.measures import aggregates, means, reports_and_vehicles
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def split_zones(
             F.expr(f"int(i >> ({max_depth} - depth)) AS cell_x"),
             F.expr(f"int(j >> ({max_depth} - depth)) AS cell_y"),
         )
-        .agg(*aggregates(REPORTS), F.count_distinct("vehicle_id").alias("vehicles"), *means(["speed"]))
+        .agg(*reports_and_vehicles(), *means(["speed"]))
     )
 
 
@@ -85,7 +85,7 @@ def learn_zones(history: DataFrame, grid: Grid = CITY_GRID, tolerance_m: float =
 
 
 def _raster_cells(rows: DataFrame, grid: Grid, cells: int) -> DataFrame:
-    """Add each point's column ``i`` and row ``j`` among ``cells`` by ``cells`` in the grid's box."""
+    """Add each point's column ``i`` and row ``j`` on a square raster over the grid's box."""
     across = (F.col("x") - grid.min_x) / (grid.max_x - grid.min_x)
     up = (F.col("y") - grid.min_y) / (grid.max_y - grid.min_y)
     return rows.withColumns({"i": F.floor(across * cells), "j": F.floor(up * cells)})

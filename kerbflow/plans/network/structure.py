@@ -1,4 +1,4 @@
-"""The street network as vehicles use it: which roads matter, and how far one gets in a given time."""
+"""The street network as vehicles use it: which roads matter, and what is within reach."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -30,7 +30,7 @@ def store_vehicle_sketches(history: DataFrame, path: str) -> StoredTable:
 
 
 def estimate_vehicles(sketches: DataFrame) -> DataFrame:
-    """Each zone's vehicles at the ``grain`` of an hour, a day and all time, from hourly sketches."""
+    """Each zone's vehicles at the ``grain`` of an hour, a day and all time."""
     periods = "stack(3, 'hour', hour_start, 'day', day_start, 'all', NULL) AS (grain, period_start)"
     return (
         sketches.withColumn("day_start", period_start("hour_start", DAY))

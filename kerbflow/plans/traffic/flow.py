@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MINUTE, period_start, seconds_between
 from kerbflow.operators.history import STANDING_SPEED, street_rows
-from kerbflow.operators.measures import REPORTS, aggregates, means
+from kerbflow.operators.measures import means, reports_and_vehicles
 from kerbflow.operators.ordered import with_previous
 from kerbflow.operators.quantiles import percentiles
 from kerbflow.operators.routes import segment_passes
@@ -35,7 +35,7 @@ def congestion_index(
     free_flow = percentiles(rows, ["road"], "speed", {"free_speed": free_flow_percent})
     return (
         rows.groupBy("road", period_start("reported_at", window_s).alias("window_start"))
-        .agg(*aggregates(REPORTS), F.count_distinct("vehicle_id").alias("vehicles"), *means(["speed"]))
+        .agg(*reports_and_vehicles(), *means(["speed"]))
         .join(free_flow.select("road", "free_speed"), "road")
         .withColumn("speed_ratio", F.expr("if(free_speed > 0, avg_speed / free_speed, NULL)"))
     )
@@ -66,7 +66,7 @@ def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's mean speed per five minutes against its free-flow speed, to tell jammed from busy."""
+    """Each road's speed per five minutes against its free-flow speed: is it jammed or just busy?"""
     return congestion_index(read_table(spark, data_dir, "fcd_history"))
 
 

@@ -24,8 +24,13 @@ def find_jumps(history: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
     """The rows too far from their vehicle's previous position, however long ago that was."""
     rows = located_rows(history).withColumn("block", period_number("reported_at", SLICE_SECONDS))
     distance, gap = F.expr(_STEP_M), seconds_between("previous_reported_at", "reported_at")
-    columns = ["reported_at", "x", "y", "zone"]
-    jumps = with_previous(rows, ["vehicle_id"], ["reported_at"], columns, distance > max_speed * gap)
+    jumps = with_previous(
+        rows,
+        keys=["vehicle_id"],
+        order=["reported_at"],
+        columns=["reported_at", "x", "y", "zone"],
+        only=distance > max_speed * gap,
+    )
     return jumps.select(
         "vehicle_id",
         "reported_at",
@@ -47,9 +52,8 @@ def find_trips(history: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
     # A vehicle starts at most one trip per gap, however much it sends.
     number = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("first_at"))
     trips = summarise_runs(linked, None, measures).withColumn("trip_no", number)
-    return trips.selectExpr(
-        "vehicle_id", "trip_no", "first_at AS started_at", "last_at AS ended_at", "reports", *measures
-    )
+    times = ["first_at AS started_at", "last_at AS ended_at"]
+    return trips.selectExpr("vehicle_id", "trip_no", *times, "reports", *measures)
 
 
 def origin_destination_matrix(trips: DataFrame) -> DataFrame:

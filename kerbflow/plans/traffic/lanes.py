@@ -13,7 +13,9 @@ from kerbflow.sources.tables import read_table
 _SLIDING_MINUTES = Windows(60, 10)
 
 
-def top_roads(messages: DataFrame, windows: Windows = _SLIDING_MINUTES, places: int = 3) -> DataFrame:
+def top_roads(
+    messages: DataFrame, windows: Windows = _SLIDING_MINUTES, places: int = 3
+) -> DataFrame:
     """The roads with most reports in each zone and window, and their share of all reports there."""
     key = ["zone", "window_start"]
     counts = LANE_COUNTS.of_messages(messages, windows)
@@ -27,7 +29,7 @@ def top_roads(messages: DataFrame, windows: Windows = _SLIDING_MINUTES, places:
 
 
 def fcd_busiest_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report counts per lane, zone and sliding 5 s event-time window in one batch, busiest first."""
+    """Report counts per lane, zone and sliding 5 s window in one batch, busiest first."""
     counts = LANE_COUNTS.of_messages(read_table(spark, data_dir, "fcd_messages"), SLIDING)
     return LANE_COUNTS.in_order(counts)
 

@@ -25,7 +25,7 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the shuffle partitions if they are set, else the cores."""
+    """How many tasks to spread work over: the shuffle partitions if set, else the cores."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(chosen or spark.sparkContext.defaultParallelism)
 

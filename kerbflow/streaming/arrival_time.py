@@ -79,7 +79,7 @@ def await_idle(job: Job, windows: Windows) -> None:
             elif watermark_s >= last_message_s // windows.step * windows.step + windows.size:
                 return
         time.sleep(_POLL_S)
-    job.query.awaitTermination()
+    job.wait()
 
 
 def ems_arrival_means_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,9 @@ def live_clock_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.unionByName(means, allowMissingColumns=True)
 
 
-def _all_windows(spark: SparkSession, data_dir: str, summary: Summary, windows: Windows) -> DataFrame:
+def _all_windows(
+    spark: SparkSession, data_dir: str, summary: Summary, windows: Windows
+) -> DataFrame:
     run, source = Run.once(spark), retained_topic(data_dir, summary.feed)
     return start_arrival_windows(
         spark, source, run, summary, windows=windows, output=_folder_output(run)

@@ -1,4 +1,4 @@
-"""Jobs that close windows by the reports' own time, and so keep bounded state on an endless feed."""
+"""Jobs that close windows by the reports' own time, so that their state stays bounded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.grid import CITY_GRID, Grid
 from kerbflow.functions.times import Encoding
 from kerbflow.operators.measures import aggregates
-from kerbflow.operators.ordered import earlier_block_maxima, quantile_blocks, with_max_before
+from kerbflow.operators.ordered import quantile_blocks, with_max_before
 from kerbflow.operators.reports import read_reports
 from kerbflow.operators.summaries import LANE_COUNTS, ZONE_MEANS, Summary
 from kerbflow.operators.windows import TUMBLING, Windows, assign_windows, bounds_in_millis
@@ -68,7 +68,8 @@ def start_on_time_counts(
     messages = source.stream(spark, run.batch_limit)
     reports = read_reports(messages, FCD, Encoding.MILLIS, LANE_COUNTS.fields, grid=grid)
     key = [*LANE_COUNTS.keys, "window_start"]
-    windowed = assign_windows(reports, "reported_at", windows).select("message_id", "elapsed_ms", *key)
+    windowed = assign_windows(reports, "reported_at", windows)
+    windowed = windowed.select("message_id", "elapsed_ms", *key)
     schema = windowed.select(*key, *(F.expr(f"0L AS {name}") for name in _PUNCTUALITY)).schema
     counts = StoredTable.create(spark, run.path("results"), schema, BY_PERIOD)
     late_reports = BatchLog(spark, run.path("late_reports"), windowed.schema)
@@ -81,11 +82,10 @@ def start_on_time_counts(
         is_late = (F.greatest("max_before", before_batch) >= closes_at).eqNullSafe(True)
         with cached(batch), Scratch(spark) as scratch:
             blocks = quantile_blocks(batch, "message_id")
-            maxima = scratch.store(earlier_block_maxima(blocks, [], "elapsed_ms"))
-            (latest_ms,) = maxima.select(F.greatest(F.max("block_max"), before_batch)).first()
-            scanned = with_max_before(blocks, maxima, [], "message_id", "elapsed_ms")
+            scanned = with_max_before(blocks, [], "message_id", "elapsed_ms")
             judged = scratch.store(scanned.select(*batch.columns, is_late.alias("is_late")))
             late_reports.append(judged.where("is_late").drop("is_late"), batch_id)
+            (latest_ms,) = judged.select(F.greatest(F.max("elapsed_ms"), before_batch)).first()
             groups = judged.groupBy(*key).agg(*aggregates(_PUNCTUALITY))
             add_totals(counts, groups, batch_id, _PUNCTUALITY, latest_ms=latest_ms)
 

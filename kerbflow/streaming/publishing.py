@@ -68,7 +68,7 @@ def _publish_both(
         topic = topics[feed.topic] = FolderTopic(run.path(feed.topic))
         jobs.append(start_publishing(spark, trace, run, feed, encoding, topic, recordings))
     for job in jobs:
-        job.query.awaitTermination()
+        job.wait()
     labels = "file_id bigint, line_no bigint"
     published = (
         topic.read_published(spark, labels).select(F.lit(name).alias("topic"), "*")

@@ -61,9 +61,16 @@ class Job:
     query: StreamingQuery
     result: Callable[[], DataFrame]
 
+    def wait(self) -> None:
+        """Wait for the run to end. If the wait is interrupted, the job is stopped."""
+        try:
+            self.query.awaitTermination()
+        finally:
+            self.query.stop()
+
     def finish(self) -> DataFrame:
         """Wait for the run to end, and return the result."""
-        self.query.awaitTermination()
+        self.wait()
         return self.result()
 
 

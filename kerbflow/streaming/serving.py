@@ -94,7 +94,7 @@ def start_deduplicated_means(
 
 
 def lane_vehicles_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports and estimated distinct vehicles per lane and zone, over minutes that overlap by half."""
+    """Reports and estimated distinct vehicles per lane, zone and minute, every 30 s."""
     return start_lane_vehicle_table(spark, retained_topic(data_dir, FCD), Run.once(spark)).finish()
 
 

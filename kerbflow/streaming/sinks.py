@@ -74,7 +74,8 @@ def has_taken(table: StoredTable, batch_id: int) -> bool:
 
 def start_serving(groups: DataFrame, run: Run, key: Sequence[str], partition_by: str) -> Job:
     """Keep the run's ``results`` table equal to a streaming aggregation, by upserting changes."""
-    table = StoredTable.create(groups.sparkSession, run.path("results"), groups.schema, partition_by)
+    spark = groups.sparkSession
+    table = StoredTable.create(spark, run.path("results"), groups.schema, partition_by)
     query = start_batches(groups, run, "update", lambda changes, _: upsert(table, changes, key))
     return Job(query, table.read)
 

@@ -32,10 +32,9 @@ def start_trace_counts(
     lines = folder.stream_data_lines(spark, run.batch_limit)
     records = parse_lines(lines, FCD, LANE_COUNTS.fields, grid).where("is_record")
     elapsed = F.timestamp_millis(elapsed_millis(F.col("seconds"))).alias("elapsed")
-    return start_adding(
-        records.select("recording_id", *LANE_COUNTS.keys, elapsed),
-        run,
-        lambda new: bounds_in_millis(LANE_COUNTS.of_records(new, "elapsed", windows, "recording_id")),
-        LANE_COUNTS.totals,
-        partition_by="recording_id",
-    )
+    timed = records.select("recording_id", *LANE_COUNTS.keys, elapsed)
+
+    def count(new: DataFrame) -> DataFrame:
+        return bounds_in_millis(LANE_COUNTS.of_records(new, "elapsed", windows, "recording_id"))
+
+    return start_adding(timed, run, count, LANE_COUNTS.totals, partition_by="recording_id")

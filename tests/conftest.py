@@ -36,7 +36,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Generated tables that are large enough to judge a model by."""
+    """Generated tables that are large enough to score a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -27,7 +27,8 @@ ODD_TIME_TEXTS = [
     *("1234567890123", "2024-01-01 00:00:00 ", ""),
 ]
 PLACES = [(6380.0, 9100.0), (100.0, 100.0), (13000.0, 19000.0)]
-STRAY_PLACES = [(-100.0, 0.0), (-7000.0, -9500.0), (25447.74, 36412.67), (-74.273621, 5.0), (9e8, -9e8)]
+STRAYS = [(-100.0, 0.0), (-7000.0, -9500.0), (25447.74, 36412.67), (-74.273621, 5.0), (9e8, -9e8)]
+DELAYS_S = [0, 0, 0, 0.5, 10, 15, 30, 30.000001]
 GAPS_S = [1] * 12 + [2, 5, 5, 5, 10, 10, 0.25, 0.000001, 4.999999, 10.000001, 30, 31, 60, 60.000001]
 
 
@@ -71,7 +72,7 @@ def _records(random: Random) -> Iterator[dict]:
                 if random.random() < 0.3:
                     lane = random.choice(LANES[: random.choice([3, len(LANES)])])
                     speed = random.choice([0.0, 0.0, 0.1, 4.0, 70.0, random.randrange(160) / 8])
-                place = random.choice(STRAY_PLACES) if random.random() < 0.03 else (x, y)
+                place = random.choice(STRAYS) if random.random() < 0.03 else (x, y)
                 yield {
                     **{name: random.randrange(-4, 220) / 4 for name in POLLUTANTS},
                     "hc": random.choice([900.0] + [random.randrange(40) / 8] * 100),
@@ -124,7 +125,7 @@ def _messages(random: Random, feed: Feed, records: list[dict]) -> list[tuple]:
         broken = [None, payload + b"\xff", b"\xc0\x80" + payload, payload + b";\xed\xa0\x80"]
         payload = random.choice(broken) if random.random() < 0.03 else payload
         for _ in range(random.choice([1] * 12 + [0, 2, 3])):
-            sent.append((second - 60 + random.choice([0, 0, 0, 0.5, 10, 15, 30, 30.000001]), payload))
+            sent.append((second - 60 + random.choice(DELAYS_S), payload))
     sent.sort(key=lambda message: message[0])
     rows = [(2**60 + 3 * n, at(second), payload) for n, (second, payload) in enumerate(sent)]
     random.shuffle(rows)

@@ -6,14 +6,15 @@ from kerbflow.cli import main
 from kerbflow.sources.feeds import EMS, FCD
 from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.topics import FolderTopic
-from tests.support import at, ems, fcd, rows
+from tests.support import at, clock, ems, fcd, rows
 
 
 @pytest.fixture
 def run(tmp_path, capsys):
-    """Runs a command, in which @ stands for a folder with two traces, and returns what it printed."""
+    """Runs a command, in which @ is a folder with two traces, and returns what it printed."""
     (tmp_path / "ems.csv").write_text("\n".join([EMS.header, ems(0.5, co=2), ems(1, co=3, x=7000)]))
-    (tmp_path / "fcd.csv").write_text("\n".join([FCD.header, fcd(1, angle=90), "2;;", fcd(30, angle=90)]))
+    positions = [FCD.header, fcd(1, angle=90), "2;;", fcd(30, angle=90)]
+    (tmp_path / "fcd.csv").write_text("\n".join(positions))
 
     def run_command(command: str) -> str:
         main([word.replace("@", str(tmp_path)) for word in command.split()])
@@ -25,8 +26,9 @@ def run(tmp_path, capsys):
 def test_from_an_emission_trace_to_snapshots(spark, tmp_path, run):
     run("publish ems @/ems.csv @/topic --folder @/other-publisher --time millis")
     run("publish ems @/ems.csv @/topic --folder @/publisher --start 2024-01-01T01:00:00+01:00")
-    shown = run("snapshots ems @/topic --folder @/job --window 10 --slide 10 --zones 1 1 --out @/out")
-    assert shown.startswith("Zone: 0, Window Start: 2024-01-01 00:00:00, Window End: 2024-01-01 00:00:10")
+    windows = "--window 10 --slide 10 --zones 1 1"
+    shown = run(f"snapshots ems @/topic --folder @/job {windows} --out @/out")
+    assert shown.startswith(f"Zone: 0, Window Start: {clock(0)}, Window End: {clock(10)}")
     (message,) = rows(FolderTopic(str(tmp_path / "out")).read(spark))
     assert message.payload == b"0;2024-01-01 00:00:00;2024-01-01 00:00:10;2.5;1.0;1.0;1.0;1.0"
 
@@ -42,7 +44,8 @@ def test_from_a_position_trace_to_closing_windows(spark, tmp_path, run):
 
 
 def test_loading_traces_directly(spark, tmp_path, run):
-    run("backfill ems @/ems.csv --folder @/filled --start 2024-01-01 --recording 3 --box 0 8000 0 8")
+    recording = "--start 2024-01-01 --recording 3"
+    run(f"backfill ems @/ems.csv --folder @/filled {recording} --box 0 8000 0 8")
     filled = rows(StoredTable(spark, str(tmp_path / "filled/results")).read())
     assert sorted(row[:3] for row in filled) == [(3, 0, at(0)), (3, 3, at(0))]
     run("watch @/fcd.csv --folder @/watched")

@@ -16,7 +16,7 @@ def assert_estimates(estimated: list, exact: list, usually: tuple, always: tuple
     assert len(estimated) == len(exact) and estimates.keys() == truths.keys()
 
     def within(share: float, number: int) -> int:
-        return sum(abs(estimates[k] - true) <= max(share * true, number) for k, true in truths.items())
+        return sum(abs(estimates[key] - n) <= max(share * n, number) for key, n in truths.items())
 
     assert within(*usually) >= 0.95 * len(exact) and within(*always) == len(exact)
 

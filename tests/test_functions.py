@@ -107,9 +107,9 @@ def test_a_fine_grid_widens_its_zone_type_for_stray_points():
 
 
 @pytest.mark.parametrize(
-    "build",
-    [lambda: Grid(0, 4), lambda: Grid(min_x=1e6), lambda: Field("a", -1), lambda: Field("a", 0, "x")],
+    "kind, values",
+    [(Grid, (0, 4)), (Grid, (4, 4, 1e6)), (Field, ("a", -1)), (Field, ("a", 0, "?"))],
 )
-def test_bad_settings_are_refused(build):
+def test_bad_settings_are_refused(kind, values):
     with pytest.raises(ValueError):
-        build()
+        kind(*values)

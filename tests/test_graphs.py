@@ -47,14 +47,16 @@ def ranks_of(vertices, weights: Counter, iterations) -> dict:
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 60])
 def test_components_of_a_chain_a_hub_and_loners(edges_per_task):
-    edges = [*pairwise(range(300)), *((500, spoke) for spoke in range(300, 500)), (7, 6), (600, 600)]
+    spokes = [(500, vertex) for vertex in range(300, 500)]
+    edges = [*pairwise(range(300)), *spokes, (7, 6), (600, 600)]
     labelled = connected_components(
         frame("vertex bigint", zip(range(610))),
         frame("source bigint, target bigint", edges),
         edges_per_task,
     )
-    found = grouped(rows(labelled), lambda row: row.component).values()
-    assert {frozenset(row.vertex for row in group) for group in found} == components_of(range(610), edges)
+    groups = grouped(rows(labelled), lambda row: row.component).values()
+    found = {frozenset(row.vertex for row in group) for group in groups}
+    assert found == components_of(range(610), edges)
 
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 50])
@@ -77,7 +79,8 @@ def test_shortest_paths_with_ties_cycles_and_free_edges(edges_per_task):
 
 def test_page_rank_with_dead_ends_and_a_loner():
     weights = Counter({("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 2, ("b", "d"): 5, ("e", "a"): 1})
-    edges = frame("source string, target string, weight bigint", [(*e, w) for e, w in weights.items()])
+    listed = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame("source string, target string, weight bigint", listed)
     scores = page_rank(frame("vertex string", zip("abcdef")), edges, iterations=7)
     assert_same_rows(rows(scores), ranks_of("abcdef", weights, 7).items())
 
@@ -96,17 +99,20 @@ def test_segment_reach_times(spark, data_dir):
     moves = select(data_dir, "SELECT * FROM passes WHERE left_at IS NOT NULL")
     links = []
     for link, group in grouped(moves, lambda move: (move.segment, move.left_for)).items():
-        times = sorted((move.left_at - move.first_at) // timedelta(milliseconds=1) for move in group)
-        links.append((*link, times[math.ceil(len(times) / 2) - 1]))
+        times = sorted(move.left_at - move.first_at for move in group)
+        links.append((*link, times[math.ceil(len(times) / 2) - 1] // timedelta(milliseconds=1)))
     expected = paths_from(max(sorted(sizes), key=sizes.get), links, 600_000)
     assert_same_rows(rows(network.segment_reach_times(spark, data_dir)), expected)
 
 
 def test_congestion_clusters(spark, data_dir):
-    slow = "2 * count(*) FILTER (speed < 4) > count(speed)"
-    jammed = set(select(data_dir, f"SELECT minute_start, segment FROM streets GROUP BY ALL HAVING {slow}"))
-    steps = select(data_dir, "SELECT DISTINCT previous_segment, segment FROM street_steps WHERE gap_s <= 10")
-    neighbours = grouped(steps, lambda step: step.previous_segment)
+    slow = """
+        SELECT minute_start, segment FROM streets
+        GROUP BY ALL HAVING 2 * count(*) FILTER (speed < 4) > count(speed)
+    """
+    steps = "SELECT DISTINCT previous_segment, segment FROM street_steps WHERE gap_s <= 10"
+    jammed = set(select(data_dir, slow))
+    neighbours = grouped(select(data_dir, steps), lambda step: step.previous_segment)
     links = [((m, s), (m, step.segment)) for m, s in jammed for step in neighbours.get(s, [])]
     links += [((m, s), (m + timedelta(minutes=1), s)) for m, s in jammed]
     clusters = components_of(jammed, [(a, b) for a, b in links if b in jammed])

@@ -19,11 +19,15 @@ from tests.support import at, ems, fcd, frame, history, messages, rows
 DAY = 86_400
 
 
+def quarantined(spark, folder, *columns: str) -> list[tuple]:
+    return rows(StoredTable(spark, str(folder / "quarantine")).read().select(*columns))
+
+
 def test_reloading_a_date_replaces_that_date_only(spark, tmp_path):
     def reload(*sent, **options):
         table = reload_messages(frame(MESSAGE_SCHEMA, sent), FCD, str(tmp_path), **options)
-        rejects = StoredTable(spark, str(tmp_path / "quarantine")).read().select("reason", "payload")
-        return sorted(row.message_id for row in rows(table.read())), rows(rejects)
+        landed = sorted(row.message_id for row in rows(table.read()))
+        return landed, quarantined(spark, tmp_path, "reason", "payload")
 
     # The broken payloads are made up for the test.
     assert reload((1, at(0), fcd(0)), (2, at(DAY), b"\xff")) == ([1], [("not_utf8", b"\xff")])
@@ -42,10 +46,11 @@ def test_rerunning_a_recording_replaces_its_rows_only(spark, tmp_path):
         (tmp_path / "trace.csv").write_text("\n".join([EMS.header, *lines]))
         trace = TraceFolder(str(tmp_path / "trace.csv"), recording)
         table = backfill(spark, trace, at(4.5), str(tmp_path), ZONE_MEANS)
-        rejects = StoredTable(spark, str(tmp_path / "quarantine")).read().select("line_no", "reason")
-        return sorted(rows(table.read().select("recording_id", "window_start", "avg_co"))), rows(rejects)
+        means = sorted(rows(table.read().select("recording_id", "window_start", "avg_co")))
+        return means, quarantined(spark, tmp_path, "line_no", "reason")
 
-    assert run(1, ems(0.5, co=2), ems(1, co=4), "cut;") == ([(1, at(5), 3.0)], [(4, "too_few_fields")])
+    first = run(1, ems(0.5, co=2), ems(1, co=4), "cut;")
+    assert first == ([(1, at(5), 3.0)], [(4, "too_few_fields")])
     run(2, ems(0, co=7))
     assert run(1, ems(0.4, co=5)) == ([(1, at(0), 5.0), (2, at(0), 7.0)], [])
     assert run(2) == ([(1, at(0), 5.0)], [])
@@ -53,7 +58,8 @@ def test_rerunning_a_recording_replaces_its_rows_only(spark, tmp_path):
 
 def test_a_position_backfill_skips_empty_steps(spark, tmp_path):
     (tmp_path / "trace.csv").write_text("\n".join([FCD.header, fcd(1), fcd(2, angle="")]))
-    table = backfill(spark, TraceFolder(str(tmp_path / "trace.csv")), at(0), str(tmp_path), LANE_COUNTS)
+    trace = TraceFolder(str(tmp_path / "trace.csv"))
+    table = backfill(spark, trace, at(0), str(tmp_path), LANE_COUNTS)
     assert rows(table.read()) == [(0, "1", 0, at(0), at(5), 1)]
 
 
@@ -67,7 +73,8 @@ def test_a_strict_load_refuses_whole_files(spark, tmp_path):
         (1, 2, 0, True, None, None, 2),
         (2, 3, 2, False, 3, "bad_position", 0),
     ]
-    assert sorted(rows(spark.read.parquet(path).select("file_id", "seconds"))) == [(1, 1.0), (1, 3.0)]
+    loaded = spark.read.parquet(path).select("file_id", "seconds")
+    assert sorted(rows(loaded)) == [(1, 1.0), (1, 3.0)]
 
 
 def test_loads_may_come_in_any_order_and_twice(tmp_path):
@@ -111,5 +118,6 @@ def test_corrections_are_withdrawn_from_the_summary_even_after_a_stop(tmp_path):
 
 def test_grids_beyond_one_pass_are_all_used():
     grids = frame(SCHEMAS["zone_grids"], [(n, "", 0, 12, 0, 12, n, 1) for n in range(5)])
-    means = means_on_grids(history(EMS, dict(reported_at=at(0), x=11, y=1)), grids, grids_per_pass=2)
+    point = history(EMS, dict(reported_at=at(0), x=11, y=1))
+    means = means_on_grids(point, grids, grids_per_pass=2)
     assert sorted(rows(means.select("grid_id", "zone"))) == [(1, 0), (2, 1), (3, 2), (4, 3)]

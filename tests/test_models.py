@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
-from statistics import fmean
+from datetime import datetime
+from itertools import product
+from statistics import fmean, mode
 
 import numpy as np
 import pytest
@@ -26,8 +28,9 @@ def for_held_out(table, column: str, value: str):
 
 def test_speed_curves_match_a_least_squares_fit(spark, data_dir):
     query = "SELECT * FROM ems_readings WHERE speed BETWEEN 0 AND 70 AND emission_class IS NOT NULL"
+    groups = grouped(select(data_dir, query), lambda row: (row.emission_class, row.pollutant))
     expected = []
-    for key, group in grouped(select(data_dir, query), lambda r: (r.emission_class, r.pollutant)).items():
+    for key, group in groups.items():
         speeds, rates = np.array([(row.speed, row.reading) for row in group]).T
         if len(set(speeds)) >= 30:
             curve = np.polynomial.Polynomial.fit(speeds, rates, 2)
@@ -50,7 +53,7 @@ def test_an_exact_parabola_is_found_from_a_narrow_range_of_speeds():
 
 
 def test_co2_model_beats_the_mean(spark, large_dir):
-    known = [row for row in rows(models.co2_from_motion_model(spark, large_dir)) if row.co2 is not None]
+    known = rows(models.co2_from_motion_model(spark, large_dir).dropna(subset="co2"))
     mean = fmean(row.co2 for row in known if not row.held_out)
     tested = [row for row in known if row.held_out]
     error = sum((row.predicted_co2 - row.co2) ** 2 for row in tested)
@@ -75,7 +78,8 @@ def test_co2_model_covers_every_step_and_ignores_held_out_readings(spark, odd_di
 
 def test_forecast_beats_each_zones_mean(spark, large_dir):
     query = """
-        SELECT zone, report_date, time_bucket(INTERVAL 5 MINUTE, reported_at) AS start, count(*) AS n
+        SELECT zone, report_date, time_bucket(INTERVAL 5 MINUTE, reported_at) AS start,
+            count(*) AS n
         FROM fcd_current WHERE zone IS NOT NULL GROUP BY ALL
     """
     counts = select(large_dir, query)
@@ -83,9 +87,8 @@ def test_forecast_beats_each_zones_mean(spark, large_dir):
     training = [row for row in counts if 1 <= (last_day - row.report_date).days <= 7]
     zones, starts = grouped(training, lambda row: row.zone), {row.start for row in training}
     result = rows(models.zone_traffic_forecast(spark, large_dir))
-    assert sorted((row.zone, row.window_start.date(), row.window_start.time()) for row in result) == sorted(
-        {(zone, last_day, start.time()) for zone in zones for start in starts}
-    )
+    slots = {datetime.combine(last_day, start.timetz()) for start in starts}
+    assert sorted(row[:2] for row in result) == sorted(product(zones, slots))
     actual = {(row.zone, row.start): row.n for row in counts}
     assert all(row.actual == actual.get(row[:2], 0) and row.forecast >= 0 for row in result)
     flat = {zone: sum(row.n for row in group) / len(starts) for zone, group in zones.items()}
@@ -95,7 +98,8 @@ def test_forecast_beats_each_zones_mean(spark, large_dir):
 
 def test_forecast_uses_only_the_week_before():
     def forecast(*seconds):
-        return rows(forecast_last_day(history(FCD, *(dict(reported_at=at(s), x=1, y=1) for s in seconds))))
+        records = (dict(reported_at=at(second), x=1, y=1) for second in seconds)
+        return rows(forecast_last_day(history(FCD, *records)))
 
     week = 7 * 86_400
     assert forecast(0, 1, week) == [(0, at(week), 1, 2.0)]
@@ -104,8 +108,11 @@ def test_forecast_uses_only_the_week_before():
 
 
 def test_learned_zones_are_a_fixed_point_and_beat_the_grid(spark, data_dir):
-    inside = "x > -74.273621 AND x < 25447.74 AND y > -1.68 AND y < 36412.67"
-    x, y, grid_zones = np.array(select(data_dir, f"SELECT x, y, zone FROM fcd_current WHERE {inside}")).T
+    inside = """
+        SELECT x, y, zone FROM fcd_current
+        WHERE x > -74.273621 AND x < 25447.74 AND y > -1.68 AND y < 36412.67
+    """
+    x, y, grid_zones = np.array(select(data_dir, inside)).T
     points, zones = x + 1j * y, sorted(rows(models.learned_zones(spark, data_dir)))
     places = [(zone.centre_x, zone.centre_y) for zone in zones]
     assert [zone.zone for zone in zones] == list(range(16)) and places == sorted(set(places))
@@ -127,8 +134,8 @@ def test_close_points_get_centres_of_their_own(distinct):
 
 
 def test_classifier_beats_the_commonest_type(spark, large_dir):
-    stated = [row for row in rows(models.vehicle_type_classifier(spark, large_dir)) if row.stated_type]
-    ((commonest, _),) = Counter(row.stated_type for row in stated if not row.held_out).most_common(1)
+    stated = rows(models.vehicle_type_classifier(spark, large_dir).dropna(subset="stated_type"))
+    commonest = mode(row.stated_type for row in stated if not row.held_out)
     tested = [row for row in stated if row.held_out]
     accuracy = fmean(row.predicted_type == row.stated_type for row in tested)
     assert accuracy >= fmean(row.stated_type == commonest for row in tested) + 0.2
@@ -139,7 +146,8 @@ def test_classifier_labels_every_vehicle_and_ignores_held_out_types(spark, data_
     expected = []
     for vehicle, group in grouped(records, lambda row: row.vehicle_id).items():
         votes = Counter(row.vehicle_type for row in group if row.vehicle_type in VEHICLE_TYPES)
-        expected.append((vehicle, vehicle % 5 == 0, max(sorted(votes), key=votes.get, default=None)))
+        stated = max(sorted(votes), key=votes.get, default=None)
+        expected.append((vehicle, vehicle % 5 == 0, stated))
     table = read_table(spark, data_dir, "fcd_history")
     result = classify_vehicles(table)
     assert_same_rows(rows(result.drop("predicted_type")), expected)
@@ -165,7 +173,8 @@ PLACED = """
 def test_recovered_roads_are_right_for_held_out_vehicles(spark, sample_dir):
     placed = select(sample_dir, PLACED)
     known = {row[3:] for row in placed if row.stated and not row.held_out}
-    guesses = {row[:2]: row.predicted_road for row in rows(models.missing_road_recovery(spark, sample_dir))}
+    result = rows(models.missing_road_recovery(spark, sample_dir))
+    guesses = {row[:2]: row.predicted_road for row in result}
     hits = [guesses[row[:2]] == row.stated for row in placed if row.held_out and row[3:] in known]
     assert len(hits) > 500 and fmean(hits) >= 0.95
 

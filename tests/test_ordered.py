@@ -15,7 +15,7 @@ from kerbflow.operators.history import located_rows, street_rows
 from kerbflow.operators.quantiles import medians, percentiles
 from kerbflow.operators.timelines import SLICE_SECONDS, summarise_runs, with_latest, with_neighbours
 from kerbflow.sources.feeds import FCD
-from tests.support import assert_same_rows, at, frame, grouped, history, rows
+from tests.support import assert_same_rows, at, frame, history, rows
 
 CUTS = [ordered.magnitude_blocks, ordered.quantile_blocks, ordered.range_blocks]
 
@@ -25,7 +25,7 @@ def sequences():
     """Per key, pairs of a rising position and a value. One key holds most of the rows."""
     random = Random(0)
     return {
-        key: [(pos, random.randrange(-50, 50)) for pos in sorted(random.sample(range(-999, 999), n))]
+        key: sorted((pos, random.randint(-50, 49)) for pos in random.sample(range(-999, 999), n))
         for key, n in {"hot": 600, "pair": 2, "lone": 1, "some": 40}.items()
     }
 
@@ -48,8 +48,7 @@ def test_running_sums(sequences, cut):
 @pytest.mark.parametrize("cut", CUTS)
 def test_max_before(sequences, cut):
     blocks = cut(as_frame(sequences), "pos")
-    maxima = ordered.earlier_block_maxima(blocks, ["key"], "value")
-    scanned = ordered.with_max_before(blocks, maxima, ["key"], "pos", "value")
+    scanned = ordered.with_max_before(blocks, ["key"], "pos", "value")
     assert sorted(rows(scanned.select("key", "pos", "max_before"))) == sorted(
         (key, pos, max((value for _, value in pairs[:n]), default=None))
         for key, pairs in sequences.items()
@@ -59,8 +58,8 @@ def test_max_before(sequences, cut):
 
 @pytest.mark.parametrize("cut", CUTS)
 def test_previous_row(sequences, cut):
-    falls = F.expr("value < previous_value")
-    linked = ordered.with_previous(cut(as_frame(sequences), "pos"), ["key"], ["pos"], ["value"], falls)
+    blocks, falls = cut(as_frame(sequences), "pos"), F.expr("value < previous_value")
+    linked = ordered.with_previous(blocks, ["key"], ["pos"], ["value"], falls)
     assert sorted(rows(linked.select("key", "pos", "previous_value"))) == sorted(
         (key, pos, before)
         for key, pairs in sequences.items()
@@ -94,7 +93,8 @@ def test_percentiles_and_medians_are_exact():
 
 def test_the_latest_version_is_chosen_before_any_filter():
     first = dict(reported_at=at(0), x=1.0, y=1.0, lane="a")
-    corrected = history(FCD, first, {**first, "x": math.nan, "lane": ":j"}, {**first, "vehicle_id": None})
+    correction, anonymous = first | {"x": math.nan, "lane": ":j"}, first | {"vehicle_id": None}
+    corrected = history(FCD, first, correction, anonymous)
     assert rows(located_rows(corrected)) == rows(street_rows(corrected)) == []
 
 

@@ -113,7 +113,8 @@ def test_zone_mean_lines():
 def test_lane_count_lines():
     sent = messages(fcd(clock(1), lane="-12#3_0", angle="9#0"), fcd(clock(2), lane="-12#4_1"))
     counts = LANE_COUNTS.of_messages(sent, TUMBLING)
-    (printed,), (framed,) = rows(LANE_COUNTS.with_messages(counts)), rows(LANE_COUNTS.with_frames(counts))
+    (printed,) = rows(LANE_COUNTS.with_messages(counts))
+    (framed,) = rows(LANE_COUNTS.with_frames(counts))
     assert printed.message == "0;2024-01-01 00:00:00;2024-01-01 00:00:05;-12;2;"
     assert framed.message == (
         "|Zone: 0;\tWindowStart:1704067200000;\tWindowEnd: 1704067205000;\tLane: -12;\tCount: 2|"

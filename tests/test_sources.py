@@ -53,7 +53,8 @@ def test_a_stored_table_replaces_only_the_named_partitions(spark, tmp_path):
     assert sorted(rows(reader.read())) == [(-1, "a"), (2, "new")] and reader.notes == {"load": 7}
     assert rows(reader.read({"-1"})) == [(-1, "a")]
     assert sorted(rows(before)) == rows(first)
-    assert sorted(rows(spark.read.parquet(path))[0] for path in table.superseded()) == rows(first)[1:]
+    obsolete = [row for path in table.superseded() for row in rows(spark.read.parquet(path))]
+    assert sorted(obsolete) == [(2, "b"), (3, "c")]
 
 
 def test_a_failed_write_leaves_a_stored_table_as_it_was(spark, tmp_path):
@@ -114,7 +115,8 @@ def test_kafka_records_are_unkeyed_and_keep_their_order():
     assert rows(sent) == [(b"\xc3\xa9", [{"key": "line_no", "value": b"7"}])]
     assert to_kafka_records(frame("message string", [])).dtypes == [("value", "binary")]
     records = [(0, 1, at(2), b"c"), (1, 0, at(1), b"b"), (0, 0, at(0), None)]
-    read = from_kafka_records(frame("partition int, offset long, timestamp timestamp, value binary", records))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    read = from_kafka_records(frame(schema, records))
     assert [row[1:] for row in sorted(rows(read))] == [(at(0), None), (at(1), b"b"), (at(2), b"c")]
 
 

@@ -75,8 +75,9 @@ class Harness:
         return Run(str(self.folder / "job"), **options)
 
     def forget_last_batch(self) -> None:
-        """Leave the job as if it had stopped after writing its last batch and before noting that."""
-        last = max((self.folder / "job/checkpoint/commits").glob("[0-9]*"), key=lambda p: int(p.name))
+        """Leave the job as if it had stopped between writing its last batch and noting that."""
+        commits = (self.folder / "job/checkpoint/commits").glob("[0-9]*")
+        last = max(commits, key=lambda path: int(path.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
@@ -131,7 +132,8 @@ RESTARTED = {
 @pytest.mark.parametrize("name", RESTARTED)
 def test_restarts_lose_and_repeat_nothing(spark, harness, odd_dir, name):
     feed, start = RESTARTED[name]
-    assert_result_of(name, harness.replay(odd_dir, partial(start, spark, harness.topics[feed])), odd_dir)
+    result = harness.replay(odd_dir, partial(start, spark, harness.topics[feed]))
+    assert_result_of(name, result, odd_dir)
 
 
 def test_the_lane_count_table_survives_restarts(spark, harness, odd_dir):
@@ -170,7 +172,8 @@ def test_snapshots_are_whole_ordered_and_can_be_compacted(spark, harness, capsys
     for lanes in ("abb", "caac", "c"):
         harness.send(FCD, *(fcd(clock(1), lane=lane) for lane in lanes), "cut short")
     options = dict(windows=TUMBLING, output=Output(harness.output, console_rows=1))
-    start_snapshots(spark, harness.topics[FCD], harness.run(batch_limit=1), LANE_COUNTS, **options).finish()
+    run = harness.run(batch_limit=1)
+    start_snapshots(spark, harness.topics[FCD], run, LANE_COUNTS, **options).wait()
     window = f"0;{clock(0)};{clock(5)};"
     assert harness.published() == [
         [window + count for count in snapshot.split()]
@@ -190,7 +193,8 @@ def test_snapshots_are_whole_ordered_and_can_be_compacted(spark, harness, capsys
 def test_an_arrival_window_is_published_once_when_it_closes(spark, harness):
     def run(**options):
         source, output = harness.topics[FCD], Output(harness.output)
-        start_arrival_windows(spark, source, harness.run(**options), LANE_COUNTS, output=output).finish()
+        setup = harness.run(**options)
+        start_arrival_windows(spark, source, setup, LANE_COUNTS, output=output).wait()
         return [[message[-2] for message in batch] for batch in harness.published()]
 
     for arrival in (0, 4.999):
@@ -213,7 +217,9 @@ def test_a_strict_stream_stops_at_a_malformed_message(spark, harness, start, fau
 def test_the_live_clock_closes_windows_on_an_idle_feed(spark, harness):
     harness.send(EMS, ems(0, co=1), ems(0, co=2))
     run, windows = harness.run(interval="100 milliseconds"), Windows(2)
-    job = start_arrival_windows(spark, harness.topics[EMS], run, ZONE_MEANS, windows=windows, live_clock=True)
+    job = start_arrival_windows(
+        spark, harness.topics[EMS], run, ZONE_MEANS, windows=windows, live_clock=True
+    )
     try:
         await_idle(job, windows)
         (closed,) = rows(job.result())
@@ -226,7 +232,10 @@ def test_the_live_clock_closes_windows_on_an_idle_feed(spark, harness):
 
 def test_the_live_clock_query_counts_every_report_once(spark, odd_dir):
     result = streaming.live_clock_windows_stream(spark, odd_dir)
-    expected = "SELECT feed, zone, count(*) FROM messages WHERE is_report AND clock_time IS NULL GROUP BY ALL"
+    expected = """
+        SELECT feed, zone, count(*) FROM messages
+        WHERE is_report AND elapsed_ms IS NOT NULL GROUP BY ALL
+    """
     assert_same_rows(rows(result.groupBy("feed", "zone").sum("reports")), select(odd_dir, expected))
 
 
@@ -244,7 +253,8 @@ def test_late_reports_go_to_a_side_table(spark, harness):
         harness.send(FCD, *map(fcd, times))
     run = harness.run(batch_limit=1)
     counts = bounds_in_millis(start_on_time_counts(spark, harness.topics[FCD], run).finish())
-    assert sorted(row[2:] for row in rows(counts)) == [(0, 2, 1), (5000, 1, 0), (10_000, 1, 0), (15_000, 1, 0)]
+    expected = [(0, 2, 1), (5000, 1, 0), (10_000, 1, 0), (15_000, 1, 0)]
+    assert sorted(row[2:] for row in rows(counts)) == expected
     assert rows(spark.read.parquet(run.path("late_reports")).select("elapsed_ms")) == [(2,)]
 
 
@@ -261,8 +271,8 @@ def test_a_late_report_joins_two_sessions(spark, harness):
 def test_a_vehicle_counts_once_across_batches(spark, harness):
     for vehicles in ("aab", "bc"):
         harness.send(FCD, *(fcd(clock(0), vehicle=vehicle) for vehicle in vehicles))
-    table = start_lane_vehicle_table(spark, harness.topics[FCD], harness.run(batch_limit=1)).finish()
-    assert sorted(row[2:] for row in rows(table)) == [(at(-30), 5, 3), (at(0), 5, 3)]
+    job = start_lane_vehicle_table(spark, harness.topics[FCD], harness.run(batch_limit=1))
+    assert sorted(row[2:] for row in rows(job.finish())) == [(at(-30), 5, 3), (at(0), 5, 3)]
 
 
 def test_landing_quarantines_the_original_bytes(spark, harness):
@@ -271,7 +281,8 @@ def test_landing_quarantines_the_original_bytes(spark, harness):
     run = harness.run()
     assert start_landing(spark, harness.topics[FCD], run, FCD).finish().count() == 1
     rejects = spark.read.parquet(run.path("results")).where("outcome = 'quarantined'")
-    assert sorted(rows(rejects.select("reason", "payload"))) == [("not_utf8", b"\xfe;"), ("null_payload", None)]
+    kept = dict(rows(rejects.select("reason", "payload")))
+    assert kept == {"not_utf8": b"\xfe;", "null_payload": None}
 
 
 def test_publishing_text_files_loses_no_line(spark, harness):
@@ -304,20 +315,20 @@ def test_a_watched_folder_counts_each_file_once(spark, harness):
 
     assert counts_after("recording_id=1/a.csv", fcd(1, lane='"q')) == [(1, '"q', 1)]
     harness.forget_last_batch()
-    assert counts_after("recording_id=1/b.csv", fcd(2, lane='"q'), fcd(2, angle="")) == [(1, '"q', 2)]
+    more = [fcd(2, lane='"q'), fcd(2, angle="")]
+    assert counts_after("recording_id=1/b.csv", *more) == [(1, '"q', 2)]
     assert counts_after("recording_id=2/a.csv", fcd(3, lane="")) == [(1, '"q', 2), (2, "", 1)]
 
 
 def test_snapshot_messages_read_back_as_their_means(spark, data_dir):
     result = rows(streaming.ems_zone_means_stream(spark, data_dir))
     expected = rows(duck_over(data_dir).sql(sql_statements()["ems_zone_means"]).to_arrow_table())
-    assert_same_rows(
-        (row[:8] for row in result),
-        ((row.zone, *(f"{time:%Y-%m-%d %H:%M:%S}" for time in row[1:3]), *row[4:]) for row in expected),
-    )
+    printed = ((row.zone, *(f"{time:%F %T}" for time in row[1:3]), *row[4:]) for row in expected)
+    assert_same_rows((row[:8] for row in result), printed)
     for row in result:
         texts = row.message.split(";")
-        assert (int(texts[0]), *texts[1:3], *(float(t) if t else None for t in texts[3:])) == row[:8]
+        means = [float(text) if text else None for text in texts[3:]]
+        assert (int(texts[0]), *texts[1:3], *means) == row[:8]
         assert [part.partition(": ")[2] for part in row.console_line.split(", ")] == texts
 
 

@@ -23,7 +23,9 @@ from tests.support import assert_same_rows, at, frame, grouped, rows
 TIMES_MS = [*range(-13_000, 13_001, 500), -1, 0, 0, 4_999, 11_999]
 
 
-@pytest.mark.parametrize("size, slide", [(5, None), (7, 7), (5, 1), (5, 2), (6, 4), (5, 12), (1, 3)])
+@pytest.mark.parametrize(
+    "size, slide", [(5, None), (7, 7), (5, 1), (5, 2), (6, 4), (5, 12), (1, 3)]
+)
 def test_any_ratio_of_size_to_slide(size, slide):
     windows = Windows(size, slide)
     starts = [step * windows.step * 1000 for step in range(-30, 30)]
@@ -51,7 +53,8 @@ def test_a_function_sees_its_window_and_all_its_rows():
     function = WindowFunction(("name",), "seen string", describe)
     given = frame("key string, time timestamp, name string", named)
     result = apply_to_windows(given, ["key"], "time", Windows(4, 2), function)
-    assert {row.seen for row in rows(result)} == {"k 2 aa", "k 4 aab", "k 6 b", "None 2 c", "None 4 c"}
+    seen = {row.seen for row in rows(result)}
+    assert seen == {"k 2 aa", "k 4 aab", "k 6 b", "None 2 c", "None 4 c"}
 
 
 @pytest.mark.parametrize("max_rows_per_call", [10_000, 15, 0])
@@ -72,5 +75,6 @@ def test_oversized_windows_give_the_same_statistics(max_rows_per_call):
 
 def test_an_oversized_window_is_never_cut_short():
     given = frame("time timestamp, nox double", [(at(0), 1), (at(0), 2)])
+    local_only = replace(ROBUST_NOX, apply_distributed=None)
     with pytest.raises(ValueError, match="distributed form"):
-        apply_to_windows(given, [], "time", TUMBLING, replace(ROBUST_NOX, apply_distributed=None), 1)
+        apply_to_windows(given, [], "time", TUMBLING, local_only, max_rows_per_call=1)
