@@ -159,7 +159,8 @@ def test_classifier_labels_every_vehicle_and_ignores_held_out_types(spark, data_
 
 def test_classifier_without_motion_or_without_training():
     bus, unseen = (dict(vehicle_id=n, reported_at=at(0), vehicle_type="bus") for n in (1, 5))
-    assert {row.predicted_type for row in rows(classify_vehicles(history(FCD, bus, unseen)))} == {"bus"}
+    both = rows(classify_vehicles(history(FCD, bus, unseen)))
+    assert [row.predicted_type for row in both] == ["bus", "bus"]
     assert rows(classify_vehicles(history(FCD, unseen))) == [(5, True, "bus", None)]
 
 
