@@ -100,31 +100,33 @@ def shortest_paths(
     def part_of(vertex: str) -> Column:
         return F.pmod(F.xxhash64(neighbourhood(F.col(vertex))), F.lit(parts))
 
-    def search(part_edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        return _local_paths(part_edges, known, max_cost)
+    def search(key: tuple, part_edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        return _local_paths(part_edges, known, max_cost).assign(found_in=key[0])
 
     by_part = edges.withColumn("part", part_of("source")).groupBy("part")
     reached = origins.selectExpr("vertex", "0L AS cost", "0 AS hops", "true AS pending")
-    schema = reached.schema.toNullable()
+    schema = f"vertex {dict(origins.dtypes)['vertex']}, cost bigint, hops int, found_in bigint"
     while True:
         known = reached.withColumn("part", part_of("vertex")).groupBy("part")
-        found = by_part.cogroup(known).applyInPandas(search, schema)
-        best = found.groupBy("vertex").agg(F.expr("min(struct(cost, hops, pending)) AS best"))
+        # A label from another part is pending until the vertex's own part has searched on from it.
+        best = (
+            by_part.cogroup(known)
+            .applyInPandas(search, schema)
+            .withColumn("pending", part_of("vertex") != F.col("found_in"))
+            .groupBy("vertex")
+            .agg(F.expr("min(struct(cost, hops, pending)) AS best"))
+        )
         reached = materialize(best.select("vertex", "best.*"))
         if reached.where("pending").isEmpty():
             return reached.drop("pending")
 
 
 def _local_paths(edges: pd.DataFrame, known: pd.DataFrame, max_cost: int) -> pd.DataFrame:
-    """Dijkstra's search within one part, from its pending vertices.
-
-    A vertex that is newly reached and has no edges here is left pending for its own part.
-    """
+    """Dijkstra's search along one part's edges, from its pending vertices."""
     leaving = defaultdict(list)
     for source, target, cost in zip(edges["source"], edges["target"], edges["cost"]):
         leaving[source].append((target, cost))
     best = dict(zip(known["vertex"], zip(known["cost"], known["hops"])))
-    own = best.keys() | leaving.keys()
     queue = sorted((*best[vertex], vertex) for vertex in known["vertex"][known["pending"]])
     while queue:
         cost, hops, vertex = heapq.heappop(queue)
@@ -135,8 +137,8 @@ def _local_paths(edges: pd.DataFrame, known: pd.DataFrame, max_cost: int) -> pd.
             if label < best.get(target, (max_cost, math.inf)):
                 best[target] = label
                 heapq.heappush(queue, (*label, target))
-    rows = [(vertex, cost, hops, vertex not in own) for vertex, (cost, hops) in best.items()]
-    return pd.DataFrame(rows, columns=["vertex", "cost", "hops", "pending"])
+    labels = [(vertex, *label) for vertex, label in best.items()]
+    return pd.DataFrame(labels, columns=["vertex", "cost", "hops"])
 
 
 def page_rank(
@@ -147,8 +149,9 @@ def page_rank(
     Edges have a positive ``weight``. A dead end passes its score to all vertices equally, so the
     scores always add up to 1.
     """
-    leaving = edges.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("leaving"))
-    vertices = materialize(vertices.select("vertex").join(leaving, "vertex", "left"))
+    starts = edges.selectExpr("source AS vertex", "weight")
+    weights = starts.unionByName(vertices.select("vertex"), allowMissingColumns=True)
+    vertices = materialize(weights.groupBy("vertex").agg(F.sum("weight").alias("leaving")))
     count, dead_ends = vertices.selectExpr("count(*)", "count_if(leaving IS NULL)").first()
     share = 1 / max(count, 1)
     flows = materialize(_score_flows(vertices, edges, share, dead_ends, damping))

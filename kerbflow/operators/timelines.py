@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbflow.session import task_count
+
 SLICE_SECONDS = 300
 
 # A moving vehicle reports at least every 5 s, so a longer gap than this is a pause.
@@ -39,7 +41,7 @@ def with_neighbours(
         for name in ("reported_at", *columns):
             neighbours[f"{side}_{name}"] = shift(name).over(in_slice)
             trimmed[f"{side}_{name}"] = F.expr(f"if({gap} <= {within}, {side}_{name}, NULL)")
-    return sliced.withColumns(neighbours).where("_slice = _home").withColumns(trimmed)
+    return _spread(sliced).withColumns(neighbours).where("_slice = _home").withColumns(trimmed)
 
 
 def summarise_runs(
@@ -94,7 +96,7 @@ def with_latest(rows: DataFrame, states: DataFrame, column: str, within: int) ->
         _slice(states.where(f"{column} IS NOT NULL"), within, later=True), allowMissingColumns=True
     )
     so_far = _up_to_here(_in_slice().orderBy("reported_at", F.asc_nulls_last("_stated_at")))
-    carried = both.withColumns(
+    carried = _spread(both).withColumns(
         {
             "_latest_at": F.last("_stated_at", ignorenulls=True).over(so_far),
             column: F.last(column, ignorenulls=True).over(so_far),
@@ -115,6 +117,11 @@ def _slice(rows: DataFrame, within: int, later: bool = False, earlier: bool = Fa
     return rows.selectExpr("*", f"{slice_at(0)} AS _home", f"explode({reached}) AS _slice")
 
 
+def _spread(sliced: DataFrame) -> DataFrame:
+    """These rows compress so well that Spark, going by their bytes, would leave cores idle."""
+    return sliced.repartition(task_count(sliced.sparkSession), "vehicle_id", "_slice")
+
+
 def _in_slice() -> WindowSpec:
     return Window.partitionBy("vehicle_id", "_slice").orderBy("reported_at")
 

@@ -111,7 +111,8 @@ def feed_health(topics: FeedTables) -> DataFrame:
     delays = percentiles(by_delay, key, "delay", wanted, weight="messages")
     # Each different payload is sent once and resent every other time.
     originals = (
-        over_feeds(topics, lambda messages, _: messages.where("payload IS NOT NULL"))
+        over_feeds(topics)
+        .where("payload IS NOT NULL")
         .groupBy("feed", "payload")
         .agg(F.min_by(minute, "message_id").alias("minute_start"))
         .groupBy(*key)

@@ -11,7 +11,7 @@ _FILE = ("feed", "file_id")
 
 def profile_files(traces: FeedTables, lines_per_block: int = 50_000) -> DataFrame:
     """Per file: its size, repeated lines, time coverage, empty steps and steps back in time."""
-    lines = over_feeds(traces, lambda trace, _: trace)
+    lines = over_feeds(traces)
     sizes = lines.groupBy(*_FILE).agg(
         F.expr(f"count_if({DATA_LINE}) AS data_lines"),
         F.expr(f"count(DISTINCT if({DATA_LINE}, line, NULL)) AS texts"),

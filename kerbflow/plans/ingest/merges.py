@@ -15,7 +15,7 @@ from kerbflow.operators.history import IDENTIFIED, RECORD_KEY, latest_versions,
 from kerbflow.operators.measures import REPORTS, aggregates, means
 from kerbflow.session import side_by_side
 from kerbflow.sources.batch_log import BatchLog
-from kerbflow.sources.scratch import Scratch, materialize
+from kerbflow.sources.scratch import Scratch
 from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.tables import read_table
 
@@ -32,11 +32,13 @@ class CurrentRecords:
     """A feed's latest version of each record, in a folder's ``records`` table by report date.
 
     Rows without a vehicle or a time are kept in the folder's ``quarantine``, load by load. ``like``
-    is any DataFrame with the columns of a load.
+    is any DataFrame with the columns of a load. The keys of up to ``max_broadcast_keys`` late rows
+    are broadcast, so that stored rows need no shuffle; more are joined the ordinary way.
     """
 
-    def __init__(self, folder: str, like: DataFrame) -> None:
+    def __init__(self, folder: str, like: DataFrame, max_broadcast_keys: int = 1_000_000) -> None:
         spark = like.sparkSession
+        self._max_broadcast_keys = max_broadcast_keys
         self._values = [name for name in like.columns if name not in RECORD_KEY]
         schema = self._latest(like).schema
         self.table = StoredTable.create(spark, f"{folder}/records", schema, "report_date")
@@ -47,19 +49,24 @@ class CurrentRecords:
         dated = load.where(IDENTIFIED).withColumn("report_date", utc_date("reported_at"))
         touched, _ = side_by_side(
             load.sparkSession,
-            lambda: self.table.merge(dated, self._corrected),
+            lambda: self._apply(dated),
             lambda: self.quarantine.append(load.where(f"NOT ({IDENTIFIED})"), load_id),
         )
         return touched
 
-    def _corrected(self, stored: DataFrame, load: DataFrame) -> DataFrame:
+    def _apply(self, load: DataFrame) -> set[str]:
         """Only stored rows whose key comes again compete with the load; the rest are copied."""
-        if not self.table.partitions:
-            return self._latest(load)
-        known_date = F.col("report_date").cast("string").isin(self.table.partitions)
-        keys = materialize(load.where(known_date).select(*RECORD_KEY).distinct())
+        stored_dates = self.table.partitions
+        sizes = self.table.partitions_of(load) if stored_dates else {}
+        revisited = sorted(stored_dates & sizes.keys())
+        if not revisited:
+            return self.table.replace(self._latest(load))
+        keys = load.where(F.col("report_date").isin(revisited)).select(*RECORD_KEY)
+        is_small = sum(sizes[day] for day in revisited) <= self._max_broadcast_keys
+        keys = F.broadcast(keys) if is_small else keys.distinct()
+        stored = self.table.read(revisited)
         kept, contested = (stored.join(keys, keys.columns, how) for how in ("anti", "semi"))
-        return kept.unionByName(self._latest(contested.unionByName(load)))
+        return self.table.replace(kept.unionByName(self._latest(contested.unionByName(load))))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         report_date = utc_date("reported_at").alias("report_date")

@@ -1,6 +1,7 @@
 """Load recorded traces directly, without a broker in between."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from kerbflow.operators.parsing import extract_fields, line_fault
 from kerbflow.operators.summaries import SUMMARIES, ZONE_MEANS, Summary
 from kerbflow.operators.trace_lines import DATA_LINE, parse_lines, with_start
 from kerbflow.operators.windows import TUMBLING, Windows
+from kerbflow.session import side_by_side
 from kerbflow.sources.feeds import EMS, Feed
 from kerbflow.sources.scratch import Scratch, cached, materialize
 from kerbflow.sources.stored_table import StoredTable
@@ -109,11 +111,12 @@ def ems_trace_to_zone_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_trace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict policy's verdict on every file of both traces, with each file's first fault."""
-    loaded = Scratch(spark)
-    return over_feeds(
-        read_feeds(spark, data_dir, "trace"),
-        lambda lines, feed: load_strictly(lines, feed, (loaded / feed.name).path),
+    traces, loaded = read_feeds(spark, data_dir, "trace"), Scratch(spark)
+    loads = (
+        partial(load_strictly, lines, feed, (loaded / feed.name).path)
+        for feed, lines in traces.items()
     )
+    return over_feeds(dict(zip(traces, side_by_side(spark, *loads))))
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent actions in it at the same time."""
+"""Starting a Spark session, and making full use of it."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,10 +24,18 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     return builder.config(map=settings or {}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the shuffle partitions if set, else the cores."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    """The number of tasks of a full shuffle; the cores, if a local session leaves it open."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get(setting))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

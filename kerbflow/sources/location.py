@@ -31,6 +31,10 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
+    def make_folder(self) -> None:
+        """Create the folder unless it is there."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The folder's entries in order, less those that Spark's readers skip as hidden."""
         if not self.exists():
@@ -74,11 +78,9 @@ class Location:
     def watchable_path(self) -> str:
         """The path in a form that a file stream accepts.
 
-        A stream only watches folders that exist, and patterns. So a missing folder is created,
-        and a single file is named by a pattern that matches just that file.
+        A stream only watches folders and patterns, so a single file is named by a pattern that
+        matches just that file.
         """
-        if self._files.isFile(self._path):
-            return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path[:-1]) + f"[{self.path[-1]}]"
-        if not self.exists():
-            self._files.mkdirs(self._path)
-        return self.path
+        if not self._files.isFile(self._path):
+            return self.path
+        return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path[:-1]) + f"[{self.path[-1]}]"

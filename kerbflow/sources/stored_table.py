@@ -67,9 +67,9 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
         return reader.option("recursiveFileLookup", True).parquet(*folders)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong to."""
-        return {name for (name,) in rows.select(self._partition).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that the rows belong to, with the number of rows for each."""
+        return dict(rows.groupBy(self._partition).count().collect())
 
     def replace(self, rows: DataFrame, clear: Collection[str] = (), **notes: Any) -> set[str]:
         """Replace the partitions that have rows in ``rows``, and return their names.
@@ -89,16 +89,15 @@ class StoredTable:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
-    ) -> set[str]:
+    ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
 
-        Returns the touched partitions. The others are neither read nor written.
+        The other partitions are neither read nor written.
         """
         if not self.partitions:
-            return self.replace(combine(self.read().limit(0), changes), **notes)
-        if touched := self.partitions_of(changes):
+            self.replace(combine(self.read().limit(0), changes), **notes)
+        elif touched := self.partitions_of(changes):
             self.replace(combine(self.read(touched), changes), touched, **notes)
-        return touched
 
     def superseded(self) -> list[str]:
         """The folders that hold no current rows, for a retention job to remove between writes."""

@@ -50,7 +50,9 @@ def read_feeds(spark: SparkSession, data_dir: str, form: str) -> FeedTables:
     return {feed: read_table(spark, data_dir, f"{name}_{form}") for name, feed in FEEDS.items()}
 
 
-def over_feeds(tables: FeedTables, build: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+def over_feeds(
+    tables: FeedTables, build: Callable[[DataFrame, Feed], DataFrame] = lambda rows, _: rows
+) -> DataFrame:
     """The rows that ``build`` makes of each feed's table, behind a ``feed`` column."""
     parts = (
         build(rows, feed).select(F.lit(feed.name).alias("feed"), "*")

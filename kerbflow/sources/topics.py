@@ -117,7 +117,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message in the folder, as one batch."""
-        return BatchLog(spark, self.path, MESSAGE_SCHEMA).read()
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages of the files that are there, and of those that appear later."""

@@ -18,7 +18,7 @@ from kerbflow.streaming.closing import closed_windows, end_of_input, heartbeats
 from kerbflow.streaming.runner import Job, Run, start_batches
 from kerbflow.streaming.sinks import CONSOLE, Output
 
-_POLL_S = 0.05
+_POLL_S = 0.02
 
 
 def start_arrival_windows(
@@ -57,8 +57,11 @@ def start_arrival_windows(
     results = BatchLog(spark, run.path("results"), closed.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        layout = summary.layouts.framed
-        output.emit(results.append(batch, batch_id), run.delivery(spark, batch_id), layout, layout)
+        with cached(batch):
+            # Most batches close no window, and on an idle feed there is no end to those.
+            if batch.count():
+                stored, layout = results.append(batch, batch_id), summary.layouts.framed
+                output.emit(stored, run.delivery(spark, batch_id), layout, layout)
 
     return Job(start_batches(closed, run, "append", publish), results.read)
 

@@ -52,11 +52,10 @@ def closed_windows(
 def end_of_input(spark: SparkSession, run: Run) -> DataFrame:
     """A stream with one tick at the end of time, from the job's final run on."""
     markers = Location(spark, run.path("end_of_input"))
+    markers.make_folder()
     if run.final and not markers.names():
         markers.add_text_file("marker", "No more input follows.")
-    return spark.readStream.text(markers.watchable_path()).select(
-        F.timestamp_seconds(F.lit(_END_OF_TIME_S))
-    )
+    return spark.readStream.text(markers.path).select(F.timestamp_seconds(F.lit(_END_OF_TIME_S)))
 
 
 def heartbeats(spark: SparkSession) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.session import task_count
+from kerbflow.session import is_local, task_count
 from kerbflow.sources.location import Location
 from kerbflow.sources.scratch import Scratch
 
@@ -95,7 +95,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
         f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         # State partitions are never coalesced, and on a local disk the default file manager
         # starts a process for every rename.
         manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"

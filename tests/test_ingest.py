@@ -77,7 +77,8 @@ def test_a_strict_load_refuses_whole_files(spark, tmp_path):
     assert sorted(rows(loaded)) == [(1, 1.0), (1, 3.0)]
 
 
-def test_loads_may_come_in_any_order_and_twice(tmp_path):
+@pytest.mark.parametrize("max_broadcast_keys", [100, 0])
+def test_loads_may_come_in_any_order_and_twice(tmp_path, max_broadcast_keys):
     first = history(
         FCD,
         dict(report_id=1, reported_at=at(0), lane="old", speed=1.0),
@@ -86,7 +87,7 @@ def test_loads_may_come_in_any_order_and_twice(tmp_path):
         dict(report_id=4, reported_at=None),
     )
     correction = history(FCD, dict(report_id=5, reported_at=at(0), lane="new"))
-    records = CurrentRecords(str(tmp_path), first)
+    records = CurrentRecords(str(tmp_path), first, max_broadcast_keys)
     records.merge(correction, 2)
     records.merge(first, 1)
     records.merge(first, 1)

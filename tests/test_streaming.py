@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from kerbflow import streaming
 from kerbflow.catalog import sql_statements
@@ -346,11 +346,17 @@ def test_framed_messages_hold_their_rounded_means(spark, data_dir):
 
 
 def test_a_job_leaves_the_sessions_settings_alone(spark, harness):
+    harness.send(FCD, fcd(clock(0)))
     before = spark.conf.getAll
     start_lane_count_table(spark, harness.topics[FCD], harness.run()).finish()
     assert spark.conf.getAll == before
 
 
+def test_a_missing_source_is_an_error_and_not_an_empty_feed(spark, harness):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        start_lane_count_table(spark, harness.topics[FCD], harness.run())
+
+
 def test_a_final_run_cannot_be_paced():
     with pytest.raises(ValueError, match="final"):
         Run("anywhere", batch_limit=1, final=True)
