@@ -81,8 +81,11 @@ def recover_roads(history: DataFrame) -> DataFrame:
     turned = "nvl(abs(sin(radians(angle - mark.angle) / 2)), 0.5D)"
     distance = f"sqrt(pow(x - mark.x, 2) + pow(y - mark.y, 2)) + {_REVERSAL_M} * {turned}"
     nearest = f"array_min(transform(landmarks, mark -> struct({distance}, mark.stated_road road)))"
-    landmarks = learn_landmarks(rows.where(is_training))
-    matched = rows.where(~is_training).join(landmarks, list(_CELL), "left")
+    # Spark splits a crowded cell's part of the join only if both sides come straight from a
+    # shuffle. A key of its own makes sure of that.
+    cell = F.struct(*_CELL).alias("cell")
+    landmarks = learn_landmarks(rows.where(is_training)).select(cell, "landmarks")
+    matched = rows.where(~is_training).select("*", cell).join(landmarks, "cell", "left")
     return matched.selectExpr(
         "vehicle_id", "reported_at", *stated, f"{nearest}.road AS predicted_road"
     )

@@ -32,7 +32,7 @@ def cluster_jams(history: DataFrame, jam_speed: float = 4.0) -> DataFrame:
         F.expr("min(struct(minute_start, segment)).segment AS cluster_segment"),
         F.expr("count(*) AS cluster_size"),
     )
-    return members.join(clusters, "component").drop("component", "vertex")
+    return members.join(materialize(clusters), "component").drop("component", "vertex")
 
 
 def _links(jammed: DataFrame, seen: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from kerbflow.catalog import QUERIES
+from kerbflow.plans.models.roads import recover_roads
 
 
 @pytest.fixture
@@ -45,3 +46,19 @@ def test_history_is_read_once_and_its_copies_collapse_before_the_shuffle(plan_of
 @pytest.mark.parametrize("name", ["position_jumps", "zone_visits", "road_emissions"])
 def test_no_shuffle_gathers_a_whole_vehicle(plan_of, name):
     assert not re.search(r"hashpartitioning\(vehicle_id#\d+L, \d+\)", plan_of(name))
+
+
+def test_a_crowded_cell_is_matched_by_several_tasks(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crowd = session.range(20_000).selectExpr(
+        *("id AS report_id", "id AS vehicle_id", "timestamp_seconds(id) AS reported_at"),
+        *("id / 1e4 AS x", "id / 1e5 AS y", "id / 1e3 AS angle", "'main#' || id AS lane"),
+    )
+    result = recover_roads(crowd)
+    assert {row.predicted_road for row in result.collect()} == {"main"}
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
