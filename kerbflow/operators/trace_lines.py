@@ -18,12 +18,10 @@ _SECONDS = Field("seconds", 0)
 _FIRST_VALUE = Field("first_value", 1, "text")
 
 # The characters with Unicode's White_Space property.
-_WHITE_SPACE = "".join(
-    map(
-        chr,
-        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
-        + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
-    )
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -84,7 +82,7 @@ def prepare_messages(
         steps = with_start(steps, start)
         time = format_clock(add_elapsed("started_at", seconds))
         reason = reason.when(F.isnull("started_at"), "unknown_start")
-    rest = F.rtrim(F.substr("line", F.instr("line", SEPARATOR)), F.lit(_WHITE_SPACE))
+    rest = F.expr(f"trim(TRAILING '{_WHITE_SPACE}' FROM substr(line, instr(line, '{SEPARATOR}')))")
     message = F.when(reason.isNull(), F.concat(time, rest))
     return steps.select(
         "file_id", "line_no", "line", message.alias("message"), reason.alias("reason")

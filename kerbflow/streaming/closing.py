@@ -44,9 +44,12 @@ def closed_windows(
     # Not a count: in a batch without ticks that would merge with count(*) and change the state.
     columns = aggregates({**totals, "_counted": "max(_counted)"})
     closed = aggregate_windows(watched, keys, time, windows, *columns)
-    # Ticks have null keys and so form groups of their own, which are dropped here.
     bounds = {name: add_seconds(name, -shift) for name in ("window_start", "window_end")}
-    return closed.where("_counted").drop("_counted").withColumns(bounds)
+    # Ticks have null keys and so form groups of their own, which are dropped here. The keys are
+    # made to depend on the aggregate, or a later filter or join on them would be pushed down and
+    # remove the ticks before they move the watermark.
+    held_back = {name: F.when(F.col("_counted"), F.col(name)) for name in keys}
+    return closed.where("_counted").withColumns(bounds | held_back).drop("_counted")
 
 
 def end_of_input(spark: SparkSession, run: Run) -> DataFrame:

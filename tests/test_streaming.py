@@ -44,6 +44,7 @@ from tests.support import (
     duck_over,
     ems,
     fcd,
+    frame,
     grouped,
     rows,
     select,
@@ -58,6 +59,7 @@ class Harness:
         self.topics = {feed: FolderTopic(str(folder / feed.name)) for feed in (EMS, FCD)}
         self.output = FolderTopic(str(folder / "output"))
         self.deliveries = 0
+        (folder / "output").mkdir()
 
     def deliver(self, feed, table) -> None:
         self.deliveries += 1
@@ -152,6 +154,14 @@ def test_alerts_survive_restarts(spark, harness, odd_dir):
     assert_result_of("zone_nox_alerts_stream", harness.replay(odd_dir, start), odd_dir)
 
 
+def test_the_end_of_input_closes_the_last_alerts(spark, harness):
+    harness.send(EMS, *[ems(0, nox=30)] * 10, *[ems(0, nox=30, x=7000)] * 9)
+    baselines = frame("zone int, baseline_nox double", [(0, 20), (1, 20)])
+    job = start_nox_alerts(spark, harness.topics[EMS], harness.run(final=True), baselines)
+    alerts = sorted(rows(job.finish()))
+    assert alerts == [(0, at(start), 10, 30, 20, 1.5) for start in (-20, -10, 0)]
+
+
 def test_salted_pairs_survive_restarts_with_one_feed_behind(spark, harness, odd_dir):
     start = partial(start_feed_join, spark, harness.topics[EMS], harness.topics[FCD], salts=3)
     assert_result_of("ems_fcd_join_stream", harness.replay(odd_dir, start), odd_dir)
