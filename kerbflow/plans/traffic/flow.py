@@ -11,7 +11,8 @@ from kerbflow.operators.quantiles import percentiles
 from kerbflow.operators.routes import segment_passes
 from kerbflow.sources.tables import read_table
 
-# A crowded lane is searched for leaders in stretches of this many metres.
+# A lane has at most one row per vehicle at an instant. It is still searched for leaders in
+# stretches of this many metres, in case much of the fleet claims to be there.
 _STRETCH_M = 20
 
 

@@ -77,8 +77,8 @@ class TraceFolder:
         return self._with_origin(file_stream(spark, batch_limit).text(path, lineSep="\n"))
 
     def lines_of(self, batch: DataFrame) -> DataFrame:
-        """Number the lines of a micro-batch, whose cut into splits is fixed."""
-        return _number_lines(_with_position(batch))
+        """Number the lines of a micro-batch, whose splits are fixed, and keep each in order."""
+        return _number_lines(_with_position(batch)).sortWithinPartitions("file_id", "line_no")
 
     def stream_data_lines(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """``recording_id`` and ``line`` of all but the headers, for jobs that need no numbers."""

@@ -94,7 +94,7 @@ def ems_arrival_means_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fcd_arrival_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Framed report counts per zone and 5 s of arrival time, with field 1 taken as the lane.
 
-    Existing readers of this output expect that grouping, although field 1 holds the heading.
+    In this layout field 1 is the heading; :func:`fcd_arrival_sliding_stream` uses the true lane.
     """
     summary = lane_counts(lane_field=1)
     return summary.with_frames(_all_windows(spark, data_dir, summary, TUMBLING))
