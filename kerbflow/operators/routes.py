@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.history import street_rows
-from kerbflow.operators.timelines import MAX_GAP_S, summarise_runs, with_neighbours
+from kerbflow.operators.history import street_rows, timelines
+from kerbflow.operators.timelines import summarise_runs, with_neighbours
 
 
 def segment_passes(history: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def segment_passes(history: DataFrame) -> DataFrame:
         "left_at": ("max", "if(is_last, next_reported_at, NULL)"),
         "left_for": ("max", "if(is_last, next_segment, NULL)"),
     }
-    linked = with_neighbours(street_rows(history), MAX_GAP_S, ["segment"], ["segment"])
+    linked = with_neighbours(street_rows(timelines(history)), ["segment"], ["segment"])
     return summarise_runs(linked, "segment", measures)
 
 
-def with_came_from(streets: DataFrame, place: str) -> DataFrame:
-    """Add ``came_from``: the other ``road`` or ``segment`` that the vehicle just left, if any."""
-    linked = with_neighbours(streets, MAX_GAP_S, previous=[place])
+def street_steps(history: DataFrame, place: str, *columns: str) -> DataFrame:
+    """Street rows with ``came_from``: the other ``road`` or ``segment`` just left, if any."""
+    linked = with_neighbours(street_rows(timelines(history), *columns), previous=[place])
     return linked.withColumn("came_from", F.nullif(f"previous_{place}", place))

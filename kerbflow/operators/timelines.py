@@ -2,36 +2,47 @@
 
 A shared or faulty device can send a large part of a feed under one id. So a vehicle's rows are
 cut into slices of time. A row near a slice's border is also lent to the slice across it, where it
-serves as a neighbour and is then dropped. Inputs have one row per ``vehicle_id`` and
-``reported_at``.
+serves as a neighbour and is then dropped.
+
+:func:`slice_rows` does the only shuffle of all rows. What follows it may filter and reshape them,
+as long as it keeps the ``SLICE`` column and leaves one row per vehicle, slice and time.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.session import task_count
 
+SLICE = "time_slice"
 SLICE_SECONDS = 300
 
-# A moving vehicle reports at least every 5 s, so a longer gap than this is a pause.
-MAX_GAP_S = 10
+
+def slice_rows(rows: DataFrame, within: int) -> DataFrame:
+    """Partition rows by vehicle and slice. Neighbours are at most ``within`` seconds apart."""
+    reached = F.explode(F.sequence(_slice_at(within, -within), _slice_at(within, within)))
+    sliced = rows.withColumn(SLICE, reached).withMetadata(SLICE, {"within": within})
+    # These rows compress so well that Spark, going by their bytes, would leave cores idle.
+    return sliced.repartition(task_count(rows.sparkSession), "vehicle_id", SLICE)
+
+
+def in_slice(*ties: Column) -> WindowSpec:
+    """A slice's rows in time order, and by ``ties`` within one instant."""
+    return Window.partitionBy("vehicle_id", SLICE).orderBy("reported_at", *ties)
 
 
 def with_neighbours(
-    rows: DataFrame,
-    within: int,
+    sliced: DataFrame,
     previous: Sequence[str] | None = None,
     following: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add values of the vehicle's adjacent rows, or nulls if they are over ``within`` seconds away.
+    """Add values of the vehicle's neighbouring rows, null if there are none, and drop lent rows.
 
     ``previous`` adds ``previous_<column>`` and the gap ``previous_s``. ``following`` adds
     ``next_<column>`` and ``next_s``. An empty list gives just the gap.
     """
-    sliced = _slice(rows, within, later=previous is not None, earlier=following is not None)
-    in_slice = _in_slice()
+    within, order = _within(sliced), in_slice()
     neighbours, trimmed = {}, {}
     for side, shift, columns in (("previous", F.lag, previous), ("next", F.lead, following)):
         if columns is None:
@@ -39,9 +50,9 @@ def with_neighbours(
         gap = f"abs(unix_micros(reported_at) - unix_micros({side}_reported_at)) / 1e6"
         trimmed[f"{side}_s"] = F.expr(f"if({gap} <= {within}, {gap}, NULL)")
         for name in ("reported_at", *columns):
-            neighbours[f"{side}_{name}"] = shift(name).over(in_slice)
+            neighbours[f"{side}_{name}"] = shift(name).over(order)
             trimmed[f"{side}_{name}"] = F.expr(f"if({gap} <= {within}, {side}_{name}, NULL)")
-    return _spread(sliced).withColumns(neighbours).where("_slice = _home").withColumns(trimmed)
+    return _at_home(sliced.withColumns(neighbours)).withColumns(trimmed)
 
 
 def summarise_runs(
@@ -67,8 +78,8 @@ def summarise_runs(
     )
     starts_so_far = F.expr("count_if(is_first)")
     pieces = (
-        marked.withColumn("_piece", starts_so_far.over(_up_to_here(_in_slice())))
-        .groupBy("vehicle_id", "_slice", "_piece", *labels)
+        marked.withColumn("_piece", starts_so_far.over(_up_to_here(in_slice())))
+        .groupBy("vehicle_id", SLICE, "_piece", *labels)
         .agg(
             F.expr("max(is_first) AS is_first"),
             F.expr("max(is_last) AS is_last"),
@@ -76,7 +87,7 @@ def summarise_runs(
         )
     )
     # Only pieces that cross a slice's border, at most two per slice, meet per vehicle.
-    grouped = pieces.withColumn("_group", F.expr("if(is_first AND is_last, _slice, NULL)"))
+    grouped = pieces.withColumn("_group", F.expr(f"if(is_first AND is_last, {SLICE}, NULL)"))
     across = Window.partitionBy("vehicle_id", "_group").orderBy("first_at")
     return (
         grouped.withColumn("_run", starts_so_far.over(_up_to_here(across)))
@@ -86,17 +97,20 @@ def summarise_runs(
     )
 
 
-def with_latest(rows: DataFrame, states: DataFrame, column: str, within: int) -> DataFrame:
-    """As-of join: add ``column`` from the vehicle's latest state, at most ``within`` seconds old.
+def with_latest(rows: DataFrame, states: DataFrame, column: str) -> DataFrame:
+    """As-of join: add ``column`` from the vehicle's latest state, if that is near enough.
 
-    Both sides are sorted into one sequence, so no pairs of rows are formed.
+    Both sides are sliced alike. They are sorted into one sequence, so no pairs are formed.
     """
-    states = states.selectExpr("vehicle_id", "reported_at", "reported_at AS _stated_at", column)
-    both = _slice(rows, within).unionByName(
-        _slice(states.where(f"{column} IS NOT NULL"), within, later=True), allowMissingColumns=True
+    within = _within(states)
+    if _within(rows) != within:
+        raise ValueError("both sides of an as-of join must be sliced alike")
+    stated = states.dropna(subset=column).selectExpr(
+        "vehicle_id", SLICE, "reported_at", "reported_at AS _stated_at", column
     )
-    so_far = _up_to_here(_in_slice().orderBy("reported_at", F.asc_nulls_last("_stated_at")))
-    carried = _spread(both).withColumns(
+    both = _at_home(rows).unionByName(stated, allowMissingColumns=True)
+    so_far = _up_to_here(in_slice(F.asc_nulls_last("_stated_at")))
+    carried = both.withColumns(
         {
             "_latest_at": F.last("_stated_at", ignorenulls=True).over(so_far),
             column: F.last(column, ignorenulls=True).over(so_far),
@@ -107,23 +121,18 @@ def with_latest(rows: DataFrame, states: DataFrame, column: str, within: int) ->
     return matched.where("_stated_at IS NULL").select(*rows.columns, column)
 
 
-def _slice(rows: DataFrame, within: int, later: bool = False, earlier: bool = False) -> DataFrame:
-    """Put each row into its ``_home`` slice, and lend it to a later or earlier one in reach."""
-
-    def slice_at(offset: int) -> str:
-        return f"floor((unix_seconds(reported_at) + {offset}) / {max(SLICE_SECONDS, 10 * within)})"
-
-    reached = f"sequence({slice_at(-within if earlier else 0)}, {slice_at(within if later else 0)})"
-    return rows.selectExpr("*", f"{slice_at(0)} AS _home", f"explode({reached}) AS _slice")
+def _within(sliced: DataFrame) -> int:
+    return sliced.schema[SLICE].metadata["within"]
 
 
-def _spread(sliced: DataFrame) -> DataFrame:
-    """These rows compress so well that Spark, going by their bytes, would leave cores idle."""
-    return sliced.repartition(task_count(sliced.sparkSession), "vehicle_id", "_slice")
+def _slice_at(within: int, offset: int) -> Column:
+    """The slice of the instant ``offset`` seconds after the row. Few rows are near its border."""
+    length = max(SLICE_SECONDS, 10 * within)
+    return F.expr(f"floor((unix_seconds(reported_at) + {offset}) / {length})")
 
 
-def _in_slice() -> WindowSpec:
-    return Window.partitionBy("vehicle_id", "_slice").orderBy("reported_at")
+def _at_home(sliced: DataFrame) -> DataFrame:
+    return sliced.where(F.col(SLICE) == _slice_at(_within(sliced), 0))
 
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import CITY_GRID
 from kerbflow.functions.times import HOUR, period_start, seconds_between, utc_date
-from kerbflow.operators.history import STANDING_SPEED, current_rows, locate, street_rows
+from kerbflow.operators.history import STANDING_SPEED, current_rows, locate, street_rows, timelines
 from kerbflow.operators.measures import aggregates, means, reports_and_vehicles
 from kerbflow.operators.ordered import range_blocks, running_sums
-from kerbflow.operators.timelines import MAX_GAP_S, summarise_runs, with_latest, with_neighbours
+from kerbflow.operators.timelines import summarise_runs, with_latest, with_neighbours
 from kerbflow.sources.feeds import POLLUTANTS
 from kerbflow.sources.tables import read_table
 
 
 def with_duration(history: DataFrame, *columns: str) -> DataFrame:
     """The current rows with the ``seconds`` until the next one, or 0 before a pause."""
-    rows = with_neighbours(current_rows(history, *columns), MAX_GAP_S, following=[])
+    rows = with_neighbours(current_rows(timelines(history), *columns), following=[])
     return rows.withColumn("seconds", F.expr("nvl(next_s, 0D)"))
 
 
@@ -60,17 +60,16 @@ def top_nox_emitters(history: DataFrame, percent: int = 5) -> DataFrame:
 
 def idling_stops(history: DataFrame, min_duration_s: float = 10) -> DataFrame:
     """Each unbroken standstill of at least ``min_duration_s``, and what was emitted during it."""
-    rows = current_rows(history, "speed", "x", "y", "co2", "nox").dropna(subset="speed")
-    standing = (F.col("speed") < STANDING_SPEED).alias("standing")
-    narrow = rows.select(
-        "vehicle_id", "reported_at", "co2", "nox", standing, CITY_GRID.zone.alias("zone")
+    rows = current_rows(timelines(history), "speed", "x", "y", "co2", "nox")
+    known = rows.dropna(subset="speed").withColumns(
+        {"standing": F.col("speed") < STANDING_SPEED, "zone": CITY_GRID.zone}
     )
     measures = {
         "first_located": ("min", "nvl2(zone, struct(reported_at, zone), NULL)"),
         "co2_mg": ("sum", "if(is_last, 0D, nvl(co2 * next_s, 0D))"),
         "nox_mg": ("sum", "if(is_last, 0D, nvl(nox * next_s, 0D))"),
     }
-    linked = with_neighbours(narrow, MAX_GAP_S, ["standing"], ["standing"])
+    linked = with_neighbours(known, ["standing"], ["standing"])
     stops = summarise_runs(linked.where("standing"), "standing", measures)
     return (
         stops.withColumn("duration_s", seconds_between("first_at", "last_at"))
@@ -89,9 +88,9 @@ def idling_stops(history: DataFrame, min_duration_s: float = 10) -> DataFrame:
 
 def emissions_by_road(emissions: DataFrame, positions: DataFrame) -> DataFrame:
     """Hourly pollutant means per road, by each vehicle's latest known road; null if it has none."""
-    rows, streets = current_rows(emissions, *POLLUTANTS), street_rows(positions)
+    rows = current_rows(timelines(emissions), *POLLUTANTS)
     return (
-        with_latest(rows, streets, "road", MAX_GAP_S)
+        with_latest(rows, street_rows(timelines(positions)), "road")
         .groupBy("road", period_start("reported_at", HOUR).alias("hour_start"))
         .agg(*reports_and_vehicles(), *means())
     )

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import sql_linear
-from kerbflow.operators.history import current_rows
+from kerbflow.operators.history import current_rows, timelines
 from kerbflow.operators.learning import HELD_OUT, gram_matrix, product_sums
 from kerbflow.operators.measures import aggregates
 from kerbflow.operators.timelines import with_neighbours
@@ -38,9 +38,9 @@ _CURVE_SPEEDS = (5, 10, 15)
 
 def with_acceleration(history: DataFrame) -> DataFrame:
     """The current rows that closely follow another with a speed, and the change per second."""
-    rows = current_rows(history, "speed", "co2", "emission_class").dropna(subset="speed")
-    steps = with_neighbours(rows, _MAX_STEP_S, previous=["speed"]).dropna(subset="previous_s")
-    return steps.selectExpr(
+    rows = current_rows(timelines(history, _MAX_STEP_S), "speed", "co2", "emission_class")
+    steps = with_neighbours(rows.dropna(subset="speed"), previous=["speed"])
+    return steps.dropna(subset="previous_s").selectExpr(
         *("vehicle_id", "reported_at", f"{HELD_OUT} AS held_out", "speed"),
         *("(speed - previous_speed) / previous_s AS acceleration", "co2", "emission_class"),
     )

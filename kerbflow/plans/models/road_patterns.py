@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import sql_double
 from kerbflow.functions.times import DAY, MINUTE
-from kerbflow.operators.history import street_rows
+from kerbflow.operators.history import street_rows, timelines
 from kerbflow.operators.measures import REPORTS, added_up, aggregates, mean_totals
-from kerbflow.operators.timelines import MAX_GAP_S, with_neighbours
+from kerbflow.operators.timelines import with_neighbours
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def road_profiles(history: DataFrame) -> DataFrame:
 
 
 def _by_minute_of_day(history: DataFrame) -> DataFrame:
-    rows = with_neighbours(street_rows(history, "speed", "vehicle_type"), MAX_GAP_S, ["road"])
+    rows = with_neighbours(street_rows(timelines(history), "speed", "vehicle_type"), ["road"])
     enters = "NOT previous_road <=> road"
     totals = {
         "passes": f"count_if({enters})",

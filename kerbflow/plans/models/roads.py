@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import square_cells
 from kerbflow.functions.lanes import road_of
-from kerbflow.operators.history import located_rows, street_rows
+from kerbflow.operators.history import located_rows
 from kerbflow.operators.learning import HELD_OUT
-from kerbflow.operators.routes import with_came_from
+from kerbflow.operators.routes import street_steps
 from kerbflow.sources.tables import read_table
 
 _CELL = ("cell_x", "cell_y")
@@ -22,7 +22,7 @@ _REVERSAL_M = 60
 def predict_next_roads(history: DataFrame) -> DataFrame:
     """Per road, the commonest next road in training, and how often held-out vehicles took it."""
     turns = (
-        with_came_from(street_rows(history), "road")
+        street_steps(history, "road")
         .dropna(subset="came_from")
         .groupBy("came_from", F.expr("road AS next_road"))
         .agg(

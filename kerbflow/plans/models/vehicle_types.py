@@ -5,10 +5,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import sql_linear
-from kerbflow.operators.history import current_rows
+from kerbflow.operators.history import current_rows, timelines
 from kerbflow.operators.learning import HELD_OUT, gram_matrix, product_sums
 from kerbflow.operators.measures import aggregates
-from kerbflow.operators.timelines import MAX_GAP_S, with_neighbours
+from kerbflow.operators.timelines import with_neighbours
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.tables import read_table
 
@@ -28,8 +28,8 @@ _MIN_VARIANCE = 1e-6
 
 def describe_vehicles(history: DataFrame) -> DataFrame:
     """Per vehicle, the type it states most often and the logarithms of its motion features."""
-    rows = current_rows(history, "speed", "vehicle_type")
-    steps = with_neighbours(rows, MAX_GAP_S, previous=["speed"])
+    rows = current_rows(timelines(history), "speed", "vehicle_type")
+    steps = with_neighbours(rows, previous=["speed"])
     gain = F.expr("if(speed > previous_speed, (speed - previous_speed) / previous_s, NULL)")
     # The least pair has the most votes. Without any, it is the null type's.
     votes = ", ".join(f"(-count_if(vehicle_type = '{name}'), '{name}')" for name in VEHICLE_TYPES)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MINUTE, add_seconds, period_start
 from kerbflow.operators.graphs import connected_components, number_vertices
-from kerbflow.operators.history import street_rows
-from kerbflow.operators.routes import with_came_from
+from kerbflow.operators.routes import street_steps
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.tables import read_table
 
@@ -20,7 +19,7 @@ def cluster_jams(history: DataFrame, jam_speed: float = 4.0) -> DataFrame:
     same segment's next minute, and in the same minute every segment that vehicles drive to or from.
     """
     seen = materialize(
-        with_came_from(street_rows(history, "speed"), "segment")
+        street_steps(history, "segment", "speed")
         .groupBy("segment", period_start("reported_at", MINUTE).alias("minute_start"), "came_from")
         .agg(F.count("speed").alias("speeds"), F.count_if(F.col("speed") < jam_speed).alias("slow"))
     )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.lanes import road_of
 from kerbflow.operators.graphs import page_rank, shortest_paths
-from kerbflow.operators.history import street_rows
 from kerbflow.operators.quantiles import percentiles
-from kerbflow.operators.routes import segment_passes, with_came_from
+from kerbflow.operators.routes import segment_passes, street_steps
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.tables import read_table
 
@@ -15,7 +14,7 @@ from kerbflow.sources.tables import read_table
 def rank_roads(history: DataFrame, iterations: int = 20) -> DataFrame:
     """Each road's turns in and out, and its PageRank over the turns that vehicles made."""
     entries = materialize(
-        with_came_from(street_rows(history), "road")
+        street_steps(history, "road")
         .groupBy(F.expr("came_from AS source"), F.expr("road AS target"))
         .agg(F.count("came_from").alias("weight"))
     )

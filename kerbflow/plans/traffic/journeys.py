@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import HOUR, period_number, period_start, seconds_between
-from kerbflow.operators.history import located_rows
+from kerbflow.functions.times import HOUR, period_start, seconds_between
+from kerbflow.operators.history import located_rows, timelines
 from kerbflow.operators.ordered import with_previous
 from kerbflow.operators.quantiles import medians
-from kerbflow.operators.timelines import SLICE_SECONDS, summarise_runs, with_neighbours
+from kerbflow.operators.timelines import SLICE, summarise_runs, with_neighbours
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.tables import read_table
 
@@ -22,7 +22,7 @@ _STEP_M = "sqrt((x - previous_x) * (x - previous_x) + (y - previous_y) * (y - pr
 
 def find_jumps(history: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
     """The rows too far from their vehicle's previous position, however long ago that was."""
-    rows = located_rows(history).withColumn("block", period_number("reported_at", SLICE_SECONDS))
+    rows = located_rows(timelines(history, within=0)).withColumnRenamed(SLICE, "block")
     distance, gap = F.expr(_STEP_M), seconds_between("previous_reported_at", "reported_at")
     jumps = with_previous(
         rows,
@@ -48,7 +48,8 @@ def find_trips(history: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
         "start_zone": ("max", "if(is_first, zone, NULL)"),
         "end_zone": ("max", "if(is_last, zone, NULL)"),
     }
-    linked = with_neighbours(located_rows(history), gap_s, previous=["x", "y"], following=[])
+    rows = located_rows(timelines(history, gap_s))
+    linked = with_neighbours(rows, previous=["x", "y"], following=[])
     # A vehicle starts at most one trip per gap, however much it sends.
     number = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("first_at"))
     trips = summarise_runs(linked, None, measures).withColumn("trip_no", number)
@@ -83,7 +84,7 @@ def find_visits(history: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
         "to_zone": ("max", "if(is_last, next_zone, NULL)"),
         "left_at": ("max", "nvl(next_reported_at, reported_at)"),
     }
-    linked = with_neighbours(located_rows(history), gap_s, ["zone"], ["zone"])
+    linked = with_neighbours(located_rows(timelines(history, gap_s)), ["zone"], ["zone"])
     return summarise_runs(linked, "zone", measures).select(
         "vehicle_id",
         F.expr("first_at AS entered_at"),

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators import ordered
 from kerbflow.operators.heavy_hitters import heavy_hitters
-from kerbflow.operators.history import located_rows, street_rows
+from kerbflow.operators.history import located_rows, street_rows, timelines
 from kerbflow.operators.quantiles import medians, percentiles
-from kerbflow.operators.timelines import SLICE_SECONDS, summarise_runs, with_latest, with_neighbours
+from kerbflow.operators.timelines import (
+    SLICE_SECONDS,
+    slice_rows,
+    summarise_runs,
+    with_latest,
+    with_neighbours,
+)
 from kerbflow.sources.feeds import FCD
 from tests.support import assert_same_rows, at, frame, history, rows
 
@@ -96,17 +102,28 @@ def test_the_latest_version_is_chosen_before_any_filter():
     correction, anonymous = first | {"x": math.nan, "lane": ":j"}, first | {"vehicle_id": None}
     corrected = history(FCD, first, correction, anonymous)
     assert rows(located_rows(corrected)) == rows(street_rows(corrected)) == []
+    assert rows(street_rows(timelines(corrected))) == []
+
+
+def test_a_crowd_of_versions_is_reduced_before_it_is_sliced(spark):
+    versions = spark.range(100_000).selectExpr(
+        *("id AS report_id", "1L AS vehicle_id", "string(id) AS lane"),
+        "timestamp_seconds(100 + least(id, 2)) AS reported_at",
+    )
+    sliced = timelines(versions)
+    assert sliced.count() == 3
+    assert sorted(row.lane for row in rows(street_rows(sliced))) == ["0", "1", "99999"]
 
 
 def timeline(*labelled_seconds):
     listed = [(1, at(second), label) for second, label in labelled_seconds]
-    return frame("vehicle_id bigint, reported_at timestamp, label string", listed)
+    return slice_rows(frame("vehicle_id bigint, reported_at timestamp, label string", listed), 10)
 
 
 def test_neighbours_are_found_across_a_slice_border():
     border = SLICE_SECONDS
     given = timeline((border - 10, "a"), (border, "b"), (border + 10.000001, "c"))
-    linked = with_neighbours(given, 10, ["label"], ["label"])
+    linked = with_neighbours(given, ["label"], ["label"])
     assert sorted(rows(linked.select("label", "previous_label", "previous_s", "next_label"))) == [
         ("a", None, None, "b"),
         ("b", "a", 10.0, None),
@@ -118,7 +135,7 @@ def test_a_run_may_span_many_slices():
     end = 5 * SLICE_SECONDS
     long_run = [(second, "a") for second in range(-5, end, 5)]
     given = timeline((-6, "b"), *long_run, (end, "b"), (end + 1, "a"), (end + 12, "a"))
-    runs = summarise_runs(with_neighbours(given, 10, ["label"], ["label"]), "label", {})
+    runs = summarise_runs(with_neighbours(given, ["label"], ["label"]), "label", {})
     assert sorted(rows(runs.select("first_at", "last_at", "label", "reports"))) == [
         (at(-6), at(-6), "b", 1),
         (at(-5), at(end - 5), "a", len(long_run)),
@@ -131,7 +148,7 @@ def test_a_run_may_span_many_slices():
 def test_the_latest_state_is_equal_or_a_little_older():
     asked = {-6: None, -5: "a", 5: "a", 5.000001: None, 20: "b", 21: "c"}
     given = timeline(*asked.items()).withColumnRenamed("label", "wanted")
-    matched = rows(with_latest(given, timeline((-5, "a"), (20, "b"), (20.5, "c")), "label", 10))
+    matched = rows(with_latest(given, timeline((-5, "a"), (20, "b"), (20.5, "c")), "label"))
     assert len(matched) == len(asked) and all(row.label == row.wanted for row in matched)
 
 

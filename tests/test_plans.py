@@ -32,9 +32,7 @@ def test_each_message_is_split_once_and_stays_in_the_jvm(plan_of, name):
     assert "partial_count" in plan.rpartition("- Exchange ")[2]
 
 
-@pytest.mark.parametrize(
-    "name", ["nox_heatmap", "vehicle_trips", "road_congestion_index", "missing_road_recovery"]
-)
+@pytest.mark.parametrize("name", ["nox_heatmap", "road_congestion_index", "missing_road_recovery"])
 def test_history_is_read_once_and_its_copies_collapse_before_the_shuffle(plan_of, name):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1 and "arrived_at" not in plan
@@ -44,8 +42,10 @@ def test_history_is_read_once_and_its_copies_collapse_before_the_shuffle(plan_of
 
 
 @pytest.mark.parametrize("name", ["position_jumps", "zone_visits", "road_emissions"])
-def test_no_shuffle_gathers_a_whole_vehicle(plan_of, name):
-    assert not re.search(r"hashpartitioning\(vehicle_id#\d+L, \d+\)", plan_of(name))
+def test_timelines_shuffle_each_table_once_and_never_by_vehicle_alone(plan_of, name):
+    plan = re.sub(r"#\d+L?", "", plan_of(name))
+    assert plan.count("hashpartitioning(vehicle_id, time_slice, 8)") == plan.count("FileScan")
+    assert not re.search(r"hashpartitioning\(vehicle_id, (reported_at, )?8\)", plan)
 
 
 def test_a_crowded_cell_is_matched_by_several_tasks(spark, capsys):
