@@ -29,7 +29,8 @@ def test_each_message_is_split_once_and_stays_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert plan.count("split(") == plan.count("FileScan") == 1
     assert not re.search("Python|Pandas|Arrow", plan)
-    assert "partial_count" in plan.rpartition("- Exchange ")[2]
+    first_stage = plan.partition("split(")[0].rpartition("- Exchange ")[2]
+    assert "partial_count" in first_stage
 
 
 @pytest.mark.parametrize("name", ["nox_heatmap", "road_congestion_index", "missing_road_recovery"])
