@@ -9,11 +9,10 @@ import heapq
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.sources.scratch import materialize
@@ -83,41 +82,32 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def shortest_paths(
-    origins: DataFrame,
-    edges: DataFrame,
-    max_cost: int,
-    neighbourhood: Callable[[Column], Column] = lambda vertex: vertex,
-    edges_per_task: int = EDGES_PER_TASK,
+    origins: DataFrame, edges: DataFrame, max_cost: int, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """Every ``vertex`` within ``max_cost`` of an origin, with its ``cost`` and fewest ``hops``.
 
-    Edges are one-way and have a whole, non-negative ``cost``. Vertices with the same
-    ``neighbourhood`` stay in one part, and a path takes one iteration per part that it enters.
+    Edges are one-way and have a whole, non-negative ``cost``. They are cut into equal ranges of
+    their sort order, which splits a hub's edges and keeps like-named vertices, such as the segments
+    of a road, together. A path takes one iteration per part that it enters.
     """
     edges = materialize(edges.where(F.col("cost") <= max_cost).select("source", "target", "cost"))
     parts = max(1, math.ceil(edges.count() / edges_per_task))
+    ranges = edges.repartitionByRange(parts, "source", "target")
+    edges = materialize(ranges.withColumn("part", F.spark_partition_id()))
+    homes = edges.selectExpr("source AS vertex", "part AS home").distinct()
 
-    def part_of(vertex: str) -> Column:
-        return F.pmod(F.xxhash64(neighbourhood(F.col(vertex))), F.lit(parts))
+    def search(part_edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        return _local_paths(part_edges, known, max_cost).assign(pending=True)
 
-    def search(key: tuple, part_edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        return _local_paths(part_edges, known, max_cost).assign(found_in=key[0])
-
-    by_part = edges.withColumn("part", part_of("source")).groupBy("part")
+    # A label is pending from when it improves until the parts have searched on from it.
     reached = origins.selectExpr("vertex", "0L AS cost", "0 AS hops", "true AS pending")
-    schema = f"vertex {dict(origins.dtypes)['vertex']}, cost bigint, hops int, found_in bigint"
     while True:
-        known = reached.withColumn("part", part_of("vertex")).groupBy("part")
-        # A label from another part is pending until the vertex's own part has searched on from it.
-        best = (
-            by_part.cogroup(known)
-            .applyInPandas(search, schema)
-            .withColumn("pending", part_of("vertex") != F.col("found_in"))
-            .groupBy("vertex")
-            .agg(F.expr("min(struct(cost, hops, pending)) AS best"))
-        )
+        known = reached.join(homes, "vertex").groupBy("home")
+        found = edges.groupBy("part").cogroup(known).applyInPandas(search, reached.schema)
+        labels = reached.withColumn("pending", F.lit(False)).unionByName(found)
+        best = labels.groupBy("vertex").agg(F.expr("min(struct(cost, hops, pending)) AS best"))
         reached = materialize(best.select("vertex", "best.*"))
-        if reached.where("pending").isEmpty():
+        if parts == 1 or reached.where("pending").isEmpty():
             return reached.drop("pending")
 
 

@@ -75,8 +75,10 @@ def learn_zones(history: DataFrame, grid: Grid = CITY_GRID, tolerance_m: float =
     while True:
         zones = materialize(_assign(points, centres))
         found = zones.collect()
+        # Missing centres are put on the farthest points of the worst zones.
         worst_first = sorted(found, key=lambda zone: -zone.squared_error)
-        added = [(z.far_x, z.far_y) for z in worst_first if z.can_split][: wanted - len(found)]
+        farthest = [(zone.far_x, zone.far_y) for zone in worst_first if zone.can_split]
+        added = farthest[: wanted - len(found)]
         moved = [(zone.mean_x, zone.mean_y) for zone in found]
         settled = all(math.dist(m, centres[z.zone]) <= tolerance_m for m, z in zip(moved, found))
         if not found or (settled and not added and len(found) == len(centres)):
@@ -97,6 +99,7 @@ def _starting_centres(points: DataFrame, grid: Grid, wanted: int) -> list[Point]
     summary = np.array(sorted(cells.agg(F.count("*"), F.avg("x"), F.avg("y")).collect()))
     if not len(summary):
         return [(grid.min_x, grid.min_y)]
+    # Places are complex numbers, x + iy.
     labels, weights, places = summary[:, 0], summary[:, 3], summary[:, 4] + 1j * summary[:, 5]
     for _ in range(_RASTER_ITERATIONS):
         labels = np.unique(labels, return_inverse=True)[1]
@@ -129,7 +132,8 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
         "mean_y": "avg(y)",
         "far_x": "max_by(x, square)",
         "far_y": "max_by(y, square)",
-        "can_split": "min(x) < max(x) OR min(y) < max(y)",
+        # Points that differ only by rounding error could never be told apart.
+        "can_split": "greatest(max(x) - min(x), max(y) - min(y)) > 1e-9",
     }
     return nearest.groupBy("zone").agg(*aggregates(figures))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.lanes import road_of
 from kerbflow.operators.graphs import page_rank, shortest_paths
 from kerbflow.operators.quantiles import percentiles
 from kerbflow.operators.routes import segment_passes, street_steps
@@ -46,7 +45,7 @@ def reach_times(
         sizes = moves.groupBy(F.expr("source AS segment")).agg(F.sum("reports").alias("reports"))
         origins = sizes.orderBy(F.desc("reports"), "segment").limit(1)
     links = percentiles(moves, ["source", "target"], "travel_ms", {"cost": 50}, weight="moves")
-    reached = shortest_paths(origins.selectExpr("segment AS vertex"), links, limit_ms, road_of)
+    reached = shortest_paths(origins.selectExpr("segment AS vertex"), links, limit_ms)
     return reached.selectExpr("vertex AS segment", "cost AS reach_ms", "hops AS links")
 
 

@@ -7,7 +7,6 @@ from itertools import pairwise
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbflow.operators.graphs import connected_components, page_rank, shortest_paths
 from kerbflow.plans import network
@@ -69,7 +68,6 @@ def test_shortest_paths_with_ties_cycles_and_free_edges(edges_per_task):
         frame("vertex string", [(origin,)]),
         frame("source string, target string, cost bigint", edges),
         6,
-        lambda vertex: F.substring(vertex, 1, 1),
         edges_per_task,
     )
     expected = paths_from(origin, edges, 6)

@@ -133,6 +133,11 @@ def test_close_points_get_centres_of_their_own(distinct):
     assert len(zones) == min(distinct, 16) and sum(zone.reports for zone in zones) == len(records)
 
 
+def test_points_too_close_to_tell_apart_share_a_centre():
+    records = [dict(reported_at=at(n), x=x, y=1) for n, x in enumerate([0, 1e-200])]
+    assert [zone.reports for zone in rows(learn_zones(history(FCD, *records)))] == [2]
+
+
 def test_classifier_beats_the_commonest_type(spark, large_dir):
     stated = rows(models.vehicle_type_classifier(spark, large_dir).dropna(subset="stated_type"))
     commonest = mode(row.stated_type for row in stated if not row.held_out)

@@ -215,6 +215,19 @@ def test_an_arrival_window_is_published_once_when_it_closes(spark, harness):
     assert run(final=True) == run(final=True) == [["2"], ["1"]]
 
 
+def test_a_window_is_still_published_after_its_topic_was_down(spark, harness):
+    class Down:
+        def publish(self, messages, delivery):
+            raise OSError("the topic is down")
+
+    harness.send(FCD, fcd(0))
+    start = partial(start_arrival_windows, spark, harness.topics[FCD], harness.run(final=True))
+    with pytest.raises(StreamingQueryException, match="the topic is down"):
+        start(LANE_COUNTS, output=Output(Down())).wait()
+    assert start(LANE_COUNTS, output=Output(harness.output)).finish().count() == 1
+    assert [len(batch) for batch in harness.published()] == [1]
+
+
 @pytest.mark.parametrize("start", [start_arrival_windows, start_snapshots])
 @pytest.mark.parametrize("fault, payload", [("bad_time", ems("?")), ("null_payload", None)])
 def test_a_strict_stream_stops_at_a_malformed_message(spark, harness, start, fault, payload):
