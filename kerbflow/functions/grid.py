@@ -1,12 +1,12 @@
 """Map zones: a box cut into equal cells, numbered row by row from its lower left corner."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import OVERFLOW
+from kerbflow.functions.reuse import built_once
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ class Grid:
         """The height of one zone."""
         return (self.max_y - self.min_y) / self.y_zones
 
-    @cached_property
+    @property
+    @built_once
     def zone(self) -> Column:
         """The zone of the point in the columns ``x`` and ``y``.
 
@@ -55,7 +56,8 @@ class Grid:
         smallest_cell = min(self.cell_width, self.cell_height)
         return "int" if farthest * (self.x_zones + 1) < 2**31 * smallest_cell else "bigint"
 
-    @cached_property
+    @property
+    @built_once
     def covers(self) -> Column:
         """Whether the point in ``x`` and ``y`` lies in the box, which excludes its far edges."""
         x, y = F.col("x"), F.col("y")

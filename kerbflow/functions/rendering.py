@@ -1,13 +1,13 @@
 """Text forms of window results, as their downstream readers expect them."""
 
 from dataclasses import dataclass
-from functools import cache
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import two_places
+from kerbflow.functions.reuse import built_once
 from kerbflow.functions.times import format_clock
 
 _STYLES = {
@@ -58,7 +58,7 @@ LANE_COUNT_LAYOUTS = Layouts(
 )
 
 
-@cache
+@built_once
 def render(layout: str) -> Column:
     """Fill a layout's ``{column}`` and ``{column:style}`` places from the row.
 

@@ -17,7 +17,12 @@ def triage(messages: DataFrame, feed: Feed, grid: Grid = CITY_GRID) -> DataFrame
     return parse_messages(messages, feed, fields, grid).select(
         "message_id",
         utc_date("arrived_at").alias("arrival_date"),
-        *("clock_time", "elapsed_ms", *(field.name for field in fields), "x", "y", "zone"),
+        "clock_time",
+        "elapsed_ms",
+        *(field.name for field in fields),
+        "x",
+        "y",
+        "zone",
         F.when(rejected, message_fault(feed)).alias("reason"),
         F.when(rejected, F.col("payload")).alias("payload"),
     )

@@ -1,13 +1,13 @@
 """From ``;``-separated lines to typed columns."""
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.fields import SEPARATOR, Field
 from kerbflow.functions.numbers import usable
+from kerbflow.functions.reuse import built_once
 from kerbflow.sources.feeds import Feed
 
 
@@ -23,7 +23,7 @@ def extract_fields(lines: DataFrame, fields: Iterable[Field], line: str = "line"
     return typed.withColumns(usable_columns(*(f.name for f in fields if f.kind == "number")))
 
 
-@cache
+@built_once
 def _read_fields(fields: tuple[Field, ...]) -> Column:
     # Catalyst pushes a filter through a projection by copying the projection's expressions into
     # it, which would split each line again for every field tested. It stops at a generator.
@@ -31,7 +31,7 @@ def _read_fields(fields: tuple[Field, ...]) -> Column:
     return F.inline(F.array(F.struct(F.array_size("_parts").alias("field_count"), *values)))
 
 
-@cache
+@built_once
 def usable_columns(*names: str) -> dict[str, Column]:
     """Replacements for double columns, with null wherever a value is not usable."""
     return {name: usable(F.col(name)) for name in names}

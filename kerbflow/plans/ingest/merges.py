@@ -4,7 +4,6 @@ A merge reads and rewrites only the report dates that its load touches. It can b
 a load that was stopped halfway is simply run again.
 """
 
-from collections.abc import Iterator
 from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +19,6 @@ from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.tables import read_table
 
 
-def daily_loads(history: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """The rows of each UTC date of arrival, in order, with that date as a number like 20240305."""
-    arrived = F.col("arrived_at")
-    for (day,) in sorted(history.select(utc_date(arrived)).distinct().collect()):
-        first, last = (datetime.combine(day, limit, UTC) for limit in (time.min, time.max))
-        yield history.where(arrived.between(first, last)), int(f"{day:%Y%m%d}")
-
-
 class CurrentRecords:
     """A feed's latest version of each record, in a folder's ``records`` table by report date.
 
@@ -98,19 +89,22 @@ def _minute_means(records: DataFrame) -> DataFrame:
     return located.groupBy("report_date", "zone", minute).agg(*aggregates(REPORTS), *means())
 
 
+def merge_daily(target: CurrentRecords | ZoneSummary, history: DataFrame) -> DataFrame:
+    """Merge each UTC date of arrival in turn, as load 20240305 and so on, and return the table."""
+    arrived = F.col("arrived_at")
+    for (day,) in sorted(history.select(utc_date(arrived)).distinct().collect()):
+        first, last = (datetime.combine(day, limit, UTC) for limit in (time.min, time.max))
+        target.merge(history.where(arrived.between(first, last)), int(f"{day:%Y%m%d}"))
+    return target.table.read()
+
+
 def history_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One position record per vehicle and time, after merging the history day by day."""
     history = read_table(spark, data_dir, "fcd_history")
-    records = CurrentRecords(Scratch(spark).path, history)
-    for load, load_id in daily_loads(history):
-        records.merge(load, load_id)
-    return records.table.read()
+    return merge_daily(CurrentRecords(Scratch(spark).path, history), history)
 
 
 def zone_summary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pollutant means per zone and minute, after merging the emission history day by day."""
     history = read_table(spark, data_dir, "ems_history").drop("speed", "emission_class")
-    summary = ZoneSummary(Scratch(spark).path, history)
-    for load, load_id in daily_loads(history):
-        summary.merge(load, load_id)
-    return summary.table.read().drop("report_date")
+    return merge_daily(ZoneSummary(Scratch(spark).path, history), history).drop("report_date")

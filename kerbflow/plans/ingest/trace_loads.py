@@ -45,7 +45,11 @@ def backfill(
     fault = line_fault(summary.feed, F.isnotnull("seconds"))
     reason = F.when(~F.col("is_record"), fault).when(F.isnull("started_at"), "unknown_start")
     judged = with_start(parsed.where("NOT is_skipped"), start).select(
-        *("recording_id", "file_id", "line_no", "zone", *(field.name for field in summary.fields)),
+        "recording_id",
+        "file_id",
+        "line_no",
+        "zone",
+        *(field.name for field in summary.fields),
         add_elapsed("started_at", F.col("seconds")).alias("time"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
@@ -72,7 +76,9 @@ def load_strictly(lines: DataFrame, feed: Feed, path: str, *, fail: bool = False
     is_checked = F.expr(f"{DATA_LINE} AND NOT is_skipped")
     checked = parse_lines(lines, feed, fields).select(
         *typed,
-        *("x", "y", "zone"),
+        "x",
+        "y",
+        "zone",
         is_checked.alias("is_checked"),
         F.when(is_checked, line_fault(feed, F.isnotnull("seconds"))).alias("fault"),
     )

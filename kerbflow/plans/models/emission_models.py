@@ -25,8 +25,14 @@ _MOTION = {
 }
 # Engine power goes into idling, rolling, drag and gaining speed. Hard braking cuts the fuel.
 _TERMS = (
-    *("pulling", "pulling * v", "pulling * v * v", "pulling * v * v * v"),
-    *("pulling * a", "pulling * a * v", "1 - pulling", "(1 - pulling) * v"),
+    "pulling",
+    "pulling * v",
+    "pulling * v * v",
+    "pulling * v * v * v",
+    "pulling * a",
+    "pulling * a * v",
+    "1 - pulling",
+    "(1 - pulling) * v",
 )
 # The commonest classes get weights of their own. All others share the whole fleet's.
 _OWN_MODELS = 32
@@ -41,8 +47,13 @@ def with_acceleration(history: DataFrame) -> DataFrame:
     rows = current_rows(timelines(history, _MAX_STEP_S), "speed", "co2", "emission_class")
     steps = with_neighbours(rows.dropna(subset="speed"), previous=["speed"])
     return steps.dropna(subset="previous_s").selectExpr(
-        *("vehicle_id", "reported_at", f"{HELD_OUT} AS held_out", "speed"),
-        *("(speed - previous_speed) / previous_s AS acceleration", "co2", "emission_class"),
+        "vehicle_id",
+        "reported_at",
+        f"{HELD_OUT} AS held_out",
+        "speed",
+        "(speed - previous_speed) / previous_s AS acceleration",
+        "co2",
+        "emission_class",
     )
 
 

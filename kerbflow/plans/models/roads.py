@@ -37,7 +37,9 @@ def predict_next_roads(history: DataFrame) -> DataFrame:
         F.expr(f"{commonest} AS best"),
     )
     return roads.selectExpr(
-        *("road", "train_turns", "test_turns"),
+        "road",
+        "train_turns",
+        "test_turns",
         "best.next_road AS predicted_road",
         "best.trained / train_turns AS probability",
         "nvl(best.tested, 0) AS test_hits",

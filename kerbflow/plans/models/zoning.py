@@ -120,7 +120,9 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     xs, ys = ([sql_double(value) for value in axis] for axis in zip(*centres))
     squares = ", ".join(f"(x - {a}) * (x - {a}) + (y - {b}) * (y - {b})" for a, b in zip(xs, ys))
     nearest = points.withColumn("squares", F.expr(f"array({squares})")).selectExpr(
-        *("x", "y", "array_min(squares) AS square"),
+        "x",
+        "y",
+        "array_min(squares) AS square",
         "int(array_position(squares, array_min(squares))) - 1 AS zone",
     )
     figures = {

@@ -54,7 +54,9 @@ def following_gaps(history: DataFrame) -> DataFrame:
         only=F.isnotnull("previous_vehicle_id"),
     )
     return followers.selectExpr(
-        *("vehicle_id", "reported_at", "lane"),
+        "vehicle_id",
+        "reported_at",
+        "lane",
         "previous_vehicle_id AS leader_id",
         "previous_pos - pos AS gap_m",
         f"if(speed >= {STANDING_SPEED}D, (previous_pos - pos) / speed, NULL) AS headway_s",

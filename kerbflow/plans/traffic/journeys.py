@@ -90,7 +90,9 @@ def find_visits(history: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
         F.expr("first_at AS entered_at"),
         "zone",
         F.expr("last_at AS last_seen_at"),
-        *("reports", "from_zone", "to_zone"),
+        "reports",
+        "from_zone",
+        "to_zone",
         seconds_between("first_at", "left_at").alias("dwell_s"),
     )
 

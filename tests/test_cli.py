@@ -6,7 +6,7 @@ from kerbflow.cli import main
 from kerbflow.sources.feeds import EMS, FCD
 from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.topics import FolderTopic
-from tests.support import at, clock, ems, fcd, rows
+from tests.support import at, clock, ems, fcd, history, rows
 
 
 @pytest.fixture
@@ -54,6 +54,30 @@ def test_loading_traces_directly(spark, tmp_path, run):
     assert spark.read.parquet(str(tmp_path / "loaded")).count() == 2
 
 
+def test_jobs_over_both_topics(spark, tmp_path, sample_dir, run):
+    for feed in ("ems", "fcd"):
+        run(f"publish {feed} @/{feed}.csv @/{feed} --folder @/{feed}-publisher --start 2024-01-01")
+    run("serve last-positions @/fcd --folder @/served")
+    (last,) = rows(StoredTable(spark, str(tmp_path / "served/results")).read())
+    assert (last.reported_at, last.reports) == (at(30), 2)
+    run("join @/ems @/fcd --folder @/joined")
+    run(f"alerts @/ems {sample_dir}/ems_history.parquet --folder @/alerted --final")
+    assert (tmp_path / "joined/results").exists() and (tmp_path / "alerted/results").exists()
+    run("reload ems @/ems --folder @/reloaded")
+    assert StoredTable(spark, str(tmp_path / "reloaded/results")).read().count() == 2
+    run("snapshots fcd @/fcd --folder @/counted --out @/counts")
+    run("compact @/counts @/compacted")
+    assert spark.read.parquet(str(tmp_path / "compacted")).count() == 10
+
+
+def test_merging_a_day_of_records(spark, tmp_path, run):
+    record = dict(reported_at=at(0), x=1, y=1, co=2)
+    history(EMS, record, record | {"co": 4}).write.parquet(str(tmp_path / "day"))
+    run("merge ems @/day --folder @/merged")
+    (minute,) = rows(StoredTable(spark, str(tmp_path / "merged/summary")).read())
+    assert (minute.reports, minute.avg_co) == (1, 4)
+
+
 def test_running_a_query(spark, tmp_path, sample_dir, run):
     assert "outside_reports" in run(f"query map_extent_audit {sample_dir}")
     run(f"query map_extent_audit {sample_dir} --out @/result")

@@ -3,10 +3,13 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.feeds import FCD
@@ -23,6 +26,7 @@ from kerbflow.sources.traces import TraceFolder
 from tests.support import at, frame, rows
 
 PAIRS = "day int, value string"
+KAFKA_RECORDS = "partition int, offset long, timestamp timestamp, value binary"
 
 
 def failing(pairs):
@@ -110,13 +114,26 @@ def test_kafka_addresses_and_options():
     assert topic.source_options(9) == shared | reading and topic.sink_options() == shared | writing
 
 
+def test_kafka_is_read_and_written_through_sparks_connector(spark):
+    topic, records = KafkaTopic("a:1", "own"), frame(KAFKA_RECORDS, [(0, 0, at(0), b"a")])
+    with (
+        patch.object(DataFrameReader, "load", return_value=records) as load,
+        patch.object(DataStreamReader, "load", return_value=records) as load_stream,
+        patch.object(DataFrameWriter, "save") as save,
+    ):
+        assert rows(topic.read(spark)) == rows(topic.stream(spark, 9)) == [(0, at(0), b"a")]
+        topic.publish(frame("message string", [("a",)]), "first")
+    load.assert_called_once_with(format="kafka", **topic.source_options())
+    load_stream.assert_called_once_with(format="kafka", **topic.source_options(9))
+    save.assert_called_once_with(format="kafka", **topic.sink_options())
+
+
 def test_kafka_records_are_unkeyed_and_keep_their_order():
     sent = to_kafka_records(frame("line_no int, message string", [(7, "\xe9")]))
     assert rows(sent) == [(b"\xc3\xa9", [{"key": "line_no", "value": b"7"}])]
     assert to_kafka_records(frame("message string", [])).dtypes == [("value", "binary")]
     records = [(0, 1, at(2), b"c"), (1, 0, at(1), b"b"), (0, 0, at(0), None)]
-    schema = "partition int, offset long, timestamp timestamp, value binary"
-    read = from_kafka_records(frame(schema, records))
+    read = from_kafka_records(frame(KAFKA_RECORDS, records))
     assert [row[1:] for row in sorted(rows(read))] == [(at(0), None), (at(1), b"b"), (at(2), b"c")]
 
 
