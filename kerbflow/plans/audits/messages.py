@@ -108,7 +108,8 @@ def feed_health(topics: FeedTables) -> DataFrame:
         .agg(*aggregates(volume))
     )
     wanted = {"p50_delay_s": 50, "p99_delay_s": 99, "max_delay_s": 100}
-    delays = percentiles(by_delay, key, "delay", wanted, weight="messages")
+    # When an old trace is replayed, all its delays are huge and nearly equal.
+    delays = percentiles(by_delay, key, "delay", wanted, weight="messages", narrow=True)
     # Each different payload is sent once and resent every other time.
     originals = (
         over_feeds(topics)

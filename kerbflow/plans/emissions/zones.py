@@ -1,10 +1,10 @@
 """Emission means per zone: on every grid, at every level of detail, and between scenarios."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import fields
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import CITY_GRID, Grid
@@ -73,18 +73,23 @@ def roll_up_means(history: DataFrame) -> DataFrame:
         .groupBy(*finest, "vehicle_id")
         .agg(*aggregates(totals))
     )
-    cases = " ".join(
-        f"WHEN {int(''.join('0' if name in level else '1' for name in finest), 2)} THEN '{grain}'"
-        for grain, level in _GRAINS.items()
-    )
     levels = per_vehicle.groupingSets(list(_GRAINS.values()), *finest).agg(
-        F.expr(f"CASE grouping_id() {cases} END AS grain"),
+        _grain_name(finest).alias("grain"),
         F.count_distinct("vehicle_id").alias("vehicles"),
         *added_up(totals),
     )
     return levels.select("grain", *finest, "reports", "vehicles", *means_of_totals())
 
 
+def _grain_name(columns: Sequence[str]) -> Column:
+    """A grouping id has a bit for each column that its level leaves out, the last column lowest."""
+    names = []
+    for grain, level in _GRAINS.items():
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in level)
+        names.append(F.when(F.grouping_id() == left_out, grain))
+    return F.coalesce(*names)
+
+
 def hourly_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each pollutant's median and upper tail per zone and hour, from bounded-size summaries.
 

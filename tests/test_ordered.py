@@ -26,6 +26,14 @@ from tests.support import assert_same_rows, at, frame, history, rows
 CUTS = [ordered.magnitude_blocks, ordered.quantile_blocks, ordered.range_blocks]
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Keeps Spark from merging these small shuffles, so that ranges really are several blocks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="module")
 def sequences():
     """Per key, pairs of a rising position and a value. One key holds most of the rows."""
@@ -74,7 +82,8 @@ def test_previous_row(sequences, cut):
     )
 
 
-def test_percentiles_and_medians_are_exact():
+@pytest.mark.parametrize("narrow", [False, True])
+def test_percentiles_and_medians_are_exact(narrow):
     random = Random(1)
     groups = {
         "spread": [random.uniform(-1, 1) * 10 ** random.randrange(-9, 9) for _ in range(501)],
@@ -86,7 +95,7 @@ def test_percentiles_and_medians_are_exact():
     given = frame("key string, v double", [*values, ("void", None)])
     wanted = {"p1": 1, "p85": 85, "p100": 100}
     assert_same_rows(
-        rows(percentiles(given, ["key"], "v", wanted)),
+        rows(percentiles(given, ["key"], "v", wanted, narrow=narrow)),
         (
             (key, len(g), statistics.fmean(g))
             + tuple(sorted(g)[math.ceil(p * len(g) / 100) - 1] for p in wanted.values())
@@ -94,7 +103,7 @@ def test_percentiles_and_medians_are_exact():
         ),
     )
     expected = ((key, len(group), statistics.median(group)) for key, group in groups.items())
-    assert_same_rows(rows(medians(given, ["key"], "v", "median")), expected)
+    assert_same_rows(rows(medians(given, ["key"], "v", "median", narrow=narrow)), expected)
 
 
 def test_the_latest_version_is_chosen_before_any_filter():
@@ -152,6 +161,12 @@ def test_the_latest_state_is_equal_or_a_little_older():
     assert len(matched) == len(asked) and all(row.label == row.wanted for row in matched)
 
 
+def test_an_as_of_join_with_an_empty_side():
+    some, none = timeline((0, "a")), timeline((0, "a")).where("label = 'b'")
+    assert rows(with_latest(some.drop("label"), none, "label").select("label")) == [(None,)]
+    assert rows(with_latest(none.drop("label"), some, "label")) == []
+
+
 @pytest.mark.parametrize("heavy_first", [True, False])
 def test_heavy_hitters_keep_their_bounds_in_any_order(heavy_first):
     counts = Counter({"a": 9000, "b": 3000, "": 2700, "d": 2399})
