@@ -87,7 +87,9 @@ current_records AS NOT MATERIALIZED (
     FROM (
         SELECT
             feed, vehicle_id, reported_at, emission_class, vehicle_type, lane,
-            CASE WHEN abs(COLUMNS('^(co|co2|hc|nox|pmx|speed|pos|angle|x|y)$')) < 1e9
+            -- Parquet's statistics ignore NaN, so a comparison alone may be optimised away.
+            CASE WHEN isfinite(COLUMNS('^(co|co2|hc|nox|pmx|speed|pos|angle|x|y)$'))
+                AND abs(COLUMNS('^(co|co2|hc|nox|pmx|speed|pos|angle|x|y)$')) < 1e9
                 THEN COLUMNS('^(co|co2|hc|nox|pmx|speed|pos|angle|x|y)$') END AS '\1'
         FROM latest_records
     )
