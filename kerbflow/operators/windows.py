@@ -7,8 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import period_start
+from kerbflow.functions.times import period_number, period_start
 from kerbflow.operators.measures import Totals, added_up, aggregates
+from kerbflow.session import task_count
+
+_MANY_OVERLAPS = 10
 
 
 @dataclass(frozen=True)
@@ -69,6 +72,10 @@ def roll_up_panes(
     panes: DataFrame, keys: Sequence[str], windows: Windows, totals: Iterable[str]
 ) -> DataFrame:
     """Add the totals of :func:`sum_panes` up per key, ``window_start`` and ``window_end``."""
+    if windows.size > _MANY_OVERLAPS * windows.step:
+        # Neighbouring panes in one task add up again before their many copies are shuffled.
+        stretch = period_number("pane", _MANY_OVERLAPS * windows.size)
+        panes = panes.repartition(task_count(panes.sparkSession), *keys, stretch)
     summed = assign_windows(panes, "pane", windows).groupBy(*keys, "window_start")
     return summed.agg(*added_up(totals)).withColumn("window_end", windows.end)
 

@@ -24,7 +24,7 @@ TIMES_MS = [*range(-13_000, 13_001, 500), -1, 0, 0, 4_999, 11_999]
 
 
 @pytest.mark.parametrize(
-    "size, slide", [(5, None), (7, 7), (5, 1), (5, 2), (6, 4), (5, 12), (1, 3)]
+    "size, slide", [(5, None), (7, 7), (5, 1), (5, 2), (6, 4), (12, 1), (5, 12), (1, 3)]
 )
 def test_any_ratio_of_size_to_slide(size, slide):
     windows = Windows(size, slide)
