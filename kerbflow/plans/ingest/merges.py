@@ -92,6 +92,7 @@ def _minute_means(records: DataFrame) -> DataFrame:
 def merge_daily(target: CurrentRecords | ZoneSummary, history: DataFrame) -> DataFrame:
     """Merge each UTC date of arrival in turn, as load 20240305 and so on, and return the table."""
     arrived = F.col("arrived_at")
+    # Only the dates are fetched, so this grows with the calendar and not with the traffic.
     for (day,) in sorted(history.select(utc_date(arrived)).distinct().collect()):
         first, last = (datetime.combine(day, limit, UTC) for limit in (time.min, time.max))
         target.merge(history.where(arrived.between(first, last)), int(f"{day:%Y%m%d}"))
