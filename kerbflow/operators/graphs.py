@@ -68,12 +68,18 @@ def _local_leaders(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     by_priority = np.argsort(priorities)
     vertices, priorities = vertices[by_priority], priorities[by_priority]
     first, second = np.argsort(by_priority)[ends.reshape(-1, 2)].T
-    root = np.arange(len(vertices))
+    root = lowest_connected(first, second, len(vertices))
+    return pd.DataFrame(dict(vertex=vertices, leader=vertices[root], priority=priorities[root]))
+
+
+def lowest_connected(first: np.ndarray, second: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` vertices in memory, the lowest one that the edges connect it to."""
+    root = np.arange(count)
     while ((a := root[first]) != (b := root[second])).any():
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while ((jumped := root[root]) != root).any():
             root = jumped
-    return pd.DataFrame(dict(vertex=vertices, leader=vertices[root], priority=priorities[root]))
+    return root
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
