@@ -3,17 +3,71 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.llm.backoff import score_corpus
+from kerbflow.llm.decontamination import find_contamination
+from kerbflow.llm.language_id import fit_language_id, identify_languages
+from kerbflow.llm.near_duplicates import jaccard_join
 from kerbflow.llm.pieces import decode_pieces, encode_pieces
+from kerbflow.llm.prefix_forest import build_forest, nearest_neighbours
+from kerbflow.llm.sampling import is_held_out
 from kerbflow.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from kerbflow.llm.tables import read_corpus_table, tokenizer_file
 from kerbflow.llm.token_counts import count_tokens
 from kerbflow.llm.token_store import TokenStore
+from kerbflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from kerbflow.sources.scratch import Scratch
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 CONTEXT_TOKENS = 2048
+TOXIC_FROM = 0.3
+QUERY_EVERY = 100
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a trigram model of all the other documents."""
+    return score_corpus(_documents(spark, data_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is directly linked to."""
+    classes = jaccard_join(_documents(spark, data_dir)).classes()
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for every hundredth id."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(build_forest(vectors), queries)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from the model."""
+    scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels give, less the held-out ones."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(_documents(spark, data_dir), labels)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), items)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether its own was held out from the model."""
+    docs = _documents(spark, data_dir)
+    predicted = identify_languages(docs, fit_language_id(docs.where(~is_held_out())))
+    held_out = is_held_out().alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "runner_up", "ambiguous")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

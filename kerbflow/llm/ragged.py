@@ -35,6 +35,12 @@ class Ragged:
         values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def stacked(cls, parts: list["Ragged"]) -> "Ragged":
+        """The rows of all parts, one part after the other."""
+        values, sizes = zip(*((part.values, part.sizes) for part in parts))
+        return cls.of_sizes(np.concatenate(values), np.concatenate(sizes))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.llm.tasks import uniform_hash
 from kerbflow.sources.scratch import materialize
 
 _ROW_BYTES = 64
@@ -23,24 +24,15 @@ def balanced_sample(rows: DataFrame, key: str, cost: Column, budget: int) -> Dat
 
     A label's rows are taken in the order of their key's hash until their cost reaches the share, so
     the sample costs at most the budget plus one row per label, and no label is left out. A first
-    cut by hash leaves about twice that to be sorted. ``population`` counts the label's input rows.
+    cut by hash leaves about twice that to be sorted.
     """
-    drawn = rows.select("label", key, cost.alias("cost"), _draw(key).alias("draw"))
-    labels = materialize(
-        drawn.groupBy("label").agg(
-            F.count("*").alias("population"),
-            F.sum("cost").alias("total_cost"),
-            F.min("draw").alias("first_draw"),
-        )
-    )
+    drawn = rows.select("label", key, cost.alias("cost"), uniform_hash(key).alias("draw"))
+    totals = [F.sum("cost").alias("total_cost"), F.min("draw").alias("first_draw")]
+    labels = materialize(drawn.groupBy("label").agg(*totals))
     share = budget / max(labels.count(), 1)
     likely = F.col("draw") <= F.greatest("first_draw", 2 * share / F.col("total_cost"))
     in_order = Window.partitionBy("label").orderBy("draw", key)
     spent_before = F.sum("cost").over(in_order) - F.col("cost")
     shortlist = drawn.join(labels, "label").where(likely).distinct()
     taken = shortlist.withColumn("spent", spent_before).where(F.col("spent") < share)
-    return taken.select("label", key, "population")
-
-
-def _draw(key: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    return taken.select("label", key)

@@ -72,10 +72,13 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return docs.withColumn("secrets", chunked_udf(scan, _SPANS, _SCAN_BYTES)(whole_text()))
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mask: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
     """Replace each secret in ``text`` by the mask; spans that overlap get one mask together.
 
-    Texts without secrets, null ones included, and all other columns and rows stay as they are.
+    ``length_column``, if the table has it, gets the new length of a changed text. Rows without
+    secrets, those with a null text included, and all other columns stay as they are.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -86,7 +89,12 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
         return pa.array(changed, pa.string())
 
     redacted = chunked_udf(redact, "string", _SCAN_BYTES)(whole_text())
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    rows = docs.select(F.struct("*").alias("row"), redacted.alias("redacted"))
+    row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
+    if length_column in docs.columns:
+        length = F.coalesce(F.length("redacted"), F.col("row")[length_column])
+        row = row.withField(length_column, length)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def find_secrets(text: str) -> list[Span]:

@@ -36,9 +36,18 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def row_key() -> Column:
-    """What tells documents apart even if ids are null or repeated. Equal for repeated rows."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
+    """What tells documents apart even if ids are null or repeated; equal for repeated rows.
+
+    Keys sort by id, with null ids last.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash)
+
+
+def uniform_hash(*columns: str) -> Column:
+    """A repeatable draw from [0, 1)."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
 
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
