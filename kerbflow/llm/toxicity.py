@@ -20,7 +20,7 @@ from kerbflow.llm.sampling import balanced_sample, text_bytes
 from kerbflow.llm.tasks import chunked_udf, id_and_text, share, stored, whole_text
 from kerbflow.llm.words import Words
 
-_STEM_LETTERS = 6
+_STEM_LETTERS = 5
 _FEWEST_DOCUMENTS = 2
 _LEAST_SALIENCE = 0.05
 
