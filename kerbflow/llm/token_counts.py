@@ -48,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common: int = 2_000_000)
     totals = (
         settled.unionByName(documents.join(rest, "pre_token"))
         .groupBy(*_DOCUMENT, "n_bytes")
-        .agg(F.expr("sum(amount * pieces) AS tokens"), F.sum("copies").alias("copies"))
+        .agg(F.expr("nvl(sum(amount * pieces), 0) AS tokens"), F.sum("copies").alias("copies"))
     )
     counts = totals.selectExpr("doc_id", "n_bytes", "tokens DIV copies AS n_tokens", "copies")
     return counts.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
