@@ -130,10 +130,15 @@ def _candidates(text: str, wrappings: int) -> Iterator[tuple[str | None, int, in
     for match in _HEX_BYTES.finditer(text):
         yield _kind_of(bytes.fromhex(match[0].replace(":", "")), wrappings), *match.span()
     for match in _BASE64.finditer(text):
-        # Long lines may be one wrapped value, with or without the line after them, or one each.
+        # Long lines may be one value each, or one together, perhaps with the short line after them.
         lines = {line.span() for line in _LONG_LINE.finditer(text, *match.span())}
-        for start, end in {match.span(), match.span(1), *lines}:
-            yield _kind_of(_from_base64(text[start:end]), wrappings), start, end
+        kinds = {
+            (start, end): _kind_of(_from_base64(text[start:end]), wrappings)
+            for start, end in {match.span(1), *lines}
+        }
+        if match[2] and not kinds[match.span(1)]:
+            kinds[match.span()] = _kind_of(_from_base64(match[0]), wrappings)
+        yield from ((kind, *span) for span, kind in kinds.items())
 
 
 def _armoured_kind(body: str) -> str | None:
