@@ -1,4 +1,10 @@
-"""Each operator with production settings, over the whole tables of a data folder."""
+"""Each operator with production settings, over the whole tables of a data folder.
+
+Where SQL can state a query's result, the file of the same name beside this one does, for DuckDB.
+"""
+
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,5 +122,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sql_of(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """The statement for a query that has one, over views named like the tables."""
+    shared, own = (files(__package__) / f"{name}.sql" for name in ("words", query.__name__))
+    return f"{shared.read_text()}SELECT * FROM (\n{own.read_text()})"
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbflow.llm.ragged import slices
+from kerbflow.session import default_settings
 from kerbflow.sources.scratch import materialize
 
 # Arrays with an entry per character should stay in the processor's cache.
@@ -59,13 +60,8 @@ def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Continue from a table in the shared folder, and free the shuffle files that led to it."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with default_settings(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
         return materialize(rows)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
 
 
 def chunks(values: pa.Array, budget: int = CHUNK_BYTES) -> list[slice]:
