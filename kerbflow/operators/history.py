@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.grid import CITY_GRID, Grid
 from kerbflow.functions.lanes import on_street, road_of, segment_of
 from kerbflow.operators.parsing import usable_columns
-from kerbflow.operators.timelines import SLICE, in_slice, slice_rows
+from kerbflow.operators.timelines import slice_rows
 
 RECORD_KEY = ("vehicle_id", "reported_at")
 IDENTIFIED = "vehicle_id IS NOT NULL AND reported_at IS NOT NULL"
@@ -17,28 +17,13 @@ STANDING_SPEED = 0.1
 # A moving vehicle reports at least every 5 s, so a longer gap than this is a pause.
 MAX_GAP_S = 10
 
-# A record with about this many versions is a crowd. Beyond the largest _MAX_CROWDS of them, none
-# can hold a share of the rows that would matter.
-_CROWD = 20_000
-_MAX_CROWDS = 10_000
-_PROBE_RATE = 0.001
 
+def timelines(current: DataFrame, within: int = MAX_GAP_S) -> DataFrame:
+    """Rows from the functions below, sliced for :mod:`kerbflow.operators.timelines`.
 
-def timelines(history: DataFrame, within: int = MAX_GAP_S) -> DataFrame:
-    """The history sliced for :mod:`kerbflow.operators.timelines`, to pass to the functions below.
-
-    They then choose the latest versions in the slices' own shuffle and sort. Records with very
-    many versions are reduced before it, since no slicing can spread those.
+    Versions are reduced first because no slicing could spread very many copies of one record.
     """
-    rows, record = history.where(IDENTIFIED), F.xxhash64(*RECORD_KEY)
-    # The probe only decides which way a row takes. Every row takes one, and both are exact.
-    probe = rows.sample(_PROBE_RATE, seed=0).groupBy(record).count()
-    crowds = probe.where(F.col("count") >= _CROWD * _PROBE_RATE).orderBy(F.desc("count"))
-    if crowded := [found for found, _ in crowds.take(_MAX_CROWDS)]:
-        values = [name for name in history.columns if name not in RECORD_KEY]
-        reduced = latest_versions(rows.where(record.isin(crowded)), *values)
-        rows = rows.where(~record.isin(crowded)).unionByName(reduced)
-    return slice_rows(rows, within)
+    return slice_rows(current, within)
 
 
 def latest_versions(history: DataFrame, *columns: str) -> DataFrame:
@@ -49,9 +34,6 @@ def latest_versions(history: DataFrame, *columns: str) -> DataFrame:
     """
     columns, newest_first = tuple(dict.fromkeys(columns)), F.desc("report_id")
     rows, kinds = history.where(IDENTIFIED), dict(history.dtypes)
-    if SLICE in kinds:
-        ordered = rows.withColumn("_before", F.lag("reported_at").over(in_slice(newest_first)))
-        return ordered.where("NOT _before <=> reported_at").select(*RECORD_KEY, SLICE, *columns)
     if all(kinds[name] != "string" for name in columns):
         latest = [F.expr(f"max_by({name}, report_id) AS {name}") for name in columns]
         return rows.groupBy(*RECORD_KEY).agg(*latest)

@@ -18,11 +18,11 @@ def segment_passes(history: DataFrame) -> DataFrame:
         "left_at": ("max", "if(is_last, next_reported_at, NULL)"),
         "left_for": ("max", "if(is_last, next_segment, NULL)"),
     }
-    linked = with_neighbours(street_rows(timelines(history)), ["segment"], ["segment"])
+    linked = with_neighbours(timelines(street_rows(history)), ["segment"], ["segment"])
     return summarise_runs(linked, "segment", measures)
 
 
 def street_steps(history: DataFrame, place: str, *columns: str) -> DataFrame:
     """Street rows with ``came_from``: the other ``road`` or ``segment`` just left, if any."""
-    linked = with_neighbours(street_rows(timelines(history), *columns), previous=[place])
+    linked = with_neighbours(timelines(street_rows(history, *columns)), previous=[place])
     return linked.withColumn("came_from", F.nullif(f"previous_{place}", place))

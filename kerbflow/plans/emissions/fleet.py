@@ -15,7 +15,7 @@ from kerbflow.sources.tables import read_table
 
 def with_duration(history: DataFrame, *columns: str) -> DataFrame:
     """The current rows with the ``seconds`` until the next one, or 0 before a pause."""
-    rows = with_neighbours(current_rows(timelines(history), *columns), following=[])
+    rows = with_neighbours(timelines(current_rows(history, *columns)), following=[])
     return rows.withColumn("seconds", F.expr("nvl(next_s, 0D)"))
 
 
@@ -60,7 +60,7 @@ def top_nox_emitters(history: DataFrame, percent: int = 5) -> DataFrame:
 
 def idling_stops(history: DataFrame, min_duration_s: float = 10) -> DataFrame:
     """Each unbroken standstill of at least ``min_duration_s``, and what was emitted during it."""
-    rows = current_rows(timelines(history), "speed", "x", "y", "co2", "nox")
+    rows = timelines(current_rows(history, "speed", "x", "y", "co2", "nox"))
     known = rows.dropna(subset="speed").withColumns(
         {"standing": F.col("speed") < STANDING_SPEED, "zone": CITY_GRID.zone}
     )
@@ -88,9 +88,9 @@ def idling_stops(history: DataFrame, min_duration_s: float = 10) -> DataFrame:
 
 def emissions_by_road(emissions: DataFrame, positions: DataFrame) -> DataFrame:
     """Hourly pollutant means per road, by each vehicle's latest known road; null if it has none."""
-    rows = current_rows(timelines(emissions), *POLLUTANTS)
+    rows = timelines(current_rows(emissions, *POLLUTANTS))
     return (
-        with_latest(rows, street_rows(timelines(positions)), "road")
+        with_latest(rows, timelines(street_rows(positions)), "road")
         .groupBy("road", period_start("reported_at", HOUR).alias("hour_start"))
         .agg(*reports_and_vehicles(), *means())
     )

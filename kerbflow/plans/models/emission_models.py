@@ -1,7 +1,8 @@
 """Emission rates as functions of how a vehicle moves."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import sql_linear
@@ -34,8 +35,6 @@ _TERMS = (
     "1 - pulling",
     "(1 - pulling) * v",
 )
-# The commonest classes get weights of their own. All others share the whole fleet's.
-_OWN_MODELS = 32
 _PULL_TO_FLEET = 1.0
 
 _CURVE = ("emission_class", "pollutant")
@@ -44,7 +43,7 @@ _CURVE_SPEEDS = (5, 10, 15)
 
 def with_acceleration(history: DataFrame) -> DataFrame:
     """The current rows that closely follow another with a speed, and the change per second."""
-    rows = current_rows(timelines(history, _MAX_STEP_S), "speed", "co2", "emission_class")
+    rows = timelines(current_rows(history, "speed", "co2", "emission_class"), _MAX_STEP_S)
     steps = with_neighbours(rows.dropna(subset="speed"), previous=["speed"])
     return steps.dropna(subset="previous_s").selectExpr(
         "vehicle_id",
@@ -60,29 +59,37 @@ def with_acceleration(history: DataFrame) -> DataFrame:
 def predict_co2(history: DataFrame) -> DataFrame:
     """Add ``predicted_co2`` from a least-squares model of engine power per emission class.
 
-    A class's weights are pulled toward the fleet's, which steadies classes with few readings.
+    A class's weights are pulled toward the fleet's, which steadies classes with few readings. Rows
+    without a class, or of one that has no training row, get the fleet's weights.
     """
     steps = materialize(with_acceleration(history))
     motion = steps.withColumns({name: F.expr(value) for name, value in _MOTION.items()})
-    prediction = F.greatest(_fit_co2(motion.where("NOT held_out AND co2 IS NOT NULL")), F.lit(0.0))
-    return motion.withColumn("predicted_co2", prediction).drop("emission_class", *_MOTION)
+    fleet, classes = _fit_co2(motion.where("NOT held_out AND co2 IS NOT NULL"))
+    own = " + ".join(f"weights[{place}] * ({term})" for place, term in enumerate(_TERMS))
+    prediction = f"greatest(coalesce({own}, {sql_linear(fleet, _TERMS)}), 0D) AS predicted_co2"
+    kept = steps.drop("emission_class").columns
+    return motion.join(classes, "label", "left").selectExpr(*kept, prediction)
+
+
+def _fit_co2(training: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """The fleet's weights, and a table with the ``weights`` of each ``label``."""
+    groups = materialize(
+        training.rollup("label").agg(
+            F.grouping("label").alias("is_fleet"),
+            F.count("*").alias("rows"),
+            product_sums([*_TERMS, "co2"]).alias("sums"),
+        )
+    )
+    fleet = np.zeros(len(_TERMS))
+    if everyone := groups.where("is_fleet = 1").first():
+        fleet = _ridge_weights(everyone.sums, fleet, 1e-6 * everyone.rows)
 
+    @F.pandas_udf("array<double>")
+    def solve(sums: pd.Series) -> pd.Series:
+        return sums.map(lambda of_class: _ridge_weights(of_class, fleet, _PULL_TO_FLEET))
 
-def _fit_co2(training: DataFrame) -> Column:
-    groups = training.rollup("label").agg(
-        F.grouping("label").alias("is_fleet"),
-        F.count("*").alias("rows"),
-        product_sums([*_TERMS, "co2"]).alias("sums"),
-    )
-    largest = groups.orderBy(F.desc("is_fleet"), F.desc("rows"), "label").take(1 + _OWN_MODELS)
-    if not largest:
-        return F.lit(0.0)
-    fleet = _ridge_weights(largest[0].sums, np.zeros(len(_TERMS)), 1e-6 * largest[0].rows)
-    prediction = F.when(F.lit(False), 0.0)
-    for group in largest[1:]:
-        own = sql_linear(_ridge_weights(group.sums, fleet, _PULL_TO_FLEET), _TERMS)
-        prediction = prediction.when(F.col("label") == F.lit(group.label), F.expr(own))
-    return prediction.otherwise(F.expr(sql_linear(fleet, _TERMS)))
+    classes = groups.where("label IS NOT NULL").select("label", solve("sums").alias("weights"))
+    return fleet, materialize(classes)
 
 
 def _ridge_weights(sums: list[float], prior: np.ndarray, pull: float) -> np.ndarray:

@@ -57,7 +57,7 @@ def road_profiles(history: DataFrame) -> DataFrame:
 
 
 def _by_minute_of_day(history: DataFrame) -> DataFrame:
-    rows = with_neighbours(street_rows(timelines(history), "speed", "vehicle_type"), ["road"])
+    rows = with_neighbours(timelines(street_rows(history, "speed", "vehicle_type")), ["road"])
     enters = "NOT previous_road <=> road"
     totals = {
         "passes": f"count_if({enters})",

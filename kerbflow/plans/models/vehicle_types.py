@@ -28,7 +28,7 @@ _MIN_VARIANCE = 1e-6
 
 def describe_vehicles(history: DataFrame) -> DataFrame:
     """Per vehicle, the type it states most often and the logarithms of its motion features."""
-    rows = current_rows(timelines(history), "speed", "vehicle_type")
+    rows = timelines(current_rows(history, "speed", "vehicle_type"))
     steps = with_neighbours(rows, previous=["speed"])
     gain = F.expr("if(speed > previous_speed, (speed - previous_speed) / previous_s, NULL)")
     # The least pair has the most votes. Without any, it is the null type's.

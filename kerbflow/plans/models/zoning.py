@@ -83,7 +83,9 @@ def learn_zones(history: DataFrame, grid: Grid = CITY_GRID, tolerance_m: float =
         settled = all(math.dist(m, centres[z.zone]) <= tolerance_m for m, z in zip(moved, found))
         if not found or (settled and not added and len(found) == len(centres)):
             return zones.select("zone", "centre_x", "centre_y", "reports", "squared_error")
-        centres = sorted({*moved, *added})
+        # Settled centres stay put, since a rounded mean could fall on a neighbour's point.
+        kept = [centres[zone.zone] for zone in found] if settled else moved
+        centres = sorted({*kept, *added})
 
 
 def _raster_cells(rows: DataFrame, grid: Grid, cells: int) -> DataFrame:
@@ -134,8 +136,7 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
         "mean_y": "avg(y)",
         "far_x": "max_by(x, square)",
         "far_y": "max_by(y, square)",
-        # Points that differ only by rounding error could never be told apart.
-        "can_split": "greatest(max(x) - min(x), max(y) - min(y)) > 1e-9",
+        "can_split": "(max(x) > min(x) OR max(y) > min(y)) AND max(square) > 0",
     }
     return nearest.groupBy("zone").agg(*aggregates(figures))
 

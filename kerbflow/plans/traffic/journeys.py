@@ -22,7 +22,7 @@ _STEP_M = "sqrt((x - previous_x) * (x - previous_x) + (y - previous_y) * (y - pr
 
 def find_jumps(history: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
     """The rows too far from their vehicle's previous position, however long ago that was."""
-    rows = located_rows(timelines(history, within=0)).withColumnRenamed(SLICE, "block")
+    rows = timelines(located_rows(history), within=0).withColumnRenamed(SLICE, "block")
     distance, gap = F.expr(_STEP_M), seconds_between("previous_reported_at", "reported_at")
     jumps = with_previous(
         rows,
@@ -48,7 +48,7 @@ def find_trips(history: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
         "start_zone": ("max", "if(is_first, zone, NULL)"),
         "end_zone": ("max", "if(is_last, zone, NULL)"),
     }
-    rows = located_rows(timelines(history, gap_s))
+    rows = timelines(located_rows(history), gap_s)
     linked = with_neighbours(rows, previous=["x", "y"], following=[])
     # A vehicle starts at most one trip per gap, however much it sends.
     number = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("first_at"))
@@ -84,7 +84,7 @@ def find_visits(history: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
         "to_zone": ("max", "if(is_last, next_zone, NULL)"),
         "left_at": ("max", "nvl(next_reported_at, reported_at)"),
     }
-    linked = with_neighbours(located_rows(timelines(history, gap_s)), ["zone"], ["zone"])
+    linked = with_neighbours(timelines(located_rows(history), gap_s), ["zone"], ["zone"])
     return summarise_runs(linked, "zone", measures).select(
         "vehicle_id",
         F.expr("first_at AS entered_at"),

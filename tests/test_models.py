@@ -76,6 +76,17 @@ def test_co2_model_covers_every_step_and_ignores_held_out_readings(spark, odd_di
     assert_same_rows(rows(misled.drop("co2")), rows(result.drop("co2")))
 
 
+def test_every_emission_class_gets_a_fit_of_its_own():
+    def record(kind, second):
+        vehicle = dict(vehicle_id=5 * kind + 1, emission_class=f"class {kind}")
+        return dict(vehicle, reported_at=at(second), speed=10, co2=1000 + 100 * kind)
+
+    records = (record(kind, second) for kind in range(40) for second in range(100))
+    predicted = rows(predict_co2(history(EMS, *records)))
+    assert len({row.co2 for row in predicted}) == 40
+    assert all(abs(row.predicted_co2 - row.co2) < 10 for row in predicted)
+
+
 def test_forecast_beats_each_zones_mean(spark, large_dir):
     query = """
         SELECT zone, report_date, time_bucket(INTERVAL 5 MINUTE, reported_at) AS start,
@@ -133,6 +144,12 @@ def test_close_points_get_centres_of_their_own(distinct):
     assert len(zones) == min(distinct, 16) and sum(zone.reports for zone in zones) == len(records)
 
 
+@pytest.mark.parametrize("apart", [5e-10, math.ulp(100.1)])
+def test_points_a_hair_apart_get_a_centre_each(apart):
+    records = [dict(reported_at=at(n), x=100.1 + n % 3 * apart, y=0.7) for n in range(21)]
+    assert [zone.reports for zone in rows(learn_zones(history(FCD, *records)))] == [7, 7, 7]
+
+
 def test_points_too_close_to_tell_apart_share_a_centre():
     records = [dict(reported_at=at(n), x=x, y=1) for n, x in enumerate([0, 1e-200])]
     assert [zone.reports for zone in rows(learn_zones(history(FCD, *records)))] == [2]

@@ -111,7 +111,7 @@ def test_the_latest_version_is_chosen_before_any_filter():
     correction, anonymous = first | {"x": math.nan, "lane": ":j"}, first | {"vehicle_id": None}
     corrected = history(FCD, first, correction, anonymous)
     assert rows(located_rows(corrected)) == rows(street_rows(corrected)) == []
-    assert rows(street_rows(timelines(corrected))) == []
+    assert rows(timelines(street_rows(corrected))) == []
 
 
 def test_a_crowd_of_versions_is_reduced_before_it_is_sliced(spark):
@@ -119,9 +119,12 @@ def test_a_crowd_of_versions_is_reduced_before_it_is_sliced(spark):
         *("id AS report_id", "1L AS vehicle_id", "string(id) AS lane"),
         "timestamp_seconds(100 + least(id, 2)) AS reported_at",
     )
-    sliced = timelines(versions)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    sliced = timelines(street_rows(versions))
+    assert set(jobs()) <= before
     assert sliced.count() == 3
-    assert sorted(row.lane for row in rows(street_rows(sliced))) == ["0", "1", "99999"]
+    assert sorted(row.lane for row in rows(sliced)) == ["0", "1", "99999"]
 
 
 def timeline(*labelled_seconds):

@@ -2,14 +2,13 @@
 
 import statistics
 from collections import Counter
-from dataclasses import replace
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.operators.measures import REPORTS, aggregates
-from kerbflow.operators.window_functions import WindowFunction, apply_to_windows
+from kerbflow.operators.window_functions import FrameFunction, PythonFunction, apply_to_windows
 from kerbflow.operators.windows import (
     TUMBLING,
     Windows,
@@ -20,6 +19,7 @@ from kerbflow.operators.windows import (
 from kerbflow.plans.emissions.windowed import ROBUST_NOX
 from tests.support import assert_same_rows, at, frame, grouped, rows
 
+PLAIN = {"n": "count(*)", "mid": "median(nox)"}
 TIMES_MS = [*range(-13_000, 13_001, 500), -1, 0, 0, 4_999, 11_999]
 
 
@@ -46,19 +46,32 @@ def test_windows_need_a_length(size, slide):
 
 def test_a_function_sees_its_window_and_all_its_rows():
     def describe(window, seen):
-        names = "".join(sorted(seen["name"].repeat(seen["copies"])))
+        names = "".join(sorted(seen["name"]))
         return {"seen": f"{window['key']} {window['window_end'].second} {names}"}
 
     named = [("k", at(1), "a"), ("k", at(1), "a"), ("k", at(3), "b"), (None, at(0), "c")]
-    function = WindowFunction(("name",), "seen string", describe)
+    function = PythonFunction(("name",), "seen string", describe)
     given = frame("key string, time timestamp, name string", named)
     result = apply_to_windows(given, ["key"], "time", Windows(4, 2), function)
     seen = {row.seen for row in rows(result)}
     assert seen == {"k 2 aa", "k 4 aab", "k 6 b", "None 2 c", "None 4 c"}
 
 
-@pytest.mark.parametrize("max_rows_per_call", [10_000, 15, 0])
-def test_oversized_windows_give_the_same_statistics(max_rows_per_call):
+@pytest.mark.parametrize(
+    "function",
+    [
+        PythonFunction(
+            ("nox",), "n long, mid double", lambda _, seen: dict(n=len(seen), mid=seen.nox.median())
+        ),
+        FrameFunction(("nox",), lambda seen, group: seen.groupBy(group).agg(*aggregates(PLAIN))),
+    ],
+)
+def test_equal_rows_all_reach_a_function(function):
+    given = frame("time timestamp, nox double", [(at(0), nox) for nox in (0, 0, 0, 0, 10, 20)])
+    assert rows(apply_to_windows(given, [], "time", TUMBLING, function)) == [(at(0), at(5), 6, 0)]
+
+
+def test_robust_statistics_of_windows_of_any_size():
     random = Random(0)
     sizes = enumerate([1, 2, 9, 10, 11, 20, 21, 300])
     readings = [(zone, at(1), random.randrange(-9, 60) / 4) for zone, n in sizes for _ in range(n)]
@@ -69,12 +82,5 @@ def test_oversized_windows_give_the_same_statistics(max_rows_per_call):
         spread = statistics.median(abs(value - median) for value in values)
         expected.append((zone, at(0), at(5), n, median, trimmed, spread))
     given = frame("zone int, time timestamp, nox double", readings)
-    result = apply_to_windows(given, ["zone"], "time", TUMBLING, ROBUST_NOX, max_rows_per_call)
+    result = apply_to_windows(given, ["zone"], "time", TUMBLING, ROBUST_NOX)
     assert_same_rows(rows(result), expected)
-
-
-def test_an_oversized_window_is_never_cut_short():
-    given = frame("time timestamp, nox double", [(at(0), 1), (at(0), 2)])
-    local_only = replace(ROBUST_NOX, apply_distributed=None)
-    with pytest.raises(ValueError, match="distributed form"):
-        apply_to_windows(given, [], "time", TUMBLING, local_only, max_rows_per_call=1)
