@@ -1,24 +1,21 @@
 """Graph algorithms over DataFrames of ``source`` and ``target`` vertices.
 
-Road graphs are long and thin, so advancing one edge per Spark job would take hundreds of jobs.
-Components and paths therefore cut the edges into parts of bounded size, follow chains to their end
-inside each part, and iterate only over what crosses parts. Every iteration ends in a written table.
+All of them iterate to their end in Spark, and continue from a written table every few steps.
 """
 
-import heapq
 import itertools
 import math
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.sources.scratch import materialize
+from kerbflow.sources.scratch import Scratch, materialize
 
 EDGES_PER_TASK = 500_000
 _ITERATIONS_PER_TABLE = 5
+_HOPS_PER_TABLE = 8
 
 
 def number_vertices(rows: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def connected_components(
     This is randomised contraction (Boegeholz et al., "In-database Connected Component Analysis",
     2020): each vertex joins the one with the lowest random priority that it is seen to reach, and
     the graph shrinks by a constant factor per iteration. Edges are dealt out by both their ends, so
-    a hub's edges are spread over all tasks.
+    a hub's edges are spread over all tasks, and a task follows chains to their end in its share.
     """
     labelled = vertices.withColumn("component", F.col("vertex"))
     for iteration in itertools.count():
@@ -44,10 +41,7 @@ def connected_components(
         if parts == 0:
             break
         leaders = materialize(_elect_leaders(edges, parts, iteration))
-        labelled = _follow(labelled, "component", leaders)
-        if parts == 1:
-            break
-        labelled = materialize(labelled)
+        labelled = materialize(_follow(labelled, "component", leaders))
         edges = _follow(_follow(edges, "source", leaders), "target", leaders)
     return labelled
 
@@ -87,54 +81,36 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 
 
-def shortest_paths(
-    origins: DataFrame, edges: DataFrame, max_cost: int, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def shortest_paths(origins: DataFrame, edges: DataFrame, max_cost: int) -> DataFrame:
     """Every ``vertex`` within ``max_cost`` of an origin, with its ``cost`` and fewest ``hops``.
 
-    Edges are one-way and have a whole, non-negative ``cost``. They are cut into equal ranges of
-    their sort order, which splits a hub's edges and keeps like-named vertices, such as the segments
-    of a road, together. A path takes one iteration per part that it enters.
+    Edges are one-way and have a whole, non-negative ``cost``. The vertices whose label has just
+    improved are *pending*, and are joined to their edges until there are none.
     """
-    edges = materialize(edges.where(F.col("cost") <= max_cost).select("source", "target", "cost"))
-    parts = max(1, math.ceil(edges.count() / edges_per_task))
-    ranges = edges.repartitionByRange(parts, "source", "target")
-    edges = materialize(ranges.withColumn("part", F.spark_partition_id()))
-    homes = edges.selectExpr("source AS vertex", "part AS home").distinct()
-
-    def search(part_edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        return _local_paths(part_edges, known, max_cost).assign(pending=True)
-
-    # A label is pending from when it improves until the parts have searched on from it.
+    affordable = edges.where(F.col("cost") <= max_cost)
+    edges = materialize(affordable.selectExpr("source", "target", "cost AS step"))
     reached = origins.selectExpr("vertex", "0L AS cost", "0 AS hops", "true AS pending")
+    outdated = None
     while True:
-        known = reached.join(homes, "vertex").groupBy("home")
-        found = edges.groupBy("part").cogroup(known).applyInPandas(search, reached.schema)
-        labels = reached.withColumn("pending", F.lit(False)).unionByName(found)
-        best = labels.groupBy("vertex").agg(F.expr("min(struct(cost, hops, pending)) AS best"))
-        reached = materialize(best.select("vertex", "best.*"))
-        if parts == 1 or reached.where("pending").isEmpty():
+        for _ in range(_HOPS_PER_TABLE):
+            reached = _advance(reached, edges, max_cost)
+        scratch = Scratch(edges.sparkSession)
+        reached = scratch.store(reached)
+        if outdated:
+            outdated.remove()
+        if reached.where("pending").isEmpty():
             return reached.drop("pending")
+        outdated = scratch
 
 
-def _local_paths(edges: pd.DataFrame, known: pd.DataFrame, max_cost: int) -> pd.DataFrame:
-    """Dijkstra's search along one part's edges, from its pending vertices."""
-    leaving = defaultdict(list)
-    for source, target, cost in zip(edges["source"], edges["target"], edges["cost"]):
-        leaving[source].append((target, cost))
-    best = dict(zip(known["vertex"], zip(known["cost"], known["hops"])))
-    queue = sorted((*best[vertex], vertex) for vertex in known["vertex"][known["pending"]])
-    while queue:
-        cost, hops, vertex = heapq.heappop(queue)
-        if (cost, hops) > best[vertex]:
-            continue
-        for target, step in leaving.get(vertex, ()):
-            label = (cost + step, hops + 1)
-            if label < best.get(target, (max_cost, math.inf)):
-                best[target] = label
-                heapq.heappush(queue, (*label, target))
-    labels = [(vertex, *label) for vertex, label in best.items()]
-    return pd.DataFrame(labels, columns=["vertex", "cost", "hops"])
+def _advance(reached: DataFrame, edges: DataFrame, max_cost: int) -> DataFrame:
+    """One hop. Old labels pass through the same join, so that chained hops make a linear plan."""
+    labels = "stack(2, vertex, cost, hops, false, target, cost + step, hops + 1, true)"
+    joined = reached.join(edges, F.expr("vertex = source AND pending"), "left")
+    offers = joined.selectExpr(f"{labels} AS (vertex, cost, hops, pending)")
+    best = F.min(F.struct("cost", "hops", "pending")).alias("best")
+    within = offers.where(F.col("cost") <= max_cost)
+    return within.groupBy("vertex").agg(best).select("vertex", "best.*")
 
 
 def page_rank(

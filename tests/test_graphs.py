@@ -58,8 +58,7 @@ def test_components_of_a_chain_a_hub_and_loners(edges_per_task):
     assert found == components_of(range(610), edges)
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 50])
-def test_shortest_paths_with_ties_cycles_and_free_edges(edges_per_task):
+def test_shortest_paths_with_ties_cycles_and_free_edges():
     random = Random(2)
     names = [f"{letter}{number}" for letter in "abcdefgh" for number in range(8)]
     edges = [(*random.choices(names, k=2), random.randrange(4)) for _ in range(160)]
@@ -68,13 +67,19 @@ def test_shortest_paths_with_ties_cycles_and_free_edges(edges_per_task):
         frame("vertex string", [(origin,)]),
         frame("source string, target string, cost bigint", edges),
         6,
-        edges_per_task,
     )
     expected = paths_from(origin, edges, 6)
     assert 10 < len(expected) < len(names)
     assert_same_rows(rows(found), expected)
 
 
+def test_a_long_cheap_chain_beats_a_dear_shortcut():
+    edges = [*((a, b, 1) for a, b in pairwise(range(21))), (0, 18, 19)]
+    listed = frame("source bigint, target bigint, cost bigint", edges)
+    found = shortest_paths(frame("vertex bigint", [(0,)]), listed, 19)
+    assert sorted(rows(found)) == [(n, n, n) for n in range(20)]
+
+
 def test_page_rank_with_dead_ends_and_a_loner():
     weights = Counter({("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 2, ("b", "d"): 5, ("e", "a"): 1})
     listed = [(*edge, weight) for edge, weight in weights.items()]
