@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.sketches import distinct_estimate
 from kerbflow.functions.times import DAY, HOUR, period_start, utc_date
 from kerbflow.operators.history import IDENTIFIED, locate, usable_only
 from kerbflow.sources.scratch import Scratch
@@ -36,7 +37,7 @@ def estimate_vehicles(sketches: DataFrame) -> DataFrame:
         sketches.withColumn("day_start", period_start("hour_start", DAY))
         .selectExpr("zone", "sketch", periods)
         .groupBy("grain", "zone", "period_start")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vehicles"))
+        .agg(distinct_estimate(F.hll_union_agg("sketch")).alias("vehicles"))
     )
 
 

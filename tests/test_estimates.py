@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 from kerbflow import streaming
 from kerbflow.plans import emissions, traffic
+from kerbflow.plans.traffic.distinct_vehicles import estimate_vehicles, store_vehicle_sketches
 from tests.support import grouped, rows, select
 
 
@@ -70,3 +71,17 @@ def test_heavy_roads(spark, large_dir):
     assert must and must <= {row.road for row in listed} <= may
     for road, reports, total_reports in listed:
         assert total_reports == total and abs(reports - counts[road]) <= 0.001 * total
+
+
+def test_copied_and_repartitioned_records_leave_vehicle_estimates_unchanged(spark, tmp_path):
+    records = spark.range(0, 33_600, numPartitions=1).selectExpr(
+        "id AS vehicle_id",
+        "timestamp_seconds(0) AS reported_at",
+        "7000D * (int(id >= 600) + int(id >= 3600)) AS x",
+        "1D AS y",
+    )
+    once, copied, dealt = (
+        sorted(rows(estimate_vehicles(store_vehicle_sketches(given, f"{tmp_path}/{n}").read())))
+        for n, given in enumerate([records, records.union(records), records.repartition(7)])
+    )
+    assert len(once) == 9 and once == copied == dealt
