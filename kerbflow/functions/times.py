@@ -4,7 +4,11 @@ Spark's own date functions follow the session time zone. These go through epoch
 zone-less timestamps instead, so a job gives the same answer on every cluster.
 """
 
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time
 from enum import StrEnum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,3 +78,9 @@ def period_start(time: Column | str, seconds: int) -> Column:
 def utc_date(time: Column | str) -> Column:
     """The UTC date of the instant."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+
+
+def on_utc_dates(column: str, days: Iterable[date]) -> Column:
+    """Whether a timestamp is on one of the dates, as ranges that a scan can skip files by."""
+    limits = ([datetime.combine(day, limit, UTC) for limit in (time.min, time.max)] for day in days)
+    return reduce(or_, (F.col(column).between(*of_day) for of_day in limits), F.lit(False))

@@ -9,6 +9,8 @@ from kerbflow.operators.reports import message_fault, parse_messages
 from kerbflow.operators.summaries import SUMMARIES
 from kerbflow.sources.feeds import Feed
 
+OUTCOME = "nvl2(reason, 'quarantined', 'landed')"
+
 
 def triage(messages: DataFrame, feed: Feed, grid: Grid = CITY_GRID) -> DataFrame:
     """One typed row per message. Only those that are no reports have ``reason`` and ``payload``."""

@@ -1,26 +1,26 @@
 """Merge daily loads, with their late rows and corrections, into stored tables.
 
-A merge reads and rewrites only the report dates that its load touches. It can be repeated, and so
-a load that was stopped halfway is simply run again.
+Tables are stored by report date and, within a date, by hour. A merge reads and rewrites only the
+hours that its load touches. It can be repeated, and so a load that was stopped halfway, or that has
+grown since, is simply run again.
 """
 
-from datetime import UTC, datetime, time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import MINUTE, period_start, utc_date
+from kerbflow.functions.times import DAY, HOUR, MINUTE, on_utc_dates, period_start, utc_date
 from kerbflow.operators.history import IDENTIFIED, RECORD_KEY, latest_versions, locate, usable_only
 from kerbflow.operators.measures import REPORTS, aggregates, means
 from kerbflow.session import side_by_side
-from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.scratch import Scratch
 from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.tables import read_table
 
+_HOUR_OF = f"pmod(unix_seconds({{}}), {DAY}) div {HOUR}"
+
 
 class CurrentRecords:
-    """A feed's latest version of each record, in a folder's ``records`` table by report date.
+    """A feed's latest version of each record, in a folder's ``records`` table.
 
     Rows without a vehicle or a time are kept in the folder's ``quarantine``, load by load. ``like``
     is any DataFrame with the columns of a load. The keys of up to ``max_broadcast_keys`` late rows
@@ -32,28 +32,30 @@ class CurrentRecords:
         self._max_broadcast_keys = max_broadcast_keys
         self._values = [name for name in like.columns if name not in RECORD_KEY]
         schema = self._latest(like).schema
-        self.table = StoredTable.create(spark, f"{folder}/records", schema, "report_date")
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", like.schema)
+        by_hour = "report_date", _HOUR_OF.format("reported_at")
+        self.table = StoredTable.create(spark, f"{folder}/records", schema, *by_hour)
+        schema = _set_aside(like, 0).schema
+        self.quarantine = StoredTable.create(spark, f"{folder}/quarantine", schema, "load_id")
 
     def merge(self, load: DataFrame, load_id: int) -> set[str]:
-        """Apply a load, in any order with the others, and return the report dates it touched."""
+        """Apply a load, in any order with the others, and return the hours it touched."""
         dated = load.where(IDENTIFIED).withColumn("report_date", utc_date("reported_at"))
         touched, _ = side_by_side(
             load.sparkSession,
             lambda: self._apply(dated),
-            lambda: self.quarantine.append(load.where(f"NOT ({IDENTIFIED})"), load_id),
+            lambda: self.quarantine.replace(_set_aside(load, load_id), clear=[str(load_id)]),
         )
         return touched
 
     def _apply(self, load: DataFrame) -> set[str]:
         """Only stored rows whose key comes again compete with the load; the rest are copied."""
-        stored_dates = self.table.partitions
-        sizes = self.table.partitions_of(load) if stored_dates else {}
-        revisited = sorted(stored_dates & sizes.keys())
+        stored_hours = self.table.partitions
+        sizes = self.table.partitions_of(load) if stored_hours else {}
+        revisited = sorted(stored_hours & sizes.keys())
         if not revisited:
             return self.table.replace(self._latest(load))
-        keys = load.where(F.col("report_date").isin(revisited)).select(*RECORD_KEY)
-        is_small = sum(sizes[day] for day in revisited) <= self._max_broadcast_keys
+        keys = load.where(self.table.partition_name.isin(revisited)).select(*RECORD_KEY)
+        is_small = sum(sizes[hour] for hour in revisited) <= self._max_broadcast_keys
         keys = F.broadcast(keys) if is_small else keys.distinct()
         stored = self.table.read(revisited)
         kept, contested = (stored.join(keys, keys.columns, how) for how in ("anti", "semi"))
@@ -65,24 +67,29 @@ class CurrentRecords:
 
 
 class ZoneSummary:
-    """Pollutant means per zone and minute, in a folder's ``summary`` table by report date.
+    """Pollutant means per zone and minute, in a folder's ``summary`` table.
 
-    Touched dates are recomputed from the current records beside it. That withdraws whatever a
+    Touched hours are recomputed from the current records beside it. That withdraws whatever a
     correction replaced, and leaves none of the residue that subtracting doubles would.
     """
 
     def __init__(self, folder: str, like: DataFrame) -> None:
         self.records = CurrentRecords(folder, like)
         spark, schema = like.sparkSession, _minute_means(self.records.table.read()).schema
-        self.table = StoredTable.create(spark, f"{folder}/summary", schema, "report_date")
+        by_hour = "report_date", _HOUR_OF.format("minute_start")
+        self.table = StoredTable.create(spark, f"{folder}/summary", schema, *by_hour)
 
     def merge(self, load: DataFrame, load_id: int) -> set[str]:
-        """Apply a load of emission records, and return the report dates it touched."""
+        """Apply a load of emission records, and return the hours it touched."""
         if touched := self.records.merge(load, load_id):
             self.table.replace(_minute_means(self.records.table.read(touched)), clear=touched)
         return touched
 
 
+def _set_aside(load: DataFrame, load_id: int) -> DataFrame:
+    return load.where(f"NOT ({IDENTIFIED})").withColumn("load_id", F.lit(load_id).cast("bigint"))
+
+
 def _minute_means(records: DataFrame) -> DataFrame:
     minute = period_start("reported_at", MINUTE).alias("minute_start")
     located = locate(usable_only(records))
@@ -91,11 +98,9 @@ def _minute_means(records: DataFrame) -> DataFrame:
 
 def merge_daily(target: CurrentRecords | ZoneSummary, history: DataFrame) -> DataFrame:
     """Merge each UTC date of arrival in turn, as load 20240305 and so on, and return the table."""
-    arrived = F.col("arrived_at")
     # Only the dates are fetched, so this grows with the calendar and not with the traffic.
-    for (day,) in sorted(history.select(utc_date(arrived)).distinct().collect()):
-        first, last = (datetime.combine(day, limit, UTC) for limit in (time.min, time.max))
-        target.merge(history.where(arrived.between(first, last)), int(f"{day:%Y%m%d}"))
+    for (day,) in sorted(history.select(utc_date("arrived_at")).distinct().collect()):
+        target.merge(history.where(on_utc_dates("arrived_at", [day])), int(f"{day:%Y%m%d}"))
     return target.table.read()
 
 

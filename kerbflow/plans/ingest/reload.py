@@ -6,15 +6,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.grid import CITY_GRID, Grid
-from kerbflow.functions.times import utc_date
-from kerbflow.operators.landing import landed, quarantined, triage
-from kerbflow.session import side_by_side
+from kerbflow.functions.times import on_utc_dates
+from kerbflow.operators.landing import OUTCOME, landed, quarantined, triage
 from kerbflow.sources.feeds import FCD, Feed
-from kerbflow.sources.scratch import Scratch, cached
+from kerbflow.sources.scratch import Scratch
 from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.topics import retained_topic
 
 
+class ReloadedTopic:
+    """The ``results`` table in a folder that :func:`reload_messages` has written to."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = StoredTable(spark, f"{folder}/results")
+
+    def reports(self) -> DataFrame:
+        """The typed reports."""
+        return landed(self._with_outcome("landed"))
+
+    def quarantine(self) -> DataFrame:
+        """All other messages, with their original bytes and a reason."""
+        return quarantined(self._with_outcome("quarantined"))
+
+    def _with_outcome(self, outcome: str) -> DataFrame:
+        return self.table.read({name for name in self.table.partitions if name.endswith(outcome)})
+
+
 def reload_messages(
     messages: DataFrame,
     feed: Feed,
@@ -22,29 +39,22 @@ def reload_messages(
     *,
     dates: Collection[date] | None = None,
     grid: Grid = CITY_GRID,
-) -> StoredTable:
-    """Write reports to the folder's ``results`` table and other messages to its ``quarantine``.
+) -> ReloadedTopic:
+    """Store the messages by arrival date, and within a date reports apart from the quarantine.
 
-    Both are stored by arrival date. The dates that the messages arrived on are replaced, or only
-    those among them in ``dates``; all others stay.
+    One pass writes both and one commit shows both, so they always add up to the input. The dates
+    that the messages arrived on are replaced, or only those among them in ``dates``.
     """
     spark = messages.sparkSession
     if dates is not None:
-        messages = messages.where(utc_date("arrived_at").isin(list(dates)))
-    with cached(triage(messages, feed, grid)) as rows:
-        good, bad = landed(rows), quarantined(rows)
-        results = StoredTable.create(spark, f"{folder}/results", good.schema, "arrival_date")
-        quarantine = StoredTable.create(spark, f"{folder}/quarantine", bad.schema, "arrival_date")
-        reloaded = results.partitions_of(rows)
-        side_by_side(
-            spark,
-            lambda: results.replace(good, clear=reloaded),
-            lambda: quarantine.replace(bad, clear=reloaded),
-        )
-    return results
+        messages = messages.where(on_utc_dates("arrived_at", dates))
+    rows = triage(messages, feed, grid)
+    table = StoredTable.create(spark, f"{folder}/results", rows.schema, "arrival_date", OUTCOME)
+    table.replace(rows, whole=True)
+    return ReloadedTopic(spark, folder)
 
 
 def fcd_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position topic as a typed, zoned table, one row per report."""
     messages = retained_topic(data_dir, FCD).read(spark)
-    return reload_messages(messages, FCD, Scratch(spark).path).read()
+    return reload_messages(messages, FCD, Scratch(spark).path).reports()

@@ -5,20 +5,25 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbflow.sources.location import Location
+from kerbflow.sources.location import Location, Made
 
 
 class BatchLog:
     """One ``batch=<number>`` folder per batch, readable as a whole by any Parquet reader.
 
     A batch is written under a hidden name and then renamed, so readers never see half of it, and
-    a batch that a restarted stream delivers again is recognised by its folder.
+    a batch that a restarted stream delivers again is recognised by its folder. With ``keep``, a
+    writer removes all but so many of the batches that it has itself added.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keep: int | None = None
+    ) -> None:
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
+        self._keep = keep
+        self._own_batches: list[Made] = []
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
@@ -27,7 +32,7 @@ class BatchLog:
             # A stateful stream saves its state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            self._root.add_table(name, rows)
+            self._retire_before(self._root.add_table(name, rows))
         return self._read(self._root / name)
 
     def read(self) -> DataFrame:
@@ -43,6 +48,12 @@ class BatchLog:
         for name in reversed(self._root.names()):
             yield self._read(self._root / name)
 
+    def _retire_before(self, added: Made) -> None:
+        if self._keep is not None:
+            self._own_batches.append(added)
+            while len(self._own_batches) > self._keep:
+                self._own_batches.pop(0).remove()
+
     def _read(self, *folders: Location) -> DataFrame:
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders))

@@ -31,6 +31,10 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder unless it is there."""
         self._files.mkdirs(self._path)
@@ -59,7 +63,7 @@ class Location:
         finally:
             stream.close()
 
-    def add_text_file(self, name: str, text: str) -> None:
+    def add_text_file(self, name: str, text: str) -> Made:
         """Put a new text file into this folder. It appears whole or not at all."""
         draft = self.pending()
         stream = self._files.create(draft._path, False)
@@ -68,12 +72,19 @@ class Location:
         finally:
             stream.close()
         draft.rename(self / name)
+        return Made(self.spark, (self / name).path)
 
-    def add_table(self, name: str, rows: DataFrame) -> None:
+    def add_table(self, name: str, rows: DataFrame) -> Made:
         """Put a new Parquet table into this folder. It appears whole or not at all."""
         draft = self.pending()
         rows.write.parquet(draft.path)
         draft.rename(self / name)
+        return Made(self.spark, (self / name).path)
+
+    def write_table(self, name: str, rows: DataFrame, *partition_by: str) -> Made:
+        """Write a new Parquet table into this folder in place, for a name that no reader knows."""
+        rows.write.partitionBy(*partition_by).parquet((self / name).path, mode="errorifexists")
+        return Made(self.spark, (self / name).path)
 
     def watchable_path(self) -> str:
         """The path in a form that a file stream accepts.
@@ -84,3 +95,22 @@ class Location:
         if not self._files.isFile(self._path):
             return self.path
         return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path[:-1]) + f"[{self.path[-1]}]"
+
+
+class Made(Location):
+    """What this run has itself created, with all that is in it. Nothing else is ever removed."""
+
+    def __truediv__(self, name: str) -> Made:
+        return Made(self.spark, f"{self.path}/{name}")
+
+    def remove(self) -> None:
+        """Delete the file or folder, if it is still there."""
+        self._files.delete(self._path, True)
+
+    def date_by_name(self) -> None:
+        """Set the entries' modification times so that a file stream takes them in name order."""
+        for second, name in enumerate(self.names(), 1):
+            entry = (self / name)._path
+            self._files.setTimes(entry, second * 1000, -1)
+            if self._files.getFileStatus(entry).getModificationTime() != second * 1000:
+                raise OSError(f"the file system of {self.path} cannot set modification times")

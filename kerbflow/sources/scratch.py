@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.session import is_local
-from kerbflow.sources.location import Location
+from kerbflow.sources.location import Made
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -24,11 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class Scratch(Location):
+class Scratch(Made):
     """A newly made folder inside the shared folder.
 
     It is removed when the application ends or, used as a context manager, when the block does.
-    These folders are the only thing that this package ever deletes.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -40,7 +39,11 @@ class Scratch(Location):
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self._files.delete(self._path, True)
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        super().remove()
         self._files.cancelDeleteOnExit(self._path)
 
     def store(self, rows: DataFrame) -> DataFrame:

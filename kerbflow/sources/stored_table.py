@@ -4,44 +4,49 @@ Overwriting partitions in place deletes the old files before the new ones are mo
 that stops between the two loses rows for good, and a partition that became empty is never cleared.
 Here every write goes to a new folder under ``data``, and a small numbered file under ``commits``
 then names the folder that holds each partition. One job at a time may write to a table.
+
+A writer removes what it has itself written once that is two versions out of date, so a reader has
+the time of one more write to finish. What earlier runs left behind is listed by ``superseded``.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.sources.location import Location
-
-_PARTITION = "partition"
+from kerbflow.sources.location import Location, Made
 
 
 class StoredTable:
-    """An existing table; :meth:`create` makes a new one."""
+    """An existing table; :meth:`create` makes a new one.
+
+    A partition is named by its values, such as ``2024-03-05/7`` for a date and an hour. Wherever
+    partitions are asked for, ``2024-03-05`` stands for all those of that date.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._data = Location(spark, path) / "data"
         self._commits = Location(spark, path) / "commits"
-        versions = self._commits.names()
-        if not versions:
-            raise FileNotFoundError(f"no stored table at {path}")
-        self._load(int(versions[-1].removesuffix(".json")))
+        self._own_commits: list[Made] = []
+        self._own_folders: dict[str, Made] = {}
+        self._version = -1
+        self._current()
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, schema: StructType, partition_by: str
+        cls, spark: SparkSession, path: str, schema: StructType, *partition_by: str
     ) -> "StoredTable":
         """Open the table at ``path``, making it empty first if it is not there.
 
-        ``partition_by`` is a SQL expression over the columns that gives a date or a whole number.
+        Each level of ``partition_by`` is a SQL expression that gives a date, a number or a word.
         """
         commits = Location(spark, path) / "commits"
-        if not (commits / _commit_name(0)).exists():
+        if not commits.names():
             state = dict(schema=schema.jsonValue(), by=partition_by, partitions={}, notes={})
             commits.add_text_file(_commit_name(0), json.dumps(state))
         return cls(spark, path)
@@ -56,35 +61,47 @@ class StoredTable:
         """The partitions that hold rows."""
         return set(self._current()["partitions"])
 
+    @property
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return F.concat_ws("/", *self._levels.values())
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of some partitions. Later writes do not change them."""
+        """The table's rows as they are now, or only those of some partitions."""
         state = self._current()
         folders = [
             (self._data / folder).path
-            for partition, folder in state["partitions"].items()
-            if partitions is None or partition in partitions
+            for name, folder in state["partitions"].items()
+            if partitions is None or _is_among(name, partitions)
         ]
         reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
         return reader.option("recursiveFileLookup", True).parquet(*folders)
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that the rows belong to, with the number of rows for each."""
-        return dict(rows.groupBy(self._partition).count().collect())
+        return dict(rows.groupBy(self.partition_name).count().collect())
 
-    def replace(self, rows: DataFrame, clear: Collection[str] = (), **notes: Any) -> set[str]:
+    def replace(
+        self, rows: DataFrame, clear: Collection[str] = (), *, whole: bool = False, **notes: Any
+    ) -> set[str]:
         """Replace the partitions that have rows in ``rows``, and return their names.
 
-        Partitions in ``clear`` end up empty if they get no rows. All others stay as they are.
+        Partitions in ``clear`` end up empty if they get no rows, and with ``whole`` so do those
+        that share their first level with one that gets rows. All others stay as they are.
         """
-        write = uuid.uuid4().hex
-        target = self._data / write
-        labelled = rows.withColumn(_PARTITION, self._partition)
-        labelled.write.partitionBy(_PARTITION).parquet(target.path)
-        written = {name.partition("=")[2]: f"{write}/{name}" for name in target.names()}
+        write, levels = uuid.uuid4().hex, self._levels
+        target = self._data.write_table(write, rows.withColumns(levels), *levels)
+        written = {_name_of(path): f"{write}/{path}" for path in _below(target, len(levels))}
+        made = {part for folder in written.values() for part in _with_parents(folder)} - {write}
+        self._own_folders |= {write: target} | {f: target / f.partition("/")[2] for f in made}
+
+        clear = {*clear, *(name.partition("/")[0] for name in written if whole)}
         state = self._current()
-        kept = {name: folder for name, folder in state["partitions"].items() if name not in clear}
-        commit = state | {"partitions": kept | written, "notes": notes}
-        self._commits.add_text_file(_commit_name(self._version + 1), json.dumps(commit))
+        before = state["partitions"]
+        after = {name: before[name] for name in before if not _is_among(name, clear)} | written
+        text = json.dumps(state | {"partitions": after, "notes": notes})
+        self._own_commits.append(self._commits.add_text_file(_commit_name(self._version + 1), text))
+        self._retire_all_but([*before.values(), *after.values()])
         return set(written)
 
     def merge(
@@ -102,26 +119,54 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The folders that hold no current rows, for a retention job to remove between writes."""
         current = set(self._current()["partitions"].values())
-        return [
-            (self._data / write / name).path
-            for write in self._data.names()
-            for name in (self._data / write).names()
-            if f"{write}/{name}" not in current
-        ]
+        folders = _below(self._data, 1 + len(self._levels))
+        return [(self._data / folder).path for folder in folders if folder not in current]
 
     @property
-    def _partition(self) -> Column:
-        return F.expr(f"cast({self._state['by']} AS string)")
+    def _levels(self) -> dict[str, Column]:
+        by = self._state["by"]
+        return {
+            "sub" * depth + "partition": F.expr(f"cast({expression} AS string)")
+            for depth, expression in enumerate([by] if isinstance(by, str) else by)
+        }
+
+    def _retire_all_but(self, folders: list[str]) -> None:
+        in_use = {part for folder in folders for part in _with_parents(folder)}
+        for folder in self._own_folders.keys() - in_use:
+            self._own_folders.pop(folder).remove()
+        while len(self._own_commits) > 2:
+            self._own_commits.pop(0).remove()
 
     def _current(self) -> dict[str, Any]:
-        while (self._commits / _commit_name(self._version + 1)).exists():
-            self._load(self._version + 1)
+        if not (names := self._commits.names()):
+            raise FileNotFoundError(f"no stored table has commits at {self._commits.path}")
+        if (version := int(names[-1].removesuffix(".json"))) != self._version:
+            self._state = json.loads((self._commits / names[-1]).read_text())
+            self._version = version
         return self._state
 
-    def _load(self, version: int) -> None:
-        self._version = version
-        self._state = json.loads((self._commits / _commit_name(version)).read_text())
-
 
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
+
+
+def _below(folder: Location, depth: int) -> list[str]:
+    """The relative paths of the entries so many levels down."""
+    names = folder.names()
+    if depth == 1:
+        return names
+    return [f"{name}/{path}" for name in names for path in _below(folder / name, depth - 1)]
+
+
+def _name_of(path: str) -> str:
+    return "/".join(folder.partition("=")[2] for folder in path.split("/"))
+
+
+def _with_parents(path: str) -> Iterator[str]:
+    while path:
+        yield path
+        path = path.rpartition("/")[0]
+
+
+def _is_among(name: str, partitions: Collection[str]) -> bool:
+    return any(part in partitions for part in _with_parents(name))

@@ -25,9 +25,9 @@ def quarantined(spark, folder, *columns: str) -> list[tuple]:
 
 def test_reloading_a_date_replaces_that_date_only(spark, tmp_path):
     def reload(*sent, **options):
-        table = reload_messages(frame(MESSAGE_SCHEMA, sent), FCD, str(tmp_path), **options)
-        landed = sorted(row.message_id for row in rows(table.read()))
-        return landed, quarantined(spark, tmp_path, "reason", "payload")
+        topic = reload_messages(frame(MESSAGE_SCHEMA, sent), FCD, str(tmp_path), **options)
+        landed = sorted(row.message_id for row in rows(topic.reports()))
+        return landed, rows(topic.quarantine().select("reason", "payload"))
 
     # The broken payloads are made up for the test.
     assert reload((1, at(0), fcd(0)), (2, at(DAY), b"\xff")) == ([1], [("not_utf8", b"\xff")])
@@ -92,7 +92,7 @@ def test_loads_may_come_in_any_order_and_twice(tmp_path, max_broadcast_keys):
     records.merge(first, 1)
     records.merge(first, 1)
     untouched = records.table.read({"2024-01-02"}).inputFiles()
-    assert records.merge(correction, 2) == {"2024-01-01"}
+    assert records.merge(correction, 2) == {"2024-01-01/0"}
     assert records.table.read({"2024-01-02"}).inputFiles() == untouched
     assert sorted(rows(records.table.read().select("report_id", "lane", "speed"))) == [
         (2, "kept", None),
@@ -102,6 +102,29 @@ def test_loads_may_come_in_any_order_and_twice(tmp_path, max_broadcast_keys):
     assert rows(records.quarantine.read().select("report_id")) == [(4,)]
 
 
+def test_a_late_row_leaves_the_other_hours_files_alone(tmp_path):
+    def record(report_id, hour):
+        return dict(report_id=report_id, reported_at=at(hour * 3600), x=1, y=1, co=report_id)
+
+    first = history(EMS, record(1, 7), record(2, 8))
+    summary = ZoneSummary(str(tmp_path), first)
+    summary.merge(first, 1)
+    tables = summary.table, summary.records.table
+    before = [table.read({"2024-01-01/8"}).inputFiles() for table in tables]
+    assert summary.merge(history(EMS, record(3, 7)), 2) == {"2024-01-01/7"}
+    assert all(before) and [t.read({"2024-01-01/8"}).inputFiles() for t in tables] == before
+    assert sorted(rows(summary.table.read({"2024-01-01"}).select("avg_co"))) == [(2,), (3,)]
+
+
+def test_a_grown_load_keeps_all_its_quarantine_rows(tmp_path):
+    load = [dict(reported_at=at(0)), dict(reported_at=None)]
+    records = CurrentRecords(str(tmp_path), history(FCD))
+    records.merge(history(FCD, *load), 1)
+    records.merge(history(FCD, *load, dict(reported_at=at(1)), dict(vehicle_id=None)), 1)
+    assert sorted(rows(records.table.read().select("report_id"))) == [(0,), (2,)]
+    assert sorted(rows(records.quarantine.read().select("report_id"))) == [(1,), (3,)]
+
+
 def test_corrections_are_withdrawn_from_the_summary_even_after_a_stop(tmp_path):
     def record(report_id, second, x, co):
         return dict(report_id=report_id, reported_at=at(second), x=x, y=1, co=co)

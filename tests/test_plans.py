@@ -1,11 +1,14 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from kerbflow.catalog import QUERIES
+from kerbflow.functions.times import on_utc_dates
 from kerbflow.plans.models.roads import recover_roads
+from kerbflow.sources.tables import read_table
 
 
 @pytest.fixture
@@ -43,10 +46,22 @@ def test_history_is_read_once_and_its_copies_collapse_before_the_shuffle(plan_of
 
 
 @pytest.mark.parametrize("name", ["position_jumps", "zone_visits", "road_emissions"])
-def test_timelines_shuffle_each_table_once_and_never_by_vehicle_alone(plan_of, name):
+def test_timelines_collapse_copies_first_and_never_shuffle_by_vehicle_alone(plan_of, name):
     plan = re.sub(r"#\d+L?", "", plan_of(name))
     assert plan.count("hashpartitioning(vehicle_id, time_slice, 8)") == plan.count("FileScan")
-    assert not re.search(r"hashpartitioning\(vehicle_id, (reported_at, )?8\)", plan)
+    assert re.search(r"partial_max_by|WindowGroupLimit .* Partial", plan)
+    assert "hashpartitioning(vehicle_id, 8)" not in plan
+
+
+def test_robust_statistics_read_the_feed_once_and_stay_in_the_jvm(plan_of):
+    plan = plan_of("ems_custom_window_function")
+    assert plan.count("FileScan") == 1 and not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_a_filter_on_dates_reaches_the_scan(spark, sample_dir, capsys):
+    messages = read_table(spark, sample_dir, "fcd_messages")
+    messages.where(on_utc_dates("arrived_at", [date(2024, 3, 12)])).explain("formatted")
+    assert "GreaterThanOrEqual(arrived_at,2024-03-12" in capsys.readouterr().out
 
 
 def test_a_crowded_cell_is_matched_by_several_tasks(spark, capsys):
