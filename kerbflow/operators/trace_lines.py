@@ -23,6 +23,8 @@ _WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# What is stripped from a message's end. Clock messages also lose the ASCII separator controls.
+_TRAILING = {Encoding.MILLIS: _WHITE_SPACE, Encoding.CLOCK: _WHITE_SPACE + "\x1c\x1d\x1e\x1f"}
 
 
 def is_empty_step() -> Column:
@@ -82,7 +84,8 @@ def prepare_messages(
         steps = with_start(steps, start)
         time = format_clock(add_elapsed("started_at", seconds))
         reason = reason.when(F.isnull("started_at"), "unknown_start")
-    rest = F.expr(f"trim(TRAILING '{_WHITE_SPACE}' FROM substr(line, instr(line, '{SEPARATOR}')))")
+    fields = f"substr(line, instr(line, '{SEPARATOR}'))"
+    rest = F.expr(f"trim(TRAILING '{_TRAILING[encoding]}' FROM {fields})")
     message = F.when(reason.isNull(), F.concat(time, rest))
     return steps.select(
         "file_id", "line_no", "line", message.alias("message"), reason.alias("reason")

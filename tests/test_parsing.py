@@ -80,6 +80,13 @@ def test_preparing_rewrites_only_the_time():
     assert rows(millis) == [("500;a; b",), ("1000;;;",), ("1000;\xe9",)]
 
 
+def test_only_clock_messages_lose_trailing_separator_controls():
+    lines = trace(EMS.header, "0;a\x1c \x1f")
+    clocks, millis = (prepare_messages(lines, EMS, time, datetime(2024, 1, 1)) for time in Encoding)
+    assert clocks.first().message == "2024-01-01 00:00:00;a"
+    assert millis.first().message == "0;a\x1c \x1f"
+
+
 def test_clock_times_need_a_start():
     with pytest.raises(ValueError, match="starts"):
         prepare_messages(trace(), EMS, Encoding.CLOCK)
