@@ -12,7 +12,7 @@ from kerbflow.cli.options import FEED, FOLDER, SOURCE, TRACES, command, flag, op
 from kerbflow.operators.windows import TUMBLING
 from kerbflow.plans.ingest import compaction, merges, trace_loads
 from kerbflow.plans.ingest.reload import reload_messages
-from kerbflow.sources.feeds import EMS, FEEDS
+from kerbflow.sources.feeds import EMS, FCD, FEEDS
 
 
 @command(
@@ -67,8 +67,8 @@ def merge(spark: SparkSession, given: Namespace) -> None:
 @command(SOURCE, option("table", "a new folder for the compacted rows"))
 def compact(spark: SparkSession, given: Namespace) -> None:
     """Reduce a topic of lane count snapshots to one latest row per group."""
-    snapshots = options.topic_at(given.source, "fcd_out_topic", given)
-    compaction.compact_snapshots(snapshots.read(spark), given.table)
+    snapshots = options.topic_at(given.source, options.SNAPSHOT_TOPIC.format(feed=FCD.name), given)
+    compaction.compact_snapshots(snapshots.read_deliveries(spark), given.table)
 
 
 def _add_queries(parser: ArgumentParser) -> None:

@@ -21,6 +21,11 @@ from kerbflow.streaming.sinks import Output
 Option = Callable[[ArgumentParser], object]
 Action = Callable[[SparkSession, Namespace], Job | None]
 
+# The default output topics. Each holds one feed's lines in one format.
+SNAPSHOT_TOPIC = "{feed}_snapshots"
+ARRIVAL_TOPIC = "{feed}_arrival_windows"
+FUNCTION_TOPIC = "{feed}_function_results"
+
 
 @dataclass(frozen=True)
 class Command:
@@ -79,11 +84,12 @@ def allowance(default: int) -> Option:
     return option("--allowance", "seconds to wait for stragglers", type=int, default=default)
 
 
-def windows(default: Windows) -> Option:
-    """The windows and the grid."""
+def windows(default: Windows | None) -> Option:
+    """The windows and the grid. Without a default, the job's own windows are the default."""
+    size, slide = (default.size, default.slide) if default else (None, None)
     return group(
-        option("--window", "length in seconds", type=int, default=default.size),
-        option("--slide", "seconds between two windows' starts", type=int, default=default.slide),
+        option("--window", "length in seconds", type=int, default=size),
+        option("--slide", "seconds between two windows' starts", type=int, default=slide),
         GRID,
     )
 
@@ -103,6 +109,7 @@ RUN = group(
     option("--every", "keep running, such as every '1 second'", metavar="INTERVAL"),
     option("--batch-limit", "files or Kafka messages per batch", type=int),
     flag("--final", "no more input will follow"),
+    flag("--accept-loss", "go on if reports come too late to be counted"),
 )
 GRID = group(
     option("--zones", "the grid's size", type=int, nargs=2, metavar=("COLUMNS", "ROWS")),
@@ -126,10 +133,10 @@ def source_of(given: Namespace) -> Topic:
     return topic_at(given.source, FEEDS[given.feed].topic, given)
 
 
-def output_of(given: Namespace) -> Output:
-    """Where result lines go."""
-    out = topic_at(given.out, f"{given.feed}_out_topic", given) if given.out else None
-    return Output(out, given.console_rows)
+def output_of(given: Namespace, default_name: str) -> Output:
+    """Where result lines go; ``default_name`` is one of the output topics above."""
+    name = default_name.format(feed=given.feed)
+    return Output(topic_at(given.out, name, given) if given.out else None, given.console_rows)
 
 
 def traces_of(given: Namespace) -> TraceFolder:
@@ -139,7 +146,7 @@ def traces_of(given: Namespace) -> TraceFolder:
 
 def run_of(given: Namespace) -> Run:
     """The run's settings."""
-    return Run(given.folder, given.every, given.batch_limit, given.final)
+    return Run(given.folder, given.every, given.batch_limit, given.final, given.accept_loss)
 
 
 def summary_of(given: Namespace) -> Summary:
@@ -152,6 +159,9 @@ def grid_of(given: Namespace) -> Grid:
     return Grid(*(given.zones or (CITY_GRID.x_zones, CITY_GRID.y_zones)), *(given.box or ()))
 
 
-def windowing_of(given: Namespace) -> dict[str, Windows | Grid]:
-    """The ``windows`` and ``grid`` arguments of a job."""
+def windowing_of(given: Namespace, default: Windows | None = None) -> dict[str, Windows | Grid]:
+    """The ``windows`` and ``grid`` arguments of a job; ``default`` holds if no length is given."""
+    if given.window is None:
+        slide = default.slide if given.slide is None else given.slide
+        return {"windows": Windows(default.size, slide), "grid": grid_of(given)}
     return {"windows": Windows(given.window, given.slide), "grid": grid_of(given)}

@@ -1,6 +1,7 @@
 """Commands that start a streaming job."""
 
 from argparse import Namespace
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
@@ -30,8 +31,9 @@ from kerbflow.functions.times import Encoding
 from kerbflow.operators.windows import SLIDING, TUMBLING
 from kerbflow.sources.feeds import EMS, FCD, FEEDS
 from kerbflow.streaming import event_time, serving, vehicles
-from kerbflow.streaming.alerts import nox_baselines, start_nox_alerts
+from kerbflow.streaming.alerts import ALERT_WINDOWS, nox_baselines, start_nox_alerts
 from kerbflow.streaming.arrival_time import start_arrival_windows
+from kerbflow.streaming.custom import start_window_function
 from kerbflow.streaming.landing import start_landing
 from kerbflow.streaming.publishing import start_publishing
 from kerbflow.streaming.runner import Job
@@ -40,13 +42,14 @@ from kerbflow.streaming.trace_watch import TRACE_WINDOWS, start_trace_counts
 
 _CONSUMER = options.group(FEED, SOURCE, RUN)
 
+# Each live table's feed, job, and default windows if it has any.
 _LIVE_TABLES = {
-    "lane-counts": (FCD, serving.start_lane_count_table),
-    "lane-vehicles": (FCD, serving.start_lane_vehicle_table),
-    "on-time-counts": (FCD, event_time.start_on_time_counts),
-    "last-positions": (FCD, vehicles.start_last_positions),
-    "deduplicated-means": (EMS, serving.start_deduplicated_means),
-    "sessions": (EMS, vehicles.start_sessions),
+    "lane-counts": (FCD, serving.start_lane_count_table, TUMBLING),
+    "lane-vehicles": (FCD, serving.start_lane_vehicle_table, serving.HALF_OVERLAPPING_MINUTES),
+    "on-time-counts": (FCD, event_time.start_on_time_counts, TUMBLING),
+    "last-positions": (FCD, vehicles.start_last_positions, None),
+    "deduplicated-means": (EMS, serving.start_deduplicated_means, TUMBLING),
+    "sessions": (EMS, vehicles.start_sessions, None),
 }
 
 
@@ -76,7 +79,7 @@ def snapshots(spark: SparkSession, given: Namespace) -> Job:
         source_of(given),
         run_of(given),
         summary_of(given),
-        output=output_of(given),
+        output=output_of(given, options.SNAPSHOT_TOPIC),
         strict=given.strict,
         **windowing_of(given),
     )
@@ -97,7 +100,7 @@ def arrivals(spark: SparkSession, given: Namespace) -> Job:
         source_of(given),
         run_of(given),
         summary_of(given),
-        output=output_of(given),
+        output=output_of(given, options.ARRIVAL_TOPIC),
         strict=given.strict,
         live_clock=given.live_clock,
         allowance_s=given.allowance,
@@ -125,6 +128,30 @@ def closed_windows(spark: SparkSession, given: Namespace) -> Job:
     )
 
 
+@command(
+    _CONSUMER,
+    option("--function", "a window function, as module:name", type=resolve_name, required=True),
+    option("--key", "zone or field names to group by", nargs="+", default=["zone"]),
+    options.windows(TUMBLING),
+    OUTPUT,
+    options.allowance(0),
+)
+def apply(spark: SparkSession, given: Namespace) -> Job:
+    """Publish what a function of your own makes of each arrival-time window, as it closes."""
+    return start_window_function(
+        spark,
+        source_of(given),
+        run_of(given),
+        FEEDS[given.feed],
+        given.key,
+        given.function,
+        output=output_of(given, options.FUNCTION_TOPIC),
+        strict=given.strict,
+        allowance_s=given.allowance,
+        **windowing_of(given),
+    )
+
+
 @command(_CONSUMER, GRID)
 def land(spark: SparkSession, given: Namespace) -> Job:
     """Land a topic as a typed, zoned table with a quarantine."""
@@ -138,29 +165,47 @@ def watch(spark: SparkSession, given: Namespace) -> Job:
     return start_trace_counts(spark, traces_of(given), run_of(given), **windowing_of(given))
 
 
-@command(option("table", "what to serve", choices=_LIVE_TABLES), SOURCE, RUN)
+@command(option("table", "what to serve", choices=_LIVE_TABLES), SOURCE, RUN, options.windows(None))
 def serve(spark: SparkSession, given: Namespace) -> Job:
     """Keep a live table current, writing only what each batch changes."""
-    feed, start = _LIVE_TABLES[given.table]
-    return start(spark, topic_at(given.source, feed.topic, given), run_of(given))
+    feed, start, windows = _LIVE_TABLES[given.table]
+    if not windows and any([given.window, given.slide, given.zones, given.box]):
+        raise SystemExit(f"{given.table} takes no window or grid options")
+    windowing = windowing_of(given, windows) if windows else {}
+    return start(spark, topic_at(given.source, feed.topic, given), run_of(given), **windowing)
 
 
-@command(options.topic("emissions"), options.topic("positions"), KAFKA, RUN, options.allowance(1))
+@command(
+    options.topic("emissions"),
+    options.topic("positions"),
+    KAFKA,
+    RUN,
+    options.allowance(1),
+    option("--salts", "ways to split a resent report", type=int, default=vehicles.JOIN_SALTS),
+)
 def join(spark: SparkSession, given: Namespace) -> Job:
     """Pair emission reports with their position reports."""
     emissions = topic_at(given.emissions, EMS.topic, given)
     positions = topic_at(given.positions, FCD.topic, given)
     return vehicles.start_feed_join(
-        spark, emissions, positions, run_of(given), allowance_s=given.allowance
+        spark, emissions, positions, run_of(given), allowance_s=given.allowance, salts=given.salts
     )
 
 
-@command(SOURCE, option("history", "the emission history, as Parquet"), RUN, options.allowance(0))
+@command(
+    SOURCE,
+    option("history", "the emission history, as Parquet"),
+    RUN,
+    options.windows(ALERT_WINDOWS),
+    options.allowance(0),
+)
 def alerts(spark: SparkSession, given: Namespace) -> Job:
     """Record the windows in which a zone's NOx is well above its historical mean."""
     source = topic_at(given.source, EMS.topic, given)
-    baselines = nox_baselines(spark.read.parquet(given.history))
-    return start_nox_alerts(spark, source, run_of(given), baselines, allowance_s=given.allowance)
+    baselines = nox_baselines(spark.read.parquet(given.history), grid_of(given))
+    return start_nox_alerts(
+        spark, source, run_of(given), baselines, allowance_s=given.allowance, **windowing_of(given)
+    )
 
 
-COMMANDS = (publish, snapshots, arrivals, closed_windows, land, watch, serve, join, alerts)
+COMMANDS = (publish, snapshots, arrivals, closed_windows, apply, land, watch, serve, join, alerts)

@@ -5,6 +5,7 @@ from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from kerbflow.functions.numbers import two_places
 from kerbflow.functions.reuse import built_once
@@ -58,6 +59,15 @@ LANE_COUNT_LAYOUTS = Layouts(
 )
 
 
+def framed_layout(schema: StructType) -> str:
+    """A framed line that names every column, with times in milliseconds."""
+    places = (
+        f"{field.name}: {{{field.name}{':millis' if field.dataType == TimestampType() else ''}}}"
+        for field in schema
+    )
+    return "|" + ";\t".join(places) + "|"
+
+
 @built_once
 def render(layout: str) -> Column:
     """Fill a layout's ``{column}`` and ``{column:style}`` places from the row.

@@ -85,5 +85,6 @@ def _likely_in(messages: DataFrame, encoding: Encoding | None) -> DataFrame:
 def _raise_if_malformed(feed: Feed, otherwise: Column) -> Column:
     """One condition and not two, since Spark may reorder filters and drop a message unchecked."""
     fault = message_fault(feed)
-    error = F.format_string(f"{feed.name} message %d is malformed: %s", "message_id", fault)
+    message_id = F.col("message_id").cast("string")
+    error = F.format_string(f"{feed.name} message %s is malformed: %s", message_id, fault)
     return F.when(fault.isNotNull(), F.raise_error(error)).otherwise(otherwise)

@@ -4,6 +4,7 @@ from kerbflow.plans.ingest.merges import history_corrections_upsert, zone_summar
 from kerbflow.plans.ingest.reload import fcd_landing
 from kerbflow.plans.ingest.trace_loads import (
     ems_trace_to_zone_means,
+    fcd_trace_to_lane_counts,
     project_fields,
     strict_trace_load,
 )
@@ -11,6 +12,7 @@ from kerbflow.plans.ingest.trace_loads import (
 __all__ = [
     "ems_trace_to_zone_means",
     "fcd_landing",
+    "fcd_trace_to_lane_counts",
     "history_corrections_upsert",
     "project_fields",
     "strict_trace_load",

@@ -31,9 +31,9 @@ def parse_lane_counts(messages: DataFrame) -> DataFrame:
 def compact_snapshots(messages: DataFrame, path: str) -> DataFrame:
     """Write each group's latest count to a new table, and return that table.
 
-    A snapshot is named by its messages' ``arrived_at``. ``first_snapshot`` is the first that has
-    the group, ``settled_snapshot`` the first with its final count, and ``versions`` the number of
-    different counts it had.
+    A snapshot is named by its messages' ``arrived_at``, as a topic's ``read_deliveries`` gives it.
+    ``first_snapshot`` is the first that has the group, ``settled_snapshot`` the first with its
+    final count, and ``versions`` the number of different counts it had.
     """
     # Most messages repeat an earlier snapshot byte for byte, so they are folded before parsing.
     distinct = messages.groupBy("payload").agg(

@@ -10,12 +10,12 @@ from kerbflow.functions.fields import Field
 from kerbflow.functions.grid import CITY_GRID, Grid
 from kerbflow.functions.times import add_elapsed
 from kerbflow.operators.parsing import extract_fields, line_fault
-from kerbflow.operators.summaries import SUMMARIES, ZONE_MEANS, Summary
+from kerbflow.operators.summaries import LANE_COUNTS, SUMMARIES, ZONE_MEANS, Summary
 from kerbflow.operators.trace_lines import DATA_LINE, parse_lines, with_start
 from kerbflow.operators.windows import TUMBLING, Windows
 from kerbflow.session import side_by_side
-from kerbflow.sources.feeds import EMS, Feed
-from kerbflow.sources.scratch import Scratch, cached, materialize
+from kerbflow.sources.feeds import EMS, FCD, Feed
+from kerbflow.sources.scratch import Scratch, materialize
 from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.tables import over_feeds, read_feeds, read_table
 from kerbflow.sources.traces import Trace, recorded_trace
@@ -54,12 +54,13 @@ def backfill(
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
     )
-    good = summary.of_records(judged.where("reason IS NULL"), "time", windows, "recording_id")
-    bad = judged.where("reason IS NOT NULL").select(*lines.columns, "reason")
-    results = StoredTable.create(spark, f"{folder}/results", good.schema, "recording_id")
-    quarantine = StoredTable.create(spark, f"{folder}/quarantine", bad.schema, "recording_id")
-    recordings = results.partitions_of(lines)
-    with cached(judged):
+    with Scratch(spark) as scratch:
+        judged = scratch.store(judged)
+        good = summary.of_records(judged.where("reason IS NULL"), "time", windows, "recording_id")
+        bad = judged.where("reason IS NOT NULL").select(*lines.columns, "reason")
+        results = StoredTable.create(spark, f"{folder}/results", good.schema, "recording_id")
+        quarantine = StoredTable.create(spark, f"{folder}/quarantine", bad.schema, "recording_id")
+        recordings = results.partitions_of(lines)
         quarantine.replace(bad, clear=recordings)
         results.replace(good, clear=recordings)
     return results
@@ -82,7 +83,8 @@ def load_strictly(lines: DataFrame, feed: Feed, path: str, *, fail: bool = False
         is_checked.alias("is_checked"),
         F.when(is_checked, line_fault(feed, F.isnotnull("seconds"))).alias("fault"),
     )
-    with cached(checked):
+    with Scratch(lines.sparkSession) as scratch:
+        checked = scratch.store(checked)
         verdicts = materialize(_verdicts(checked))
         refused = verdicts.where("NOT accepted")
         if fail and (first := refused.orderBy("file_id").first()):
@@ -115,6 +117,12 @@ def ems_trace_to_zone_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, trace, recordings, Scratch(spark).path, ZONE_MEANS).read()
 
 
+def fcd_trace_to_lane_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per recording, lane, zone and 5 s window, backfilled from the position trace."""
+    trace, recordings = recorded_trace(data_dir, FCD), read_table(spark, data_dir, "recordings")
+    return backfill(spark, trace, recordings, Scratch(spark).path, LANE_COUNTS).read()
+
+
 def strict_trace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict policy's verdict on every file of both traces, with each file's first fault."""
     traces, loaded = read_feeds(spark, data_dir, "trace"), Scratch(spark)

@@ -7,27 +7,40 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.feeds import Feed
 from kerbflow.sources.location import Location
+from kerbflow.sources.scratch import materialize
 from kerbflow.sources.tables import MESSAGE_SCHEMA, table_path
 
 _KAFKA_SCHEME = "kafka://"
-_MAX_KAFKA_PARTITIONS = 2**16
+# The broker's time in milliseconds, then five digits of partition and nineteen of offset.
+_KAFKA_ID = "unix_millis(timestamp) * 1e24BD + partition * 1e19BD + offset"
 
 
-class Topic(Protocol):
+class Source(Protocol):
     """A stream of unkeyed messages."""
 
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        """The messages from the earliest on; ``batch_limit`` bounds each micro-batch."""
+
+
+class Topic(Source, Protocol):
+    """A source that retains its messages and takes new ones."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every retained message, as one batch."""
 
-    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """The messages from the earliest on; ``batch_limit`` bounds each micro-batch."""
+    def read_deliveries(self, spark: SparkSession) -> DataFrame:
+        """The same, but all messages of one delivery have the ``arrived_at`` of its first."""
+
+    def read_published(self, spark: SparkSession, labels: str) -> DataFrame:
+        """The labels with the given schema, and the ``message`` text, of all that was published."""
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send the ``message`` column as UTF-8. Other columns travel along as labels.
@@ -42,7 +55,7 @@ class KafkaTopic:
 
     ``options`` go to the connector as they are: security settings, ``minPartitions``,
     ``groupIdPrefix``. A batch limit counts messages. Publishing is at least once, and labels
-    become record headers.
+    become record headers, as do a message's ``delivery`` and its ``position`` in that.
     """
 
     servers: str
@@ -56,6 +69,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             **limit,
             **self.options,
         }
@@ -72,7 +86,20 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every retained message, as one batch."""
-        return from_kafka_records(spark.read.load(format="kafka", **self.source_options()))
+        return from_kafka_records(self._records(spark))
+
+    def read_deliveries(self, spark: SparkSession) -> DataFrame:
+        """The same, but all messages of one delivery have the ``arrived_at`` of its first."""
+        messages = from_kafka_records(self._records(spark), _header("delivery").alias("delivery"))
+        starts = materialize(messages.groupBy("delivery").agg(F.min("arrived_at").alias("start")))
+        timed = messages.join(starts, "delivery", "left")
+        return timed.selectExpr("message_id", "nvl(start, arrived_at) AS arrived_at", "payload")
+
+    def read_published(self, spark: SparkSession, labels: str) -> DataFrame:
+        """The labels with the given schema, and the ``message`` text, of all that was published."""
+        fields = StructType.fromDDL(labels)
+        typed = (_header(field.name).cast(field.dataType).alias(field.name) for field in fields)
+        return self._records(spark).select(*typed, F.col("value").cast("string").alias("message"))
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages from the earliest offset on."""
@@ -80,20 +107,33 @@ class KafkaTopic:
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Send the messages from all executors at once; a ``position`` label gives their order."""
-        labelled = messages.withColumn("position", F.monotonically_increasing_id())
-        to_kafka_records(labelled).write.save(format="kafka", **self.sink_options())
+        """Send the messages from all executors at once."""
+        labels = {"delivery": F.lit(delivery), "position": F.monotonically_increasing_id()}
+        records = to_kafka_records(messages.withColumns(labels))
+        records.write.save(format="kafka", **self.sink_options())
+
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(format="kafka", **self.source_options())
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Ids keep each partition's order and interleave the partitions."""
+def from_kafka_records(records: DataFrame, *more: Column) -> DataFrame:
+    """Kafka records as messages, whose decimal ids order them by time, partition and offset.
+
+    Offsets alone say nothing about the order across partitions.
+    """
     return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("message_id"),
+        F.expr(_KAFKA_ID).cast("decimal(38, 0)").alias("message_id"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").alias("payload"),
+        *more,
     )
 
 
+def _header(name: str) -> Column:
+    named = F.filter("headers", lambda header: header["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"].cast("string")
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as unkeyed Kafka records, with every other column as a header."""
     headers = [
@@ -119,6 +159,10 @@ class FolderTopic:
         """Every message in the folder, as one batch."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
+    def read_deliveries(self, spark: SparkSession) -> DataFrame:
+        """The same, since a delivery arrives here all at once."""
+        return self.read(spark)
+
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages of the files that are there, and of those that appear later."""
         reader = file_stream(spark, batch_limit).schema(MESSAGE_SCHEMA)

@@ -15,10 +15,6 @@ from kerbflow.sources.scratch import materialize
 from kerbflow.sources.tables import TRACE_SCHEMA, table_path
 from kerbflow.sources.topics import file_stream
 
-# The CSV reader is the one that drops each file's header. With Unicode noncharacters as its
-# separator and quote, it leaves every other line whole.
-_WHOLE_LINES = dict(header=True, lineSep="\n", sep="\uffff", quote="\ufffe", escape="\ufffe")
-
 
 class Trace(Protocol):
     """A source of numbered trace lines."""
@@ -80,12 +76,6 @@ class TraceFolder:
         """Number the lines of a micro-batch, whose splits are fixed, and keep each in order."""
         return _number_lines(_with_position(batch)).sortWithinPartitions("file_id", "line_no")
 
-    def stream_data_lines(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """``recording_id`` and ``line`` of all but the headers, for jobs that need no numbers."""
-        reader = file_stream(spark, batch_limit).schema("line string").options(**_WHOLE_LINES)
-        lines = reader.csv(Location(spark, self.path).watchable_path())
-        return lines.select(self._recording(), "line")
-
     def _with_origin(self, text: DataFrame) -> DataFrame:
         return text.select(
             F.col("_metadata.file_path").alias("file_id"),

@@ -11,6 +11,7 @@ from kerbflow.streaming.arrival_time import (
     fcd_arrival_sliding_stream,
     live_clock_windows_stream,
 )
+from kerbflow.streaming.custom import fcd_window_function_stream
 from kerbflow.streaming.event_time import ems_closed_windows_stream, fcd_on_time_counts_stream
 from kerbflow.streaming.landing import ems_landing_stream
 from kerbflow.streaming.publishing import trace_publish_clock, trace_publish_millis
@@ -33,6 +34,7 @@ __all__ = [
     "fcd_arrival_sliding_stream",
     "fcd_busiest_lanes_stream",
     "fcd_on_time_counts_stream",
+    "fcd_window_function_stream",
     "lane_vehicles_approx_stream",
     "live_clock_windows_stream",
     "trace_publish_clock",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.grid import CITY_GRID, Grid
 from kerbflow.operators.history import located_rows
 from kerbflow.operators.measures import mean_totals
 from kerbflow.operators.reports import read_reports
@@ -10,26 +11,28 @@ from kerbflow.operators.windows import Windows
 from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.feeds import EMS
 from kerbflow.sources.tables import read_table
-from kerbflow.sources.topics import Topic, retained_topic
-from kerbflow.streaming.closing import closed_windows, end_of_input
-from kerbflow.streaming.runner import Job, Run, start_batches
+from kerbflow.sources.topics import Source, retained_topic
+from kerbflow.streaming.backlog import replay
+from kerbflow.streaming.closing import EndOfInput, closed_windows
+from kerbflow.streaming.runner import Job, Run
 
-_ALERT_WINDOWS = Windows(30, 10)
+ALERT_WINDOWS = Windows(30, 10)
 
 
-def nox_baselines(history: DataFrame) -> DataFrame:
+def nox_baselines(history: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Each zone's mean NOx in the emission history, where that is above 0."""
-    means = located_rows(history, "nox").groupBy("zone").agg(F.avg("nox").alias("baseline_nox"))
-    return means.where("baseline_nox > 0")
+    zones = located_rows(history, "nox", grid=grid).groupBy("zone")
+    return zones.agg(F.avg("nox").alias("baseline_nox")).where("baseline_nox > 0")
 
 
 def start_nox_alerts(
     spark: SparkSession,
-    source: Topic,
+    source: Source,
     run: Run,
     baselines: DataFrame,
     *,
-    windows: Windows = _ALERT_WINDOWS,
+    windows: Windows = ALERT_WINDOWS,
+    grid: Grid = CITY_GRID,
     min_readings: int = 10,
     max_ratio: float = 1.25,
     allowance_s: int = 0,
@@ -40,10 +43,10 @@ def start_nox_alerts(
     """
     stored = BatchLog(spark, run.path("baselines"), baselines.schema)
     baselines = next(stored.newest_first(), None) or stored.append(baselines, 0)
-    reports = read_reports(source.stream(spark, run.batch_limit), EMS, None, EMS.fields("nox"))
-    ticks = [end_of_input(spark, run)]
+    messages, end = source.stream(spark, run.batch_limit), EndOfInput(spark, run)
+    reports = read_reports(messages, EMS, None, EMS.fields("nox"), grid=grid)
     closed = closed_windows(
-        reports, ["zone"], "arrived_at", windows, mean_totals(["nox"]), allowance_s, ticks
+        reports, ["zone"], "arrived_at", windows, mean_totals(["nox"]), allowance_s, [end.tick]
     )
     levels = closed.selectExpr(
         "zone", "window_start", "nox_count AS readings", "try_divide(nox_sum, nox_count) AS avg_nox"
@@ -54,11 +57,11 @@ def start_nox_alerts(
         .where((F.col("readings") >= min_readings) & (F.col("ratio") > max_ratio))
     )
     results = BatchLog(spark, run.path("results"), alerts.schema)
-    return Job(start_batches(alerts, run, "append", results.append), results.read)
+    return end.start(alerts, results.append, results.read)
 
 
 def zone_nox_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 s windows in which a zone's NOx is over a quarter above its historical mean."""
     baselines = nox_baselines(read_table(spark, data_dir, "ems_history"))
-    job = start_nox_alerts(spark, retained_topic(data_dir, EMS), Run.once(spark), baselines)
-    return job.finish()
+    run, (source,) = replay(spark, retained_topic(data_dir, EMS))
+    return start_nox_alerts(spark, source, run, baselines).finish()

@@ -13,9 +13,10 @@ from kerbflow.operators.summaries import LANE_COUNTS, ZONE_MEANS, Summary, lane_
 from kerbflow.operators.windows import SLIDING, TUMBLING, Windows, bounds_in_millis
 from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.scratch import Scratch, cached
-from kerbflow.sources.topics import FolderTopic, Topic, retained_topic
-from kerbflow.streaming.closing import closed_windows, end_of_input, heartbeats
-from kerbflow.streaming.runner import Job, Run, start_batches
+from kerbflow.sources.topics import Source, retained_topic
+from kerbflow.streaming.backlog import replay
+from kerbflow.streaming.closing import EndOfInput, closed_windows, heartbeats
+from kerbflow.streaming.runner import Job, Run
 from kerbflow.streaming.sinks import CONSOLE, Output
 
 _POLL_S = 0.02
@@ -23,7 +24,7 @@ _POLL_S = 0.02
 
 def start_arrival_windows(
     spark: SparkSession,
-    source: Topic,
+    source: Source,
     run: Run,
     summary: Summary,
     *,
@@ -45,7 +46,8 @@ def start_arrival_windows(
     reports = read_reports(
         messages, summary.feed, Encoding.MILLIS, summary.fields, grid=grid, strict=strict
     )
-    ticks = [end_of_input(spark, run)]
+    end = EndOfInput(spark, run)
+    ticks = [end.tick]
     if live_clock:
         reports = reports.withColumn("arrived_at", F.current_timestamp())
         ticks.append(heartbeats(spark))
@@ -63,7 +65,7 @@ def start_arrival_windows(
                 stored, layout = results.append(batch, batch_id), summary.layouts.framed
                 output.emit(stored, run.delivery(spark, batch_id), layout, layout)
 
-    return Job(start_batches(closed, run, "append", publish), results.read)
+    return end.start(closed, publish, results.read)
 
 
 def await_idle(job: Job, windows: Windows) -> None:
@@ -115,7 +117,7 @@ def live_clock_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         for summary in (LANE_COUNTS, ZONE_MEANS):
             run = Run(Scratch(spark).path, interval="250 milliseconds")
-            source, output = retained_topic(data_dir, summary.feed), _folder_output(run)
+            source, output = retained_topic(data_dir, summary.feed), Output.in_folder_of(run)
             jobs[summary] = start_arrival_windows(
                 spark, source, run, summary, windows=windows, output=output, live_clock=True
             )
@@ -123,7 +125,7 @@ def live_clock_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             await_idle(job, windows)
     finally:
         for job in jobs.values():
-            job.query.stop()
+            job.stop()
     counts, means = (
         summary.with_frames(job.result()).select(F.lit(summary.feed.name).alias("feed"), "*")
         for summary, job in jobs.items()
@@ -134,11 +136,7 @@ def live_clock_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _all_windows(
     spark: SparkSession, data_dir: str, summary: Summary, windows: Windows
 ) -> DataFrame:
-    run, source = Run.once(spark), retained_topic(data_dir, summary.feed)
+    run, (source,) = replay(spark, retained_topic(data_dir, summary.feed))
     return start_arrival_windows(
-        spark, source, run, summary, windows=windows, output=_folder_output(run)
+        spark, source, run, summary, windows=windows, output=Output.in_folder_of(run)
     ).finish()
-
-
-def _folder_output(run: Run) -> Output:
-    return Output(FolderTopic(run.path("output")))

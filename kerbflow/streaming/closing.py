@@ -4,16 +4,17 @@ A watermark only moves when rows come in. *Ticks* are rows that carry nothing bu
 windows also close on a feed that is idle or has ended.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.times import add_seconds
 from kerbflow.operators.measures import Totals, aggregates
 from kerbflow.operators.windows import Windows, aggregate_windows
 from kerbflow.sources.location import Location
-from kerbflow.streaming.runner import Run
+from kerbflow.streaming.runner import Job, Run, start_batches
 
 # Spark's watermark starts at the epoch and would take earlier times as late. So times are moved
 # forward by about this many seconds while they are in the stream's state.
@@ -52,13 +53,38 @@ def closed_windows(
     return closed.where("_counted").withColumns(bounds | held_back).drop("_counted")
 
 
-def end_of_input(spark: SparkSession, run: Run) -> DataFrame:
-    """A stream with one tick at the end of time, from the job's final run on."""
-    markers = Location(spark, run.path("end_of_input"))
-    markers.make_folder()
-    if run.final and not markers.names():
-        markers.add_text_file("marker", "No more input follows.")
-    return spark.readStream.text(markers.path).select(F.timestamp_seconds(F.lit(_END_OF_TIME_S)))
+class EndOfInput:
+    """Closes a job's windows at the end of its final run, by a ``tick`` at the end of time."""
+
+    def __init__(self, spark: SparkSession, run: Run) -> None:
+        self._run = run
+        self._markers = Location(spark, run.path("end_of_input"))
+        self._markers.make_folder()
+        markers = spark.readStream.text(self._markers.path)
+        self.tick = markers.select(F.timestamp_seconds(F.lit(_END_OF_TIME_S)))
+
+    def start(
+        self,
+        closed: DataFrame,
+        on_batch: Callable[[DataFrame, int], object],
+        result: Callable[[], DataFrame],
+    ) -> Job:
+        """Start a stream of closed windows that was given the tick."""
+        run = self._run
+
+        def start() -> StreamingQuery:
+            return start_batches(closed, run, "append", on_batch)
+
+        def close() -> StreamingQuery:
+            self._markers.add_text_file("marker", "No more input follows.")
+            return start()
+
+        if self._markers.names():
+            return Job(start(), result, f"a final run has closed {run.folder}; use a new folder")
+        if run.final and not run.batch_limit:
+            return Job(close(), result, run.on_loss)
+        # Under a limit the tick would overtake the backlog, so it is sent when that is worked off.
+        return Job(start(), result, run.on_loss, then=close if run.final else None)
 
 
 def heartbeats(spark: SparkSession) -> DataFrame:

@@ -12,9 +12,10 @@ from kerbflow.operators.summaries import LANE_COUNTS, ZONE_MEANS, Summary
 from kerbflow.operators.windows import TUMBLING, Windows, assign_windows, bounds_in_millis
 from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.feeds import EMS, FCD
-from kerbflow.sources.scratch import Scratch, cached
+from kerbflow.sources.scratch import Scratch
 from kerbflow.sources.stored_table import StoredTable
-from kerbflow.sources.topics import Topic, retained_topic
+from kerbflow.sources.topics import Source, retained_topic
+from kerbflow.streaming.backlog import replay
 from kerbflow.streaming.closing import closed_windows
 from kerbflow.streaming.runner import Job, Run, start_batches
 from kerbflow.streaming.sinks import BY_PERIOD, add_totals, has_taken
@@ -26,7 +27,7 @@ _PUNCTUALITY = {"reports": "count_if(NOT is_late)", "late_reports": "count_if(is
 
 def start_closed_windows(
     spark: SparkSession,
-    source: Topic,
+    source: Source,
     run: Run,
     summary: Summary,
     *,
@@ -51,7 +52,7 @@ def start_closed_windows(
 
 def start_on_time_counts(
     spark: SparkSession,
-    source: Topic,
+    source: Source,
     run: Run,
     *,
     windows: Windows = TUMBLING,
@@ -80,8 +81,8 @@ def start_on_time_counts(
             return
         before_batch = F.lit(counts.notes.get("latest_ms")).cast("bigint")
         is_late = (F.greatest("max_before", before_batch) >= closes_at).eqNullSafe(True)
-        with cached(batch), Scratch(spark) as scratch:
-            blocks = quantile_blocks(batch, "message_id")
+        with Scratch(spark) as scratch:
+            blocks = quantile_blocks(scratch.store(batch), "message_id")
             scanned = with_max_before(blocks, [], "message_id", "elapsed_ms")
             judged = scratch.store(scanned.select(*batch.columns, is_late.alias("is_late")))
             late_reports.append(judged.where("is_late").drop("is_late"), batch_id)
@@ -94,11 +95,11 @@ def start_on_time_counts(
 
 def ems_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pollutant means per zone for the 5 s event-time windows that a 10 s allowance has closed."""
-    job = start_closed_windows(spark, retained_topic(data_dir, EMS), Run.once(spark), ZONE_MEANS)
-    return bounds_in_millis(job.finish())
+    run, (source,) = replay(spark, retained_topic(data_dir, EMS), order="message_id")
+    return bounds_in_millis(start_closed_windows(spark, source, run, ZONE_MEANS).finish())
 
 
 def fcd_on_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late report counts per lane, zone and 5 s event-time window."""
-    job = start_on_time_counts(spark, retained_topic(data_dir, FCD), Run.once(spark))
-    return bounds_in_millis(job.finish())
+    run, (source,) = replay(spark, retained_topic(data_dir, FCD), order="message_id")
+    return bounds_in_millis(start_on_time_counts(spark, source, run).finish())

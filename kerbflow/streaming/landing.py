@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import CITY_GRID, Grid
-from kerbflow.operators.landing import landed, triage
+from kerbflow.operators.landing import OUTCOME, landed, triage
 from kerbflow.sources.feeds import EMS, Feed
-from kerbflow.sources.topics import Topic, retained_topic
+from kerbflow.sources.topics import Source, retained_topic
 from kerbflow.streaming.runner import Job, Run, start_query
 
 
 def start_landing(
-    spark: SparkSession, source: Topic, run: Run, feed: Feed, *, grid: Grid = CITY_GRID
+    spark: SparkSession, source: Source, run: Run, feed: Feed, *, grid: Grid = CITY_GRID
 ) -> Job:
     """Append reports to ``results/outcome=landed``, stored by arrival date.
 
@@ -20,7 +20,7 @@ def start_landing(
     the landed rows.
     """
     sorted_out = triage(source.stream(spark, run.batch_limit), feed, grid)
-    rows = sorted_out.withColumn("outcome", F.expr("nvl2(reason, 'quarantined', 'landed')"))
+    rows = sorted_out.withColumn("outcome", F.expr(OUTCOME))
     writer = rows.writeStream.format("parquet").partitionBy("outcome", "arrival_date")
 
     def result() -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import Encoding
 from kerbflow.operators.trace_lines import prepare_messages
+from kerbflow.session import side_by_side
 from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.feeds import FEEDS, Feed
-from kerbflow.sources.scratch import cached
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.topics import FolderTopic, Topic
 from kerbflow.sources.traces import Trace, recorded_trace
@@ -31,6 +31,7 @@ def start_publishing(
     Clock times count from ``start``: an instant, or a table of recordings. Each message is
     labelled with its ``file_id`` and ``line_no``, from which a file's order can be restored.
     Lines that cannot be published are kept in the run's ``quarantine`` table, the job's result.
+    Every batch is committed by itself, so a restart repeats at most one.
     """
     if encoding == Encoding.CLOCK and start is None:
         raise ValueError("clock times need the time at which the trace starts")
@@ -40,11 +41,14 @@ def start_publishing(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         lines = prepare_messages(trace.lines_of(batch), feed, encoding, start)
-        with cached(lines.withColumn("line", F.expr("nvl2(reason, line, NULL)"))) as prepared:
-            good = prepared.where("reason IS NULL").drop("line", "reason")
-            bad = prepared.where("reason IS NOT NULL").drop("message")
-            quarantine.append(bad, batch_id)
-            destination.publish(good, run.delivery(spark, batch_id))
+        good = lines.where("reason IS NULL").drop("line", "reason")
+        bad = lines.where("reason IS NOT NULL").drop("message")
+        # Only two fields of a line are parsed, so reading a batch twice costs less than keeping it.
+        side_by_side(
+            spark,
+            lambda: quarantine.append(bad, batch_id),
+            lambda: destination.publish(good, run.delivery(spark, batch_id)),
+        )
 
     return Job(start_batches(files, run, "append", publish), quarantine.read)
 

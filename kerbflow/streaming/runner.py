@@ -2,20 +2,24 @@
 
 import json
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.session import is_local, task_count
+from kerbflow.session import default_settings, is_local, task_count
 from kerbflow.sources.location import Location
 from kerbflow.sources.scratch import Scratch
 
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 _STARTING = threading.Lock()
+_WATCH_S = 1
+
+
+class LostReportsError(RuntimeError):
+    """Reports came after the windows or partners that they belong to had been let go."""
 
 
 @dataclass(frozen=True)
@@ -26,58 +30,109 @@ class Run:
     one stopped. With an ``interval`` such as ``"1 second"`` the job runs until it is stopped.
     Without one it takes what has arrived and ends. ``batch_limit`` bounds each micro-batch.
 
-    ``final`` declares that no input will follow, which closes every open arrival-time window. Such
-    a run takes all that is left in one batch; work off a long backlog with an ordinary run first.
+    ``final`` declares that no input will follow: once all has been read, in however many batches,
+    every open arrival-time window closes. A job that should count every report fails if one comes
+    too late for that, unless ``accept_loss`` is set.
     """
 
     folder: str
     interval: str | None = None
     batch_limit: int | None = None
     final: bool = False
+    accept_loss: bool = False
 
     def __post_init__(self) -> None:
-        if self.final and (self.interval or self.batch_limit):
-            raise ValueError("a final run has neither an interval nor a batch limit")
+        if self.final and self.interval:
+            raise ValueError("a final run ends by itself, and so has no interval")
 
     @classmethod
     def once(cls, spark: SparkSession) -> "Run":
-        """A first and final run in a scratch folder, for input that is complete."""
-        return cls(Scratch(spark).path, final=True)
+        """A first and final run in a scratch folder, with a file per task in each batch.
+
+        Files come in any order. For a job that minds, see :mod:`kerbflow.streaming.backlog`.
+        """
+        return cls(Scratch(spark).path, batch_limit=task_count(spark), final=True)
 
     def path(self, name: str) -> str:
         """The place of one of the job's tables."""
         return f"{self.folder}/{name}"
 
+    @property
+    def on_loss(self) -> str | None:
+        """What to advise if a report comes too late, unless that is accepted."""
+        advice = "put the input in order of arrival, raise the allowance, or accept the loss"
+        return None if self.accept_loss else advice
+
     def delivery(self, spark: SparkSession, batch_id: int) -> str:
         """A name for a batch of the started job, the same after a restart and no other job's."""
         metadata = Location(spark, self.path("checkpoint/metadata")).read_text()
         return f"{json.loads(metadata)['id']}-{batch_id}"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Job:
-    """A started job: its Spark query, and a way to read what it has produced so far."""
+    """A started job: its Spark query, and a way to read what it has produced so far.
+
+    If ``on_loss`` gives advice, waiting fails with it as soon as a row is dropped as too late.
+    ``then`` starts a last query when the first has ended.
+    """
 
     query: StreamingQuery
     result: Callable[[], DataFrame]
+    on_loss: str | None = None
+    then: Callable[[], StreamingQuery] | None = None
+    _dropped: int = field(default=0, init=False)
+    _last_counted: int = field(default=-1, init=False)
+
+    def dropped(self) -> int:
+        """The rows that this run has dropped as too late. Reports of one group may count as one."""
+        newest = self._last_counted
+        # Turning all recent reports into Python objects would take longer than a batch.
+        reports = self.query._jsq.recentProgress()
+        for place in reversed(range(len(reports))):
+            progress = json.loads(reports[place].json())
+            if progress["batchId"] <= self._last_counted:
+                break
+            if "addBatch" in progress["durationMs"]:
+                newest = max(newest, progress["batchId"])
+                states = progress["stateOperators"]
+                self._dropped += sum(state["numRowsDroppedByWatermark"] for state in states)
+        self._last_counted = newest
+        return self._dropped
 
     def wait(self) -> None:
-        """Wait for the run to end. If the wait is interrupted, the job is stopped."""
-        try:
-            self.query.awaitTermination()
-        finally:
-            self.query.stop()
+        """Wait for the run to end. If the wait fails or is interrupted, the job is stopped."""
+        self._watch()
+        if self.then:
+            self.query, self.then = self.then(), None
+            self._watch()
 
     def finish(self) -> DataFrame:
         """Wait for the run to end, and return the result."""
         self.wait()
         return self.result()
 
+    def stop(self) -> None:
+        """End the run now, leaving open what is open. A later run resumes from there."""
+        self.then = None
+        self.query.stop()
+
+    def _watch(self) -> None:
+        try:
+            ended = False
+            while not ended:
+                ended = self.query.awaitTermination(_WATCH_S)
+                if (dropped := self.dropped()) and self.on_loss:
+                    raise LostReportsError(f"{dropped} rows came too late: {self.on_loss}")
+        finally:
+            self.query.stop()
+
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     """Start a stream with the run's checkpoint and trigger."""
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    with _STARTING, _defaults(spark, _stream_settings(spark)):
+    # A stream takes its own copy of the settings when it starts.
+    with _STARTING, default_settings(spark, _stream_settings(spark)):
         return writer.trigger(**trigger).start(checkpointLocation=run.path("checkpoint"))
 
 
@@ -102,16 +157,3 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
         settings[f"{_STREAMING}.checkpointFileManagerClass"] = manager
     return settings
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just while a stream takes its copy of them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in missing:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

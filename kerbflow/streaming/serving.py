@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import CITY_GRID, Grid
+from kerbflow.functions.sketches import distinct_estimate
 from kerbflow.functions.times import Encoding
 from kerbflow.operators.reports import read_reports
 from kerbflow.operators.summaries import LANE_COUNTS, ZONE_MEANS
 from kerbflow.operators.windows import TUMBLING, Windows, aggregate_windows, sum_windows
 from kerbflow.sources.feeds import EMS, FCD, POLLUTANTS
-from kerbflow.sources.topics import Topic, retained_topic
+from kerbflow.sources.topics import Source, retained_topic
 from kerbflow.streaming.runner import Job, Run
 from kerbflow.streaming.sinks import BY_PERIOD, start_adding, start_serving
 
 _LANE_WINDOW = (*LANE_COUNTS.keys, "window_start")
-_HALF_OVERLAPPING_MINUTES = Windows(60, 30)
+HALF_OVERLAPPING_MINUTES = Windows(60, 30)
 
 # 2**12 registers: a standard error of 1.6% in at most 4 KB per group.
 _SKETCH_BITS = 12
@@ -25,7 +26,7 @@ _SKETCH_BITS = 12
 
 def start_lane_count_table(
     spark: SparkSession,
-    source: Topic,
+    source: Source,
     run: Run,
     *,
     windows: Windows = TUMBLING,
@@ -41,17 +42,17 @@ def start_lane_count_table(
 
 def start_lane_vehicle_table(
     spark: SparkSession,
-    source: Topic,
+    source: Source,
     run: Run,
     *,
-    windows: Windows = _HALF_OVERLAPPING_MINUTES,
+    windows: Windows = HALF_OVERLAPPING_MINUTES,
     grid: Grid = CITY_GRID,
 ) -> Job:
     """Serve exact ``reports`` and a HyperLogLog estimate of ``vehicles`` per lane and window."""
     fields = [*LANE_COUNTS.fields, *FCD.fields("vehicle")]
     messages = source.stream(spark, run.batch_limit)
     reports = read_reports(messages, FCD, Encoding.CLOCK, fields, grid=grid).where("vehicle <> ''")
-    vehicles = F.hll_sketch_estimate(F.hll_sketch_agg("vehicle", _SKETCH_BITS))
+    vehicles = distinct_estimate(F.hll_sketch_agg("vehicle", _SKETCH_BITS))
     columns = [F.count("*").alias("reports"), vehicles.alias("vehicles")]
     counts = aggregate_windows(reports, LANE_COUNTS.keys, "reported_at", windows, *columns)
     return start_serving(counts.drop("window_end"), run, _LANE_WINDOW, BY_PERIOD)
@@ -75,7 +76,7 @@ def first_sightings(reports: DataFrame, *columns: str) -> DataFrame:
 
 def start_deduplicated_means(
     spark: SparkSession,
-    source: Topic,
+    source: Source,
     run: Run,
     *,
     windows: Windows = TUMBLING,

@@ -4,13 +4,14 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from kerbflow.functions.rendering import render
 from kerbflow.operators.measures import added_up
 from kerbflow.sources.scratch import cached
 from kerbflow.sources.stored_table import StoredTable
-from kerbflow.sources.topics import Topic
+from kerbflow.sources.topics import FolderTopic, Topic
 from kerbflow.streaming.runner import Job, Run, start_batches
 
 # Tables of window results are stored by ten minutes, so a batch rewrites only its own period and
@@ -25,6 +26,11 @@ class Output:
     topic: Topic | None = None
     console_rows: int = 5
 
+    @classmethod
+    def in_folder_of(cls, run: Run) -> "Output":
+        """Lines go to a folder topic named ``output`` among the run's tables."""
+        return cls(FolderTopic(run.path("output")))
+
     def emit(self, results: DataFrame, delivery: str, message: str, console: str) -> None:
         """Send a batch's results in their order, printed with the two layouts."""
         first = results.select(render(console)).take(max(self.console_rows, 1))
@@ -55,8 +61,7 @@ def add_totals(
     All other columns are the key.
     """
     if has_taken(table, batch_id):
-        # A stateful stream saves its state only if the batch is computed.
-        groups.write.format("noop").mode("append").save()
+        _compute_only(groups)
         return
     key = [name for name in groups.columns if name not in totals]
 
@@ -68,10 +73,15 @@ def add_totals(
 
 
 def has_taken(table: StoredTable, batch_id: int) -> bool:
-    """Whether :func:`add_totals` has added the batch to the table."""
+    """Whether the table has noted that it holds the batch."""
     return table.notes.get("batch", -1) >= batch_id
 
 
+def _compute_only(batch: DataFrame) -> None:
+    """A stateful stream saves its state only if the batch is computed."""
+    batch.write.format("noop").mode("append").save()
+
+
 def start_serving(groups: DataFrame, run: Run, key: Sequence[str], partition_by: str) -> Job:
     """Keep the run's ``results`` table equal to a streaming aggregation, by upserting changes."""
     spark = groups.sparkSession
@@ -80,6 +90,39 @@ def start_serving(groups: DataFrame, run: Run, key: Sequence[str], partition_by:
     return Job(query, table.read)
 
 
+def start_logging(groups: DataFrame, run: Run, key: Sequence[str], compact_every: int) -> Job:
+    """Like :func:`start_serving`, for changes that are scattered over all keys.
+
+    A batch appends just its changed rows, and :func:`newest_rows` reads the table. Once it holds
+    ``compact_every`` batches, the next one folds them all into one.
+    """
+    spark, numbered = groups.sparkSession, groups.withColumn("batch", F.lit(0).cast("bigint"))
+    table = StoredTable.create(spark, run.path("results"), numbered.schema, "batch")
+
+    def append(changes: DataFrame, batch_id: int) -> None:
+        if has_taken(table, batch_id):
+            _compute_only(changes)
+            return
+        number, folded = F.lit(batch_id).cast("bigint"), set()
+        if len(table.partitions) >= compact_every:
+            both = table.read().unionByName(changes.withColumn("batch", number))
+            changes, folded = _newest(both, key), table.partitions
+        table.replace(changes.withColumn("batch", number), folded, batch=batch_id, key=list(key))
+
+    return Job(start_batches(groups, run, "update", append), lambda: newest_rows(table))
+
+
+def newest_rows(table: StoredTable) -> DataFrame:
+    """The current row of each key in a table that :func:`start_logging` writes."""
+    rows = table.read()
+    return _newest(rows, table.notes.get("key", rows.columns))
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
+    return rows.withColumn("batch", age).where("batch = 1").drop("batch")
+
+
 def start_adding(
     rows: DataFrame,
     run: Run,

@@ -12,14 +12,14 @@ from kerbflow.operators.reports import read_reports
 from kerbflow.operators.summaries import LANE_COUNTS, ZONE_MEANS, Summary, with_busy_rank
 from kerbflow.operators.windows import SLIDING, Windows, roll_up_panes, sum_panes
 from kerbflow.sources.batch_log import BatchLog
-from kerbflow.sources.topics import FolderTopic, Topic, retained_topic
+from kerbflow.sources.topics import Source, retained_topic
 from kerbflow.streaming.runner import Job, Run, start_batches
 from kerbflow.streaming.sinks import CONSOLE, Output
 
 
 def start_snapshots(
     spark: SparkSession,
-    source: Topic,
+    source: Source,
     run: Run,
     summary: Summary,
     *,
@@ -31,7 +31,7 @@ def start_snapshots(
     """After every batch, publish the summary of all clock reports so far, by their own time.
 
     The state holds panes, which are added up into windows only on the way out. Each typed snapshot
-    is a batch of the run's ``results`` table, and the job's result is the latest.
+    is a batch of the run's ``results`` table, which keeps two, and the job's result is the latest.
     """
     messages = source.stream(spark, run.batch_limit)
     reports = read_reports(
@@ -42,7 +42,7 @@ def start_snapshots(
     def snapshot_of(state: DataFrame) -> DataFrame:
         return summary.of_totals(roll_up_panes(state, summary.keys, windows, summary.totals))
 
-    snapshots = BatchLog(spark, run.path("results"), snapshot_of(panes).schema)
+    snapshots = BatchLog(spark, run.path("results"), snapshot_of(panes).schema, keep=2)
 
     def publish(state: DataFrame, batch_id: int) -> None:
         snapshot = summary.in_order(snapshots.append(snapshot_of(state), batch_id))
@@ -64,5 +64,4 @@ def fcd_busiest_lanes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _last_snapshot(spark: SparkSession, data_dir: str, summary: Summary) -> DataFrame:
     run, source = Run.once(spark), retained_topic(data_dir, summary.feed)
-    output = Output(FolderTopic(run.path("output")))
-    return start_snapshots(spark, source, run, summary, output=output).finish()
+    return start_snapshots(spark, source, run, summary, output=Output.in_folder_of(run)).finish()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.grid import CITY_GRID, Grid
 from kerbflow.functions.times import elapsed_millis
 from kerbflow.operators.summaries import LANE_COUNTS
-from kerbflow.operators.trace_lines import parse_lines
+from kerbflow.operators.trace_lines import DATA_LINE, parse_lines
 from kerbflow.operators.windows import Windows, bounds_in_millis
 from kerbflow.sources.feeds import FCD
 from kerbflow.sources.traces import TraceFolder
@@ -29,12 +29,12 @@ def start_trace_counts(
     Files may come in any order. The table is the only state, and a batch rewrites only the
     recordings that it has files of.
     """
-    lines = folder.stream_data_lines(spark, run.batch_limit)
-    records = parse_lines(lines, FCD, LANE_COUNTS.fields, grid).where("is_record")
-    elapsed = F.timestamp_millis(elapsed_millis(F.col("seconds"))).alias("elapsed")
-    timed = records.select("recording_id", *LANE_COUNTS.keys, elapsed)
 
-    def count(new: DataFrame) -> DataFrame:
-        return bounds_in_millis(LANE_COUNTS.of_records(new, "elapsed", windows, "recording_id"))
+    def count(files: DataFrame) -> DataFrame:
+        lines = folder.lines_of(files).where(DATA_LINE)
+        records = parse_lines(lines, FCD, LANE_COUNTS.fields, grid).where("is_record")
+        timed = records.withColumn("elapsed", F.timestamp_millis(elapsed_millis(F.col("seconds"))))
+        return bounds_in_millis(LANE_COUNTS.of_records(timed, "elapsed", windows, "recording_id"))
 
-    return start_adding(timed, run, count, LANE_COUNTS.totals, partition_by="recording_id")
+    files = folder.stream(spark, run.batch_limit)
+    return start_adding(files, run, count, LANE_COUNTS.totals, partition_by="recording_id")

@@ -9,27 +9,35 @@ from kerbflow.operators.measures import REPORTS, aggregates, mean_totals
 from kerbflow.operators.reports import read_reports
 from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.feeds import EMS, FCD, Feed
-from kerbflow.sources.topics import Topic, retained_topic
+from kerbflow.sources.topics import Source, retained_topic
+from kerbflow.streaming.backlog import replay
 from kerbflow.streaming.runner import Job, Run, start_batches
-from kerbflow.streaming.sinks import BY_PERIOD, start_serving
+from kerbflow.streaming.sinks import BY_PERIOD, start_logging, start_serving
 
 # Nearly all reports arrive within this many seconds of their own time.
 _USUAL_DELAY_S = 5
 
+JOIN_SALTS = 2
 
-def start_last_positions(spark: SparkSession, source: Topic, run: Run, *, buckets: int = 8) -> Job:
-    """Serve each vehicle's report with the greatest own time, which no late message can undo."""
+
+def start_last_positions(
+    spark: SparkSession, source: Source, run: Run, *, compact_every: int = 16
+) -> Job:
+    """Serve each vehicle's report with the greatest own time, which no late message can undo.
+
+    A batch writes only the vehicles that it changes; see :func:`start_logging`.
+    """
     reports = _vehicle_reports(spark, source, run, FCD, FCD.road, *FCD.fields("speed"))
     details = ["road", "speed", "x", "y", "zone"]
     latest = reports.groupBy("vehicle").agg(
         F.max(F.struct("reported_at", "message_id", *details)).alias("last"), *aggregates(REPORTS)
     )
     flat = [f"last.{name}" for name in ("message_id", "reported_at", *details)]
-    bucket = f"pmod(xxhash64(vehicle), {buckets})"
-    return start_serving(latest.select("vehicle", *flat, "reports"), run, ["vehicle"], bucket)
+    positions = latest.select("vehicle", *flat, "reports")
+    return start_logging(positions, run, ["vehicle"], compact_every)
 
 
-def start_sessions(spark: SparkSession, source: Topic, run: Run, *, gap_s: int = 30) -> Job:
+def start_sessions(spark: SparkSession, source: Source, run: Run, *, gap_s: int = 30) -> Job:
     """Group each vehicle's emission reports into sessions that a longer gap than ``gap_s`` ends.
 
     What is stored is one *stretch* per vehicle and period of ``gap_s`` seconds, which always lies
@@ -65,50 +73,52 @@ def _link_stretches(stretches: DataFrame, gap_s: int) -> DataFrame:
 
 def start_feed_join(
     spark: SparkSession,
-    emissions: Topic,
-    positions: Topic,
+    emissions: Source,
+    positions: Source,
     run: Run,
     *,
     max_apart_s: int = 30,
     allowance_s: int = 1,
-    salts: int = 1,
+    salts: int = JOIN_SALTS,
 ) -> Job:
     """Pair the two feeds' reports of one vehicle and time that arrive within ``max_apart_s``.
 
-    A report is forgotten once both feeds are that far, plus ``allowance_s``, past its arrival.
+    A report is forgotten once both feeds are that far, plus ``allowance_s``, past its arrival. State
+    is thus one batch and that many seconds of the feeds, however long they run.
 
     A stuck device may resend one report without end. So the join key includes a band of delay,
     which spreads the copies over the tasks; only a position report that is itself delayed reaches
-    into a second band. For feeds that resend in bursts, ``salts`` splits each band further, at the
-    price of holding every position report that many times.
+    into a second band. Against bursts, each band is split into ``salts`` by ``salts`` cells. An
+    emission report goes to one row of them and a position report to one column, so the copies in
+    either feed are spread and every pair meets once, for holding each report ``salts`` times.
     """
 
     def band(shift_s: int) -> str:
         delay = f"unix_seconds(arrived_at) - unix_seconds(reported_at) + {shift_s}"
         return f"floor(({delay}) / {2 * (max_apart_s + _USUAL_DELAY_S)} + 0.5D)"
 
-    ems = _vehicle_reports(spark, emissions, run, EMS, *EMS.fields("co2", "nox")).selectExpr(
-        "*", f"{band(0)} * {salts} + pmod(xxhash64(message_id), {salts}) AS part"
-    )
-    parts = f"sequence({band(-max_apart_s)} * {salts}, ({band(max_apart_s)} + 1) * {salts} - 1)"
-    fcd = _vehicle_reports(spark, positions, run, FCD, FCD.road, *FCD.fields("speed")).selectExpr(
-        "*", f"explode({parts}) AS part"
-    )
+    one, every = f"pmod(xxhash64(message_id), {salts})", f"explode(sequence(0L, {salts - 1}))"
+    ems = _vehicle_reports(spark, emissions, run, EMS, *EMS.fields("co2", "nox"))
+    ems = ems.selectExpr("*", f"{band(0)} AS band", f"{one} AS cell_y", f"{every} AS cell_x")
+    fcd = _vehicle_reports(spark, positions, run, FCD, FCD.road, *FCD.fields("speed"))
+    fcd = fcd.selectExpr("*", f"explode(sequence({band(-max_apart_s)}, {band(max_apart_s)})) band")
+    fcd = fcd.selectExpr("*", f"{every} AS cell_y", f"{one} AS cell_x")
     ems, fcd = (side.withWatermark("arrived_at", f"{allowance_s} seconds") for side in (ems, fcd))
+    key = ["vehicle", "reported_at", "band", "cell_x", "cell_y"]
+    same_key = " AND ".join(f"ems.{name} = fcd.{name}" for name in key)
     matching = F.expr(
-        "ems.vehicle = fcd.vehicle AND ems.reported_at = fcd.reported_at AND ems.part = fcd.part"
-        f" AND ems.arrived_at >= fcd.arrived_at - INTERVAL {max_apart_s} SECONDS"
+        f"{same_key} AND ems.arrived_at >= fcd.arrived_at - INTERVAL {max_apart_s} SECONDS"
         f" AND ems.arrived_at <= fcd.arrived_at + INTERVAL {max_apart_s} SECONDS"
     )
     ids = ["ems.message_id AS ems_message_id", "fcd.message_id AS fcd_message_id"]
     values = ["ems.vehicle", "ems.reported_at", "ems.zone", "road", "speed", "co2", "nox"]
     pairs = ems.alias("ems").join(fcd.alias("fcd"), matching).selectExpr(*ids, *values)
     results = BatchLog(spark, run.path("results"), pairs.schema)
-    return Job(start_batches(pairs, run, "append", results.append), results.read)
+    return Job(start_batches(pairs, run, "append", results.append), results.read, run.on_loss)
 
 
 def _vehicle_reports(
-    spark: SparkSession, source: Topic, run: Run, feed: Feed, *fields: Field
+    spark: SparkSession, source: Source, run: Run, feed: Feed, *fields: Field
 ) -> DataFrame:
     messages = source.stream(spark, run.batch_limit)
     reports = read_reports(messages, feed, Encoding.CLOCK, [*feed.fields("vehicle"), *fields])
@@ -127,5 +137,5 @@ def vehicle_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ems_fcd_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emission reports with the road and speed of their matching position reports."""
-    emissions, positions = retained_topic(data_dir, EMS), retained_topic(data_dir, FCD)
-    return start_feed_join(spark, emissions, positions, Run.once(spark)).finish()
+    run, feeds = replay(spark, retained_topic(data_dir, EMS), retained_topic(data_dir, FCD))
+    return start_feed_join(spark, *feeds, run).finish()

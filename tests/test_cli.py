@@ -1,11 +1,13 @@
 """The commands from end to end, on made-up trace files."""
 
+from unittest.mock import patch
+
 import pytest
 
 from kerbflow.cli import main
 from kerbflow.sources.feeds import EMS, FCD
 from kerbflow.sources.stored_table import StoredTable
-from kerbflow.sources.topics import FolderTopic
+from kerbflow.sources.topics import FolderTopic, KafkaTopic
 from tests.support import at, clock, ems, fcd, history, rows
 
 
@@ -70,6 +72,43 @@ def test_jobs_over_both_topics(spark, tmp_path, sample_dir, run):
     assert spark.read.parquet(str(tmp_path / "compacted")).count() == 10
 
 
+def test_each_line_format_has_its_own_default_topic(run):
+    run("publish fcd @/fcd.csv @/topic --folder @/millis --time millis")
+    run("publish fcd @/fcd.csv @/topic --folder @/clock --start 2024-01-01")
+    function = "--function kerbflow.streaming.custom:LANE_SPEEDS --key lane zone"
+    sent = {}
+
+    def publish(topic, messages, _delivery):
+        sent[topic.name] = messages.first().message[:6]
+
+    # The broker name is made up; nothing connects to it.
+    with patch.object(KafkaTopic, "publish", publish):
+        for name, more in [("snapshots", ""), ("arrivals", ""), ("apply", function)]:
+            run(f"{name} fcd @/topic --folder @/{name} --final --out kafka://a:1 {more}")
+    assert sent == {
+        "fcd_snapshots": "0;2023",
+        "fcd_arrival_windows": "|Zone:",
+        "fcd_function_results": "|lane:",
+    }
+
+
+def test_live_tables_and_alerts_take_windows_and_a_grid(spark, tmp_path, run):
+    run("publish fcd @/fcd.csv @/fcd --folder @/fcd-publisher --start 2024-01-01")
+    grid = "--zones 2 2 --box 0 1.5 0 1.5"
+    run(f"serve lane-counts @/fcd --folder @/served --window 120 --slide 60 {grid}")
+    served = rows(StoredTable(spark, str(tmp_path / "served/results")).read())
+    assert sorted(row[1:5] for row in served) == [(3, at(-60), at(60), 2), (3, at(0), at(120), 2)]
+    with pytest.raises(SystemExit, match="takes no window"):
+        run("serve sessions @/fcd --folder @/sessions --window 5")
+
+    (tmp_path / "ems.csv").write_text("\n".join([EMS.header, *[ems(0, nox=9)] * 10]))
+    history(EMS, dict(reported_at=at(0), x=1, y=1, nox=3)).write.parquet(str(tmp_path / "past"))
+    run("publish ems @/ems.csv @/ems --folder @/ems-publisher --time millis")
+    run(f"alerts @/ems @/past --folder @/alerted --final --window 7 --slide 7 {grid}")
+    alerts = spark.read.parquet(str(tmp_path / "alerted/results"))
+    assert rows(alerts.select("zone", "ratio")) == [(3, 3)]
+
+
 def test_merging_a_day_of_records(spark, tmp_path, run):
     record = dict(reported_at=at(0), x=1, y=1, co=2)
     history(EMS, record, record | {"co": 4}).write.parquet(str(tmp_path / "day"))

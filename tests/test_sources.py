@@ -11,6 +11,8 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kerbflow.plans.audits.messages import late_reports
+from kerbflow.plans.ingest.compaction import compact_snapshots
 from kerbflow.sources.batch_log import BatchLog
 from kerbflow.sources.feeds import FCD
 from kerbflow.sources.scratch import Scratch, materialize, shared_folder
@@ -23,7 +25,7 @@ from kerbflow.sources.topics import (
     to_kafka_records,
 )
 from kerbflow.sources.traces import TraceFolder
-from tests.support import at, frame, rows
+from tests.support import at, clock, fcd, frame, rows
 
 PAIRS = "day int, value string"
 KAFKA_RECORDS = "partition int, offset long, timestamp timestamp, value binary"
@@ -61,6 +63,19 @@ def test_a_stored_table_replaces_only_the_named_partitions(spark, tmp_path):
     assert sorted(obsolete) == [(2, "b"), (3, "c")]
 
 
+def test_a_writer_retires_its_own_old_versions_and_no_others(spark, tmp_path):
+    schema = frame(PAIRS, []).schema
+    StoredTable.create(spark, str(tmp_path), schema, "day").replace(frame(PAIRS, [(1, "earlier")]))
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(frame(PAIRS, [(1, "first"), (2, "untouched")]))
+    for batch in range(20):
+        table.replace(frame(PAIRS, [(1, str(batch))]))
+    assert sorted(rows(StoredTable(spark, str(tmp_path)).read())) == [(1, "19"), (2, "untouched")]
+    obsolete = [row for path in table.superseded() for row in rows(spark.read.parquet(path))]
+    assert sorted(obsolete) == [(1, "18"), (1, "earlier")]
+    assert len(list(tmp_path.glob("data/*"))) == len(list(tmp_path.glob("commits/*.json"))) == 4
+
+
 def test_a_failed_write_leaves_a_stored_table_as_it_was(spark, tmp_path):
     first = frame(PAIRS, [(1, "a"), (2, "b")])
     table = StoredTable.create(spark, str(tmp_path), first.schema, "day")
@@ -110,6 +125,7 @@ def test_kafka_addresses_and_options():
     topic = open_topic("kafka://a:1,b:2", "fcdTopic", {"minPartitions": "64"})
     shared = {"kafka.bootstrap.servers": "a:1,b:2", "minPartitions": "64"}
     reading = {"subscribe": "fcdTopic", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "9"}
+    reading["includeHeaders"] = "true"
     writing = {"topic": "fcdTopic", "kafka.acks": "all", "kafka.linger.ms": "10"}
     assert topic.source_options(9) == shared | reading and topic.sink_options() == shared | writing
 
@@ -121,7 +137,8 @@ def test_kafka_is_read_and_written_through_sparks_connector(spark):
         patch.object(DataStreamReader, "load", return_value=records) as load_stream,
         patch.object(DataFrameWriter, "save") as save,
     ):
-        assert rows(topic.read(spark)) == rows(topic.stream(spark, 9)) == [(0, at(0), b"a")]
+        assert rows(topic.read(spark)) == rows(topic.stream(spark, 9))
+        assert rows(from_kafka_records(records).drop("message_id")) == [(at(0), b"a")]
         topic.publish(frame("message string", [("a",)]), "first")
     load.assert_called_once_with(format="kafka", **topic.source_options())
     load_stream.assert_called_once_with(format="kafka", **topic.source_options(9))
@@ -137,6 +154,30 @@ def test_kafka_records_are_unkeyed_and_keep_their_order():
     assert [row[1:] for row in sorted(rows(read))] == [(at(0), None), (at(1), b"b"), (at(2), b"c")]
 
 
+def test_kafka_partitions_with_distant_offsets_make_no_report_late():
+    records = [(n % 2, n // 2 + n % 2 * 1000, at(n), fcd(n * 1000)) for n in range(120)]
+    messages = from_kafka_records(frame(KAFKA_RECORDS, [*records, (0, 2**63 - 1, at(120), fcd(0))]))
+    assert [row.behind_ms for row in rows(late_reports({FCD: messages}))] == [119_000]
+
+
+def test_snapshots_and_line_order_are_recovered_from_kafka_headers(spark, tmp_path):
+    topic, sent = KafkaTopic("a:1", "own"), []
+    with patch.object(DataFrameWriter, "save", lambda writer, **_: sent.extend(rows(writer._df))):
+        for delivery, counts in [("job-0", ["a;1", "b;1"]), ("job-1", ["a;2", "b;1"])]:
+            lines = enumerate(f"0;{clock(0)};{clock(5)};{count};" for count in counts)
+            topic.publish(frame("line_no bigint, message string", lines), delivery)
+    schema = f"{KAFKA_RECORDS}, headers array<struct<key: string, value: binary>>"
+    records = frame(schema, [(n % 2, n // 2, at(n), *record) for n, record in enumerate(sent)])
+    with patch.object(DataFrameReader, "load", return_value=records):
+        published = topic.read_published(spark, "delivery string, line_no bigint")
+        snapshots = topic.read_deliveries(spark)
+    assert [row.message[-4:] for row in sorted(rows(published))] == ["a;1;", "b;1;", "a;2;", "b;1;"]
+    assert sorted(rows(compact_snapshots(snapshots, str(tmp_path / "compacted")))) == [
+        ("a", 0, at(0), 2, at(0), at(2), 2),
+        ("b", 0, at(0), 1, at(0), at(0), 1),
+    ]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [FCD.header, "", 'a\rb;"\r', *(f"{n};{'x' * (n % 50)}" for n in range(400))]
     (tmp_path / "recording_id=4").mkdir()

@@ -9,23 +9,28 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from kerbflow import streaming
 from kerbflow.catalog import sql_statements
 from kerbflow.functions.times import Encoding
 from kerbflow.operators.summaries import LANE_COUNTS, ZONE_MEANS
+from kerbflow.operators.window_functions import FrameFunction, PythonFunction
 from kerbflow.operators.windows import SLIDING, TUMBLING, Windows, bounds_in_millis
 from kerbflow.plans.ingest.compaction import compact_snapshots
 from kerbflow.sources.feeds import EMS, FCD
+from kerbflow.sources.stored_table import StoredTable
 from kerbflow.sources.tables import MESSAGE_SCHEMA, read_table, table_path
 from kerbflow.sources.topics import FolderTopic
 from kerbflow.sources.traces import TraceFolder
 from kerbflow.streaming.alerts import nox_baselines, start_nox_alerts
 from kerbflow.streaming.arrival_time import await_idle, start_arrival_windows
+from kerbflow.streaming.backlog import replay
+from kerbflow.streaming.custom import LANE_SPEEDS, start_window_function
 from kerbflow.streaming.event_time import start_closed_windows, start_on_time_counts
 from kerbflow.streaming.landing import start_landing
 from kerbflow.streaming.publishing import start_publishing
-from kerbflow.streaming.runner import Job, Run
+from kerbflow.streaming.runner import Job, LostReportsError, Run
 from kerbflow.streaming.serving import (
     start_deduplicated_means,
     start_lane_count_table,
@@ -76,6 +81,12 @@ class Harness:
     def run(self, **options) -> Run:
         return Run(str(self.folder / "job"), **options)
 
+    def in_batches(self, batches: int, *feeds):
+        """A run and sources that replay the feeds in so many batches."""
+        size = sum(file.stat().st_size for file in self.folder.glob("*/*.parquet"))
+        files = batches * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return replay(self.spark, *map(self.topics.get, feeds), bytes_per_file=size // files + 1)
+
     def forget_last_batch(self) -> None:
         """Leave the job as if it had stopped between writing its last batch and noting that."""
         commits = (self.folder / "job/checkpoint/commits").glob("[0-9]*")
@@ -123,6 +134,10 @@ RESTARTED = {
         EMS,
         partial(start_arrival_windows, summary=ZONE_MEANS, windows=Windows(5, 12)),
     ),
+    "fcd_window_function_stream": (
+        FCD,
+        partial(start_window_function, feed=FCD, keys=["lane", "zone"], function=LANE_SPEEDS),
+    ),
     "ems_landing_stream": (EMS, partial(start_landing, feed=EMS)),
     "fcd_on_time_counts_stream": (FCD, start_on_time_counts),
     "ems_dedup_means_stream": (EMS, start_deduplicated_means),
@@ -171,13 +186,54 @@ def test_the_join_forgets_reports_that_can_no_longer_match(spark, harness):
     for second in (0, 100):
         harness.send(EMS, ems(clock(second)), arrival=second)
         harness.send(FCD, fcd(clock(second)), arrival=second + 30)
-    job = start_feed_join(spark, harness.topics[EMS], harness.topics[FCD], harness.run())
+    job = start_feed_join(spark, harness.topics[EMS], harness.topics[FCD], harness.run(), salts=1)
     assert job.finish().count() == 2
     # Only the second pair is left; its delayed position report is held in two bands.
     state = job.query.lastProgress.stateOperators[0]
     assert (state.numRowsRemoved, state.numRowsTotal) == (3, 3)
 
 
+def test_the_joins_state_does_not_grow_with_the_length_of_the_feeds(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    def peak_state(batches: int) -> int:
+        (tmp_path / str(batches)).mkdir()
+        harness, seconds = Harness(session, tmp_path / str(batches)), range(200 * batches)[::-1]
+        for feed, line in ((EMS, ems), (FCD, fcd)):
+            sent = [(second, at(second), line(clock(second))) for second in seconds]
+            harness.deliver(feed, arrow_table(MESSAGE_SCHEMA, sent))
+        run, feeds = harness.in_batches(batches, EMS, FCD)
+        job = start_feed_join(session, *feeds, run)
+        assert job.finish().count() == len(seconds)
+        states = (progress.stateOperators[0] for progress in job.query.recentProgress)
+        return max(state.numRowsTotal + state.numRowsRemoved for state in states)
+
+    assert peak_state(6) <= 1.1 * peak_state(3)
+
+
+@pytest.mark.parametrize("emissions, positions", [(60, 1), (1, 60)])
+def test_a_burst_of_one_resent_report_is_joined_by_several_tasks(harness, emissions, positions):
+    harness.send(EMS, *[ems(clock(0))] * emissions)
+    harness.send(FCD, *[fcd(clock(0))] * positions)
+    pairs = start_feed_join(harness.spark, *harness.topics.values(), harness.run()).finish()
+    by_task = [count for _, count in rows(pairs.groupBy(F.input_file_name()).count())]
+    assert sum(by_task) == 60 and max(by_task) < 45
+
+
+def test_last_positions_write_only_the_changed_vehicles(spark, harness):
+    def stored_rows_after(second, vehicles):
+        harness.send(FCD, *(fcd(clock(second), vehicle=vehicle) for vehicle in range(vehicles)))
+        job = start_last_positions(spark, harness.topics[FCD], harness.run(), compact_every=2)
+        latest = [row.reported_at for row in rows(job.finish())]
+        assert len(latest) == 900 and latest.count(at(second)) == vehicles
+        harness.forget_last_batch()
+        return StoredTable(spark, harness.run().path("results")).read().count()
+
+    sizes = [stored_rows_after(*batch) for batch in enumerate([900, 40, 30, 2])]
+    assert sizes == [900, 940, 900, 902]
+
+
 def test_snapshots_are_whole_ordered_and_can_be_compacted(spark, harness, capsys):
     for lanes in ("abb", "caac", "c"):
         harness.send(FCD, *(fcd(clock(1), lane=lane) for lane in lanes), "cut short")
@@ -191,6 +247,7 @@ def test_snapshots_are_whole_ordered_and_can_be_compacted(spark, harness, capsys
     ]
     shown = [line.partition("Lane: ")[2] for line in capsys.readouterr().out.splitlines()]
     assert shown == ["b, Count: 2", "a, Count: 3", "a, Count: 3"]
+    assert len(list(harness.folder.glob("job/results/batch=*"))) == 2
     topic = harness.output.read(spark)
     first, second, third = sorted({message.arrived_at for message in rows(topic)})
     assert sorted(rows(compact_snapshots(topic, str(harness.folder / "compacted")))) == [
@@ -215,6 +272,56 @@ def test_an_arrival_window_is_published_once_when_it_closes(spark, harness):
     assert run(final=True) == run(final=True) == [["2"], ["1"]]
 
 
+def test_a_report_that_comes_too_late_fails_the_run_unless_loss_is_accepted(spark, harness):
+    for arrival in (0, 6, 7, 4, 8):
+        harness.send(FCD, fcd(0), arrival=arrival)
+    start = partial(start_arrival_windows, spark, harness.topics[FCD], summary=LANE_COUNTS)
+    with pytest.raises(LostReportsError, match="1 rows came too late"):
+        start(harness.run(batch_limit=1)).wait()
+    job = start(Run(str(harness.folder / "lossy"), batch_limit=1, final=True, accept_loss=True))
+    assert sum(row.reports for row in rows(job.finish())) == 4 and job.dropped() == 1
+
+
+def test_input_after_a_final_run_fails(spark, harness):
+    start = partial(start_arrival_windows, spark, harness.topics[FCD], summary=LANE_COUNTS)
+    harness.send(FCD, fcd(0))
+    start(harness.run(final=True)).wait()
+    harness.send(FCD, fcd(0), arrival=60)
+    with pytest.raises(LostReportsError, match="a final run has closed"):
+        start(harness.run(accept_loss=True)).wait()
+
+
+def test_many_unordered_files_in_bounded_batches_give_the_one_batch_result(harness, odd_dir):
+    table = pq.read_table(table_path(odd_dir, "fcd_messages"))
+    for part in range(5):
+        harness.deliver(FCD, table.take(list(range(part, len(table), 5))))
+    run, (source,) = harness.in_batches(3, FCD)
+    job = start_arrival_windows(harness.spark, source, run, LANE_COUNTS, windows=SLIDING)
+    backlog = job.query
+    assert_result_of("fcd_arrival_sliding_stream", job.finish(), odd_dir)
+    assert max(progress.numInputRows for progress in backlog.recentProgress) < len(table) / 2
+
+
+@pytest.mark.parametrize("in_python", [False, True])
+def test_a_callers_function_gets_all_rows_of_a_window_across_a_restart(harness, in_python):
+    def summarise(_window, seen):
+        return {"n": len(seen), "mid": seen["nox"].median()}
+
+    columns = F.count("*").alias("n"), F.median("nox").alias("mid")
+    function = FrameFunction.of_aggregates(["nox"], *columns)
+    if in_python:
+        function = PythonFunction(("nox",), "n long, mid double", summarise)
+    for final, values in [(False, [0] * 10_001 + [10]), (True, [0, 20])]:
+        harness.send(EMS, *(ems(0, nox=nox) for nox in values))
+        source, run, output = harness.topics[EMS], harness.run(final=final), Output(harness.output)
+        job = start_window_function(
+            harness.spark, source, run, EMS, ["zone"], function, output=output
+        )
+        job.wait()
+    window = "window_start: 1704067200000;\twindow_end: 1704067205000"
+    assert harness.published() == [[f"|zone: 0;\t{window};\tn: 10004;\tmid: 0.0|"]]
+
+
 def test_a_window_is_still_published_after_its_topic_was_down(spark, harness):
     class Down:
         def publish(self, messages, delivery):
@@ -298,6 +405,16 @@ def test_a_vehicle_counts_once_across_batches(spark, harness):
     assert sorted(row[2:] for row in rows(job.finish())) == [(at(-30), 5, 3), (at(0), 5, 3)]
 
 
+def test_a_full_resend_changes_no_vehicle_estimate(spark, harness):
+    def estimates_after_sending():
+        lanes = [(size, vehicle) for size in (600, 3_000, 30_000) for vehicle in range(size)]
+        harness.send(FCD, *(fcd(clock(0), lane=size, vehicle=vehicle) for size, vehicle in lanes))
+        table = start_lane_vehicle_table(spark, harness.topics[FCD], harness.run()).finish()
+        return sorted(rows(table.drop("reports")))
+
+    assert estimates_after_sending() == estimates_after_sending()
+
+
 def test_landing_quarantines_the_original_bytes(spark, harness):
     # The broken payloads are made up for the test.
     harness.send(FCD, fcd(1500), b"\xfe;", None)
@@ -343,6 +460,14 @@ def test_a_watched_folder_counts_each_file_once(spark, harness):
     assert counts_after("recording_id=2/a.csv", fcd(3, lane="")) == [(1, '"q', 2), (2, "", 1)]
 
 
+def test_a_watched_file_loses_no_line_to_a_blank_header_or_a_noncharacter(spark, harness):
+    lines = ["", fcd(1), fcd(1, vehicle="a\uffffb"), fcd(1, vehicle="\ufffe")]
+    (harness.folder / "trace.csv").write_text("\n".join(lines))
+    folder = TraceFolder(str(harness.folder / "trace.csv"))
+    counts = start_trace_counts(spark, folder, harness.run(), windows=TUMBLING).finish()
+    assert rows(counts.select("reports")) == [(3,)]
+
+
 def test_snapshot_messages_read_back_as_their_means(spark, data_dir):
     result = rows(streaming.ems_zone_means_stream(spark, data_dir))
     expected = rows(duck_over(data_dir).sql(sql_statements()["ems_zone_means"]).to_arrow_table())
@@ -380,6 +505,6 @@ def test_a_missing_source_is_an_error_and_not_an_empty_feed(spark, harness):
         start_lane_count_table(spark, harness.topics[FCD], harness.run())
 
 
-def test_a_final_run_cannot_be_paced():
+def test_a_final_run_cannot_go_on_for_ever():
     with pytest.raises(ValueError, match="final"):
-        Run("anywhere", batch_limit=1, final=True)
+        Run("anywhere", interval="1 second", final=True)
