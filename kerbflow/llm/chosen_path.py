@@ -6,7 +6,8 @@ token positions, and for each of them splits into the sets that share the token
 threshold thus stay together in one child on average, and less similar ones soon part. Splitting
 ends when a bucket is small, or when its sets are so alike that splitting would only copy it.
 
-Every level of the recursion is a Spark aggregation, so no bucket is ever gathered in a task.
+Every level of the recursion is a Spark aggregation, so no bucket is ever gathered in a task. Both
+sides of its joins grow with the corpus, so they are shuffled at every size and never broadcast.
 """
 
 import itertools
@@ -91,20 +92,22 @@ def final_buckets(sets: DataFrame, threshold: float, recall: float, limit: int)
 
 
 def _descend(sets: DataFrame, members: DataFrame, threshold: float, limit: int) -> list[DataFrame]:
-    """The members of the final buckets of each level."""
+    """The members of each level's final buckets. Only sets that still split are carried on."""
     levels = []
     while True:
         children = _split(members, threshold)
         content = F.bit_xor(F.xxhash64("set_id")).alias("bucket")
         sizes = children.groupBy("path").agg(F.count("*").alias("size"), content)
-        placed = stored(children.join(stored(sizes.where("size > 1")), "path"))
+        placed = stored(children.join(stored(sizes.where("size > 1")).hint("merge"), "path"))
         large = placed.where(F.col("size") > limit).groupBy("path")
         likeness = large.agg(_mean_similarity().alias("similarity"))
         mixed = stored(likeness.where(F.col("similarity") < _ALIKE * threshold).select("path"))
         levels.append(placed.join(mixed, "path", "left_anti").select("set_id", "bucket", "size"))
         if mixed.isEmpty():
             return levels
-        members = placed.join(mixed, "path").select("path", "set_id").join(sets, "set_id")
+        paths = placed.join(mixed, "path").groupBy("set_id").agg(F.expr("array_agg(path) AS paths"))
+        sets = stored(sets.select("set_id", "tokens", "bits").join(paths.hint("merge"), "set_id"))
+        members = sets.withColumn("path", F.explode("paths"))
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:

@@ -102,5 +102,6 @@ def jaccard_join(
 
     wanted = stored(sets.join(jobs, "set_id", "left_semi").select("key", "set_id", "copies"))
     keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    texts = keyed.join(wanted, "key").drop("key").dropDuplicates(["set_id"])
+    # The wanted keys grow with the corpus, so they are never broadcast. Hashing spares a sort.
+    texts = keyed.join(wanted.hint("shuffle_hash"), "key").drop("key").dropDuplicates(["set_id"])
     return JaccardJoin(docs, members, sets, stored(verified_links(jobs, texts, threshold, width)))

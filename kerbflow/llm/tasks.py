@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbflow.llm.ragged import slices
-from kerbflow.session import default_settings
+from kerbflow.session import default_settings, task_count
 from kerbflow.sources.scratch import materialize
 
 # Arrays with an entry per character should stay in the processor's cache.
@@ -127,7 +127,9 @@ def map_groups(
         for _, parts in groupby(runs(batches), itemgetter(0)):
             yield from function(pa.concat_batches([part for _, part in parts]))
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), by_group, schema)
+    # Python's time per group counts for more than the bytes by which Spark would size the tasks.
+    dealt = rows.repartition(task_count(rows.sparkSession), *keys)
+    return map_batches(dealt.sortWithinPartitions(*keys), by_group, schema)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
