@@ -14,7 +14,7 @@ that it names belong to the store, so files left by a lost executor do no harm.
 """
 
 import hashlib
-import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -72,7 +72,7 @@ class TokenStore:
         serializer = _Serializer(ChunkTokenizer(tokenizer_path), end_id)
         shared = share(self.spark, serializer)
         dictionary = _train_dictionary(texts, shared, dictionary_bytes, sample_bytes)
-        files = _Files(self.path)
+        files = _Files(root.uri())
         dictionary_hash = files.write_dictionary(dictionary)
 
         def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -98,7 +98,7 @@ class TokenStore:
         ``ids`` is an array or, if ``packed``, bytes with little-endian unsigned 32-bit integers.
         A damaged frame or dictionary fails the job.
         """
-        files = _Files(self.path)
+        files = _Files(Location(self.spark, self.path).uri())
 
         def read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
@@ -157,7 +157,7 @@ def _with_global_starts(written: DataFrame) -> DataFrame:
 class _Files:
     """The binary files of a store, as tasks read and write them."""
 
-    root: str
+    uri: str
 
     def write_dictionary(self, dictionary: bytes) -> str:
         digest = hashlib.sha256(dictionary).hexdigest()
@@ -219,8 +219,8 @@ class _Files:
         return Ragged.of_sizes(np.concatenate(arrays).astype("<i4"), list(map(len, arrays)))
 
     def _locate(self, name: str) -> tuple[FileSystem, str]:
-        path = f"{self.root}/{name}"
-        return FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+        # Hadoop and PyArrow have different names for the same object store.
+        return FileSystem.from_uri(re.sub("^s3a:", "s3:", f"{self.uri}/{name}"))
 
 
 def _adjacent(entries: list[dict]) -> list[list[dict]]:
