@@ -20,35 +20,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.ragged import ranges
+from kerbflow.llm.ragged import Ragged, ranges
 from kerbflow.llm.tasks import Columns, map_groups, stored
 
 # A key is a tree's number followed by a hash string, so that all trees sort into one array.
 _STRING_BITS = 56
 _MOST_TREES = 1 << (64 - _STRING_BITS)
-_FOREST = "shard long, dims int, ids binary, vectors binary, keys binary, members binary"
+_FOREST = (
+    "shard long, dims int, place int, vec_id long, embedding array<double>, "
+    "keys binary, members binary"
+)
 _FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
 
 
 def build_forest(vectors: DataFrame, trees: int = 64, shard_size: int = 16_384) -> DataFrame:
     """Index every usable row of ``vec_id`` and ``embedding``; see ``nearest_neighbours``.
 
-    The index is a plain table with a row per shard, and may be written and read again.
+    The index is a plain table that may be written and read again. The row at a ``place`` of a shard
+    holds one vector and, for every tree, the key at that place and the place of that key's vector.
     """
     if not 0 < trees <= _MOST_TREES:
         raise ValueError(f"a forest has 1 to {_MOST_TREES} trees")
 
     def build(shard: pa.RecordBatch) -> Iterator[Columns]:
+        shard = shard.sort_by("vec_id")
         points = _matrix(shard["embedding"])
         keys = _keys(points - points.mean(axis=0), trees)
         order = np.argsort(keys, axis=0)
+        per_row = np.full(len(points), trees)
+        ascending = np.take_along_axis(keys, order, axis=0)
         yield {
-            "shard": shard["shard"][:1],
-            "dims": shard["dims"][:1],
-            "ids": [shard["vec_id"].to_numpy().tobytes()],
-            "vectors": [points.tobytes()],
-            "keys": [np.take_along_axis(keys, order, axis=0).T.tobytes()],
-            "members": [order.astype(np.int32).T.tobytes()],
+            **{name: shard[name] for name in shard.schema.names},
+            "place": np.arange(len(points)),
+            "keys": Ragged.of_sizes(ascending.ravel(), per_row).to_bytes(),
+            "members": Ragged.of_sizes(order.astype(np.int32).ravel(), per_row).to_bytes(),
         }
 
     usable = stored(_usable(vectors))
@@ -78,7 +83,7 @@ def nearest_neighbours(
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
         ids, points = block["vec_id"].to_numpy(), _matrix(block["embedding"].combine_chunks())
-        return ShardForest.of_row(shard.to_pylist()[0]).search(ids, points, k, recall)
+        return ShardForest.of_rows(shard).search(ids, points, k, recall)
 
     usable = stored(_usable(queries))
     blocks = max(1, math.ceil(usable.count() / block_size))
@@ -97,7 +102,7 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class ShardForest:
-    """The trees of one shard: ascending ``keys``, and the row of ``points`` that each stands for."""
+    """One shard's trees: ascending ``keys``, and the row of ``points`` that each stands for."""
 
     ids: np.ndarray
     points: np.ndarray
@@ -105,14 +110,15 @@ class ShardForest:
     members: np.ndarray
 
     @classmethod
-    def of_row(cls, row: dict) -> "ShardForest":
-        """The forest in a row of the index."""
-        return cls(
-            ids=np.frombuffer(row["ids"], np.int64),
-            points=np.frombuffer(row["vectors"]).reshape(-1, row["dims"]),
-            keys=np.frombuffer(row["keys"], np.uint64),
-            members=np.frombuffer(row["members"], np.int32),
-        )
+    def of_rows(cls, rows: pa.Table) -> "ShardForest":
+        """The forest in one shard's rows of the index."""
+        (shard,) = rows.sort_by("place").combine_chunks().to_batches()
+
+        def tree_by_tree(name: str, dtype: type) -> np.ndarray:
+            return Ragged.of_bytes(shard[name], dtype).values.reshape(len(shard), -1).T.ravel()
+
+        keys, members = tree_by_tree("keys", np.uint64), tree_by_tree("members", np.int32)
+        return cls(shard["vec_id"].to_numpy(), _matrix(shard["embedding"]), keys, members)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> pa.Table:
         """The nearest ``k`` ids of this shard for each query."""
@@ -184,7 +190,7 @@ def _keys(centred: np.ndarray, trees: int) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) vec_id", "cast(embedding AS array<double>) embedding")
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
     return usable.distinct().withColumn("dims", F.size("embedding"))

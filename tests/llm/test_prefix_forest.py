@@ -35,11 +35,13 @@ def test_recall_over_several_shards_and_blocks(points):
     vectors = frame(SCHEMA, enumerate(points.tolist()))
     forest = build_forest(vectors, shard_size=700)
     result = nearest_neighbours(forest, vectors.where("vec_id % 50 = 0"), block_size=20)
-    assert forest.count() == 3 and recall_of(result, points, range(0, 1800, 50)) >= 0.95
+    assert forest.count() == 1800 and forest.select("shard").distinct().count() == 3
+    assert recall_of(result, points, range(0, 1800, 50)) >= 0.95
 
 
 def test_the_ascent_stops_early_where_neighbours_are_close(monkeypatch):
-    forest = ShardForest.of_row(build_forest(frame(SCHEMA, enumerate(CLUSTERED.tolist()))).first())
+    vectors = frame(SCHEMA, enumerate(CLUSTERED.tolist()))
+    forest = ShardForest.of_rows(build_forest(vectors).toArrow())
     measured, ascend = [], ShardForest.ascend
 
     def counting(self, keys):
@@ -64,7 +66,8 @@ def test_ties_repeats_and_unusable_vectors():
 
 def test_many_equal_vectors_give_the_smallest_ids():
     vectors = frame(SCHEMA, [(n, [0.5, 2]) for n in range(300, 0, -1)])
-    found = nearest_neighbours(build_forest(vectors, shard_size=100), vectors.where("vec_id = 2"), 3)
+    forest = build_forest(vectors, shard_size=100)
+    found = nearest_neighbours(forest, vectors.where("vec_id = 2"), k=3)
     assert sorted(rows(found)) == [(2, 1, 1, 0), (2, 2, 3, 0), (2, 3, 4, 0)]
 
 
@@ -76,4 +79,5 @@ def test_empty_tables():
 
 def test_recall_on_the_generated_embeddings(spark, large_dir):
     points = np.array([row.embedding for row in sorted(table(large_dir, "embeddings"))])
-    assert recall_of(nearest_embeddings(spark, large_dir), points, range(0, len(points), 100)) >= 0.9
+    found = nearest_embeddings(spark, large_dir)
+    assert recall_of(found, points, range(0, len(points), 100)) >= 0.9
