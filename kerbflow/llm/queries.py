@@ -122,6 +122,23 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        backoff_scores,
+        benchmark_contamination,
+        document_languages,
+        near_duplicate_classes,
+        nearest_embeddings,
+        piece_round_trip,
+        secret_spans,
+        stored_token_ids,
+        token_counts,
+        toxicity_scores,
+    )
+}
+
+
 def sql_of(query: Callable[[SparkSession, str], DataFrame]) -> str:
     """The statement for a query that has one, over views named like the tables."""
     shared, own = (files(__package__) / f"{name}.sql" for name in ("words", query.__name__))
