@@ -130,7 +130,7 @@ class LanguageModel:
 
 
 def fit_language_id(docs: DataFrame, sample_bytes: int = 3_000_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, on at most ``sample_bytes`` shared equally by the languages.
+    """Learn from ``text`` and ``lang``, on a sample of ``sample_bytes`` split evenly by language.
 
     Rows with a null language or no letter are skipped, and repeated rows count once. If none is
     left, the model calls every text undetermined.

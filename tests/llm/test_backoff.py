@@ -30,7 +30,8 @@ def scored(doc_id, text, counts: Counter, order: int) -> tuple:
     grams = [tuple(found[max(end - order, 0) : end]) for end in range(1, len(found) + 1)]
     total = math.fsum(math.log10(score(gram)) for gram in grams)
     backoffs, unseen = (sum(not counts[gram[-n:]] for gram in grams) for n in (order, 1))
-    return doc_id, len(found), total, backoffs, unseen, 10 ** (-total / len(found)) if found else None
+    perplexity = 10 ** (-total / len(found)) if found else None
+    return doc_id, len(found), total, backoffs, unseen, perplexity
 
 
 def test_each_document_is_scored_by_all_others_across_blocks_and_shards():

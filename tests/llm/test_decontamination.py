@@ -64,7 +64,8 @@ def test_recall_at_the_threshold_in_a_long_document():
 
 def test_only_contaminated_rows_are_dropped():
     clean = [row for row in ODD_ROWS if row[0] not in (5, 6)] + [LEAKS[2]]
-    assert bag(drop_contaminated(documents(ODD_ROWS + LEAKS), items(ITEMS))) == bag(documents(clean))
+    kept = drop_contaminated(documents(ODD_ROWS + LEAKS), items(ITEMS))
+    assert bag(kept) == bag(documents(clean))
 
 
 def test_empty_tables():

@@ -3,7 +3,6 @@
 from itertools import combinations
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.llm import bucket_links

@@ -31,7 +31,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder_with):
     given = [*ODD_ROWS, *clean, *toxic, *copies, leak, secret]
     folder = folder_with(given, labels, [(0, prose(1, 15))])
     odd_copies = [(2, ""), (None, None), ODD_ROWS[7]]
-    changes = [(toxic, []), (copies + odd_copies, []), ([leak], []), ([secret], [(403, "[REDACTED] !")])]
+    masked = (403, "[REDACTED] !")
+    changes = [(toxic, []), (copies + odd_copies, []), ([leak], []), ([secret], [masked])]
 
     docs, expected = read_corpus_table(spark, folder, "documents"), bag(given)
     for (_, stage), (removed, added) in zip(STAGES, changes):

@@ -20,6 +20,8 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, table
 from tests.support import rows
 
 NOISE = Random(0).randbytes
+FRAGMENTS = [*"\"' =:é.", "ToKen", "ſecret", "apikey=", "AKIA", "0a" * 4, "0a" * 12, "7" * 6]
+HOSTILE = ["a", "ab:", "eyJ", "token ", "-----BEGIN A-----", "A" * 64 + "\n"]
 
 
 def der(tag: int, *parts: bytes) -> bytes:
@@ -129,13 +131,13 @@ def test_no_damage_makes_the_parser_fail(key, at, new, dropped):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"\"' =:é.", "ToKen", "ſecret", "apikey", "AKIA", "0a" * 4, "7" * 6])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_pattern_spans_follow_their_definition(parts):
     text = "".join(parts)
     assert [span[:3] for span in find_secrets(text) if not span.confirmed] == by_patterns(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "ab:", "eyJ", "token ", "-----BEGIN A-----", "A" * 64 + "\n"])
+@pytest.mark.parametrize("unit", HOSTILE)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     find_secrets(unit * (500_000 // len(unit)))
