@@ -83,8 +83,8 @@ def start_feed_join(
 ) -> Job:
     """Pair the two feeds' reports of one vehicle and time that arrive within ``max_apart_s``.
 
-    A report is forgotten once both feeds are that far, plus ``allowance_s``, past its arrival. State
-    is thus one batch and that many seconds of the feeds, however long they run.
+    A report is forgotten once both feeds are that far, plus ``allowance_s``, past its arrival.
+    State is thus one batch and that many seconds of the feeds, however long they run.
 
     A stuck device may resend one report without end. So the join key includes a band of delay,
     which spreads the copies over the tasks; only a position report that is itself delayed reaches
