@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.ragged import Ragged
 from kerbflow.llm.tasks import chunked_udf, stored, uniform_hash
 from kerbflow.llm.words import mix, shingle_sets
+from kerbflow.sources.scratch import Scratch
 
 TOKENS = 128
 
@@ -94,20 +95,29 @@ def final_buckets(sets: DataFrame, threshold: float, recall: float, limit: int)
 def _descend(sets: DataFrame, members: DataFrame, threshold: float, limit: int) -> list[DataFrame]:
     """The members of each level's final buckets. Only sets that still split are carried on."""
     levels = []
-    while True:
-        children = _split(members, threshold)
-        content = F.bit_xor(F.xxhash64("set_id")).alias("bucket")
-        sizes = children.groupBy("path").agg(F.count("*").alias("size"), content)
-        placed = stored(children.join(stored(sizes.where("size > 1")).hint("merge"), "path"))
-        large = placed.where(F.col("size") > limit).groupBy("path")
-        likeness = large.agg(_mean_similarity().alias("similarity"))
-        mixed = stored(likeness.where(F.col("similarity") < _ALIKE * threshold).select("path"))
-        levels.append(placed.join(mixed, "path", "left_anti").select("set_id", "bucket", "size"))
-        if mixed.isEmpty():
-            return levels
-        paths = placed.join(mixed, "path").groupBy("set_id").agg(F.expr("array_agg(path) AS paths"))
-        sets = stored(sets.select("set_id", "tokens", "bits").join(paths.hint("merge"), "set_id"))
-        members = sets.withColumn("path", F.explode("paths"))
+    with Scratch(sets.sparkSession) as scratch:
+        while True:
+            placed = stored(_in_shared_buckets(_split(members, threshold), scratch))
+            large = placed.where(F.col("size") > limit).groupBy("path")
+            likeness = large.agg(_mean_similarity().alias("similarity"))
+            mixed = stored(likeness.where(F.col("similarity") < _ALIKE * threshold).select("path"))
+            final = placed.join(mixed, "path", "left_anti")
+            levels.append(final.select("set_id", "bucket", "size"))
+            if mixed.isEmpty():
+                return levels
+            by_set = placed.join(mixed, "path").groupBy("set_id")
+            paths = by_set.agg(F.collect_list("path").alias("paths"))
+            still_open = sets.select("set_id", "tokens", "bits").join(paths.hint("merge"), "set_id")
+            sets = stored(still_open, scratch)
+            members = sets.withColumn("path", F.explode("paths"))
+
+
+def _in_shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members that are not alone, with their bucket's ``size`` and a hash of its content."""
+    content = F.bit_xor(F.xxhash64("set_id")).alias("bucket")
+    sizes = members.groupBy("path").agg(F.count("*").alias("size"), content)
+    # Spark can split a crowded bucket in this join only if neither side ends in an aggregation.
+    return members.join(stored(sizes.where("size > 1"), scratch).hint("merge"), "path")
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:

@@ -9,6 +9,7 @@ from kerbflow.llm.bucket_links import candidate_jobs, verified_links
 from kerbflow.llm.chosen_path import final_buckets, least_agreement, set_summary
 from kerbflow.llm.tasks import row_key, stored, whole_text
 from kerbflow.operators.graphs import connected_components
+from kerbflow.sources.scratch import Scratch
 
 _EDGES_PER_TASK = 100_000
 
@@ -45,7 +46,7 @@ class JaccardJoin:
         return rows.join(stored(by_set), "fingerprint").drop("fingerprint")
 
     def pairs(self) -> DataFrame:
-        """Each link between two sets once: ``doc_id``, ``other_id`` and their exact ``jaccard``."""
+        """Each link between two sets once: ``doc_id``, ``other_id`` and the exact ``jaccard``."""
         ids = self.sets.select("set_id", "key.doc_id")
         each = self.links.select("set_id", F.inline(F.arrays_zip("partners", "similarities")))
         named = each.join(ids, "set_id").join(ids.toDF("partners", "other_id"), "partners")
@@ -86,22 +87,29 @@ def jaccard_join(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
-    summary = set_summary(whole_text(), width).alias("summary")
-    members = stored(docs.select(row_key().alias("key"), summary).select("key", "summary.*"))
+    with Scratch(docs.sparkSession) as scratch:
+        summary = set_summary(whole_text(), width).alias("summary")
+        summaries = docs.select(row_key().alias("key"), summary).select("key", "summary.*")
+        summaries = stored(summaries, scratch)
+        sketched = stored(_distinct_sets(summaries), scratch)
+        buckets = final_buckets(sketched, threshold, recall, bucket_limit)
+        agreement = least_agreement(threshold, recall)
+        jobs = stored(candidate_jobs(buckets, sketched, threshold, agreement, bucket_limit))
+        members = stored(summaries.select("key", "fingerprint"))
+        sets = stored(sketched.select("set_id", "fingerprint", "key", "copies"))
+
+    wanted = stored(sets.join(jobs, "set_id", "left_semi").drop("fingerprint"))
+    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    # The wanted keys grow with the corpus, so they are never broadcast. Hashing spares a sort.
+    texts = keyed.join(wanted.hint("shuffle_hash"), "key").drop("key").dropDuplicates(["set_id"])
+    return JaccardJoin(docs, members, sets, stored(verified_links(jobs, texts, threshold, width)))
+
+
+def _distinct_sets(summaries: DataFrame) -> DataFrame:
     same_for_copies = ["n_shingles", "tokens", "sketch", "bits"]
-    collapsed = members.groupBy("fingerprint").agg(
+    collapsed = summaries.groupBy("fingerprint").agg(
         F.count("*").alias("copies"),
         F.min("key").alias("key"),
         *(F.first(name).alias(name) for name in same_for_copies),
     )
-    sets = stored(collapsed.withColumn("set_id", F.monotonically_increasing_id()))
-
-    buckets = final_buckets(sets, threshold, recall, bucket_limit)
-    agreement = least_agreement(threshold, recall)
-    jobs = stored(candidate_jobs(buckets, sets, threshold, agreement, bucket_limit))
-
-    wanted = stored(sets.join(jobs, "set_id", "left_semi").select("key", "set_id", "copies"))
-    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    # The wanted keys grow with the corpus, so they are never broadcast. Hashing spares a sort.
-    texts = keyed.join(wanted.hint("shuffle_hash"), "key").drop("key").dropDuplicates(["set_id"])
-    return JaccardJoin(docs, members, sets, stored(verified_links(jobs, texts, threshold, width)))
+    return collapsed.withColumn("set_id", F.monotonically_increasing_id())

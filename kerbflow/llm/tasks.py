@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow.llm.ragged import slices
 from kerbflow.session import default_settings, task_count
-from kerbflow.sources.scratch import materialize
+from kerbflow.sources.scratch import Scratch
 
 # Arrays with an entry per character should stay in the processor's cache.
 CHUNK_BYTES = 1 << 17
@@ -58,10 +58,13 @@ def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     return rows.withColumn(holder, struct).withColumns(fields)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Continue from a table in the shared folder, and free the shuffle files that led to it."""
+def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Continue from a table in the shared folder, and free the shuffle files that led to it.
+
+    The table lasts as long as ``scratch`` does or, without one, as long as the application.
+    """
     with default_settings(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
-        return materialize(rows)
+        return (scratch or Scratch(rows.sparkSession)).store(rows)
 
 
 def chunks(values: pa.Array, budget: int = CHUNK_BYTES) -> list[slice]:
