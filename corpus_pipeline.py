@@ -11,6 +11,7 @@ or repeated ids and other columns make no difference, and an empty table gives a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.llm.cli import main
 from kerbflow.llm.decontamination import drop_contaminated
 from kerbflow.llm.near_duplicates import jaccard_join
 from kerbflow.llm.pieces import decode_pieces, encode_pieces
@@ -19,6 +20,7 @@ from kerbflow.llm.secret_scan import redact_secrets
 from kerbflow.llm.tables import read_corpus_table, tokenizer_file
 from kerbflow.llm.tasks import id_and_text, stored
 from kerbflow.llm.toxicity import toxicity
+from kerbflow.sources.scratch import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +63,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch(spark) as between_stages:
+        for _, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, sf_dir), between_stages)
+        _, last_stage = STAGES[-1]
+        return stored(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    main({"run": run})
