@@ -4,8 +4,8 @@ A shared or faulty device can send a large part of a feed under one id. So a veh
 cut into slices of time. A row near a slice's border is also lent to the slice across it, where it
 serves as a neighbour and is then dropped.
 
-:func:`slice_rows` does the only shuffle of all rows. What follows it may filter and reshape them,
-as long as it keeps the ``SLICE`` column and leaves one row per vehicle, slice and time.
+:func:`slice_rows` does the only shuffle here. What follows it may filter and reshape the rows, as
+long as it keeps the ``SLICE`` column and leaves one row per vehicle, slice and time.
 """
 
 from collections.abc import Mapping, Sequence

@@ -18,7 +18,7 @@ from kerbflow.sources.tables import MESSAGE_SCHEMA
 from kerbflow.sources.topics import FolderTopic, Source, file_stream
 from kerbflow.streaming.runner import Run
 
-BYTES_PER_FILE = 32 << 20
+BYTES_PER_FILE = 128 << 20
 
 
 def replay(

@@ -1,6 +1,7 @@
 """Topics, trace files and stored tables."""
 
 import gzip
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -154,6 +155,12 @@ def test_kafka_records_are_unkeyed_and_keep_their_order():
     assert [row[1:] for row in sorted(rows(read))] == [(at(0), None), (at(1), b"b"), (at(2), b"c")]
 
 
+def test_kafka_records_of_one_instant_have_ids_of_their_own():
+    places = [(0, 2**63 - 2), (0, 2**63 - 1), (1, 0), (1, 1)]
+    read = rows(from_kafka_records(frame(KAFKA_RECORDS, [(*p, at(0), b"") for p in places])))
+    assert all(first.message_id < second.message_id for first, second in pairwise(read))
+
+
 def test_kafka_partitions_with_distant_offsets_make_no_report_late():
     records = [(n % 2, n // 2 + n % 2 * 1000, at(n), fcd(n * 1000)) for n in range(120)]
     messages = from_kafka_records(frame(KAFKA_RECORDS, [*records, (0, 2**63 - 1, at(120), fcd(0))]))
