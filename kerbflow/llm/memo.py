@@ -2,32 +2,48 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Chunks of this size have about one distinct word in six.
-MEMO_CHUNK_BYTES = 1 << 21
+_OFFSET_BYTES = 4
 
 
 class WordMemo:
-    """Results of recently seen words, in two generations of about ``capacity`` words each."""
+    """Results of type ``kind`` for words of ``capacity`` bytes in all, and those of one look-up.
 
-    def __init__(self, capacity: int = 200_000) -> None:
-        self._capacity = capacity
-        self._young: dict[str, object] = {}
-        self._old: dict[str, object] = {}
+    The words with the fewest uses for their length are forgotten first. A look-up passes over all
+    that is remembered, so it should bring many words at once.
+    """
+
+    def __init__(self, kind: pa.DataType, capacity: int) -> None:
+        self.kind, self._capacity = kind, capacity
+        self._words, self._results = pa.array([], pa.string()), pa.array([], kind)
+        self._uses = np.zeros(0, np.int32)
 
     def look_up(
-        self, words: pa.Array, compute: Callable[[str], object], kind: pa.DataType
+        self, words: pa.Array, compute: Callable[[str], object]
     ) -> tuple[pa.Array, pa.Array]:
         """The results of the distinct words, and for each word the index of its result."""
-        if len(self._young) > self._capacity:
-            self._young, self._old = {}, self._young
-        young, old = self._young, self._old
+        if self._words.nbytes > self._capacity:
+            self._forget_a_third()
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(young.get, distinct))
-        for place, result in enumerate(results):
-            if result is None:
-                word = distinct[place]
-                results[place] = young[word] = old.pop(word, None) or compute(word)
-        return pa.array(results, kind), coded.indices
+        in_chunk = pc.index_in(self._words, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[in_chunk.drop_null().to_numpy()] = np.flatnonzero(in_chunk.is_valid())
+
+        new = coded.dictionary.filter(slots < 0)
+        results = pa.array(list(map(compute, new.to_numpy(False))), self.kind)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._results = pa.concat_arrays([self._results, results])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[slots] += 1
+        return self._results.take(slots), coded.indices
+
+    def _forget_a_third(self) -> None:
+        sizes = pc.binary_length(self._words).to_numpy() + _OFFSET_BYTES
+        best_first = np.argsort(sizes / self._uses)
+        kept = np.sort(best_first[np.cumsum(sizes[best_first]) <= self._capacity * 2 // 3])
+        self._words, self._results = self._words.take(kept), self._results.take(kept)
+        self._uses = (self._uses[kept] + 1) // 2

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.backtracking import BacktrackingEncoder
-from kerbflow.llm.memo import MEMO_CHUNK_BYTES, WordMemo
+from kerbflow.llm.memo import WordMemo
 from kerbflow.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, load_piece_model
 from kerbflow.llm.ragged import Ragged
 from kerbflow.llm.tasks import chunked_udf, share, whole_text
 
+_CHUNK_BYTES = 1 << 21
+_REMEMBERED_BYTES = 10_000_000
 _SPACE_MARK = "\u2581"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -35,7 +37,7 @@ def encode_pieces(
         ids = encoder.value.encode(texts, begin_and_end)
         return ids.to_bytes() if packed else ids.to_lists()
 
-    ids = chunked_udf(encode, "binary" if packed else "array<int>", MEMO_CHUNK_BYTES)
+    ids = chunked_udf(encode, "binary" if packed else "array<int>", _CHUNK_BYTES)
     count = F.octet_length("ids") / 4 if packed else F.size("ids")
     return docs.withColumn("ids", ids(whole_text())).withColumn("n_tokens", count.cast("long"))
 
@@ -70,7 +72,7 @@ class PieceEncoder:
         scores = {model.pieces[token]: model.scores[token] for token in normal}
         self._backtracking = BacktrackingEncoder(self._ids, scores)
         self._byte_ids = [model.pieces.index(f"<0x{byte:02X}>") for byte in range(256)]
-        self._memo = WordMemo()
+        self._memo = WordMemo(pa.binary(), _REMEMBERED_BYTES)
 
         # Which characters are neighbours inside some piece. Character number 0 has no neighbour.
         pairs = {pair for piece in self._ids for pair in pairwise(map(ord, piece))}
@@ -84,7 +86,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array, begin_and_end: bool) -> Ragged:
         """The ids of each text."""
         words, offsets = self._cut(texts)
-        known, uses = self._memo.look_up(words, self._encode_word, pa.large_binary())
+        known, uses = self._memo.look_up(words, self._encode_word)
         ids = Ragged.of_bytes(known.take(uses), "<i4").joined(offsets)
         if not begin_and_end:
             return ids

@@ -36,3 +36,10 @@ def balanced_sample(rows: DataFrame, key: str, cost: Column, budget: int) -> Dat
     shortlist = drawn.join(labels, "label").where(likely).distinct()
     taken = shortlist.withColumn("spent", spent_before).where(F.col("spent") < share)
     return taken.select("label", key)
+
+
+def text_sample(texts: DataFrame, rows: int, budget: int) -> DataFrame:
+    """About so many distinct values of ``text``, within a budget of bytes, from one scan."""
+    drawn = texts.where(uniform_hash("text") < rows / max(texts.count(), 1))
+    shortlist = materialize(drawn.select("text").distinct().withColumn("label", F.lit(0)))
+    return balanced_sample(shortlist, "text", text_bytes(), budget).select("text")

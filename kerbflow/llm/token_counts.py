@@ -7,9 +7,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.memo import MEMO_CHUNK_BYTES
 from kerbflow.llm.tasks import Columns, chunked_udf, chunks, id_and_text, map_batches, share, stored
-from kerbflow.llm.tokenizer import ChunkTokenizer
+from kerbflow.llm.tokenizer import TOKENIZER_CHUNK_BYTES, ChunkTokenizer
 
 _LONGEST_BROADCAST = 32
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -59,7 +58,7 @@ def _piece_counts(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
     def uses_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for chunk in chunks(batch["text"], MEMO_CHUNK_BYTES):
+            for chunk in chunks(batch["text"], TOKENIZER_CHUNK_BYTES):
                 pre_tokens, uses = tokenizer.value.pre_token_uses(batch["text"][chunk])
                 yield {"pre_token": pre_tokens, "uses": uses}
 
@@ -74,7 +73,7 @@ def _frequencies(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     frequencies = chunked_udf(
         lambda chunk: tokenizer.value.pre_token_frequencies(chunk),
         "array<struct<pre_token: string, uses: long>>",
-        MEMO_CHUNK_BYTES,
+        TOKENIZER_CHUNK_BYTES,
     )
     exploded = texts.select(
         "doc_id",

@@ -29,11 +29,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.memo import MEMO_CHUNK_BYTES
 from kerbflow.llm.ragged import Ragged, slices
-from kerbflow.llm.sampling import balanced_sample, text_bytes
+from kerbflow.llm.sampling import text_sample
 from kerbflow.llm.tasks import Columns, chunked_udf, chunks, id_and_text, map_batches, share, stored
-from kerbflow.llm.tokenizer import ChunkTokenizer
+from kerbflow.llm.tokenizer import TOKENIZER_CHUNK_BYTES, ChunkTokenizer
 from kerbflow.session import task_count
 from kerbflow.sources.location import Location
 
@@ -54,15 +53,16 @@ class TokenStore:
         tokenizer_path: str,
         end_id: int,
         dictionary_bytes: int = 112_640,
+        sample_rows: int = 2_000,
         sample_bytes: int = 8_000_000,
         level: int = 3,
     ) -> None:
         """Encode every document, append ``end_id`` and store the ids. The path must be new.
 
-        The dictionary is trained on about ``sample_bytes`` of text. A null or empty text is stored
-        as just the end id. Every row is stored: null ids come first, and rows that share an id are
-        ordered by a hash of their text. An empty table gives an empty store. Other columns are
-        ignored.
+        The dictionary is trained on about ``sample_rows`` texts, up to ``sample_bytes`` in all. A
+        null or empty text is stored as just the end id. Every row is stored: null ids come first,
+        and rows that share an id are ordered by a hash of their text. An empty table gives an empty
+        store. Other columns are ignored.
         """
         root = Location(self.spark, self.path)
         if root.names():
@@ -71,7 +71,8 @@ class TokenStore:
         texts = id_and_text(docs)
         serializer = _Serializer(ChunkTokenizer(tokenizer_path), end_id)
         shared = share(self.spark, serializer)
-        dictionary = _train_dictionary(texts, shared, dictionary_bytes, sample_bytes)
+        sample = text_sample(texts, sample_rows, sample_bytes)
+        dictionary = _train_dictionary(sample, shared, dictionary_bytes)
         files = _Files(root.uri())
         dictionary_hash = files.write_dictionary(dictionary)
 
@@ -134,8 +135,7 @@ class _Serializer:
         return Ragged.of_sizes(ended, ids.sizes + 1)
 
 
-def _train_dictionary(texts: DataFrame, serializer: Broadcast, size: int, budget: int) -> bytes:
-    sample = balanced_sample(texts.withColumn("label", F.lit(0)), "text", text_bytes(), budget)
+def _train_dictionary(sample: DataFrame, serializer: Broadcast, size: int) -> bytes:
     serialize = chunked_udf(lambda chunk: serializer.value.serialize(chunk).to_bytes(), "binary")
     arrays = sample.select(serialize("text")).toArrow().column(0).to_pylist()
     try:
@@ -186,7 +186,7 @@ class _Files:
             name = f"frames/{part:06d}-{number:05d}-{uuid.uuid4().hex}.zst"
             system, path = self._locate(name)
             with system.open_output_stream(path, compression=None) as file:
-                for chunk in chunks(batch["text"], MEMO_CHUNK_BYTES):
+                for chunk in chunks(batch["text"], TOKENIZER_CHUNK_BYTES):
                     ids = serializer.serialize(batch["text"][chunk])
                     frames = [compressor.compress(ids[row]) for row in range(len(ids))]
                     lengths = np.array([len(frame) for frame in frames])

@@ -13,6 +13,9 @@ from tokenizers import Tokenizer
 from kerbflow.llm.memo import WordMemo
 from kerbflow.llm.ragged import Ragged
 
+TOKENIZER_CHUNK_BYTES = 1 << 23
+
+_REMEMBERED_BYTES = 16_000_000
 _TRAILING = '!"#$%&)*,.:;?'
 _OTHER, _SPACE, _PUNCTUATION, _SMALL, _CAPITAL = range(5)
 _CLASSES = {
@@ -43,7 +46,8 @@ class ChunkTokenizer:
         self._added = {token.content for token in self._library.get_added_tokens_decoder().values()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or 'a^'})")
-        self._known_ids, self._known_pre_tokens = WordMemo(), WordMemo()
+        self._known_ids = WordMemo(pa.binary(), _REMEMBERED_BYTES)
+        self._known_pre_tokens = WordMemo(pa.list_(pa.string()), _REMEMBERED_BYTES)
 
         # A word of plain letters is one pre-token, spelled as the library spells each letter.
         framed = {letter: self._pre_tokens(f"a{letter}a") for letter in _LETTERS}
@@ -59,7 +63,7 @@ class ChunkTokenizer:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         compute = self._word_ids if self.works_by_words else self._ids
-        ids, uses = self._by_word(texts, self._known_ids, compute, pa.large_binary())
+        ids, uses = self._by_word(texts, self._known_ids, compute)
         return Ragged.of_bytes(ids.take(uses.values), "<u4").joined(uses.offsets)
 
     def pre_token_frequencies(self, texts: pa.Array) -> pa.Array:
@@ -83,20 +87,20 @@ class ChunkTokenizer:
 
     def _coded_pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
         compute = self._word_pre_tokens if self.works_by_words else self._pre_tokens
-        lists, uses = self._by_word(texts, self._known_pre_tokens, compute, pa.list_(pa.string()))
+        lists, uses = self._by_word(texts, self._known_pre_tokens, compute)
         coded = lists.flatten().dictionary_encode()
         by_word = Ragged.of_sizes(coded.indices.to_numpy(), lists.value_lengths().to_numpy())
         return coded.dictionary, by_word.take(uses.values).joined(uses.offsets)
 
     def _by_word(
-        self, texts: pa.Array, memo: WordMemo, compute: Callable[[str], object], kind: pa.DataType
+        self, texts: pa.Array, memo: WordMemo, compute: Callable[[str], object]
     ) -> tuple[pa.Array, Ragged]:
         """Results of ``compute``, and for each text the indices of the results that make it up."""
         if not self.works_by_words:
             each = np.arange(len(texts) + 1)
-            return pa.array(map(compute, texts.to_pylist()), kind), Ragged(each[:-1], each)
+            return pa.array(map(compute, texts.to_pylist()), memo.kind), Ragged(each[:-1], each)
         words, offsets = self._cut_into_words(texts)
-        results, indices = memo.look_up(words, compute, kind)
+        results, indices = memo.look_up(words, compute)
         return results, Ragged(indices.to_numpy(), offsets)
 
     def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

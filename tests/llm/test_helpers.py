@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kerbflow.llm.memo import WordMemo
 from kerbflow.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from kerbflow.llm.sampling import balanced_sample
 from kerbflow.llm.tasks import map_groups, stored
@@ -30,8 +31,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 def test_shingle_sets_overlap_as_plain_sets_do(texts):
     texts = [*texts, texts[0].upper(), texts[0] + " a"]
     hashed = [set(row) for row in shingle_sets(pa.array(texts), 5).to_lists().to_pylist()]
-    plain = list(map(shingles, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    both = list(zip(hashed, map(shingles, texts)))
+    assert all(len(a & b) == len(c & d) for a, c in both for b, d in both)
 
 
 @given(st.lists(st.integers(0, 2**64 - 1)))
@@ -41,6 +42,15 @@ def test_packed_columns_come_back(numbers):
     assert unpack_ascending(pack_ascending(np.sort(values))).tolist() == sorted(numbers)
 
 
+def test_a_full_memo_forgets_rare_words_and_keeps_common_ones():
+    memo, asked = WordMemo(pa.string(), capacity=40), Counter()
+    for turn in range(40):
+        chunk = ["the", f"w{turn % 20}", "the"]
+        results, uses = memo.look_up(pa.array(chunk), lambda w: asked.update([w]) or w.upper())
+        assert results.take(uses).to_pylist() == [word.upper() for word in chunk]
+    assert (asked["the"], asked["w15"]) == (1, 2)
+
+
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     given_rows = spark.range(9_000).selectExpr("int(id > 0) + int(id > 500) AS label", "id")
     sample = rows(balanced_sample(given_rows, "id", F.lit(2), 120))
