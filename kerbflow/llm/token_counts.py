@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from kerbflow.llm.tasks import Columns, chunked_udf, chunks, id_and_text, map_ba
 from kerbflow.llm.tokenizer import TOKENIZER_CHUNK_BYTES, ChunkTokenizer
 
 _LONGEST_BROADCAST = 32
-_DOCUMENT = ["doc_id", "text_hash"]
+_PARTLY_SUMMED = "common_tokens long, rare array<struct<pre_token: string, uses: long>>"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, common: int = 2_000_000) -> DataFrame:
@@ -19,8 +21,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common: int = 2_000_000)
 
     Each document's pre-token frequencies are joined to the piece counts of the corpus's distinct
     pre-tokens. Short pre-tokens that make up at least one in ``common`` of all uses, of which there
-    can be no more than ``common``, are broadcast and summed before any shuffle. Only the rare rest
-    is shuffled, so no key of that join is hot. The split changes no count.
+    can be no more than ``common``, are broadcast and summed where the text is read. Only the rare
+    rest is shuffled, so no key of that join is hot. The split changes no count.
 
     A null or empty text has 0 bytes and 0 tokens. Every input row gives one row, also with a null
     or repeated id, and an empty table gives none. Other columns are ignored.
@@ -32,25 +34,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common: int = 2_000_000)
     short = F.octet_length("pre_token") <= _LONGEST_BROADCAST
     is_common = short & (F.col("uses") >= all_uses / common)
 
-    known = F.broadcast(vocabulary.where(is_common).drop("uses"))
-    frequencies = _frequencies(texts, tokenizer).join(known, "pre_token", "left")
-    rare = F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("pre_token")
-    # The amount is in tokens for a document's common pre-tokens, and in uses for a rare one.
-    documents = stored(
-        frequencies.groupBy(*_DOCUMENT, "n_bytes", rare).agg(
-            F.sum(F.col("uses") * F.coalesce("pieces", F.lit(1))).alias("amount"),
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("copies"),
-        )
+    known = share(docs.sparkSession, vocabulary.where(is_common).toArrow().combine_chunks())
+    documents = stored(_join_common(texts, tokenizer, known))
+    rest = vocabulary.where(~is_common).select("pre_token", "pieces")
+    rare = documents.select("row", F.inline("rare")).join(rest, "pre_token")
+    rare_sums = rare.groupBy("row").agg(F.expr("sum(uses * pieces) AS rare_tokens"))
+    return documents.join(rare_sums, "row", "left").selectExpr(
+        "doc_id", "n_bytes", "common_tokens + nvl(rare_tokens, 0) AS n_tokens"
     )
-    rest = vocabulary.where(~is_common).drop("uses")
-    settled = documents.where("pre_token IS NULL").withColumn("pieces", F.lit(1))
-    totals = (
-        settled.unionByName(documents.join(rest, "pre_token"))
-        .groupBy(*_DOCUMENT, "n_bytes")
-        .agg(F.expr("nvl(sum(amount * pieces), 0) AS tokens"), F.sum("copies").alias("copies"))
-    )
-    counts = totals.selectExpr("doc_id", "n_bytes", "tokens DIV copies AS n_tokens", "copies")
-    return counts.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def _piece_counts(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
@@ -59,8 +50,8 @@ def _piece_counts(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def uses_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for chunk in chunks(batch["text"], TOKENIZER_CHUNK_BYTES):
-                pre_tokens, uses = tokenizer.value.pre_token_uses(batch["text"][chunk])
-                yield {"pre_token": pre_tokens, "uses": uses}
+                pre_tokens, codes = tokenizer.value.pre_tokenize(batch["text"][chunk])
+                yield {"pre_token": pre_tokens, "uses": np.bincount(codes.values)}
 
     pieces = chunked_udf(lambda pre_tokens: tokenizer.value.count_pieces(pre_tokens), "long")
     uses = map_batches(texts.select("text"), uses_by_chunk, "pre_token string, uses long")
@@ -68,17 +59,24 @@ def _piece_counts(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return distinct.withColumn("pieces", pieces("pre_token"))
 
 
-def _frequencies(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """A row per document and distinct ``pre_token``; one with nulls if a document has none."""
-    frequencies = chunked_udf(
-        lambda chunk: tokenizer.value.pre_token_frequencies(chunk),
-        "array<struct<pre_token: string, uses: long>>",
-        TOKENIZER_CHUNK_BYTES,
-    )
-    exploded = texts.select(
+def _join_common(texts: DataFrame, tokenizer: Broadcast, known: Broadcast) -> DataFrame:
+    """A numbered ``row`` per document: the sum over common pre-tokens, and the others' uses."""
+
+    def partly_summed(chunk: pa.Array) -> pa.Array:
+        pre_tokens, codes = tokenizer.value.pre_tokenize(chunk)
+        distinct, uses = codes.counted()
+        places = pc.index_in(pre_tokens, known.value["pre_token"])
+        pieces = known.value["pieces"].take(places).fill_null(-1).to_numpy()[distinct.values]
+        rare = distinct.where(pieces < 0)
+        entries = {"pre_token": pre_tokens.take(rare.values), "uses": uses[pieces < 0]}
+        lists = pa.ListArray.from_arrays(rare.offsets, pa.record_batch(entries).to_struct_array())
+        sums = distinct.sums(uses * np.maximum(pieces, 0))
+        return pa.record_batch({"common_tokens": sums, "rare": lists}).to_struct_array()
+
+    sums = chunked_udf(partly_summed, _PARTLY_SUMMED, TOKENIZER_CHUNK_BYTES)("text")
+    return texts.withColumn("sums", sums).select(
+        F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        F.xxhash64("text").alias("text_hash"),
         F.octet_length("text").cast("long").alias("n_bytes"),
-        frequencies("text").alias("entries"),
-    ).select(*_DOCUMENT, "n_bytes", F.posexplode_outer("entries").alias("position", "entry"))
-    return exploded.select(*_DOCUMENT, "n_bytes", "position", "entry.*")
+        "sums.*",
+    )

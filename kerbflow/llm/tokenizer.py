@@ -66,18 +66,13 @@ class ChunkTokenizer:
         ids, uses = self._by_word(texts, self._known_ids, compute)
         return Ragged.of_bytes(ids.take(uses.values), "<u4").joined(uses.offsets)
 
-    def pre_token_frequencies(self, texts: pa.Array) -> pa.Array:
-        """For each text, a list of its distinct ``pre_token`` values with their ``uses``."""
-        pre_tokens, codes = self._coded_pre_tokens(texts)
-        codes, counts = codes.counted()
-        fields = [pre_tokens.take(codes.values), counts]
-        entries = pa.StructArray.from_arrays(fields, ["pre_token", "uses"])
-        return pa.ListArray.from_arrays(pa.array(codes.offsets, pa.int32()), entries)
-
-    def pre_token_uses(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The distinct pre-tokens of all the texts together, and how often each is used."""
-        pre_tokens, codes = self._coded_pre_tokens(texts)
-        return pre_tokens, np.bincount(codes.values)
+    def pre_tokenize(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
+        """The distinct pre-tokens of all the texts, and each text as indices of those."""
+        compute = self._word_pre_tokens if self.works_by_words else self._pre_tokens
+        lists, uses = self._by_word(texts, self._known_pre_tokens, compute)
+        coded = lists.flatten().dictionary_encode()
+        by_word = Ragged.of_sizes(coded.indices.to_numpy(), lists.value_lengths().to_numpy())
+        return coded.dictionary, by_word.take(uses.values).joined(uses.offsets)
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of pieces that the model cuts each pre-token into."""
@@ -85,13 +80,6 @@ class ChunkTokenizer:
         pieces = [1 if text in self._added else len(cut(text)) for text in pre_tokens.to_pylist()]
         return pa.array(pieces, pa.int64())
 
-    def _coded_pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
-        compute = self._word_pre_tokens if self.works_by_words else self._pre_tokens
-        lists, uses = self._by_word(texts, self._known_pre_tokens, compute)
-        coded = lists.flatten().dictionary_encode()
-        by_word = Ragged.of_sizes(coded.indices.to_numpy(), lists.value_lengths().to_numpy())
-        return coded.dictionary, by_word.take(uses.values).joined(uses.offsets)
-
     def _by_word(
         self, texts: pa.Array, memo: WordMemo, compute: Callable[[str], object]
     ) -> tuple[pa.Array, Ragged]:

@@ -43,9 +43,9 @@ def test_ids_and_counted_pieces_are_the_librarys(tokenizers, texts):
     ours, library = tokenizers
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert ours.encode(pa.array(texts)).to_lists().to_pylist() == expected
-    for entries, ids in zip(ours.pre_token_frequencies(pa.array(texts)), expected, strict=True):
-        pre_tokens, uses = entries.values.flatten()
-        assert ours.count_pieces(pre_tokens).to_numpy() @ uses.to_numpy() == len(ids)
+    pre_tokens, codes = ours.pre_tokenize(pa.array(texts))
+    pieces = ours.count_pieces(pre_tokens).to_numpy()
+    assert codes.sums(pieces[codes.values]).tolist() == list(map(len, expected))
 
 
 @pytest.mark.parametrize("common", [1, 50, 10**7])
