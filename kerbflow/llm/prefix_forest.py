@@ -8,12 +8,16 @@ with the wanted probability (Aumueller et al., "PUFFINN", 2019), so recall holds
 varies is the share of the vectors that is measured.
 
 Vectors are dealt by hash into shards of bounded size, each with a forest of its own, so that even
-a large group of equal vectors is spread evenly. Queries visit every shard, in blocks.
+a large group of equal vectors is spread evenly. Queries visit the shards in blocks, and in waves of
+growing size. Each takes its k-th best so far into the next wave as the neighbour to beat. So it
+stops early in a shard that holds nothing near, and what the shards send back grows with the number
+of waves and not with the number of shards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,7 @@ _FOREST = (
     "keys binary, members binary"
 )
 _FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
+_WAVE_GROWTH = 4
 
 
 def build_forest(vectors: DataFrame, trees: int = 64, shard_size: int = 16_384) -> DataFrame:
@@ -83,17 +88,39 @@ def nearest_neighbours(
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
         ids, points = block["vec_id"].to_numpy(), _matrix(block["embedding"].combine_chunks())
-        return ShardForest.of_rows(shard).search(ids, points, k, recall)
+        to_beat = [best and tuple(best.values()) for best in block["to_beat"].to_pylist()]
+        return ShardForest.of_rows(shard).search(ids, points, k, recall, to_beat)
+
+    def visit(wave: range, bounded: DataFrame) -> DataFrame:
+        meeting = ["shard", "dims", "block"]
+        trees = forest.where(F.col("shard").between(wave[0], wave[-1]))
+        trees = trees.withColumn("block", _each_of(range(blocks))).groupBy(*meeting)
+        visits = bounded.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(wave))
+        return trees.cogroup(visits.groupBy(*meeting)).applyInArrow(
+            search, "query_id long, vec_id long, score double"
+        )
 
     usable = stored(_usable(queries))
     blocks = max(1, math.ceil(usable.count() / block_size))
     shards = (forest.agg(F.max("shard")).first()[0] or 0) + 1
-    visits = usable.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(shards))
-    meeting = ["shard", "dims", "block"]
-    pairs = forest.withColumn("block", _each_of(blocks)).groupBy(*meeting)
-    found = pairs.cogroup(visits.groupBy(*meeting)).applyInArrow(
-        search, "query_id long, vec_id long, score double"
-    )
+    best = usable.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
+    for wave in _waves(shards):
+        last = best.where(F.col("rank") == k)
+        bounds = last.selectExpr("query_id AS vec_id", "struct(score, vec_id) AS to_beat")
+        found = visit(wave, usable.join(bounds, "vec_id", "left"))
+        best = stored(_ranked(found.unionByName(best.drop("rank")), k))
+    return best
+
+
+def _waves(shards: int) -> Iterator[range]:
+    """All shards, in runs that each cover a few times as many as all runs before."""
+    start, end = 0, 1
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = nearest.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -120,25 +147,38 @@ class ShardForest:
         keys, members = tree_by_tree("keys", np.uint64), tree_by_tree("members", np.int32)
         return cls(shard["vec_id"].to_numpy(), _matrix(shard["embedding"]), keys, members)
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> pa.Table:
-        """The nearest ``k`` ids of this shard for each query."""
+    def search(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        recall: float,
+        to_beat: Sequence[tuple[float, int] | None] = (),
+    ) -> pa.Table:
+        """The nearest ``k`` ids of this shard for each query.
+
+        Where ``to_beat`` has a distance and an id for a query, only what ranks before is sought.
+        """
         centre = self.points.mean(axis=0)
         radii = np.linalg.norm(self.points - centre, axis=1)
         shell = radii.min(), radii.max()
         trees = len(self.keys) // len(self.ids)
-        found = []
-        for own_id, query, keys in zip(ids, queries, _keys(queries - centre, trees)):
+        found, strings = [], _keys(queries - centre, trees)
+        for own_id, query, keys, rival in zip_longest(ids, queries, strings, to_beat):
             radius = np.linalg.norm(query - centre)
+            reach, last_id = rival or (np.inf, np.inf)
             best_ids, best = self.ids[:0], np.empty(0)
             for depth, rows in self.ascend(keys):
                 rows = rows[self.ids[rows] != own_id]
                 distances = np.sqrt(np.square(self.points[rows] - query).sum(axis=1))
-                near = distances <= (best[-1] if len(best) == k else np.inf)
+                near = (distances < reach) | (distances == reach) & (self.ids[rows] < last_id)
                 best_ids, best = _best(
                     np.append(best_ids, self.ids[rows[near]]), np.append(best, distances[near]), k
                 )
                 if len(best) == k:
-                    same_prefix = _same_bit_chance(best[-1], radius, shell) ** depth
+                    reach, last_id = best[-1], best_ids[-1]
+                if reach < np.inf:
+                    same_prefix = _same_bit_chance(reach, radius, shell) ** depth
                     if (1 - same_prefix) ** trees <= 1 - recall:
                         break
             found.append(pa.record_batch([np.full(len(best), own_id), best_ids, best], _FOUND))
@@ -204,5 +244,5 @@ def _dealt(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(max(parts, 1)))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]).cast("long"), F.lit(parts[-1])))

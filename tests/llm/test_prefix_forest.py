@@ -39,21 +39,56 @@ def test_recall_over_several_shards_and_blocks(points):
     assert recall_of(result, points, range(0, 1800, 50)) >= 0.95
 
 
-def test_the_ascent_stops_early_where_neighbours_are_close(monkeypatch):
-    vectors = frame(SCHEMA, enumerate(CLUSTERED.tolist()))
-    forest = ShardForest.of_rows(build_forest(vectors).toArrow())
-    measured, ascend = [], ShardForest.ascend
+@pytest.mark.parametrize("points", [CLUSTERED, UNEQUAL_NORMS], ids=["clustered", "unequal"])
+def test_recall_over_several_waves(points):
+    vectors = frame(SCHEMA, enumerate(points.tolist()))
+    forest = build_forest(vectors, shard_size=90)
+    result = nearest_neighbours(forest, vectors.where("vec_id % 50 = 0"))
+    assert recall_of(result, points, range(0, 1800, 50)) >= 0.95
+
+
+@pytest.fixture
+def measured(monkeypatch) -> list[int]:
+    """The rows that searches in this process meet."""
+    met_so_far, ascend = [], ShardForest.ascend
 
     def counting(self, keys):
         for depth, met in ascend(self, keys):
-            measured.extend(met)
+            met_so_far.extend(met)
             yield depth, met
 
     monkeypatch.setattr(ShardForest, "ascend", counting)
-    found = forest.search(np.array([0]), CLUSTERED[:1], k=10, recall=0.95)
+    return met_so_far
+
+
+def shard_of(points: list[list[float]]) -> ShardForest:
+    return ShardForest.of_rows(build_forest(frame(SCHEMA, enumerate(points))).toArrow())
+
+
+def test_the_ascent_stops_early_where_neighbours_are_close(measured):
+    found = shard_of(CLUSTERED.tolist()).search(np.array([0]), CLUSTERED[:1], k=10, recall=0.95)
     assert max(found["vec_id"].to_pylist()) < 30 and len(measured) < 180
 
 
+def test_a_shard_without_near_vectors_is_left_early_once_neighbours_are_known(measured):
+    elsewhere, query = shard_of(CLUSTERED[30:].tolist()), (np.array([-1]), CLUSTERED[:1], 10, 0.95)
+    tenth = np.sort(np.linalg.norm(CLUSTERED[:30] - CLUSTERED[0], axis=1))[10]
+    assert len(elsewhere.search(*query, to_beat=[(tenth, 0)])) == 0 and len(measured) < 90
+    assert len(elsewhere.search(*query)) == 10 and len(measured) > 450
+
+
+def test_only_smaller_ids_beat_an_equally_near_neighbour():
+    copies = shard_of([[0.5, 2]] * 50)
+    found = copies.search(np.array([1]), np.array([[0.5, 2]]), 10, 0.95, to_beat=[(0.0, 4)])
+    assert found["vec_id"].to_pylist() == [0, 2, 3]
+
+
+def test_shards_smaller_than_k_still_give_k_neighbours():
+    vectors = frame(SCHEMA, [(n, [n + 1.0, 1]) for n in range(12)])
+    found = nearest_neighbours(build_forest(vectors, shard_size=3), vectors.where("vec_id = 0"), 11)
+    assert sorted(rows(found)) == [(0, n, n, n) for n in range(1, 12)]
+
+
 def test_ties_repeats_and_unusable_vectors():
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
     listed = [(0, [1, 0]), (9, [1, 1]), (3, [2, 0]), (3, [2, 0]), (5, [1, -1]), (5, [9, 9])]
