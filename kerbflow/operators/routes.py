@@ -10,11 +10,13 @@ from kerbflow.operators.timelines import summarise_runs, with_neighbours
 def segment_passes(history: DataFrame) -> DataFrame:
     """One row per unbroken run of a vehicle's rows on one street ``segment``.
 
-    ``seen_entering`` says whether the vehicle came straight from another segment. ``left_at`` and
-    ``left_for`` are the time and segment of its next row, or null if it fell silent.
+    ``seen_entering`` says whether the vehicle came straight from another segment, and ``came_from``
+    names it. ``left_at`` and ``left_for`` are the time and segment of its next row, or null if it
+    fell silent.
     """
     measures = {
         "seen_entering": ("max", "is_first AND previous_s IS NOT NULL"),
+        "came_from": ("max", "if(is_first, previous_segment, NULL)"),
         "left_at": ("max", "if(is_last, next_reported_at, NULL)"),
         "left_for": ("max", "if(is_last, next_segment, NULL)"),
     }

@@ -1,5 +1,6 @@
 """Loading: messages, traces and daily deliveries turned into stored tables."""
 
+from kerbflow.plans.ingest.archive import vehicle_track_compression
 from kerbflow.plans.ingest.merges import history_corrections_upsert, zone_summary_incremental_merge
 from kerbflow.plans.ingest.reload import fcd_landing
 from kerbflow.plans.ingest.trace_loads import (
@@ -16,5 +17,6 @@ __all__ = [
     "history_corrections_upsert",
     "project_fields",
     "strict_trace_load",
+    "vehicle_track_compression",
     "zone_summary_incremental_merge",
 ]

@@ -1,10 +1,12 @@
 """The street network as a graph, built from the moves that vehicles made."""
 
+from kerbflow.plans.network.corridors import frequent_corridors
 from kerbflow.plans.network.jams import congestion_clusters
 from kerbflow.plans.network.structure import road_importance_rank, segment_reach_times
 
 __all__ = [
     "congestion_clusters",
+    "frequent_corridors",
     "road_importance_rank",
     "segment_reach_times",
 ]
