@@ -2,10 +2,10 @@
 
 As in LSH Forest (Bawa, Condie and Ganesan, 2005), every tree is a sorted array of long hash
 strings, here of random-hyperplane bits. A query descends in each tree to its longest matching
-prefix. All trees then ascend together, a bit at a time, and each step brings new candidates, which
-are measured exactly. The ascent ends once a vector nearer than the k-th best would have been met
-with the wanted probability (Aumueller et al., "PUFFINN", 2019), so recall holds for any data; what
-varies is the share of the vectors that is measured.
+prefix. All trees then ascend together, a bit at a time, and each step brings new candidates. Those
+that a cheap lower bound cannot rule out are measured exactly. The ascent ends once a vector nearer
+than the k-th best would have been met with the wanted probability (Aumueller et al., "PUFFINN",
+2019), so recall holds for any data; what varies is the share of the vectors that is met.
 
 Vectors are dealt by hash into shards of bounded size, each with a forest of its own, so that even
 a large group of equal vectors is spread evenly. Queries visit the shards in blocks, and in waves of
@@ -17,6 +17,7 @@ of waves and not with the number of shards.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import zip_longest
 
 import numpy as np
@@ -160,45 +161,71 @@ class ShardForest:
         Where ``to_beat`` has a distance and an id for a query, only what ranks before is sought.
         """
         centre = self.points.mean(axis=0)
-        radii = np.linalg.norm(self.points - centre, axis=1)
-        shell = radii.min(), radii.max()
-        trees = len(self.keys) // len(self.ids)
-        found, strings = [], _keys(queries - centre, trees)
+        bearings = _Bearings.of_centred(self.points - centre)
+        strings = _keys(queries - centre, len(self.keys) // len(self.ids))
+        found = []
         for own_id, query, keys, rival in zip_longest(ids, queries, strings, to_beat):
-            radius = np.linalg.norm(query - centre)
+            seen_from = _Bearings.of_centred(query - centre)
             reach, last_id = rival or (np.inf, np.inf)
             best_ids, best = self.ids[:0], np.empty(0)
             for depth, rows in self.ascend(keys):
-                rows = rows[self.ids[rows] != own_id]
-                distances = np.sqrt(np.square(self.points[rows] - query).sum(axis=1))
-                near = (distances < reach) | (distances == reach) & (self.ids[rows] < last_id)
-                best_ids, best = _best(
-                    np.append(best_ids, self.ids[rows[near]]), np.append(best, distances[near]), k
-                )
+                rows = bearings.possibly_within(reach, seen_from, rows)
+                if len(rows := rows[self.ids[rows] != own_id]):
+                    distances = np.sqrt(np.square(self.points[rows] - query).sum(axis=1))
+                    near = (distances < reach) | (distances == reach) & (self.ids[rows] < last_id)
+                    best_ids = np.append(best_ids, self.ids[rows[near]])
+                    best_ids, best = _best(best_ids, np.append(best, distances[near]), k)
                 if len(best) == k:
                     reach, last_id = best[-1], best_ids[-1]
                 if reach < np.inf:
-                    same_prefix = _same_bit_chance(reach, radius, shell) ** depth
-                    if (1 - same_prefix) ** trees <= 1 - recall:
+                    same_prefix = _same_bit_chance(reach, seen_from.radii, bearings.shell) ** depth
+                    if (1 - same_prefix) ** len(keys) <= 1 - recall:
                         break
             found.append(pa.record_batch([np.full(len(best), own_id), best_ids, best], _FOUND))
         return pa.Table.from_batches(found).combine_chunks()
 
     def ascend(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """From the longest matching prefix to the empty one: its length, and the rows first met."""
-        low = high = np.searchsorted(self.keys, keys)
-        beside = self.keys.take([low - 1, low], mode="clip")
+        leaves = np.searchsorted(self.keys, keys)
+        beside = self.keys.take([leaves - 1, leaves], mode="clip")
         deepest = max(_STRING_BITS - int((beside ^ keys).min()).bit_length(), 0)
+        depths = range(deepest, -1, -1)
+        rest = np.array([(1 << _STRING_BITS - depth) - 1 for depth in depths], np.uint64)
+        lows = np.vstack([leaves, np.searchsorted(self.keys, keys[:, None] & ~rest).T])
+        highs = np.vstack([leaves, np.searchsorted(self.keys, keys[:, None] | rest, "right").T])
+        # Each step widens a tree's range of keys by a stretch on either side.
+        starts = np.hstack([lows[1:], highs[:-1]])
+        sizes = np.diff(np.hstack([-lows, highs]), axis=0)
         met = np.zeros(len(self.ids), bool)
-        for depth in range(deepest, -1, -1):
-            rest = np.uint64((1 << _STRING_BITS - depth) - 1)
-            lower = np.searchsorted(self.keys, keys & ~rest)
-            higher = np.searchsorted(self.keys, keys | rest, "right")
-            added = ranges(np.append(lower, high), np.append(low - lower, higher - high))
+        for depth, stretches in zip(depths, zip(starts, sizes)):
             before = met.copy()
-            met[self.members[added]] = True
+            met.put(self.members.take(ranges(*stretches)), True)
             yield depth, np.flatnonzero(met != before)
-            low, high = lower, higher
+
+
+@dataclass(frozen=True)
+class _Bearings:
+    """How far points are from a centre, and in which direction, the latter in single precision."""
+
+    radii: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def of_centred(cls, points: np.ndarray) -> "_Bearings":
+        radii = np.linalg.norm(points, axis=-1)
+        return cls(radii, (points / np.where(radii > 0, radii, 1)[..., None]).astype(np.float32))
+
+    @cached_property
+    def shell(self) -> tuple[float, float]:
+        return self.radii.min(), self.radii.max()
+
+    def possibly_within(self, reach: float, query: "_Bearings", rows: np.ndarray) -> np.ndarray:
+        """The rows that the law of cosines cannot rule out, allowing for all rounding errors."""
+        slack = (len(query.directions) + 2) * np.finfo(np.float32).eps
+        cosines = self.directions.take(rows, axis=0) @ query.directions
+        radii = self.radii[rows]
+        least = (radii**2 + query.radii**2) * (1 - slack) - 2 * radii * query.radii * cosines
+        return rows[~(least > np.square(reach))]
 
 
 def _same_bit_chance(distance: float, radius: float, shell: tuple[float, float]) -> float:

@@ -83,6 +83,13 @@ def test_only_smaller_ids_beat_an_equally_near_neighbour():
     assert found["vec_id"].to_pylist() == [0, 2, 3]
 
 
+def test_neighbours_too_close_for_single_precision_are_ranked_exactly():
+    points = np.vstack([CLUSTERED[0] + 1e-9 * CLUSTERED[::30], CLUSTERED[30:300]])
+    found = shard_of(points.tolist()).search(np.array([0]), points[:1], k=10, recall=0.95)
+    nearest = np.argsort(np.linalg.norm(points - points[0], axis=1))[1:11]
+    assert found["vec_id"].to_pylist() == nearest.tolist()
+
+
 def test_shards_smaller_than_k_still_give_k_neighbours():
     vectors = frame(SCHEMA, [(n, [n + 1.0, 1]) for n in range(12)])
     found = nearest_neighbours(build_forest(vectors, shard_size=3), vectors.where("vec_id = 0"), 11)
