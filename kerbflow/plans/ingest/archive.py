@@ -50,7 +50,7 @@ def thin_tracks(
 
 
 def archive_tracks(history: DataFrame, path: str, tolerance_m: float = 10.0) -> StoredTable:
-    """Store the thinned tracks by date. A date that the history has rows of is replaced whole."""
+    """Store the thinned tracks by date. A date that gets rows is replaced whole."""
     kept = thin_tracks(history, tolerance_m)
     archive = StoredTable.create(history.sparkSession, path, kept.schema, _REPORT_DATE)
     archive.replace(kept)
