@@ -10,42 +10,64 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.ragged import Ragged
-from kerbflow.llm.tasks import Columns, chunks, map_groups
+from kerbflow.llm.tasks import Columns, chunks, map_groups, stored
 from kerbflow.llm.words import shingle_sets
 from kerbflow.operators.graphs import lowest_connected
 
 SHINGLES_PER_SIDE = 500_000
 
+_SET = ["set_id", "n_shingles", "sketch"]
 _TILE = ["bucket", "first_part", "second_part"]
 _JOB = [*_TILE, "job"]
 _MATRIX_CELLS = 1 << 22
 
 
-def candidate_jobs(
-    buckets: DataFrame, sets: DataFrame, threshold: float, agreement: int, limit: int
-) -> DataFrame:
-    """A row per job and ``set_id``, with the ``partners`` that it is to be compared with there."""
+def bucket_members(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row per distinct ``bucket`` and set, with the ``earlier`` buckets that own its pairs."""
     largest_first = F.sort_array(F.collect_set(F.struct("size", "bucket")), asc=False)
     homes = buckets.groupBy("set_id").agg(largest_first.alias("homes"))
-    members = homes.join(sets.select("set_id", "n_shingles", "sketch"), "set_id").select(
+    members = homes.join(sets.select(*_SET), "set_id").select(
         "*", F.posexplode("homes").alias("place", "home")
     )
-    parts = F.ceil(F.col("home.size") / limit)
-    part = F.pmod(F.xxhash64("set_id"), parts)
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "home.bucket",
-        F.least(part, "other").alias("first_part"),
-        F.greatest(part, "other").alias("second_part"),
-        part.alias("part"),
-        F.slice("homes.bucket", 1, F.col("place")).alias("earlier"),
-        "set_id",
-        "n_shingles",
-        "sketch",
-    )
+    earlier = F.slice("homes.bucket", 1, F.col("place")).alias("earlier")
+    return members.select("home.*", earlier, *_SET)
+
+
+def all_tiles(members: DataFrame, limit: int) -> DataFrame:
+    """Tiles in which any two members of a bucket meet once."""
+    parts = F.ceil(F.col("size") / limit)
+    return _tiles(members, _dealt(parts), F.lit(0), parts - 1)
+
+
+def chained_tiles(members: DataFrame, limit: int) -> DataFrame:
+    """Tiles in which each part of a bucket meets itself and the parts on either side of it.
+
+    They grow with the bucket and not with its square. Up to ``2 * limit`` members, all pairs meet.
+    """
+    parts = F.ceil(F.col("size") / limit)
+    part = _dealt(parts)
+    return _tiles(members, part, F.greatest(part - 1, F.lit(0)), F.least(part + 1, parts - 1))
+
+
+def unsettled_tiles(members: DataFrame, limit: int) -> DataFrame:
+    """Tiles in which any two members meet once, unless both are in the largest ``component``."""
+    components = members.groupBy("bucket", "component").count()
+    largest = F.max(F.struct("count", "component")).alias("largest")
+    compared = members.join(stored(components.groupBy("bucket").agg(largest)), "bucket")
+    inner_parts = F.ceil(F.col("largest.count") / limit)
+    outer_parts = F.ceil((F.col("size") - F.col("largest.count")) / limit)
+    inside = F.col("component") == F.col("largest.component")
+    part = F.when(inside, outer_parts + _dealt(inner_parts)).otherwise(_dealt(outer_parts))
+    parts_met = F.when(inside, outer_parts).otherwise(outer_parts + inner_parts)
+    return _tiles(compared.where(outer_parts > 0), part, F.lit(0), parts_met - 1)
+
+
+def candidate_jobs(tiles: DataFrame, threshold: float, agreement: int) -> DataFrame:
+    """A row per job and ``set_id``, with the ``partners`` that it is to be compared with there."""
 
     def jobs_of(tile: pa.RecordBatch) -> Iterator[Columns]:
         return _deal_into_jobs(tile, *_candidates(tile, threshold, agreement))
@@ -106,6 +128,22 @@ def overlaps(sets: Ragged, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return shared[first, second]
 
 
+def _dealt(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), parts)
+
+
+def _tiles(members: DataFrame, part: Column, first_met: Column, last_met: Column) -> DataFrame:
+    """Send each member to the tiles of its own part with a range of parts."""
+    return members.withColumn("other", F.explode(F.sequence(first_met, last_met))).select(
+        "bucket",
+        F.least(part, "other").alias("first_part"),
+        F.greatest(part, "other").alias("second_part"),
+        part.alias("part"),
+        "earlier",
+        *_SET,
+    )
+
+
 def _candidates(
     tile: pa.RecordBatch, threshold: float, agreement: int
 ) -> tuple[np.ndarray, np.ndarray]:

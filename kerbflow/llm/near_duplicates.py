@@ -5,13 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.bucket_links import candidate_jobs, verified_links
+from kerbflow.llm.bucket_links import (
+    all_tiles,
+    bucket_members,
+    candidate_jobs,
+    chained_tiles,
+    unsettled_tiles,
+    verified_links,
+)
 from kerbflow.llm.chosen_path import final_buckets, least_agreement, set_summary
 from kerbflow.llm.tasks import row_key, stored, whole_text
 from kerbflow.operators.graphs import connected_components
 from kerbflow.sources.scratch import Scratch
 
 _EDGES_PER_TASK = 100_000
+_SET = ["set_id", "fingerprint", "key", "copies"]
 
 
 @dataclass(frozen=True)
@@ -29,7 +37,7 @@ class JaccardJoin:
         A class is connected by links, and named by its smallest id. ``n_links`` counts the other
         rows that reach the threshold, copies included. ``copy_of`` is the set's smallest id.
         """
-        labelled = self._labelled_sets()
+        labelled = _labelled(self.sets, self.links)
         names = labelled.groupBy("component").agg(
             F.min("key.doc_id").alias("class_id"), F.sum("copies").alias("class_size")
         )
@@ -55,15 +63,7 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """One input row of each class, with all its columns: the one with the smallest id."""
-        keepers = self._labelled_sets().groupBy("component").agg(F.min("key").alias("key"))
-        rows = self.docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-        return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
-
-    def _labelled_sets(self) -> DataFrame:
-        vertices = self.sets.selectExpr("set_id AS vertex", "fingerprint", "key", "copies")
-        edges = self.links.selectExpr("set_id AS source", "anchor AS target")
-        labelled = connected_components(vertices, edges, _EDGES_PER_TASK)
-        return stored(labelled.withColumnRenamed("vertex", "set_id"))
+        return _survivors(self.docs, _labelled(self.sets, self.links))
 
 
 def jaccard_join(
@@ -85,24 +85,66 @@ def jaccard_join(
     rank last, and rows that share an id rank by a hash of their text. An empty table gives empty
     results. Other columns are ignored, and kept by ``survivors``.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
+    _check(threshold, recall)
     with Scratch(docs.sparkSession) as scratch:
-        summary = set_summary(whole_text(), width).alias("summary")
-        summaries = docs.select(row_key().alias("key"), summary).select("key", "summary.*")
-        summaries = stored(summaries, scratch)
+        summaries = stored(_summaries(docs, width), scratch)
         sketched = stored(_distinct_sets(summaries), scratch)
         buckets = final_buckets(sketched, threshold, recall, bucket_limit)
-        agreement = least_agreement(threshold, recall)
-        jobs = stored(candidate_jobs(buckets, sketched, threshold, agreement, bucket_limit))
+        tiles = all_tiles(bucket_members(buckets, sketched), bucket_limit)
+        jobs = stored(candidate_jobs(tiles, threshold, least_agreement(threshold, recall)))
         members = stored(summaries.select("key", "fingerprint"))
-        sets = stored(sketched.select("set_id", "fingerprint", "key", "copies"))
+        sets = stored(sketched.select(*_SET))
+    links = stored(verified_links(jobs, _texts(docs, sets, jobs), threshold, width))
+    return JaccardJoin(docs, members, sets, links)
+
+
+def deduplicate(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    recall: float = 0.999,
+    bucket_limit: int = 1024,
+) -> DataFrame:
+    """The ``survivors`` of ``jaccard_join``, for any input, without verifying all of its links.
+
+    A crowd of near copies has links by the square of its size, but a few per member connect it. So
+    a crowded bucket is first linked along a chain of tiles. Whatever is then outside its largest
+    class is compared with the whole bucket. Only pairs already in one class are thus left out.
+    """
+    _check(threshold, recall)
+    agreement = least_agreement(threshold, recall)
+    with Scratch(docs.sparkSession) as scratch:
+        with Scratch(docs.sparkSession) as sketches:
+            sketched = stored(_distinct_sets(_summaries(docs, width)), sketches)
+            buckets = final_buckets(sketched, threshold, recall, bucket_limit)
+            tiles = chained_tiles(bucket_members(buckets, sketched), bucket_limit)
+            jobs = stored(candidate_jobs(tiles, threshold, agreement), scratch)
+            crowded = buckets.where(F.col("size") > 2 * bucket_limit)
+            crowds = stored(bucket_members(crowded, sketched), scratch)
+            sets = stored(sketched.select(*_SET), scratch)
+
+        wanted = jobs.select("set_id").union(crowds.select("set_id"))
+        texts = stored(_texts(docs, sets, wanted), scratch).hint("merge")
+        links = stored(verified_links(jobs, texts, threshold, width), scratch)
+        labelled = _labelled(sets, links)
+
+        crowds = crowds.join(labelled.select("set_id", "component"), "set_id")
+        tiles = unsettled_tiles(crowds, bucket_limit)
+        jobs = stored(candidate_jobs(tiles, threshold, agreement), scratch)
+        if not jobs.isEmpty():
+            bridges = stored(verified_links(jobs, texts, threshold, width), scratch)
+            labelled = _labelled(sets, links.union(bridges))
+    return _survivors(docs, labelled)
+
+
+def _check(threshold: float, recall: float) -> None:
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
 
-    wanted = stored(sets.join(jobs, "set_id", "left_semi").drop("fingerprint"))
-    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    # The wanted keys grow with the corpus, so they are never broadcast. Hashing spares a sort.
-    texts = keyed.join(wanted.hint("shuffle_hash"), "key").drop("key").dropDuplicates(["set_id"])
-    return JaccardJoin(docs, members, sets, stored(verified_links(jobs, texts, threshold, width)))
+
+def _summaries(docs: DataFrame, width: int) -> DataFrame:
+    summary = set_summary(whole_text(), width).alias("summary")
+    return docs.select(row_key().alias("key"), summary).select("key", "summary.*")
 
 
 def _distinct_sets(summaries: DataFrame) -> DataFrame:
@@ -113,3 +155,25 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
         *(F.first(name).alias(name) for name in same_for_copies),
     )
     return collapsed.withColumn("set_id", F.monotonically_increasing_id())
+
+
+def _texts(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One ``text``, and the number of ``copies``, for each wanted ``set_id``."""
+    keys = stored(sets.join(wanted, "set_id", "left_semi").drop("fingerprint"))
+    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    # The wanted keys grow with the corpus, so they are never broadcast. Hashing spares a sort.
+    return keyed.join(keys.hint("shuffle_hash"), "key").drop("key").dropDuplicates(["set_id"])
+
+
+def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with the ``component`` that the links put them in."""
+    vertices = sets.withColumnRenamed("set_id", "vertex")
+    edges = links.selectExpr("set_id AS source", "anchor AS target")
+    labelled = connected_components(vertices, edges, _EDGES_PER_TASK)
+    return stored(labelled.withColumnRenamed("vertex", "set_id"))
+
+
+def _survivors(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    keepers = labelled.groupBy("component").agg(F.min("key").alias("key"))
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")

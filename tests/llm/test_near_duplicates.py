@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm import bucket_links
 from kerbflow.llm.chosen_path import final_buckets, runs_needed, set_summary
-from kerbflow.llm.near_duplicates import jaccard_join
+from kerbflow.llm.near_duplicates import deduplicate, jaccard_join
 from kerbflow.llm.queries import near_duplicate_classes
 from kerbflow.llm.tasks import stored
 from tests.llm.corpus import (
@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     prose,
     shingles,
 )
-from tests.support import grouped, rows
+from tests.support import frame, grouped, rows
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -66,8 +66,38 @@ def test_odd_rows_get_classes_and_one_row_of_each_survives():
     join = jaccard_join(docs)
     assert bag(join.classes().drop("copy_of")) == bag(classes_of(given))
     kept = [given[row] for row in (0, 2, 3, 4, 7, 9, 10, 11, 13, 14)]
-    survivors = join.survivors()
-    assert survivors.dtypes == docs.dtypes and bag(survivors) == bag(documents(kept))
+    for survivors in (join.survivors(), deduplicate(docs)):
+        assert survivors.dtypes == docs.dtypes and bag(survivors) == bag(documents(kept))
+
+
+def test_deduplication_finds_the_lone_pairs_at_the_edge_of_a_crowd():
+    crowd = [edited(prose(1, 120), seed, 1) for seed in range(100)]
+    strays = [edited(prose(1, 120), seed, 3) for seed in range(100, 120)]
+    given = list(enumerate([*crowd, *strays, *(f"{text} again" for text in strays)]))
+    kept = {class_id for _, class_id, _, _ in classes_of(given)}
+    assert 10 < len(kept) <= 1 + len(strays)
+    survivors = deduplicate(documents(given), bucket_limit=8)
+    assert bag(survivors.select("doc_id", "text")) == bag(given[doc_id] for doc_id in kept)
+
+
+def test_a_crowd_with_few_strays_takes_few_tiles_and_every_stray_meets_everyone():
+    size, limit, strays = 600, 10, range(15)
+    given = [(n, n if n in strays else size) for n in range(size)]
+    constant = {"bucket": 0, "size": size, "earlier": [1], "n_shingles": 1, "sketch": b""}
+    members = frame("set_id bigint, component bigint", given).withColumns(
+        {name: F.lit(value) for name, value in constant.items()}
+    )
+    assert bucket_links.chained_tiles(members, limit).count() <= 3 * size
+
+    sent = rows(bucket_links.unsettled_tiles(members, limit))
+    met = [
+        sorted([one.set_id, other.set_id])
+        for sides, tile in grouped(sent, lambda row: (row.first_part, row.second_part)).items()
+        for one, other in combinations(tile, 2)
+        if {one.part, other.part} == set(sides)
+    ]
+    assert len(sent) <= 4 * size
+    assert bag(met) == bag(pair for pair in combinations(range(size), 2) if pair[0] in strays)
 
 
 def test_a_shared_passage_is_split_until_buckets_are_small(spark):
@@ -88,6 +118,7 @@ def test_more_runs_are_made_for_more_recall_or_depth():
 def test_an_empty_table():
     join = jaccard_join(documents([]))
     assert rows(join.classes()) == rows(join.pairs()) == rows(join.survivors()) == []
+    assert rows(deduplicate(documents([]))) == []
 
 
 def test_the_query_agrees_with_its_sql(spark, sample_dir):
