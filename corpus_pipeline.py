@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.cli import main
 from kerbflow.llm.decontamination import drop_contaminated
-from kerbflow.llm.near_duplicates import jaccard_join
+from kerbflow.llm.near_duplicates import deduplicate
 from kerbflow.llm.pieces import decode_pieces, encode_pieces
 from kerbflow.llm.queries import PIECE_MODEL, TOXIC_FROM, toxicity_model
 from kerbflow.llm.secret_scan import redact_secrets
@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each class; of repeated rows and empty texts, too."""
-    return jaccard_join(docs).survivors()
+    """Keep the smallest id of each class of the Jaccard join; of copies and empty texts, too."""
+    return deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
