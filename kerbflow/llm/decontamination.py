@@ -6,6 +6,10 @@ partitioned by size, here in powers of two, and each pair of partitions gets the
 worst case needs. Signatures are one-permutation MinHash: the smallest shingle hash of each of
 ``2 ** bits`` bins. An item is a candidate if it holds one of the document's minima, and every
 candidate is verified against the document's whole shingle set.
+
+Items often share a template, such as "which of the following is", which would make them all
+candidates wherever it occurs. Such shingles are left out of the index, but always fewer than a
+match needs, and signatures are lengthened to keep the recall. Verification still counts them.
 """
 
 import math
@@ -21,6 +25,7 @@ from kerbflow.llm.ragged import Ragged, ranges
 from kerbflow.llm.tasks import chunked_udf, chunks, row_key, share, stored, whole_text
 from kerbflow.llm.words import shingle_sets
 
+_ITEMS_OF_A_TEMPLATE = 16
 _MATCH = pa.struct({"item_id": "int64", "shared": "int64", "item_shingles": "int64"})
 _MATCHES = "array<struct<item_id: long, shared: long, item_shingles: long>>"
 
@@ -109,21 +114,28 @@ class ItemIndex:
         self._threshold, self._width = threshold, width
         texts = pa.array([item.text for item in items])
         self._sets = Ragged.stacked([shingle_sets(texts[chunk], width) for chunk in chunks(texts)])
+        # The margin keeps a product that rounds up, like 0.28 * 25, from asking for one more.
+        needed = np.ceil(threshold * self._sets.sizes * (1 - 1e-12))
+        indexed = _without_templates(self._sets, needed - 1)
+        needed -= self._sets.sizes - indexed.sizes
         classes = np.floor(np.log2(self._sets.sizes))
-        self._partitions = [
-            _Partition(self._sets, np.flatnonzero(classes == size_class), threshold, recall)
-            for size_class in np.unique(classes)
-        ]
+        by_size = (np.flatnonzero(classes == size_class) for size_class in np.unique(classes))
+        self._partitions = [_Partition(indexed, own, needed[own].min(), recall) for own in by_size]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The verified matches of each text."""
         documents = shingle_sets(texts, self._width)
-        hits = [partition.hits(documents) for partition in self._partitions]
         matches = [[]] * len(texts)
+        for row, items in self.candidates(documents):
+            matches[row] = self._verified(documents[row], items)
+        return pa.array(matches, pa.list_(_MATCH))
+
+    def candidates(self, documents: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row of shingles whose signature meets some items, with the places of those."""
+        hits = [partition.hits(documents) for partition in self._partitions]
         for row in np.flatnonzero(sum(found.sizes for found in hits)):
             holders = [part.holders(found[row]) for part, found in zip(self._partitions, hits)]
-            matches[row] = self._verified(documents[row], np.unique(np.concatenate(holders)))
-        return pa.array(matches, pa.list_(_MATCH))
+            yield row, np.unique(np.concatenate(holders))
 
     def _verified(self, document: np.ndarray, candidates: np.ndarray) -> list[tuple]:
         sets = self._sets.take(candidates)
@@ -133,15 +145,15 @@ class ItemIndex:
 
 
 class _Partition:
-    """The shingles of items of like size, and how fine a signature must be to find them."""
+    """The shingles of items of like size, and a signature fine enough to find ``needed`` shared."""
 
-    def __init__(self, sets: Ragged, items: np.ndarray, threshold: float, recall: float) -> None:
+    def __init__(self, sets: Ragged, items: np.ndarray, needed: float, recall: float) -> None:
         own = sets.take(items)
         order = np.argsort(own.values)
         self._shingles, self._items = own.values[order], own.spread(items)[order]
         # With `load` shingles per bin, one is not its bin's minimum with a chance of at most
         # load / (1 + load). An item is missed only if that befalls all the shingles it shares.
-        hidden = (1 - recall) ** (1 / math.ceil(threshold * own.sizes.min()))
+        hidden = (1 - recall) ** (1 / needed)
         self._bits_per_shingle = math.ceil(math.log2((1 - hidden) / hidden))
 
     def hits(self, documents: Ragged) -> Ragged:
@@ -158,5 +170,13 @@ class _Partition:
         return self._items[ranges(starts, ends - starts)]
 
 
+def _without_templates(sets: Ragged, at_most: np.ndarray) -> Ragged:
+    """Each set less up to so many shingles that many sets hold, the commonest first."""
+    _, shingles, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
+    holders = counts[shingles]
+    rank = np.argsort(np.lexsort((-holders, sets.owners))) - sets.spread(sets.offsets[:-1])
+    return sets.where((holders < _ITEMS_OF_A_TEMPLATE) | (rank >= sets.spread(at_most)))
+
+
 def _is_in(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return ascending.take(np.searchsorted(ascending, values), mode="clip") == values

@@ -6,6 +6,7 @@ from pyspark.sql import Row
 
 from kerbflow.llm.decontamination import ItemIndex, drop_contaminated, find_contamination
 from kerbflow.llm.queries import benchmark_contamination
+from kerbflow.llm.words import shingle_sets
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
@@ -62,6 +63,25 @@ def test_recall_at_the_threshold_in_a_long_document():
     assert 500 <= found[0.5] < 990 <= found[0.99]
 
 
+def test_a_template_makes_no_candidates_but_counts_towards_a_match():
+    template = prose(9_000, 13)
+    listed = [Row(item_id=seed, text=f"{template} {prose(seed, 11)}") for seed in range(1, 1001)]
+    texts = [f"{template} alone", *(f"{template} {prose(seed, 1)}" for seed in range(1, 51))]
+    index = ItemIndex(listed, 0.5, 5, 0.999)
+    candidates = dict(index.candidates(shingle_sets(pa.array(texts), 5)))
+    assert 0 not in candidates and max(map(len, candidates.values())) < 5
+    for seed, matches in enumerate(index.search(pa.array(texts[1:])).to_pylist(), 1):
+        assert {"item_id": seed, "shared": 10, "item_shingles": 20} in matches
+
+
+@pytest.mark.parametrize("threshold, template_words, own_words", [(0.5, 14, 10), (0.28, 11, 18)])
+def test_a_template_that_reaches_the_threshold_matches_all(threshold, template_words, own_words):
+    template = prose(9_000, template_words)
+    listed = [Row(item_id=n, text=f"{template} {prose(n, own_words)}") for n in range(1, 101)]
+    index = ItemIndex(listed, threshold, 5, 0.999)
+    assert len(index.search(pa.array([f"{LONG_TEXT} {template}"]))[0]) == len(listed)
+
+
 def test_only_contaminated_rows_are_dropped():
     clean = [row for row in ODD_ROWS if row[0] not in (5, 6)] + [LEAKS[2]]
     kept = drop_contaminated(documents(ODD_ROWS + LEAKS), items(ITEMS))
