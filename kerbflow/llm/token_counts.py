@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.tasks import Columns, chunked_udf, chunks, id_and_text, map_batches, share, stored
 from kerbflow.llm.tokenizer import TOKENIZER_CHUNK_BYTES, ChunkTokenizer
 
-_LONGEST_BROADCAST = 32
+_SLOT_BYTES = 32
 _PARTLY_SUMMED = "common_tokens long, rare array<struct<pre_token: string, uses: long>>"
 
 
@@ -20,9 +20,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common: int = 2_000_000)
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every document, as the tokenizer would count.
 
     Each document's pre-token frequencies are joined to the piece counts of the corpus's distinct
-    pre-tokens. Short pre-tokens that make up at least one in ``common`` of all uses, of which there
-    can be no more than ``common``, are broadcast and summed where the text is read. Only the rare
-    rest is shuffled, so no key of that join is hot. The split changes no count.
+    pre-tokens. Those that make up one in ``common`` of all uses for every 32 bytes of their length
+    are broadcast and summed where the text is read; they fit into ``32 * common`` bytes. Only the
+    rare rest is shuffled, so no key of that join is hot. The split changes no count.
 
     A null or empty text has 0 bytes and 0 tokens. Every input row gives one row, also with a null
     or repeated id, and an empty table gives none. Other columns are ignored.
@@ -31,8 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common: int = 2_000_000)
     texts = id_and_text(docs)
     vocabulary = stored(_piece_counts(texts, tokenizer))
     all_uses = vocabulary.agg(F.sum("uses")).first()[0] or 0
-    short = F.octet_length("pre_token") <= _LONGEST_BROADCAST
-    is_common = short & (F.col("uses") >= all_uses / common)
+    slots = F.ceil(F.octet_length("pre_token") / _SLOT_BYTES)
+    is_common = F.col("uses") >= slots * (all_uses / common)
 
     known = share(docs.sparkSession, vocabulary.where(is_common).toArrow().combine_chunks())
     documents = stored(_join_common(texts, tokenizer, known))

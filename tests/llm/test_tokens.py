@@ -54,6 +54,13 @@ def test_counts_of_odd_rows_whichever_pre_tokens_are_broadcast(common):
     assert bag(count_tokens(documents(ODD_ROWS), PATH, common)) == bag(expected)
 
 
+@pytest.mark.parametrize("common", [4, 10])
+def test_a_long_pre_token_in_every_text_counts_the_same_broadcast_or_shuffled(common):
+    ruled = [(n, f"{'=' * 120} {n}") for n in range(10)]
+    expected = [(id_, len(text), len(ids_of(text))) for id_, text in ruled]
+    assert bag(count_tokens(documents(ruled), PATH, common)) == bag(expected)
+
+
 def test_the_counts_of_the_generated_documents(spark, sample_dir):
     sizes = [(d.doc_id, len(d.text.encode()), len(ids_of(d.text))) for d in docs_in(sample_dir)]
     assert bag(token_counts(spark, sample_dir)) == bag((*row, row[2] > 2048) for row in sizes)
