history_corrections_upsert: read revisited hours once

Symptom: A load with late rows read every stored hour that it touched twice.
Evidence: Merging 1.6M history rows read 21,817,129 rows; 4.7M of them were a second pass that looked for stored versions newer than the late ones.
Fix: Filter that pass by the lowest report_id that the load brings for those hours, so Parquet skips files that hold only older versions. The id comes from the count of rows per hour that was already taken. Loads out of order or repeated still compare both versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 869 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 4.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 472 -> 472 MB; at 6 GB of input CPU 3539 -> 3234 s, shuffle 6.55 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 35.95 -> 25.13 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 889 -> 766 s, shuffle 0.90 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.74 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 472 -> 472 MB.

@@ -18,6 +18,9 @@ from kerbflow.sources.tables import read_table
 
 _HOUR_OF = f"pmod(unix_seconds({{}}), {DAY}) div {HOUR}"
 
+# What a load brings for one hour. A row without an id counts as the oldest version of all.
+_BROUGHT = f"struct(count(*) AS records, min(nvl(report_id, {-(2**63)})) AS lowest_id)"
+
 
 class CurrentRecords:
     """A feed's latest version of each record, in a folder's ``records`` table.
@@ -50,15 +53,18 @@ class CurrentRecords:
     def _apply(self, load: DataFrame) -> set[str]:
         """Only stored rows whose key comes again compete with the load; the rest are copied."""
         stored_hours = self.table.partitions
-        sizes = self.table.partitions_of(load) if stored_hours else {}
-        revisited = sorted(stored_hours & sizes.keys())
+        hours = self.table.partitions_of(load, _BROUGHT) if stored_hours else {}
+        revisited = sorted(stored_hours & hours.keys())
         if not revisited:
             return self.table.replace(self._latest(load))
         keys = load.where(self.table.partition_name.isin(revisited)).select(*RECORD_KEY)
-        is_small = sum(sizes[hour] for hour in revisited) <= self._max_broadcast_keys
+        is_small = sum(hours[hour].records for hour in revisited) <= self._max_broadcast_keys
         keys = F.broadcast(keys) if is_small else keys.distinct()
         stored = self.table.read(revisited)
-        kept, contested = (stored.join(keys, keys.columns, how) for how in ("anti", "semi"))
+        kept = stored.join(keys, keys.columns, "anti")
+        # Stored rows older than every late row cannot win, so this scan skips the files of those.
+        lowest_id = min(hours[hour].lowest_id for hour in revisited)
+        contested = stored.where(F.col("report_id") >= lowest_id).join(keys, keys.columns, "semi")
         return self.table.replace(kept.unionByName(self._latest(contested.unionByName(load))))
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -77,9 +77,9 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
         return reader.option("recursiveFileLookup", True).parquet(*folders)
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """The partitions that the rows belong to, with the number of rows for each."""
-        return dict(rows.groupBy(self.partition_name).count().collect())
+    def partitions_of(self, rows: DataFrame, measure: str = "count(*)") -> dict[str, Any]:
+        """The partitions that the rows belong to, each with a SQL aggregate of its rows."""
+        return dict(rows.groupBy(self.partition_name).agg(F.expr(measure)).collect())
 
     def replace(
         self, rows: DataFrame, clear: Collection[str] = (), *, whole: bool = False, **notes: Any

@@ -1,6 +1,7 @@
 """Loads that are repeated, reordered or stopped halfway."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -125,6 +126,42 @@ def test_a_grown_load_keeps_all_its_quarantine_rows(tmp_path):
     assert sorted(rows(records.quarantine.read().select("report_id"))) == [(1,), (3,)]
 
 
+def test_the_search_for_newer_stored_versions_skips_older_files(tmp_path, capsys):
+    records = CurrentRecords(str(tmp_path), history(FCD))
+    records.merge(history(FCD, dict(report_id=1, reported_at=at(0))), 1)
+    with patch.object(records.table, "replace") as replace:
+        records.merge(history(FCD, dict(report_id=7, reported_at=at(0))), 2)
+    replace.call_args.args[0].explain("formatted")
+    assert capsys.readouterr().out.count("GreaterThanOrEqual(report_id,7)") == 1
+
+
+@pytest.mark.parametrize("late_ids, winners", [((4, 4, 9), (4, 5, 9)), ((None, 6, 7), (3, 6, 8))])
+def test_late_rows_replace_only_older_versions(tmp_path, late_ids, winners):
+    times = at(0), at(1), at(3600)
+
+    def load(ids):
+        return history(FCD, *(dict(report_id=n, reported_at=t) for n, t in zip(ids, times)))
+
+    records = CurrentRecords(str(tmp_path), history(FCD))
+    records.merge(load([3, 5, 8]), 1)
+    records.merge(load(late_ids), 2)
+    result = records.table.read().select("reported_at", "report_id")
+    assert sorted(rows(result)) == list(zip(times, winners))
+
+
+def test_copies_null_keys_and_empty_loads_in_a_stored_hour(tmp_path):
+    correction = dict(report_id=1, reported_at=at(0), lane=None)
+    no_vehicle = dict(report_id=2, reported_at=at(0), vehicle_id=None)
+    records = CurrentRecords(str(tmp_path), history(FCD))
+    records.merge(history(FCD, dict(reported_at=at(0), lane="old")), 1)
+    assert records.merge(history(FCD, *[correction, no_vehicle] * 2), 2) == {"2024-01-01/0"}
+    assert records.merge(history(FCD, no_vehicle), 3) == set()
+    assert sorted(rows(records.quarantine.read().select("load_id"))) == [(2,), (2,), (3,)]
+    assert records.merge(history(FCD), 2) == set()
+    assert rows(records.quarantine.read().select("load_id")) == [(3,)]
+    assert rows(records.table.read().select("report_id", "lane")) == [(1, None)]
+
+
 def test_corrections_are_withdrawn_from_the_summary_even_after_a_stop(tmp_path):
     def record(report_id, second, x, co):
         return dict(report_id=report_id, reported_at=at(second), x=x, y=1, co=co)
