@@ -5,7 +5,9 @@ hours that its load touches. It can be repeated, and so a load that was stopped
 grown since, is simply run again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import DAY, HOUR, MINUTE, on_utc_dates, period_start, utc_date
@@ -19,7 +21,11 @@ from kerbflow.sources.tables import read_table
 _HOUR_OF = f"pmod(unix_seconds({{}}), {DAY}) div {HOUR}"
 
 # What a load brings for one hour. A row without an id counts as the oldest version of all.
-_BROUGHT = f"struct(count(*) AS records, min(nvl(report_id, {-(2**63)})) AS lowest_id)"
+_LOWEST_ID = f"min(nvl(report_id, {-(2**63)}))"
+_BROUGHT = f"struct(count_if({IDENTIFIED}) AS records, {_LOWEST_ID} AS lowest_id)"
+
+Hours = dict[str, Row]
+"""The hours that a load touches, each with its number of ``records`` and their ``lowest_id``."""
 
 
 class CurrentRecords:
@@ -40,20 +46,33 @@ class CurrentRecords:
         schema = _set_aside(like, 0).schema
         self.quarantine = StoredTable.create(spark, f"{folder}/quarantine", schema, "load_id")
 
-    def merge(self, load: DataFrame, load_id: int) -> set[str]:
-        """Apply a load, in any order with the others, and return the hours it touched."""
-        dated = load.where(IDENTIFIED).withColumn("report_date", utc_date("reported_at"))
+    def hours_by_arrival(self, history: DataFrame) -> dict[date, Hours]:
+        """Each UTC date of arrival with the hours that it touches, all from one scan."""
+        groups = self.table.partitions_of(_dated(history), _BROUGHT, per=[utc_date("arrived_at")])
+        days = {day: {} for day, _ in groups}
+        for (day, hour), brought in groups.items():
+            if brought.records:
+                days[day][hour] = brought
+        return days
+
+    def merge(self, load: DataFrame, load_id: int, hours: Hours | None = None) -> set[str]:
+        """Apply a load, in any order with the others, and return the hours it touched.
+
+        Giving this very load's ``hours``, from :meth:`hours_by_arrival`, saves a scan of it.
+        """
+        dated = _dated(load.where(IDENTIFIED))
         touched, _ = side_by_side(
             load.sparkSession,
-            lambda: self._apply(dated),
+            lambda: self._apply(dated, hours),
             lambda: self.quarantine.replace(_set_aside(load, load_id), clear=[str(load_id)]),
         )
         return touched
 
-    def _apply(self, load: DataFrame) -> set[str]:
+    def _apply(self, load: DataFrame, hours: Hours | None) -> set[str]:
         """Only stored rows whose key comes again compete with the load; the rest are copied."""
         stored_hours = self.table.partitions
-        hours = self.table.partitions_of(load, _BROUGHT) if stored_hours else {}
+        if hours is None:
+            hours = self.table.partitions_of(load, _BROUGHT) if stored_hours else {}
         revisited = sorted(stored_hours & hours.keys())
         if not revisited:
             return self.table.replace(self._latest(load))
@@ -85,13 +104,21 @@ class ZoneSummary:
         by_hour = "report_date", _HOUR_OF.format("minute_start")
         self.table = StoredTable.create(spark, f"{folder}/summary", schema, *by_hour)
 
-    def merge(self, load: DataFrame, load_id: int) -> set[str]:
+    def hours_by_arrival(self, history: DataFrame) -> dict[date, Hours]:
+        """See :meth:`CurrentRecords.hours_by_arrival`."""
+        return self.records.hours_by_arrival(history)
+
+    def merge(self, load: DataFrame, load_id: int, hours: Hours | None = None) -> set[str]:
         """Apply a load of emission records, and return the hours it touched."""
-        if touched := self.records.merge(load, load_id):
+        if touched := self.records.merge(load, load_id, hours):
             self.table.replace(_minute_means(self.records.table.read(touched)), clear=touched)
         return touched
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("report_date", utc_date("reported_at"))
+
+
 def _set_aside(load: DataFrame, load_id: int) -> DataFrame:
     return load.where(f"NOT ({IDENTIFIED})").withColumn("load_id", F.lit(load_id).cast("bigint"))
 
@@ -104,9 +131,9 @@ def _minute_means(records: DataFrame) -> DataFrame:
 
 def merge_daily(target: CurrentRecords | ZoneSummary, history: DataFrame) -> DataFrame:
     """Merge each UTC date of arrival in turn, as load 20240305 and so on, and return the table."""
-    # Only the dates are fetched, so this grows with the calendar and not with the traffic.
-    for (day,) in sorted(history.select(utc_date("arrived_at")).distinct().collect()):
-        target.merge(history.where(on_utc_dates("arrived_at", [day])), int(f"{day:%Y%m%d}"))
+    # Only dates and hours are fetched, so this grows with the calendar and not with the traffic.
+    for day, hours in sorted(target.hours_by_arrival(history).items()):
+        target.merge(history.where(on_utc_dates("arrived_at", [day])), int(f"{day:%Y%m%d}"), hours)
     return target.table.read()
 
 

@@ -11,7 +11,7 @@ the time of one more write to finish. What earlier runs left behind is listed by
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,9 +77,15 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
         return reader.option("recursiveFileLookup", True).parquet(*folders)
 
-    def partitions_of(self, rows: DataFrame, measure: str = "count(*)") -> dict[str, Any]:
-        """The partitions that the rows belong to, each with a SQL aggregate of its rows."""
-        return dict(rows.groupBy(self.partition_name).agg(F.expr(measure)).collect())
+    def partitions_of(
+        self, rows: DataFrame, measure: str = "count(*)", per: Sequence[Column] = ()
+    ) -> dict[str | tuple, Any]:
+        """The partitions that the rows belong to, each with a SQL aggregate of its rows.
+
+        With ``per``, rows are also grouped by those columns, and a key is ``(*values, partition)``.
+        """
+        groups = rows.groupBy(*per, self.partition_name).agg(F.expr(measure)).collect()
+        return {(group[:-1] if per else group[0]): group[-1] for group in groups}
 
     def replace(
         self, rows: DataFrame, clear: Collection[str] = (), *, whole: bool = False, **notes: Any

@@ -8,7 +8,7 @@ import pytest
 from kerbflow.operators.summaries import LANE_COUNTS, ZONE_MEANS
 from kerbflow.plans.audits.messages import list_faults
 from kerbflow.plans.emissions.zones import means_on_grids
-from kerbflow.plans.ingest.merges import CurrentRecords, ZoneSummary
+from kerbflow.plans.ingest.merges import CurrentRecords, ZoneSummary, merge_daily
 from kerbflow.plans.ingest.reload import reload_messages
 from kerbflow.plans.ingest.trace_loads import MalformedTraceError, backfill, load_strictly
 from kerbflow.sources.feeds import EMS, FCD
@@ -177,6 +177,36 @@ def test_corrections_are_withdrawn_from_the_summary_even_after_a_stop(tmp_path):
     assert sorted(rows(result)) == [(0, at(0), 1, 2.0), (1, at(0), 1, 8.0)]
 
 
+def test_daily_loads_share_the_scan_that_finds_their_hours(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    record = dict(reported_at=at(0), x=1, y=1, co=2)
+    given = history(EMS, record, record | dict(arrived_at=at(DAY), co=4))
+    result = merge_daily(ZoneSummary(str(tmp_path), given), given.mapInArrow(counted, given.schema))
+    assert rows(result.select("reports", "avg_co")) == [(1, 4)]
+    # One scan for all hours, one per load for records and for quarantine, and one for late keys.
+    assert rows_read.value <= (1 + 2 * 2 + 1) * given.count()
+
+
+def test_daily_loads_that_are_empty_copied_or_all_set_aside(tmp_path):
+    record = dict(report_id=1, reported_at=at(0), x=1, y=1, co=2)
+    no_vehicle = record | dict(report_id=2, arrived_at=at(DAY), vehicle_id=None)
+    no_time = record | dict(report_id=3, arrived_at=at(2 * DAY), reported_at=None)
+    summary = ZoneSummary(str(tmp_path), history(EMS))
+    assert rows(merge_daily(summary, history(EMS))) == []
+    files = merge_daily(summary, history(EMS, record, record)).inputFiles()
+    result = merge_daily(summary, history(EMS, no_vehicle, no_time))
+    assert result.inputFiles() == files
+    assert rows(result.select("reports", "avg_co")) == [(1, 2)]
+    set_aside = summary.records.quarantine.read().select("report_id", "load_id")
+    assert sorted(rows(set_aside)) == [(2, 20240102), (3, 20240103)]
+
+
 def test_grids_beyond_one_pass_are_all_used():
     grids = frame(SCHEMAS["zone_grids"], [(n, "", 0, 12, 0, 12, n, 1) for n in range(5)])
     point = history(EMS, dict(reported_at=at(0), x=11, y=1))
