@@ -21,6 +21,7 @@ _HASHES = ["high_hash", "low_hash"]
 _CHAIN = ["segments", *_HASHES]
 _STEP = ["vehicle_id", "step"]
 _GROWTH = 3
+_BLOCK_STEPS = 1000
 
 
 def find_corridors(history: DataFrame, one_in: int = 1000, shortest: int = 3) -> DataFrame:
@@ -59,12 +60,9 @@ def _frequent_passages(steps: DataFrame, shortest: int, least: int) -> DataFrame
     that starts with it can be a corridor. So a long shared route grows from its start alone.
     """
     one_way_in = "count(came_from) = count(*) AND min(came_from) = max(came_from) AS one_way_in"
-    no_hash = (f"0L AS {name}" for name in _HASHES)
-    growing = steps.selectExpr("vehicle_id", "drive", "step AS start", "came_from", *no_hash)
-    found, first, last = [], 1, shortest
+    found, grown, last = [], _shortest_passages(steps, shortest), shortest
     while True:
         with Scratch(steps.sparkSession) as scratch:
-            grown = _grown(growing, steps, first, last).where(F.col("segments") >= shortest)
             passages = scratch.store(grown)
             chains = passages.groupBy(*_CHAIN).agg(_drives().alias("drives"), F.expr(one_way_in))
             frequent = scratch.store(chains.where(f"drives >= {least} AND NOT one_way_in"))
@@ -72,7 +70,40 @@ def _frequent_passages(steps: DataFrame, shortest: int, least: int) -> DataFrame
         growing = found[-1].where(f"segments = {last} AND left_for IS NOT NULL")
         if growing.isEmpty():
             return reduce(DataFrame.union, found)
-        first, last = last + 1, last * _GROWTH
+        grown, last = _grown(growing, steps, last + 1, last * _GROWTH), last * _GROWTH
+
+
+def _shortest_passages(steps: DataFrame, length: int) -> DataFrame:
+    """A passage of ``length`` segments from every step after which its drive goes on that far.
+
+    Routes are cut into blocks, so that no task gets a whole vehicle. A step near a block's border
+    is also lent to the block across it.
+    """
+    reached = f"sequence((step - {length}) div {_BLOCK_STEPS}, (step + 1) div {_BLOCK_STEPS})"
+    route = Window.partitionBy("vehicle_id", "drive", "block").orderBy("step")
+    places = range(1, length + 1)
+    blocks = steps.selectExpr(*_STEP, "drive", "segment", f"explode({reached}) AS block")
+    ahead = blocks.withColumns(
+        {
+            "came_from": F.lag("segment").over(route),
+            **{f"segment_{n}": F.lead("segment", n - 1).over(route) for n in places},
+            "left_for": F.lead("segment", length).over(route),
+        }
+    )
+    hashes = (
+        reduce(Column.bitwiseXOR, (_hash(name, F.lit(n), f"segment_{n}") for n in places))
+        for name in _HASHES
+    )
+    return ahead.where(f"block = step div {_BLOCK_STEPS} AND segment_{length} IS NOT NULL").select(
+        "vehicle_id",
+        (F.col("step") + length - 1).alias("step"),
+        "drive",
+        F.col("step").alias("start"),
+        "came_from",
+        "left_for",
+        F.lit(length).alias("segments"),
+        *(value.alias(name) for name, value in zip(_HASHES, hashes)),
+    )
 
 
 def _grown(passages: DataFrame, steps: DataFrame, first: int, last: int) -> DataFrame:
@@ -82,14 +113,16 @@ def _grown(passages: DataFrame, steps: DataFrame, first: int, last: int) -> Data
     wanted = wanted.withColumn("step", F.expr("start + segments - 1"))
     reached = wanted.join(steps.drop("came_from"), [*_STEP, "drive"])
     so_far = Window.partitionBy("vehicle_id", "start").orderBy("segments")
-    hashes = {
-        name: F.bit_xor(F.xxhash64(F.lit(name), "segments", "segment")).over(so_far)
-        for name in _HASHES
-    }
+    hashes = {name: F.bit_xor(_hash(name, "segments", "segment")).over(so_far) for name in _HASHES}
     hashed = (added.bitwiseXOR(F.col(name)).alias(name) for name, added in hashes.items())
     return reached.select(*_STEP, "drive", "start", "came_from", "left_for", "segments", *hashed)
 
 
+def _hash(name: str, place: Column | str, segment: str) -> Column:
+    """A segment's part in a chain's hash, which is the exclusive or of these over all places."""
+    return F.xxhash64(F.lit(name), place, segment)
+
+
 def _extensible(passages: DataFrame) -> DataFrame:
     """The chains that keep all their drives with one more segment in front or behind."""
     sides = F.posexplode(F.array("came_from", "left_for")).alias("side", "neighbour")

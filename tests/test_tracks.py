@@ -3,12 +3,14 @@
 import math
 from itertools import accumulate, pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from kerbflow.plans.ingest.archive import archive_tracks, thin_tracks, vehicle_track_compression
 from kerbflow.plans.network.corridors import find_corridors
 from kerbflow.sources.feeds import FCD
+from kerbflow.sources.scratch import Scratch
 from tests.support import START, at, grouped, history, rows, select
 
 Point = tuple[float, float, float]
@@ -126,3 +128,32 @@ def test_corridors_with_loops_long_routes_and_names_that_join_alike():
 def test_a_corridor_needs_its_share_of_all_drives(others, expected):
     given = drives(*[(1, "abc")] * 3, *[(2, "z")] * others)
     assert rows(find_corridors(given, one_in=2)) == expected
+
+
+def test_the_shortest_chains_take_one_shuffle_and_no_join(capsys):
+    with patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as store:
+        find_corridors(drives((1, "abc"), (2, "abc")))
+    stored = [call.args[1] for call in store.call_args_list]
+    next(table for table in stored if "segments" in table.columns).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("FileScan") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("shortest", [1, 3, 4])
+def test_corridors_are_whole_wherever_a_busy_vehicle_is_cut(shortest):
+    # Seven steps a drive put the cuts of this vehicle's steps at every place of the route.
+    given = drives(*[(1, "abcdefg")] * 1100)
+    assert rows(find_corridors(given, shortest=shortest)) == [("a;b;c;d;e;f;g", 7, 1100, 1, 1100)]
+
+
+def test_corridors_ignore_copies_and_rows_without_a_key_or_street():
+    odd = history(
+        FCD,
+        dict(vehicle_id=None, reported_at=at(5), lane="x_0"),
+        dict(reported_at=None, lane="x_0"),
+        dict(reported_at=at(5), lane=None),
+        dict(reported_at=at(15), lane=""),
+    )
+    given = drives((1, "abc"), (2, "abc"))
+    assert rows(find_corridors(given.union(given).union(odd))) == [("a;b;c", 3, 2, 2, 2)]
+    assert rows(find_corridors(odd)) == rows(find_corridors(history(FCD))) == []
